@@ -1,0 +1,47 @@
+"""Sources that lie in a folder as CSV files with headers."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from starmart.sources.csv_text import Binding, parse_csv
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    *,
+    multiline: bool = True,
+    fail_fast: bool = False,
+    timestamp_format: str | None = None,
+) -> DataFrame:
+    """Scan CSV files of any size under a declared schema, binding fields by position.
+
+    Args:
+        multiline: Whether quoted fields may hold line breaks. Only without them can Spark split one
+            file over several tasks, so turn this off for large files that are known to have none.
+        fail_fast: Fail on a header that differs from the schema or on a malformed record. By default
+            the header is skipped unread and a bad field becomes null.
+        timestamp_format: Pattern of the timestamps, where they aren't ISO 8601.
+    """
+    reader = spark.read.schema(schema).options(header=True, escape='"', multiLine=multiline)
+    if fail_fast:
+        reader = reader.options(mode="FAILFAST", enforceSchema=False)
+    if timestamp_format:
+        reader = reader.options(timestampFormat=timestamp_format, timestampNTZFormat=timestamp_format)
+    return reader.csv(path)
+
+
+def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan CSV files whose layouts differ, binding fields by name. Each file must fit in a task's memory."""
+    return parse_csv(spark.read.text(path, wholetext=True).toDF("content"), schema, Binding.HEADER)
+
+
+def read_csv_sources(
+    spark: SparkSession, folder: str, schemas: Mapping[str, StructType], binding: Binding = Binding.POSITION
+) -> dict[str, DataFrame]:
+    """Read each source from ``<folder>/<name>.csv``, a file or a folder of files. A missing one is an error."""
+    read = read_csv_by_header if Binding(binding) is Binding.HEADER else read_csv
+    return {name: read(spark, f"{folder}/{name}.csv", schema) for name, schema in schemas.items()}

@@ -1,0 +1,50 @@
+"""A stored table of totals that batches are added to."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starmart.operators.joins import join_null_safe
+from starmart.storage.scratch import Scratch
+from starmart.storage.tables import MergeTable
+
+
+class TotalsTable:
+    """Whole-number totals per group. Each group remembers its last batch, so that none is added twice.
+
+    Args:
+        partition: As for ``MergeTable``.
+        keep_if: What a group's totals must meet for it to stay in the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, group: Sequence[str], partition: Column, keep_if: str = "true"):
+        self._table = MergeTable(spark, path, group, partition)
+        self._keep_if = keep_if
+
+    def create(self, totals: DataFrame, batch_id: int = -1) -> None:
+        """Store ``totals`` as the whole table."""
+        self._table.create(totals.withColumn("last_batch", F.lit(batch_id).cast("long")))
+
+    def add(self, amounts: DataFrame, batch_id: int) -> None:
+        """Add one row of ``amounts`` per group. Batch ids must rise from batch to batch."""
+        if not self._table.exists():
+            self.create(amounts, batch_id)
+            return
+        group = self._table.key
+        names = [name for name in amounts.columns if name not in group]
+        stored = self._table.read().withColumnsRenamed({name: f"stored_{name}" for name in names})
+        added = (
+            join_null_safe(amounts, stored, group, "left")
+            .where(f"last_batch IS NULL OR last_batch < {batch_id}")
+            .selectExpr(
+                *group, *(f"{name} + coalesce(stored_{name}, 0) AS {name}" for name in names), f"{batch_id}L last_batch"
+            )
+        )
+        with Scratch(self._table.spark) as scratch:
+            added = scratch.keep(added)
+            self._table.replace(added, added.where(self._keep_if))
+
+    def read(self) -> DataFrame:
+        """Return the current totals."""
+        return self._table.read().drop("last_batch")
