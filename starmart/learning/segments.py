@@ -1,6 +1,7 @@
 """Clustering buyers by recency, frequency and spend."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +35,10 @@ def fit_segments(buyers: DataFrame, model_path: str, segments: int = 5, seed: in
     # The last digits of a distributed sum vary between runs.
     means, stddevs = ([round(value, 9) for value in values] for values in moments)
     cell = F.array(*(F.rint(value * CELLS_PER_STDDEV) / CELLS_PER_STDDEV for value in _point(means, stddevs)))
-    cells = buyers.groupBy(cell.alias("features")).count()
-    dealt = cells.repartition(TRAINING_PARTITIONS, "features").sortWithinPartitions("features")
-    fitted = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=2e-3).fit(dealt)
+    cells = buyers.groupBy(cell.alias("cell")).count()
+    dealt = cells.repartition(TRAINING_PARTITIONS, "cell").sortWithinPartitions("cell")
+    k_means = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=2e-3)
+    fitted = k_means.fit(dealt.withColumn("features", array_to_vector("cell")))
     model = {"means": means, "stddevs": stddevs, "centres": sorted(c.tolist() for c in fitted.clusterCenters())}
     write_json(buyers.sparkSession.range(1).select(*(F.lit(v).alias(name) for name, v in model.items())), model_path)
 
