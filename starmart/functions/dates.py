@@ -18,12 +18,6 @@ def month_key(day_key: Column) -> Column:
     return F.coalesce(F.floor(day_key / 100).cast("int"), F.lit(UNDATED))
 
 
-def quarter_key(day_key: Column) -> Column:
-    """Return the number ``yyyyq`` of a date key, or ``UNDATED`` for a null key."""
-    month = month_key(day_key)
-    return (F.floor(month / 100) * 10 + F.ceil(month % 100 / 3)).cast("int")
-
-
 def month_of_key(key: Column) -> Column:
     """Return the first day of the month ``yyyymm``, or null for ``UNDATED``."""
     return F.when(key != UNDATED, F.make_date(F.floor(key / 100), key % 100, F.lit(1)))
@@ -37,3 +31,8 @@ def zoneless(moment: datetime | str | None) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Count the whole seconds between two zoneless timestamps, unaffected by daylight saving time."""
     return (end - start).cast("long")
+
+
+def epoch_seconds(time: str) -> Column:
+    """Count the whole seconds from the start of 1970 to a zoneless timestamp."""
+    return seconds_between(zoneless("1970-01-01"), F.col(time))

@@ -3,13 +3,13 @@
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import zoneless
+from starmart.operators.joins import join_null_safe
 from starmart.operators.ordered import greatest_per_key
-from starmart.storage.scratch import Scratch
-from starmart.storage.tables import AppendTable
+from starmart.storage.merges import MergeTable
 
 CHANGE_ORDER = ("changed_at", "update_id")
 
@@ -28,31 +28,21 @@ def winning_changes(updates: DataFrame, key: str) -> DataFrame:
     return greatest_per_key(updates, [key], CHANGE_ORDER)
 
 
-class AppliedChanges:
-    """The record of the changes that have reached a table.
+class ChangeTable(MergeTable):
+    """A stored table of the winning change per key. Rows from before the feed have a null ``update_id``.
 
-    It outlives deleted rows, so a late, older change can neither undo a newer one nor revive a row.
+    A deletion stays in it as a row, so a late, older change can neither undo a newer one nor revive a record.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
-        self._log = AppendTable(spark, path)
-        self._key = key
+    def merge(self, updates: DataFrame, beforehand: Callable[[DataFrame], None] | None = None) -> None:
+        """Store the changes of one batch that beat the stored ones. Repeated and outdated ones have no effect.
 
-    def reset(self) -> None:
-        """Start with nothing applied."""
-        columns = [f"'' AS {self._key}", "CAST(NULL AS timestamp_ntz) AS changed_at", "id AS update_id"]
-        self._log.create(self._log.spark.range(0).selectExpr(*columns))
-
-    def apply(self, updates: DataFrame, merge: Callable[[DataFrame], None]) -> None:
-        """Call ``merge`` with the winning changes that are newer than all applied ones, if there are any.
-
-        They are recorded only afterwards, so a batch that stopped halfway is handed over again when rerun.
+        Args:
+            beforehand: Is given these changes, to bring other tables up to date. They count as stored only
+                afterwards, so a batch that stopped halfway is handed over again when it is rerun.
         """
-        winners = winning_changes(updates, self._key)
-        applied = self._log.read().select(F.col(self._key).alias("known"), F.struct(*CHANGE_ORDER).alias("applied"))
-        outdated = (F.col("known") == F.col(self._key)) & (F.col("applied") >= F.struct(*CHANGE_ORDER))
-        with Scratch(self._log.spark) as scratch:
-            changes = scratch.keep(winners.join(applied, outdated, "left_anti"))
-            if not changes.isEmpty():
-                merge(changes)
-                self._log.append(changes.select(self._key, *CHANGE_ORDER))
+        order = [name for name in CHANGE_ORDER if name not in self.key]
+        stored = self.read_unmerged().where("update_id IS NOT NULL").selectExpr(*self.key, *order, "true AS stored")
+        rivals = join_null_safe(stored, updates.select(*self.key).distinct(), self.key, "left_semi")
+        winners = greatest_per_key(updates.unionByName(rivals, allowMissingColumns=True), self.key, [*order, "stored"])
+        self.upsert(winners.where("stored IS NULL").drop("stored"), beforehand=beforehand)

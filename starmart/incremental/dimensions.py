@@ -1,5 +1,7 @@
 """The stored dimensions of a star that is kept current instead of being rebuilt."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.keys import with_stable_key
@@ -19,7 +21,7 @@ class StoredDimensions:
 
     def create(self, sources: Tables) -> None:
         """Build and store all five."""
-        for_each_table(retail_model().build_dimensions(sources), lambda name, rows: self._tables[name].create(rows))
+        retail_model().build_dimensions(sources, partial(for_each_table, action=self._create))
 
     def add_days(self, orders: DataFrame) -> None:
         """Add the purchase days that the date dimension lacks."""
@@ -38,6 +40,10 @@ class StoredDimensions:
         """Return the dimensions by name."""
         return {name: table.read() for name, table in self._tables.items()}
 
+    def _create(self, name: str, members: DataFrame) -> DataFrame:
+        self._tables[name].create(members)
+        return self._tables[name].read()
+
     def _append_new(self, name: str, key: str, members: DataFrame) -> None:
         table = self._tables[name]
         table.append(members.join(table.read().select(key), key, "left_anti").select(*members.columns))

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import zoneless
+from starmart.incremental.changes import ChangeTable
 from starmart.incremental.products import catalog_products
 from starmart.operators.history import as_of_lookup, type2_versions
+from starmart.operators.joins import join_splittable, keep_known
 from starmart.operators.keys import with_stable_key, with_surrogate_key
 from starmart.operators.ordered import greatest_per_key
-from starmart.storage.scratch import Scratch, materialize
-from starmart.storage.tables import AppendTable, MergeTable, hash_bucket
+from starmart.storage.merges import MergeTable
+from starmart.storage.scratch import Scratch
 
 # The catalog carries no times, so its rows are dated before every sale.
 CATALOG_TIME = "1900-01-01 00:00:00"
@@ -52,8 +54,8 @@ class ProductHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._states = AppendTable(spark, f"{folder}/product_states")
-        self._versions = MergeTable(spark, f"{folder}/product_versions", ["product_id"], hash_bucket("product_id"))
+        self._states = ChangeTable(spark, f"{folder}/product_states", ["product_id", "changed_at"])
+        self._versions = MergeTable(spark, f"{folder}/product_versions", ["product_id"])
 
     def load(self, products: DataFrame) -> None:
         """Store the catalog as each product's first version."""
@@ -70,21 +72,18 @@ class ProductHistory:
 
     def merge(self, updates: DataFrame) -> None:
         """Rebuild the versions of the products in one batch, which closes, splits or joins them as needed."""
-        known = self._states.read()
-        with Scratch(self._states.spark) as scratch:
-            unseen = _states(updates).join(known.select("update_id"), "update_id", "left_anti")
-            unseen = scratch.keep(unseen.select(*known.columns))
-            if unseen.isEmpty():
-                return
-            affected = known.join(unseen.select("product_id"), "product_id", "left_semi").unionByName(unseen)
-            versions = scratch.keep(with_stable_key(_versions(affected), _KEY, _VERSION, self.read()))
-            self._versions.replace(versions.where("is_current"), versions)
-            self._states.append(unseen)
+        self._states.merge(_states(updates), beforehand=self._rebuild)
 
     def read(self) -> DataFrame:
         """Return all versions."""
         return self._versions.read()
 
+    def _rebuild(self, new_states: DataFrame) -> None:
+        known = keep_known(self._states.read_unmerged().drop("change_set"), new_states, "product_id")
+        with Scratch(self._states.spark) as scratch:
+            versions = scratch.keep(_versions(known.unionByName(new_states)))
+            self._versions.upsert(with_stable_key(versions, _KEY, _VERSION, self._versions.read_unmerged()))
+
 
 def address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Turn the addresses on each person's orders into versions, with one valid address at any time.
@@ -98,15 +97,14 @@ def address_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .toDF(person, time, *address)
         .dropna(subset=[person, time])
     )
-    timeline = materialize(greatest_per_key(observed, [person, time], address))
+    timeline = greatest_per_key(observed, [person, time], address)
     return with_surrogate_key(type2_versions(timeline, person, time, address), _KEY, [person, "valid_from"])
 
 
 def sales_as_of_purchase(items: DataFrame, orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Tie each sale to the product version that was valid when it was bought, next to today's category."""
     time = "order_purchase_timestamp"
-    sold = materialize(items.join(orders, "order_id").select("order_id", "order_item_id", "product_id", "price", time))
-    then = versions.withColumnRenamed("category_name", "category_then")
+    sold = items.join(orders, "order_id").select("order_id", "order_item_id", "product_id", "price", time)
     now = versions.where("is_current").selectExpr("product_id", "category_name AS category_now")
-    dated = as_of_lookup(sold, then, "product_id", time, ["version_no", "category_then"])
-    return dated.join(now, "product_id", "left").select(*dated.columns, "category_now")
+    then = join_splittable(versions.withColumnRenamed("category_name", "category_then"), now, "product_id")
+    return as_of_lookup(sold, then, "product_id", time, ["version_no", "category_then"], timeless=["category_now"])

@@ -3,12 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key, quarter_key
-from starmart.incremental.changes import AppliedChanges, winning_changes
+from starmart.incremental.changes import ChangeTable, winning_changes
+from starmart.operators.joins import keep_unknown
 from starmart.sources.schemas import SOURCE_SCHEMAS
-from starmart.storage.tables import MergeTable
 
 _COLUMNS = SOURCE_SCHEMAS["orders"].names
 
@@ -19,46 +17,35 @@ def surviving_orders(changes: DataFrame) -> DataFrame:
 
 
 def _unchanged(orders: DataFrame) -> DataFrame:
-    return orders.select(*_COLUMNS, F.lit(None).cast("long").alias("last_update_id"))
+    return orders.selectExpr(
+        *_COLUMNS, "false AS is_deleted", "CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS update_id"
+    )
+
+
+def _changes(updates: DataFrame) -> DataFrame:
+    return updates.select(*_COLUMNS, "is_deleted", "changed_at", "update_id")
 
 
 def current_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply a whole feed at once. An order's winning change replaces all its rows, and other rows stay."""
-    untouched = orders.join(updates, "order_id", "left_anti")
-    return _unchanged(untouched).unionByName(surviving_orders(winning_changes(updates, "order_id")))
+    untouched = _unchanged(keep_unknown(orders, updates, "order_id"))
+    return surviving_orders(untouched.unionByName(winning_changes(_changes(updates), "order_id")))
 
 
 class StoredOrders:
-    """An orders table that batches of changes are merged into, ending as ``current_orders`` would.
-
-    It is partitioned by quarter of purchase, because a batch mostly changes recent orders.
-    """
+    """An orders table that batches of changes are merged into, ending as ``current_orders`` would."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        by_quarter = quarter_key(date_key("order_purchase_timestamp"))
-        self._table = MergeTable(spark, f"{folder}/orders", ["order_id"], by_quarter)
-        self._applied = AppliedChanges(spark, f"{folder}/applied_changes", "order_id")
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = ChangeTable(spark, path, ["order_id"])
 
     def load(self, orders: DataFrame) -> None:
         """Store the initial orders as they are, repeats and null ids included."""
-        self._applied.reset()
-        self._table.create(_unchanged(orders))
-
-    def merge(self, updates: DataFrame, beforehand: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
-        """Merge one batch. Repeated and outdated changes have no effect.
-
-        Args:
-            beforehand: Is told the rows that are about to leave the table and those about to enter it.
-        """
-
-        def replace(changes: DataFrame) -> None:
-            entering = surviving_orders(changes)
-            if beforehand:
-                beforehand(self.read().join(changes, "order_id", "left_semi"), entering)
-            self._table.replace(changes, entering)
+        self.table.create(_unchanged(orders))
 
-        self._applied.apply(updates, replace)
+    def merge(self, updates: DataFrame, beforehand: Callable[[DataFrame], None] | None = None) -> None:
+        """Merge one batch, as ``ChangeTable.merge`` does."""
+        self.table.merge(_changes(updates), beforehand)
 
     def read(self) -> DataFrame:
         """Return the current orders."""
-        return self._table.read()
+        return surviving_orders(self.table.read())

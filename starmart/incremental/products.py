@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import zoneless
+from starmart.operators.joins import keep_known, keep_unknown, look_up
 from starmart.operators.keys import with_stable_key, with_surrogate_key
 from starmart.operators.ordered import greatest_per_key
 from starmart.plans.dimensions import category_labels, with_category
 from starmart.quality.gate import enforce, quality_report
 from starmart.quality.rules import NotNull, Unique
+from starmart.storage.merges import MergeTable
 from starmart.storage.scratch import Scratch
-from starmart.storage.tables import MergeTable, hash_bucket
 
 _KEY = "product_key"
 
@@ -31,7 +32,7 @@ class CurrentProducts:
     """
 
     def __init__(self, spark: SparkSession, path: str, translation: DataFrame):
-        self._table = MergeTable(spark, path, ["product_id"], hash_bucket("product_id"))
+        self._table = MergeTable(spark, path, ["product_id"])
         labels = category_labels(translation).groupBy("product_category_name")
         self._labels = labels.agg(F.min("category").alias("category"))
 
@@ -39,30 +40,34 @@ class CurrentProducts:
         """Store the catalog, and a placeholder for every other non-null ``product_id`` in ``sold``."""
         members = catalog_products(products).withColumn("origin", F.lit("catalog"))
         if sold is not None:
-            unknown = sold.select("product_id").dropna().distinct().join(products, "product_id", "left_anti")
+            unknown = keep_unknown(sold.select("product_id").dropna().distinct(), products, "product_id")
             members = members.unionByName(unknown.withColumn("origin", F.lit("placeholder")), allowMissingColumns=True)
         never = {"changed_at": zoneless(None), "update_id": F.lit(None).cast("long"), "exported_at": zoneless(None)}
         self._table.create(with_surrogate_key(self._labelled(members.withColumns(never)), _KEY, ["product_id"]))
 
     def merge(self, updates: DataFrame) -> None:
         """Merge one batch of product updates. Repeated and outdated ones leave the attributes as they are."""
-        stored = self._table.read()
-        affected = stored.join(updates.select("product_id"), "product_id", "left_semi").drop(_KEY)
+        stored = self._table.read_unmerged()
         offered = self._labelled(updates.withColumn("origin", F.lit(None).cast("string")))
-        merged = (
-            affected.unionByName(offered)
+        rivals = keep_known(stored, updates, "product_id").select(*offered.columns)
+        latest = "max(struct(changed_at, last_update_id, category, photo_count))"
+        changed = (
+            rivals.union(offered)
             .groupBy("product_id")
             .agg(
-                F.max(F.struct("changed_at", "last_update_id", "category", "photo_count")).alias("winner"),
-                F.min("first_exported_at").alias("first_exported_at"),
-                F.coalesce(F.max("origin"), F.lit("feed")).alias("origin"),
+                F.expr(f"{latest} AS winner"),
+                F.expr("min(first_exported_at) AS first_exported_at"),
+                F.expr(f"{latest} FILTER (WHERE origin IS NOT NULL) AS stored_winner"),
+                F.expr("min(first_exported_at) FILTER (WHERE origin IS NOT NULL) AS stored_export"),
+                F.expr("coalesce(max(origin), 'feed') AS origin"),
             )
+            .where("NOT (winner <=> stored_winner AND first_exported_at <=> stored_export)")
             .select("product_id", "winner.*", "first_exported_at", "origin")
         )
-        changed = merged.join(stored, ["product_id", "last_update_id", "first_exported_at"], "left_anti")
         with Scratch(self._table.spark) as scratch:
-            keyed = scratch.keep(with_stable_key(changed, _KEY, ["product_id"], stored))
-            self._table.replace(keyed, keyed)
+            changed = scratch.keep(changed)
+            if not changed.isEmpty():
+                self._table.upsert(with_stable_key(changed, _KEY, ["product_id"], stored))
 
     def check_keys(self) -> None:
         """Raise a ``QualityGateError`` unless the stored keys are filled and unique."""
@@ -74,7 +79,7 @@ class CurrentProducts:
 
     def key_items(self, items: DataFrame) -> DataFrame:
         """Swap the items' ``product_id`` for its key."""
-        return items.join(self.read().select("product_id", _KEY), "product_id", "left").drop("product_id")
+        return look_up(items, self.read().select("product_id", _KEY), "product_id").drop("product_id")
 
     def placeholders(self, keyed_items: DataFrame) -> DataFrame:
         """List the products that began as placeholders, with their ``item_rows`` and whether they are ``resolved``."""

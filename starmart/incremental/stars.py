@@ -5,22 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key, month_key, month_of_key, quarter_key
+from starmart.functions.dates import date_key, month_key, month_of_key
 from starmart.functions.money import money_sum
-from starmart.incremental.changes import AppliedChanges
 from starmart.incremental.dimensions import StoredDimensions
-from starmart.incremental.orders import surviving_orders
+from starmart.incremental.orders import StoredOrders, surviving_orders
 from starmart.plans.facts import sales_fact
 from starmart.storage import files
+from starmart.storage.merges import MergeTable
 from starmart.storage.scratch import Scratch
 from starmart.storage.sinks import Tables
-from starmart.storage.tables import BatchTable, MergeTable, PartitionedTable, StoredTable
+from starmart.storage.tables import BatchTable, PartitionedTable, StoredTable
 
 
 class StoredStar:
     """Stored dimensions and a stored fact that ties each item to its order's own address."""
 
-    def __init__(self, spark: SparkSession, folder: str, fact: StoredTable):
+    def __init__(self, spark: SparkSession, folder: str, fact: StoredTable | MergeTable):
         self.spark = spark
         self.dimensions = StoredDimensions(spark, folder)
         self.fact = fact
@@ -65,28 +65,25 @@ class MergedStar(StoredStar):
     """A star whose fact follows the order feed as orders change, move in time, arrive late or are deleted."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        by_quarter = quarter_key(F.col("date_key"))
-        super().__init__(spark, folder, MergeTable(spark, f"{folder}/fact_sales", ["order_id"], by_quarter))
-        self._applied = AppliedChanges(spark, f"{folder}/applied_changes", "order_id")
+        super().__init__(spark, folder, MergeTable(spark, f"{folder}/fact_sales", ["order_id"]))
+        self._changed_orders = StoredOrders(spark, f"{folder}/changed_orders")
 
     def load(self, sources: Tables) -> None:
         """Store the initial star."""
-        self._applied.reset()
+        self._changed_orders.load(sources["orders"].limit(0))
         self.dimensions.create(sources)
         self.fact.create(self._fact_rows(sources))
 
     def merge(self, updates: DataFrame, sources: Tables) -> None:
         """Merge one batch of order changes. A stopped batch can be run again, and a finished one does nothing."""
-        self._applied.apply(updates, lambda changes: self.replace_orders(changes, sources))
+        self._changed_orders.merge(updates, beforehand=lambda changes: self.replace_orders(changes, sources))
 
     def replace_orders(self, changes: DataFrame, sources: Tables) -> None:
         """Recompute the fact rows of just the orders in ``changes``, which holds one change for each."""
         orders = surviving_orders(changes)
         items = sources["order_items"].join(orders.select("order_id"), "order_id", "left_semi")
         self.dimensions.add_days(orders)
-        with Scratch(self.spark) as scratch:
-            rows = scratch.keep(self._fact_rows({**sources, "orders": orders, "order_items": items}))
-            self.fact.replace(changes, rows)
+        self.fact.replace(changes, self._fact_rows({**sources, "orders": orders, "order_items": items}))
 
 
 class MonthlyStar(StoredStar):

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key, quarter_key
 from starmart.functions.money import from_cents, to_cents
-from starmart.incremental.orders import StoredOrders
+from starmart.incremental.orders import StoredOrders, surviving_orders
+from starmart.storage.merges import TotalsTable
+from starmart.storage.sinks import concurrently
 from starmart.storage.tables import AppendTable
-from starmart.storage.totals import TotalsTable
 
 TOTALS = ("item_count", "revenue_cents", "freight_cents")
 
@@ -39,23 +39,23 @@ class DailySummary:
     _GROUP = ("purchase_date", "order_status")
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._orders = StoredOrders(spark, folder)
+        self._orders = StoredOrders(spark, f"{folder}/orders")
         self._order_totals = AppendTable(spark, f"{folder}/order_totals")
-        by_quarter = quarter_key(date_key("purchase_date"))
-        self._summary = TotalsTable(spark, f"{folder}/daily_summary", self._GROUP, by_quarter, "item_count > 0")
+        self._summary = TotalsTable(spark, f"{folder}/daily_summary", self._GROUP, empty_if="item_count = 0")
 
     def load(self, orders: DataFrame, items: DataFrame) -> None:
         """Store the initial summary."""
-        self._orders.load(orders)
-        self._order_totals.create(item_totals(items, ["order_id"]))
+        totals = item_totals(items, ["order_id"])
+        concurrently(orders.sparkSession, lambda: self._orders.load(orders), lambda: self._order_totals.create(totals))
         self._summary.create(self._contributions(orders.withColumn("sign", F.lit(1))))
 
     def refresh(self, updates: DataFrame, batch_id: int) -> None:
         """Apply one batch of order changes. Rerun a stopped batch under its id before going on to a higher one."""
 
-        def move(leaving: DataFrame, entering: DataFrame) -> None:
-            signed = leaving.withColumn("sign", F.lit(-1)).unionByName(entering.withColumn("sign", F.lit(1)))
-            self._summary.add(self._contributions(signed), batch_id)
+        def move(changes: DataFrame) -> None:
+            leaving = self._orders.read().join(changes, "order_id", "left_semi").withColumn("sign", F.lit(-1))
+            entering = surviving_orders(changes).withColumn("sign", F.lit(1))
+            self._summary.add(self._contributions(leaving.unionByName(entering)), batch_id)
 
         self._orders.merge(updates, beforehand=move)
 

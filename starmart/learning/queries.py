@@ -19,13 +19,13 @@ from starmart.storage.scratch import new_folder
 
 def freight_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to quote an item's freight from its category, price and shipping distance."""
-    sales, geography = read_sales(spark, data_dir), dim_geography(spark, data_dir)
+    sales, geography = read_sales(spark, data_dir, "dim_product", "dim_seller"), dim_geography(spark, data_dir)
     return train_freight_model(sales, geography, new_folder(spark, "freight"))
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which new orders are likely to be canceled."""
-    sales, geography = read_sales(spark, data_dir), dim_geography(spark, data_dir)
+    sales, geography = read_sales(spark, data_dir, "dim_product", "dim_seller"), dim_geography(spark, data_dir)
     return train_cancellation_model(sales, geography, new_folder(spark, "cancellations"))
 
 
@@ -42,7 +42,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend five new products to every buyer from past purchases."""
-    return recommend_products(read_sales(spark, data_dir), new_folder(spark, "recommendations"))
+    return recommend_products(read_sales(spark, data_dir, "dim_product"), new_folder(spark, "recommendations"))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 12, 4)) -> DataFrame:

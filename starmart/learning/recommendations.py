@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.learning.common import FIRST_TEST_DAY, report
-from starmart.operators.joins import join_aggregate
+from starmart.operators.joins import join_splittable
 from starmart.operators.ordered import Running, top_per_group, with_range_span, with_running
 from starmart.operators.pairs import repeated_pairs
 from starmart.reports.products import baskets_of
@@ -33,7 +33,7 @@ def association_rules(sales: DataFrame) -> DataFrame:
     pairs = repeated_pairs(baskets_of(sales))
     directed = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (bought, product_id)", "shared")
     totals = directed.groupBy("bought").agg((F.sum("shared") + PRIOR_ORDERS).alias("total"))
-    rules = join_aggregate(directed, totals, "bought").selectExpr("bought", "product_id", "shared / total AS strength")
+    rules = join_splittable(directed, totals, "bought").selectExpr("bought", "product_id", "shared / total AS strength")
     return rules.where(F.col("strength") >= MIN_RULE_STRENGTH)
 
 

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_aggregate
+from starmart.operators.joins import join_splittable
 from starmart.storage.scratch import Scratch, materialize
 
 
@@ -62,7 +62,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             labels = followed.selectExpr("node", "coalesce(final, leader) AS leader")
         labels = materialize(labels)
     groups = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return join_aggregate(labels, groups, "leader").drop("leader")
+    return join_splittable(labels, groups, "leader").drop("leader")
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:

@@ -2,10 +2,42 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.ordered import Running, with_running
+from starmart.functions.dates import epoch_seconds
+from starmart.operators.joins import join_splittable
+
+VERSIONS_PER_SLOT = 16
+
+
+def _daily_runs(timeline: DataFrame, key: str) -> DataFrame:
+    """Collapse the equal states that follow each other within a key's day, as if no other day existed."""
+    day = Window.partitionBy(key, "_day").orderBy("valid_from")
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = timeline.withColumn("_repeats", F.equal_null("_state", F.lag("_state").over(day))).where("NOT _repeats")
+    return runs.withColumns(
+        {
+            "_run_no": F.row_number().over(day),
+            "valid_to": F.lead("valid_from").over(day),
+            "_runs": F.count("*").over(whole_day),
+            "_closing_state": F.last("_state").over(whole_day),
+        }
+    )
+
+
+def _linked_days(runs: DataFrame, key: str) -> DataFrame:
+    """Tell each day's first run whether it repeats the day before, and which versions lie before and after the day."""
+    # Only the first runs of a key meet in one task. The others just pass through, each with its own day.
+    runs = runs.withColumn("_apart", F.expr("if(_run_no > 1, _day, NULL)"))
+    days = Window.partitionBy(key, "_apart").orderBy("valid_from")
+    repeats = (F.col("_run_no") == 1) & F.equal_null("_state", F.lag("_closing_state").over(days))
+    return runs.withColumn("_repeats", repeats).withColumns(
+        {
+            "_offset": F.expr("sum(_runs - int(_repeats))").over(days) - F.col("_runs"),
+            "_next_opening": F.expr("lead(if(_repeats, valid_to, valid_from)) IGNORE NULLS").over(days),
+        }
+    )
 
 
 def type2_versions(states: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
@@ -13,44 +45,58 @@ def type2_versions(states: DataFrame, key: str, time: str, tracked: Sequence[str
 
     ``states`` holds one row per ``key`` and non-null ``time``. A key's first state opens a version,
     as does each state that differs from the one before in a ``tracked`` column; nulls equal each other.
+    No task needs more of a key than one of its days, or one row for each of its days.
 
     Returns the key, ``version_no``, the tracked columns, ``valid_from``, ``valid_to`` and ``is_current``.
     """
-    day = F.to_date("valid_from")
-    timeline = states.select(key, F.col(time).alias("valid_from"), F.struct(*tracked).alias("state"))
-    previous = {"previous": Running(F.max, F.struct("valid_from", "state"))}
-    openings = with_running(timeline, [key], ["valid_from"], day, previous).where(
-        ~F.equal_null("state", "previous.state")
+    timeline = states.select(key, time, F.to_date(time), F.struct(*tracked)).toDF(key, "valid_from", "_day", "_state")
+    day = Window.partitionBy(key, "_day").orderBy("valid_from")
+    numbered = _linked_days(_daily_runs(timeline, key), key).withColumns(
+        {
+            "version_no": (F.first("_offset").over(day) + F.col("_run_no")).cast("int"),
+            "valid_to": F.coalesce("valid_to", F.first("_next_opening").over(day)),
+        }
     )
-    neighbours = {"earlier": Running(F.sum, F.lit(1)), "valid_to": Running(F.min, "valid_from", "after")}
-    return with_running(openings.drop("previous"), [key], ["valid_from"], day, neighbours).select(
-        key,
-        (F.col("earlier") + 1).cast("int").alias("version_no"),
-        "state.*",
-        "valid_from",
-        "valid_to",
-        F.isnull("valid_to").alias("is_current"),
+    return numbered.where("NOT _repeats").select(
+        key, "version_no", "_state.*", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current")
     )
 
 
-def as_of_lookup(rows: DataFrame, versions: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
+def _slot(time: str) -> Column:
+    return F.zeroifnull(F.width_bucket(epoch_seconds(time), "_first_change", "_last_change", "_slots"))
+
+
+def as_of_lookup(
+    rows: DataFrame, versions: DataFrame, key: str, time: str, columns: Sequence[str], timeless: Sequence[str] = ()
+) -> DataFrame:
     """Add the ``columns`` of the version that was valid at each row's ``time``, or nulls without one.
 
-    A range join would test every row of a key against every version of it. Instead the distinct times
-    asked for are sorted in among the versions, where each picks up the latest version before it.
+    A plain range join would test every row of a key against every version of it. So a long history is cut
+    into equal slots of time that hold a few versions on average, and a row meets only those of its slot.
+
+    Args:
+        versions: The result of ``type2_versions``. It is read more than once.
+        timeless: Columns that all versions of a key share, and that a row gets whatever its time.
     """
-    asked = rows.select(key, time).dropna().distinct().withColumn("is_question", F.lit(True))
-    known = versions.select(
-        key,
-        F.col("valid_from").alias(time),
-        F.lit(False).alias("is_question"),
-        F.struct("valid_from", *columns).alias("version"),
+    change = epoch_seconds("valid_to")
+    grids = versions.groupBy(key).agg(
+        F.min(change).alias("_first_change"),
+        F.max(change).alias("_last_change"),
+        F.floor(F.count("*") / VERSIONS_PER_SLOT).alias("_slots"),
+    )
+    asking, slotted = (join_splittable(side, grids.where("_slots > 1"), key, "left") for side in (rows, versions))
+    last_slot = F.when(F.isnull("valid_to"), F.zeroifnull(F.col("_slots") + 1)).otherwise(_slot("valid_to"))
+    offered = slotted.select(
+        F.col(key).alias("_key"),
+        F.explode(F.sequence(_slot("valid_from"), last_slot)).alias("_slot"),
+        F.struct(*dict.fromkeys(["version_no", "valid_from", "valid_to", *columns, *timeless])).alias("_version"),
     )
-    timeline = known.unionByName(asked, allowMissingColumns=True)
-    latest = {"valid": Running(F.max, "version")}
-    answers = (
-        with_running(timeline, [key], [time, "is_question"], F.to_date(time), latest)
-        .where("is_question")
-        .select(key, time, *(F.col("valid")[name].alias(name) for name in columns))
+    version = F.col("_version")
+    begun, ended = F.col(time) >= version.valid_from, (F.col(time) >= version.valid_to).eqNullSafe(True)
+    # A row without a valid version still meets the first, for the timeless columns.
+    meets = (begun | (version.version_no == 1)) & ~ended
+    return asking.join(offered, (F.col(key) == F.col("_key")) & (_slot(time) == F.col("_slot")) & meets, "left").select(
+        *rows.columns,
+        *(F.when(begun, version[name]).alias(name) for name in columns),
+        *(version[name].alias(name) for name in timeless),
     )
-    return rows.join(answers, [key, time], "left").select(*rows.columns, *columns)

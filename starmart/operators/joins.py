@@ -4,11 +4,10 @@ Nothing here forces a broadcast. Spark broadcasts a side when its measured size
 otherwise splits the partitions of hot keys while it joins.
 """
 
-import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,20 +16,36 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, table: stacked.unionByName(table), tables)
 
 
+def _twins(columns: Sequence[str]) -> tuple[dict[str, str], Column]:
+    """Return second names for shared columns, and the condition that each column equals its twin or both are null."""
+    twins = {name: f"_twin_{name}" for name in columns}
+    return twins, F.expr(" AND ".join(f"`{name}` <=> `{twin}`" for name, twin in twins.items()))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on shared columns in which nulls equal each other, keeping the left side's copy of them."""
-    twins = {name: f"_right_{name}" for name in on}
-    condition = reduce(operator.and_, (F.equal_null(name, twin) for name, twin in twins.items()))
-    return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
+    twins, equal = _twins(on)
+    return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
-def join_aggregate(rows: DataFrame, aggregate: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate that is grouped by the join key, in a way that lets hot keys be split.
+def join_splittable(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join on a shared column, nulls never matching, such that Spark can always split a hot key.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate is
-    already partitioned by its key and would skip that shuffle, so its partitioning is dropped first.
+    Spark splits a skewed join only if that join has its shuffles to itself. Next to an aggregate by the
+    same key it would share the aggregate's, and the hot key would end up in one task. A null-safe
+    comparison is partitioned by expressions of its own, which rules that out.
     """
-    return rows.join(aggregate.hint("rebalance"), on, how)
+    return join_null_safe(left, right.where(f"`{on}` IS NOT NULL"), [on], how)
+
+
+def keep_known(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
+    """Keep the rows whose non-null ``on`` occurs in ``others``, where a hot key travels as one row."""
+    return join_splittable(rows, others.select(on).distinct(), on, "left_semi")
+
+
+def keep_unknown(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
+    """Keep the rows whose ``on`` is null or doesn't occur in ``others``, where a hot key travels as one row."""
+    return join_splittable(rows, others.select(on).distinct(), on, "left_anti")
 
 
 def look_up(rows: DataFrame, dimension: DataFrame, on: str, also: Sequence[str] = ()) -> DataFrame:
@@ -43,17 +58,26 @@ def look_up(rows: DataFrame, dimension: DataFrame, on: str, also: Sequence[str]
         on: The business id, named alike in both tables. A null id never matches.
         also: Further columns that must agree, where nulls equal each other.
     """
-    wanted = {name: f"_wanted_{name}" for name in (on, *also)}
-    condition = F.col(wanted[on]) == F.col(on)
-    for name in also:
-        condition &= F.equal_null(wanted[name], name)
-    return rows.withColumnsRenamed(wanted).join(dimension, condition, "left").drop(*wanted.values())
+    twins, equal = _twins([on, *also])
+    members = dimension.where(f"`{on}` IS NOT NULL")
+    return rows.withColumnsRenamed(twins).join(members, equal, "left").drop(*twins.values())
+
+
+def repeat_per_member(rows: DataFrame, dimension: DataFrame, on: str) -> DataFrame:
+    """Multiply rows as ``look_up`` would and drop ``on``, for a caller that needs no column of the dimension.
+
+    Only the ids with several members are joined. They stay small enough for Spark to broadcast long
+    after the dimension has outgrown that, which saves a shuffle of all rows.
+    """
+    repeated = dimension.groupBy(on).count().where("count > 1")
+    copies = repeated.selectExpr(f"explode(array_repeat(`{on}`, int(count))) AS `{on}`")
+    return look_up(rows, copies, on).drop(on)
 
 
 def flag_orphans(rows: DataFrame, column: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
     """Add a ``flag`` for rows whose ``column`` is null or unknown to the parent, never multiplying a row."""
     known = parent.select(F.col(parent_key).alias(column)).distinct().withColumn(flag, F.lit(False))
-    return join_aggregate(rows, known, column, "left").select(*rows.columns, F.isnull(flag).alias(flag))
+    return join_splittable(rows, known, column, "left").withColumn(flag, F.isnull(flag))
 
 
 def count_orphans(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_null_safe
+from starmart.operators.joins import keep_known
 
 BLOCK_MASK = 0x7FFF_FFFF_FFFF_FF00
 
@@ -33,15 +33,23 @@ def with_surrogate_key(members: DataFrame, key: str, grain: Sequence[str] | None
 
 
 def with_stable_key(members: DataFrame, key: str, grain: Sequence[str], stored: DataFrame) -> DataFrame:
-    """Append the ``key`` that each member has in ``stored``, and an unused one to new members."""
-    free = stored.groupBy(_block_of(F.col(key)).alias("_block")).agg((F.max(key) + 1).alias("_free"))
-    new_first = Window.partitionBy("_block").orderBy(F.asc_nulls_first(key), *grain)
-    unused = F.coalesce("_free", "_block") + F.row_number().over(new_first) - 1
+    """Append the ``key`` that each member has in ``stored``, and an unused one to new members.
+
+    Only the stored rows that share a block with a member take part, for which ``members`` are read twice.
+    """
+    asking = members.withColumns({"_block": _home_block(grain), "_asks": F.lit(True)})
+    neighbours = keep_known(stored.select(*grain, key, _block_of(F.col(key)).alias("_block")), asking, "_block")
+    block = Window.partitionBy("_block").orderBy(*grain)
+    taken = {
+        "_own": F.max(key).over(block.rangeBetween(Window.currentRow, Window.currentRow)),
+        "_highest": F.max(key).over(block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    unused = F.coalesce("_highest", F.col("_block") - 1) + F.count_if(F.isnull("_own")).over(block)
     return (
-        join_null_safe(members, stored.select(*grain, key), grain, "left")
-        .withColumn("_block", _home_block(grain))
-        .join(free, "_block", "left")
-        .select(*members.columns, F.coalesce(key, unused).alias(key))
+        asking.unionByName(neighbours, allowMissingColumns=True)
+        .withColumns(taken)
+        .where("_asks")
+        .select(*members.columns, F.coalesce("_own", unused).alias(key))
     )
 
 

@@ -66,6 +66,21 @@ def with_running(
     return join_null_safe(rows, from_other_spans, spans).withColumns(with_own_span).drop("_span")
 
 
+def with_next(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], span: Column, value: str, name: str
+) -> DataFrame:
+    """Add the non-null ``value`` of each row's successor in its group; the arguments are as for ``with_running``."""
+    own_span = Window.partitionBy(*groups, "_span").orderBy(*order)
+    # Only the last rows of a group's spans meet in one task. The others have their answer and pass through.
+    last_rows = Window.partitionBy(*groups, F.when(F.isnotnull(name), F.col("_span"))).orderBy("_span")
+    return (
+        rows.withColumn("_span", span)
+        .withColumns({name: F.lead(value).over(own_span), "_opening": F.first(value).over(own_span)})
+        .withColumn(name, F.coalesce(name, F.lead("_opening").over(last_rows)))
+        .drop("_span", "_opening")
+    )
+
+
 def magnitude_span(value: str) -> Column:
     """Cut the number line into spans about 3% wide; all doubles together need fewer than 50,000."""
     return F.rint(F.signum(value) * F.log1p(F.abs(value)) * 32)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_aggregate
+from starmart.operators.joins import join_splittable
 from starmart.storage.scratch import materialize
 
 ITEMS_PER_BLOCK = 500
@@ -21,7 +21,7 @@ def repeated_pairs(contents: DataFrame, items_per_block: int = ITEMS_PER_BLOCK)
     among the items that both hold. What remains of a large basket is paired in blocks, over many tasks.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = materialize(join_aggregate(contents, sizes, "basket"))
+    sized = materialize(join_splittable(contents, sizes, "basket"))
     items = materialize(
         sized.groupBy("item")
         .agg(F.count("*").alias("baskets"), F.max(F.struct("size", "basket")).alias("largest"))

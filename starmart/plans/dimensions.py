@@ -1,11 +1,10 @@
 """The five dimensions of the sales star, each built from the named tables it needs."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.functions.text import MISSING_LABEL, humanize_label
 from starmart.operators.dimensions import attribute_dimension, date_dimension, mean_dimension
-from starmart.operators.joins import look_up
+from starmart.operators.joins import join_splittable, look_up
 from starmart.storage.sinks import Tables
 
 
@@ -32,28 +31,37 @@ def customer_dimension(tables: Tables) -> DataFrame:
     return attribute_dimension(members, "customer_key")
 
 
+def seller_members(tables: Tables) -> DataFrame:
+    """Describe each seller row as the seller dimension does."""
+    addresses = with_address(tables["sellers"], "seller", tables["dim_geography"])
+    return addresses.select("seller_id", "city", "state", "zip_prefix", "geo_key")
+
+
 def seller_dimension(tables: Tables) -> DataFrame:
     """One row per seller and address."""
-    addresses = with_address(tables["sellers"], "seller", tables["dim_geography"])
-    return attribute_dimension(addresses.select("seller_id", "city", "state", "zip_prefix", "geo_key"), "seller_key")
+    return attribute_dimension(seller_members(tables), "seller_key")
 
 
 def category_labels(translation: DataFrame) -> DataFrame:
-    """Return the distinct readable ``category`` labels of each ``product_category_name``."""
-    label = humanize_label("product_category_name_english")
-    return translation.select("product_category_name", label.alias("category")).distinct()
+    """Return a readable ``category`` label for each distinct translation of a ``product_category_name``."""
+    name, english = "product_category_name", "product_category_name_english"
+    return translation.select(name, english).distinct().select(name, humanize_label(english).alias("category"))
 
 
 def with_category(products: DataFrame, labels: DataFrame) -> DataFrame:
     """Add each product's ``category`` label, which is ``N/A`` without a translation."""
-    return products.join(labels, "product_category_name", "left").fillna({"category": MISSING_LABEL})
+    return join_splittable(products, labels, "product_category_name", "left").fillna({"category": MISSING_LABEL})
+
+
+def product_members(tables: Tables) -> DataFrame:
+    """Describe each product row as the product dimension does."""
+    labelled = with_category(tables["products"], category_labels(tables["translation"]))
+    return labelled.selectExpr("product_id", "category", "product_photos_qty AS photo_count")
 
 
 def product_dimension(tables: Tables) -> DataFrame:
     """One row per product, category label and photo count."""
-    labelled = with_category(tables["products"], category_labels(tables["translation"]))
-    members = labelled.select("product_id", "category", F.col("product_photos_qty").alias("photo_count"))
-    return attribute_dimension(members, "product_key")
+    return attribute_dimension(product_members(tables), "product_key")
 
 
 def purchase_date_dimension(tables: Tables) -> DataFrame:

@@ -1,14 +1,14 @@
 """The facts of the sales star, and *sales*: fact rows with the attributes of their dimensions."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
-from starmart.functions.money import money_sum
-from starmart.operators.joins import look_up
+from starmart.functions.money import from_cents, to_cents
+from starmart.operators.joins import join_splittable, look_up, repeat_per_member
 from starmart.operators.ordered import greatest_per_key
 from starmart.plans.dimensions import with_address
 from starmart.sources.schemas import declare
@@ -22,6 +22,8 @@ FACT_KEYS = {
     "dim_date": "date_key",
 }
 FACT_COLUMNS = (*FACT_KEYS.values(), "order_id", *MEASURES, "order_status")
+# The dimensions that an item names itself, with their business ids. The others come with its order.
+ITEM_DIMENSIONS = {"dim_product": "product_id", "dim_seller": "seller_id"}
 
 _ADDRESS = ("city", "state", "zip_prefix")
 # What each dimension's columns are called in a sale.
@@ -65,32 +67,47 @@ def orders_with_customers(tables: Tables) -> DataFrame:
     return tables["orders"].join(tables["customers"], "customer_id")
 
 
-def keyed_orders(tables: Tables, match: CustomerMatch = CustomerMatch.ADDRESS) -> DataFrame:
-    """Return ``order_id``, ``order_status``, ``customer_key`` and ``date_key`` for orders with a customer.
+def _attributes(tables: Tables, dimension: str) -> DataFrame:
+    """Return a dimension's key, if it has been given one, and its attributes under their names in a sale."""
+    key = [name for name in tables[dimension].columns if name == FACT_KEYS[dimension]]
+    renamed = (f"{column} AS {name}" for column, name in _ATTRIBUTES[dimension].items())
+    return tables[dimension].selectExpr(*key, *renamed)
+
+
+def _addressed_orders(tables: Tables) -> DataFrame:
+    addressed = with_address(orders_with_customers(tables), "customer", tables["dim_geography"])
+    return addressed.withColumnsRenamed(_ATTRIBUTES["dim_customer"])
+
 
-    These keys are looked up per order, before the far more numerous items come in. The date key needs
-    no join, because the date dimension holds every purchase day under a key that follows from the day.
+def _matched_orders(tables: Tables, match: CustomerMatch) -> DataFrame:
+    """Look up customer and day per order, before the far more numerous items come in.
+
+    The date key needs no join, because the date dimension holds every purchase day under a key that
+    follows from the day.
     """
-    orders = orders_with_customers(tables)
-    customers = tables["dim_customer"].drop("geo_key")
+    person, *address = _ATTRIBUTES["dim_customer"].values()
+    customers = _attributes(tables, "dim_customer")
     if CustomerMatch(match) is CustomerMatch.ADDRESS:
-        addressed = with_address(orders, "customer", tables["dim_geography"])
-        orders = look_up(addressed, customers, "customer_unique_id", also=_ADDRESS)
+        orders = look_up(_addressed_orders(tables), customers, person, also=address)
     else:
-        orders = look_up(orders, customers, "customer_unique_id")
+        orders = look_up(orders_with_customers(tables).drop(*address), customers, person)
     day_key = date_key("order_purchase_timestamp").alias("date_key")
-    return orders.select("order_id", "order_status", "customer_key", day_key)
+    return orders.select("order_id", "order_status", *customers.columns, day_key)
 
 
-def _attributes(tables: Tables, dimension: str) -> DataFrame:
-    renamed = (f"{column} AS {name}" for column, name in _ATTRIBUTES[dimension].items())
-    return tables[dimension].selectExpr(FACT_KEYS[dimension], *renamed)
+def keyed_orders(tables: Tables, match: CustomerMatch = CustomerMatch.ADDRESS) -> DataFrame:
+    """Return ``order_id``, ``order_status``, ``customer_key`` and ``date_key`` for orders with a customer."""
+    return _matched_orders(tables, match).select("order_id", "order_status", "customer_key", "date_key")
 
 
-def _sold_items(items: DataFrame, orders: DataFrame, dimensions: Tables) -> DataFrame:
-    rows = items.withColumnRenamed("freight_value", "freight").join(orders, "order_id")
-    rows = look_up(rows, _attributes(dimensions, "dim_product"), "product_id")
-    return look_up(rows, _attributes(dimensions, "dim_seller"), "seller_id")
+def _sold_items(
+    items: DataFrame, orders: DataFrame, dimensions: Tables, wanted: Collection[str] = ITEM_DIMENSIONS
+) -> DataFrame:
+    rows = join_splittable(items.withColumnRenamed("freight_value", "freight"), orders, "order_id")
+    for dimension, business_id in ITEM_DIMENSIONS.items():
+        join = look_up if dimension in wanted else repeat_per_member
+        rows = join(rows, _attributes(dimensions, dimension), business_id)
+    return rows
 
 
 def fact_rows(items: DataFrame, orders: DataFrame, dimensions: Tables) -> DataFrame:
@@ -98,13 +115,21 @@ def fact_rows(items: DataFrame, orders: DataFrame, dimensions: Tables) -> DataFr
     return _sold_items(items, orders, dimensions).select(*FACT_COLUMNS)
 
 
-def sales_fact(tables: Tables, match: CustomerMatch = CustomerMatch.ADDRESS) -> DataFrame:
+def sales_fact(tables: Tables, match: CustomerMatch = CustomerMatch.ADDRESS, attributes: bool = False) -> DataFrame:
     """Build the eight-column sales fact from the sources and dimensions.
 
     Items without an order or customer drop out. An unknown product, seller, person or day leaves
     a null key. Nothing is deduplicated: twin items give identical rows.
+
+    Args:
+        attributes: Follow the eight columns with the attributes of the matched dimension rows. They come
+            along with the keys, which spares joining the dimensions a second time.
     """
-    return fact_rows(tables["order_items"], keyed_orders(tables, match), tables)
+    rows = _sold_items(tables["order_items"], _matched_orders(tables, match), tables)
+    if not attributes:
+        return rows.select(*FACT_COLUMNS)
+    dated = look_up(rows, _attributes(tables, "dim_date"), "date_key")
+    return dated.select(*FACT_COLUMNS, *(name for names in _ATTRIBUTES.values() for name in names.values()))
 
 
 def with_attributes(star: Tables, dimensions: Iterable[str] = FACT_KEYS) -> DataFrame:
@@ -122,21 +147,22 @@ def star_sales(star: Tables, dimensions: Iterable[str] = FACT_KEYS) -> DataFrame
     return with_attributes(star, dimensions).drop(*FACT_KEYS.values())
 
 
-def source_sales(tables: Tables) -> DataFrame:
+def source_sales(tables: Tables, item_dimensions: Collection[str] = ITEM_DIMENSIONS) -> DataFrame:
     """Return the sales that a star with the address match would have, without going through its keys.
 
     This is for one-off questions to the sources. An order's own customer row already holds what its
-    dimension row would, so the customer and date dimensions are not built at all.
+    dimension row would, so the customer and date dimensions are not built at all. Leaving one of the
+    ``item_dimensions`` out gives the same rows without its attributes, at a lower cost.
     """
-    addressed = with_address(orders_with_customers(tables), "customer", tables["dim_geography"])
-    orders = addressed.selectExpr(
+    orders = _addressed_orders(tables).selectExpr(
         "order_id",
         "order_status",
         "customer_unique_id",
-        *(f"if(customer_unique_id IS NULL, NULL, {part}) AS customer_{part}" for part in _ADDRESS),
+        *(f"if(customer_unique_id IS NULL, NULL, customer_{part}) AS customer_{part}" for part in _ADDRESS),
         "to_date(order_purchase_timestamp) AS purchase_date",
     )
-    return _sold_items(tables["order_items"], orders, tables).select(*SALE_SCHEMA.names)
+    sales = _sold_items(tables["order_items"], orders, tables, item_dimensions)
+    return sales.selectExpr(*(name for name in SALE_SCHEMA.names if name in sales.columns))
 
 
 def latest_orders(orders: DataFrame) -> DataFrame:
@@ -153,12 +179,19 @@ def order_fact(tables: Tables) -> DataFrame:
         F.to_date("order_purchase_timestamp").alias("purchase_date"),
         date_key("order_purchase_timestamp").alias("date_key"),
     )
-    items = tables["order_items"].groupBy("order_id")
-    totals = items.agg(
-        F.count("*").alias("item_count"),
-        F.count_distinct("product_id").alias("product_count"),
-        F.count_distinct("seller_id").alias("seller_count"),
-        money_sum("price").alias("revenue"),
-        money_sum("freight_value").alias("freight"),
+    items = tables["order_items"]
+    by_product, by_seller = ["order_id", "product_id"], ["order_id", "seller_id"]
+    parts = items.groupingSets([by_product, by_seller], "order_id", "product_id", "seller_id").agg(
+        (F.grouping("product_id") == 0).alias("by_product"),
+        F.count("*").alias("items"),
+        F.sum(to_cents("price")).alias("price"),
+        F.sum(to_cents("freight_value")).alias("freight"),
+    )
+    totals = parts.groupBy("order_id").agg(
+        F.expr("sum(items) FILTER (WHERE by_product) AS item_count"),
+        F.count("product_id").alias("product_count"),
+        F.count("seller_id").alias("seller_count"),
+        from_cents(F.expr("sum(price) FILTER (WHERE by_product)")).alias("revenue"),
+        from_cents(F.expr("sum(freight) FILTER (WHERE by_product)")).alias("freight"),
     )
     return latest.join(totals, "order_id", "left").fillna(0, totals.columns[1:])

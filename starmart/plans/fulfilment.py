@@ -14,7 +14,7 @@ from starmart.operators.joins import look_up
 from starmart.plans.dimensions import purchase_date_dimension
 from starmart.plans.facts import latest_orders, order_fact
 from starmart.plans.model import Dimension, Fact, Model
-from starmart.quality.rules import ForeignKey, NonNegative, Unique
+from starmart.quality.rules import ForeignKey, NonNegative, NotNull, Unique
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.storage.sinks import Tables
 
@@ -52,12 +52,12 @@ def parcel_fact(tables: Tables) -> DataFrame:
 def fulfilment_model() -> Model:
     """Declare the fulfilment star: three sources, three dimensions and two facts."""
     order_rules = {
-        "undated": ForeignKey("fact_orders", "date_key", "dim_date"),
-        "no_status": ForeignKey("fact_orders", "status_key", "dim_status"),
+        "undated": NotNull("fact_orders", "date_key"),
+        "no_status": NotNull("fact_orders", "status_key"),
         "negative_revenue": NonNegative("fact_orders", "revenue"),
     }
     parcel_rules = {
-        "unknown_shipper": ForeignKey("fact_parcels", "shipper_key", "dim_shipper"),
+        "unknown_shipper": NotNull("fact_parcels", "shipper_key"),
         "negative_freight": NonNegative("fact_parcels", "freight"),
     }
     return Model(
@@ -71,5 +71,12 @@ def fulfilment_model() -> Model:
             Fact("fact_orders", keyed_order_fact, ["item_count", "revenue", "freight"], reject=order_rules),
             Fact("fact_parcels", parcel_fact, ["units", "freight"], reject=parcel_rules),
         ],
-        rules=[Unique("fact_orders", "order_id"), *order_rules.values(), *parcel_rules.values()],
+        rules=[
+            Unique("fact_orders", "order_id"),
+            ForeignKey("fact_orders", "date_key", "dim_date"),
+            ForeignKey("fact_orders", "status_key", "dim_status"),
+            ForeignKey("fact_parcels", "shipper_key", "dim_shipper"),
+            order_rules["negative_revenue"],
+            parcel_rules["negative_freight"],
+        ],
     )

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from starmart.sources.csv_text import Binding
 from starmart.sources.exports import export_name
 from starmart.storage import files
 from starmart.storage.scratch import Scratch
-from starmart.storage.sinks import Tables, for_each_table, write_json, write_tables
+from starmart.storage.sinks import Tables, concurrently, for_each_table, write_json, write_tables
 
 STATUS_FILE = "_status"
 _WRITING, _COMPLETE = "writing", "complete"
@@ -52,9 +53,8 @@ class Stage(StrEnum):
 
     BUILD = "Building dimensions and facts"
     GATE = "Checking the rules"
-    PROFILE = "Writing the profiles"
     WRITE_DIMENSIONS = "Writing the dimensions"
-    WRITE_FACTS = "Writing the facts"
+    WRITE_FACTS = "Writing the facts, their profiles and their quarantines"
 
 
 @dataclass(frozen=True)
@@ -118,17 +118,13 @@ def load_sources(
 
 def stage_star(model: Model, sources: Tables, scratch: Scratch, reject: bool = False) -> tuple[Tables, Tables]:
     """Compute each table of a model once. Returns the star and, with ``reject``, the fact rows set aside."""
-
-    def keep(_: str, table: DataFrame) -> DataFrame:
-        return scratch.keep(table)
-
-    dimensions = for_each_table(model.build_dimensions(sources), keep)
+    dimensions = model.build_dimensions(sources, scratch.keep_all)
     facts = model.build_facts(sources, dimensions)
     sifted = [fact for fact in model.facts if reject and fact.reject]
     for fact in sifted:
         checked = with_broken_rules(facts[fact.name], {**sources, **dimensions}, fact.reject)
         facts[fact.name] = checked.withColumn("reason", F.get("broken_rules", 0)).drop("broken_rules")
-    facts = for_each_table(facts, keep)
+    facts = scratch.keep_all(facts)
     accepted = {fact.name: facts[fact.name].where("reason IS NULL").drop("reason") for fact in sifted}
     rejected = {fact.name: facts[fact.name].where("reason IS NOT NULL") for fact in sifted}
     return dimensions | facts | accepted, rejected
@@ -163,13 +159,16 @@ def publish(
         on_stage(Stage.GATE)
         _gate(model, sources, star)
         with rewriting(spark, destination.output):
-            on_stage(Stage.PROFILE)
-            profiles = _write_profiles(model, star, destination.profile)
             on_stage(Stage.WRITE_DIMENSIONS)
             dimensions = write_tables({table.name: star[table.name] for table in model.dimensions}, destination.output)
             on_stage(Stage.WRITE_FACTS)
-            facts = write_tables({table.name: star[table.name] for table in model.facts}, destination.output)
-            return Publication(dimensions | facts, profiles, write_tables(rejected, destination.quarantine))
+            facts, profiles, quarantined = concurrently(
+                spark,
+                lambda: write_tables({table.name: star[table.name] for table in model.facts}, destination.output),
+                lambda: _write_profiles(model, star, destination.profile),
+                lambda: write_tables(rejected, destination.quarantine),
+            )
+    return Publication(dimensions | facts, profiles, quarantined)
 
 
 def _gate(model: Model, sources: Tables, star: Tables) -> None:
@@ -194,7 +193,7 @@ def run(
 
 def store_unchecked(model: Model, sources: Tables, output: str) -> dict[str, DataFrame]:
     """Write a star as it comes, without gate or profile, and return it as stored."""
-    dimensions = write_tables(model.build_dimensions(sources), output)
+    dimensions = model.build_dimensions(sources, partial(write_tables, folder=output))
     return dimensions | write_tables(model.build_facts(sources, dimensions), output)
 
 

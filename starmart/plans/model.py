@@ -17,12 +17,14 @@ class Dimension:
 
     Attributes:
         key: Its surrogate key, which the gate checks to be filled and unique.
-        build: Makes the table from the sources and the dimensions declared before it.
+        build: Makes the table from the sources and the dimensions that it ``points_at``.
+        points_at: Dimensions, declared before it, whose keys it holds.
     """
 
     name: str
     key: str
     build: Callable[[Tables], DataFrame]
+    points_at: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,9 @@ class Model:
             raise ValueError(f"Tables are declared more than once: {sorted(repeated)}")
         if unknown := {rule.table for rule in self.rules} - set(names):
             raise ValueError(f"Rules name tables that are not declared: {sorted(unknown)}")
+        for position, dimension in enumerate(self.dimensions):
+            if later := set(dimension.points_at) - set(self.table_names[:position]):
+                raise ValueError(f"{dimension.name} points at dimensions not declared before it: {sorted(later)}")
 
     @property
     def table_names(self) -> list[str]:
@@ -75,12 +80,17 @@ class Model:
         keys = [rule(dimension.name, dimension.key) for dimension in self.dimensions for rule in (NotNull, Unique)]
         return [*keys, *self.rules]
 
-    def build_dimensions(self, sources: Tables) -> dict[str, DataFrame]:
-        """Declare the dimensions without running anything."""
-        dimensions = {}
-        for dimension in self.dimensions:
-            dimensions[dimension.name] = dimension.build({**sources, **dimensions})
-        return dimensions
+    def build_dimensions(self, sources: Tables, store: Callable[[Tables], Tables] = dict) -> dict[str, DataFrame]:
+        """Declare the dimensions, by default without running anything.
+
+        Args:
+            store: Writes dimensions that don't depend on each other and returns them as stored. Those that
+                point at them are built from the stored copies, whose size Spark then knows.
+        """
+        built = {}
+        while ready := [one for one in self.dimensions if one.name not in built and built.keys() >= {*one.points_at}]:
+            built |= store({dimension.name: dimension.build({**sources, **built}) for dimension in ready})
+        return {dimension.name: built[dimension.name] for dimension in self.dimensions}
 
     def build_facts(self, sources: Tables, dimensions: Tables) -> dict[str, DataFrame]:
         """Declare the facts without running anything."""

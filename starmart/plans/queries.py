@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import union_all
 from starmart.plans import dimensions
-from starmart.plans.facts import SALE_SCHEMA, CustomerMatch, order_fact, star_sales, with_attributes
+from starmart.plans.facts import SALE_SCHEMA, CustomerMatch, order_fact, sales_fact, star_sales
 from starmart.plans.fulfilment import fulfilment_model
 from starmart.plans.job import Destination, SourceFormat, StarRejectedError, run, store_unchecked
 from starmart.plans.retail import build_sales_star, retail_model
@@ -52,14 +52,19 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.purchase_date_dimension(read_sources(spark, data_dir, "orders"))
 
 
+def _fact_with_attributes(spark: SparkSession, data_dir: str, match: CustomerMatch) -> DataFrame:
+    sources = read_sources(spark, data_dir)
+    return sales_fact(sources | retail_model().build_dimensions(sources), match, attributes=True)
+
+
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sales fact with each item tied to its order's own address, and show what its keys lead to."""
-    return with_attributes(retail_model(match=CustomerMatch.ADDRESS).build(read_sources(spark, data_dir)))
+    return _fact_with_attributes(spark, data_dir, CustomerMatch.ADDRESS)
 
 
 def fact_sales_by_business_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sales fact with each item tied to all addresses of its buyer, and show what its keys lead to."""
-    return with_attributes(retail_model(match=CustomerMatch.PERSON).build(read_sources(spark, data_dir)))
+    return _fact_with_attributes(spark, data_dir, CustomerMatch.PERSON)
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:

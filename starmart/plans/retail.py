@@ -1,15 +1,15 @@
 """The marketplace's sales star as a model, and the entry point that builds it."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import dimensions
-from starmart.plans.facts import MEASURES, CustomerMatch, sales_fact, source_sales
+from starmart.plans.facts import ITEM_DIMENSIONS, MEASURES, CustomerMatch, sales_fact, source_sales
 from starmart.plans.job import Destination, Publication, SourceFormat, run
 from starmart.plans.model import Dimension, Fact, Model
-from starmart.quality.rules import AcceptedValues, ForeignKey, NonNegative, SameRowCount
+from starmart.quality.rules import AcceptedValues, ForeignKey, NonNegative, NotNull, SameRowCount
 from starmart.sources.exports import read_sources
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.storage.sinks import Tables
@@ -19,9 +19,9 @@ ORDER_STATUSES = ("delivered", "shipped", "canceled", "invoiced", "processing",
 
 DIMENSIONS = (
     Dimension("dim_geography", "geo_key", dimensions.geography_dimension),
-    Dimension("dim_customer", "customer_key", dimensions.customer_dimension),
+    Dimension("dim_customer", "customer_key", dimensions.customer_dimension, points_at=["dim_geography"]),
     Dimension("dim_product", "product_key", dimensions.product_dimension),
-    Dimension("dim_seller", "seller_key", dimensions.seller_dimension),
+    Dimension("dim_seller", "seller_key", dimensions.seller_dimension, points_at=["dim_geography"]),
     Dimension("dim_date", "date_key", dimensions.purchase_date_dimension),
 )
 
@@ -50,17 +50,16 @@ def retail_model(
     Args:
         strict: Add five rules: the other three fact keys, freight, and one fact row per item.
     """
-    standard = {
-        "unknown_product": _PRODUCT_LINK,
-        "bad_status": AcceptedValues("fact_sales", "order_status", accepted_statuses),
-        "negative_price": NonNegative("fact_sales", "price"),
-    }
+    status = AcceptedValues("fact_sales", "order_status", accepted_statuses)
+    price = NonNegative("fact_sales", "price")
+    # A lookup that misses leaves a null key, so rows are set aside without another join.
+    reject = {"unknown_product": NotNull("fact_sales", "product_key"), "bad_status": status, "negative_price": price}
     extra = (*_OTHER_FACT_LINKS, NonNegative("fact_sales", "freight"), SameRowCount("fact_sales", "*", "order_items"))
     return Model(
         sources=SOURCE_SCHEMAS,
         dimensions=DIMENSIONS,
-        facts=[Fact("fact_sales", partial(sales_fact, match=match), MEASURES, reject=standard)],
-        rules=[*standard.values(), *(extra if strict else ())],
+        facts=[Fact("fact_sales", partial(sales_fact, match=match), MEASURES, reject)],
+        rules=[_PRODUCT_LINK, status, price, *(extra if strict else ())],
     )
 
 
@@ -85,15 +84,15 @@ def build_sales_star(
     return run(spark, model, source, source_format, Destination(output, profile, quarantine))
 
 
-def sales_of(sources: Tables) -> DataFrame:
-    """Return the sales in the seven sources, with all their dimension attributes."""
+def sales_of(sources: Tables, item_dimensions: Collection[str] = ITEM_DIMENSIONS) -> DataFrame:
+    """Return the sales in the seven sources; see ``source_sales``."""
     tables = dict(sources)
     tables["dim_geography"] = dimensions.geography_dimension(tables)
-    tables["dim_product"] = dimensions.product_dimension(tables)
-    tables["dim_seller"] = dimensions.seller_dimension(tables)
-    return source_sales(tables)
+    tables["dim_product"] = dimensions.product_members(tables).distinct()
+    tables["dim_seller"] = dimensions.seller_members(tables).distinct()
+    return source_sales(tables, item_dimensions)
 
 
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the sales in an export folder."""
-    return sales_of(read_sources(spark, data_dir))
+def read_sales(spark: SparkSession, data_dir: str, *item_dimensions: str) -> DataFrame:
+    """Return the sales in an export folder. Name ``dim_product`` or ``dim_seller`` to get their attributes too."""
+    return sales_of(read_sources(spark, data_dir), item_dimensions)

@@ -36,12 +36,12 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the mix of categories sold shifts from quarter to quarter."""
-    return drift.quarterly_mix_drift(read_sales(spark, data_dir), "purchase_date", "category")
+    return drift.quarterly_mix_drift(read_sales(spark, data_dir, "dim_product"), "purchase_date", "category")
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the sales whose price is more than three standard deviations from their category's mean."""
-    sales = read_sales(spark, data_dir).where("category IS NOT NULL AND price IS NOT NULL")
+    sales = read_sales(spark, data_dir, "dim_product").where("category IS NOT NULL AND price IS NOT NULL")
     priced = materialize(sales.select("order_id", "product_id", "category", "price"))
     return measures.z_score_outliers(priced, "price", by="category")
 
@@ -53,7 +53,7 @@ def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate six percentiles of price and freight per category."""
-    return measures.approximate_percentiles(read_sales(spark, data_dir), MEASURES, by=["category"])
+    return measures.approximate_percentiles(read_sales(spark, data_dir, "dim_product"), MEASURES, by=["category"])
 
 
 def distinct_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:

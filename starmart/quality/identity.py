@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.components import with_component
-from starmart.operators.joins import join_aggregate
+from starmart.operators.joins import join_splittable
 
 
 def merge_identities(customers: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def merge_identities(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_unique_id").alias("smallest"), F.max("customer_unique_id").alias("greatest"))
         .where("smallest <> greatest")
     )
-    links = join_aggregate(accounts, shared, "customer_id").where("customer_unique_id <> smallest")
+    links = join_splittable(accounts, shared, "customer_id").where("customer_unique_id <> smallest")
     people = customers.select("customer_unique_id").dropna().distinct()
     grouped = with_component(people, "customer_unique_id", links.select("customer_unique_id", "smallest").distinct())
     return grouped.selectExpr("customer_unique_id", "component AS master_id", "component_size AS group_size")

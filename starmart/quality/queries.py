@@ -4,17 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.facts import CustomerMatch, sales_fact
-from starmart.plans.job import stage_star
+from starmart.plans.facts import CustomerMatch
 from starmart.plans.model import Model
-from starmart.plans.retail import ORDER_STATUSES, retail_model
+from starmart.plans.queries import dim_customer
+from starmart.plans.retail import ORDER_STATUSES, read_sales, retail_model
 from starmart.quality import diagnostics, places
 from starmart.quality.gate import quality_report
 from starmart.quality.identity import merge_identities
 from starmart.quality.reconciliation import reconcile_orders
 from starmart.quality.rules import AcceptedValues, ForeignKey, InRange, NonNegative, NotNull, Unique
 from starmart.sources.exports import read_exports, read_source, read_sources
-from starmart.storage.scratch import Scratch
 
 SOURCE_KEYS = {
     "raw_customers": ["customer_id"],
@@ -44,8 +43,7 @@ SOURCE_RANGES = (
 
 def _gate_report(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
     sources = read_sources(spark, data_dir)
-    star, _ = stage_star(model, sources, Scratch(spark))
-    return quality_report({**sources, **star}, model.gate_rules)
+    return quality_report(sources | model.build(sources), model.gate_rules)
 
 
 def quality_gate(spark: SparkSession, data_dir: str, accepted_statuses: Sequence[str] = ORDER_STATUSES) -> DataFrame:
@@ -111,10 +109,8 @@ def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the fact with the source items per order, exposing sales that were dropped or counted twice."""
-    tables = read_sources(spark, data_dir)
-    tables |= retail_model().build_dimensions(tables)
-    by_address, by_person = sales_fact(tables, CustomerMatch.ADDRESS), sales_fact(tables, CustomerMatch.PERSON)
-    return reconcile_orders(tables["order_items"], tables["orders"], by_address, by_person)
+    items, orders = read_sources(spark, data_dir, "order_items", "orders").values()
+    return reconcile_orders(items, orders, read_sales(spark, data_dir), dim_customer(spark, data_dir))
 
 
 def geo_outlier_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import money_sum
 from starmart.operators.diff import multiset_diff
-from starmart.operators.joins import union_all
+from starmart.operators.joins import join_splittable, union_all
 from starmart.plans.retail import STAR_LINKS
 from starmart.storage.sinks import Tables
 
@@ -22,19 +22,19 @@ SALE_IDENTITY = (
 )
 
 
-def reconcile_orders(items: DataFrame, orders: DataFrame, fact: DataFrame, person_fact: DataFrame) -> DataFrame:
-    """Compare each order's items with its fact rows, and say why they differ.
+def reconcile_orders(items: DataFrame, orders: DataFrame, sales: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Compare each order's items with its ``sales`` under the address match, and say why they differ.
 
-    Args:
-        fact: The fact built with the address match.
-        person_fact: The fact built with the match on the person alone.
+    ``person_match_rows`` says how many rows the match on the person alone gives. That repeats every sale
+    once per address of its buyer, so it is counted without being built.
     """
+    movers = dim_customer.groupBy("customer_unique_id").count().where("count > 1")
+    weighted = join_splittable(sales, movers, "customer_unique_id", "left")
     ledger = union_all(
         [
-            items.selectExpr("order_id", "price", "'item' AS side"),
-            fact.selectExpr("order_id", "price", "'fact' AS side"),
-            person_fact.selectExpr("order_id", "0D AS price", "'person' AS side"),
-            orders.where(F.isnotnull("order_id")).selectExpr("order_id", "0D AS price", "'order' AS side"),
+            items.selectExpr("order_id", "price", "'item' AS side", "0L AS addresses"),
+            weighted.selectExpr("order_id", "price", "'fact' AS side", "coalesce(count, 1) AS addresses"),
+            orders.dropna(subset="order_id").selectExpr("order_id", "0D AS price", "'order' AS side", "0L AS addresses"),
         ]
     )
     side, price = F.col("side"), F.col("price")
@@ -43,7 +43,7 @@ def reconcile_orders(items: DataFrame, orders: DataFrame, fact: DataFrame, perso
         money_sum(F.when(side == "item", price)).alias("item_price"),
         F.count_if(side == "fact").alias("fact_rows"),
         money_sum(F.when(side == "fact", price)).alias("fact_price"),
-        F.count_if(side == "person").alias("person_match_rows"),
+        F.sum("addresses").alias("person_match_rows"),
         F.count_if(side == "order").alias("order_rows"),
     )
     verdict = (

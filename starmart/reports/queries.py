@@ -10,17 +10,17 @@ from starmart.sources.exports import read_source, read_sources
 
 def sales_by_quarter_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report items, revenue and freight of delivered orders by year, quarter and product category."""
-    return periods.by_quarter_and_category(read_sales(spark, data_dir))
+    return periods.by_quarter_and_category(read_sales(spark, data_dir, "dim_product"))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute sales with every subtotal over year, category and customer state."""
-    return periods.cube(read_sales(spark, data_dir))
+    return periods.cube(read_sales(spark, data_dir, "dim_product"))
 
 
 def sales_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each category's monthly revenue with the month and the year before."""
-    return periods.growth_by_month(read_sales(spark, data_dir))
+    return periods.growth_by_month(read_sales(spark, data_dir, "dim_product"))
 
 
 def sales_rolling_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,17 +40,17 @@ def revenue_by_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each category's ten best-selling products per year."""
-    return products.best_sellers(read_sales(spark, data_dir))
+    return products.best_sellers(read_sales(spark, data_dir, "dim_product"))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all products by revenue and split them into the A, B and C classes."""
-    return products.abc_classes(read_sales(spark, data_dir))
+    return products.abc_classes(read_sales(spark, data_dir, "dim_product"))
 
 
 def sales_by_photo_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per category how sales and unsold products vary with the number of photos."""
-    return products.by_photo_count(read_sales(spark, data_dir), dim_product(spark, data_dir))
+    return products.by_photo_count(read_sales(spark, data_dir, "dim_product"), dim_product(spark, data_dir))
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,22 +65,22 @@ def copurchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every seller on volume, reach, typical price and cancellations."""
-    return sellers.scorecard(read_sales(spark, data_dir))
+    return sellers.scorecard(read_sales(spark, data_dir, "dim_seller"))
 
 
 def state_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how sales flow from seller states to customer states."""
-    return regions.trade_flows(read_sales(spark, data_dir))
+    return regions.trade_flows(read_sales(spark, data_dir, "dim_seller"))
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate freight to the distance between seller and customer."""
-    return regions.freight_by_distance_band(read_sales(spark, data_dir), dim_geography(spark, data_dir))
+    return regions.freight_by_distance_band(read_sales(spark, data_dir, "dim_seller"), dim_geography(spark, data_dir))
 
 
 def sales_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate demand onto a half-degree grid for maps."""
-    return regions.demand_grid(read_sales(spark, data_dir), dim_geography(spark, data_dir))
+    return regions.demand_grid(read_sales(spark, data_dir, "dim_product"), dim_geography(spark, data_dir))
 
 
 def nearest_seller_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import from_cents
-from starmart.operators.joins import join_aggregate, join_null_safe
+from starmart.operators.joins import join_null_safe, join_splittable
 from starmart.operators.ordered import exact_median
 from starmart.operators.spatial import nearest_site, sites_within
 from starmart.plans.routes import ROUTE, with_distance
@@ -72,7 +72,7 @@ def _seller_sites(sellers: DataFrame, positions: DataFrame) -> DataFrame:
     listed = sellers.selectExpr("seller_id", "seller_zip_code_prefix AS zip_prefix").dropna().distinct()
     roaming = listed.groupBy("seller_id").count().where("count > 1").selectExpr("seller_id", "seller_id AS roaming_id")
     sites = (
-        join_aggregate(listed, roaming, "seller_id", "left")
+        join_splittable(listed, roaming, "seller_id", "left")
         .groupBy("zip_prefix", "roaming_id")
         .agg(F.min("seller_id").alias("seller_id"), F.count_if(F.isnull("roaming_id")).alias("resident_sellers"))
     )

@@ -21,8 +21,7 @@ PRODUCTS_WITH_TRANSLATIONS = """
 SELECT product_category_name, * EXCLUDE (product_category_name)
 FROM raw_products LEFT JOIN raw_translation USING (product_category_name)"""
 ORDERS_WITH_CALENDAR = f"SELECT * FROM raw_orders LEFT JOIN ({DIM_DATE}) ON {_PURCHASED}::DATE = date"
-ITEMS_OF_UNKNOWN_PRODUCTS = """
-SELECT product_id, * EXCLUDE (product_id) FROM raw_order_items ANTI JOIN raw_products USING (product_id)"""
+ITEMS_OF_UNKNOWN_PRODUCTS = "SELECT * FROM raw_order_items ANTI JOIN raw_products USING (product_id)"
 ITEMS_WITH_BUYERS = f"""
 SELECT sold.*, customer_unique_id FROM ({ITEMS_WITH_ORDERS}) sold JOIN raw_customers USING (customer_id)"""
 

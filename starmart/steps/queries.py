@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from starmart.functions import text
 from starmart.functions.parsing import parse_field
 from starmart.operators.dimensions import attribute_dimension
-from starmart.operators.joins import union_all
+from starmart.operators.joins import keep_unknown, union_all
 from starmart.plans.facts import orders_with_customers
 from starmart.plans.job import store_unchecked
 from starmart.plans.queries import dim_date, dim_geography
@@ -94,7 +94,7 @@ def orders_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def items_of_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the items whose product id is null or has no product row."""
-    return _items(spark, data_dir).join(read_source(spark, data_dir, "products"), "product_id", "left_anti")
+    return keep_unknown(_items(spark, data_dir), read_source(spark, data_dir, "products"), "product_id")
 
 
 def mean_amounts_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the names of the files and folders that match a glob pattern."""
+    file_system, location = locate(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small file, replacing its earlier content."""
     file_system, location = locate(spark, path)

@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.storage.files import locate
+from starmart.storage.sinks import Tables, for_each_table
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -55,6 +56,10 @@ class Scratch:
         rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_all(self, tables: Tables) -> dict[str, DataFrame]:
+        """Keep several tables, computing them at the same time."""
+        return for_each_table(tables, lambda _, table: self.keep(table))
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them until the application ends."""

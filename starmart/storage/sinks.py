@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 Tables = Mapping[str, DataFrame]
 Result = TypeVar("Result")
@@ -15,14 +15,19 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 
 
-def for_each_table(tables: Tables, action: Callable[[str, DataFrame], Result]) -> dict[str, Result]:
-    """Run an action on every table at once, so that small tables don't leave the cluster idle."""
+def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions at once, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        jobs = {
-            name: pool.submit(inheritable_thread_target(table.sparkSession)(action), name, table)
-            for name, table in tables.items()
-        }
-    return {name: job.result() for name, job in jobs.items()}
+        jobs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [job.result() for job in jobs]
+
+
+def for_each_table(tables: Tables, action: Callable[[str, DataFrame], Result]) -> dict[str, Result]:
+    """Run an action on every name and table at once."""
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, concurrently(spark, *(partial(action, name, table) for name, table in tables.items()))))
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
@@ -36,11 +41,6 @@ def write_tables(tables: Tables, folder: str) -> dict[str, DataFrame]:
     return for_each_table(tables, lambda name, table: write_table(table, f"{folder}/{name}"))
 
 
-def read_tables(spark: SparkSession, folder: str, schemas: Mapping[str, StructType | str]) -> dict[str, DataFrame]:
-    """Read one Parquet table per name from below ``folder``."""
-    return {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in schemas.items()}
-
-
 def write_json(report: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder with one JSON object per row, nulls spelled out, and return it as stored."""
     report.write.json(path, mode="overwrite", ignoreNullFields=False)

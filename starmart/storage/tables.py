@@ -3,24 +3,13 @@
 import json
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmart.operators.joins import join_null_safe
 from starmart.storage import files
 from starmart.storage.sinks import write_table
 
 
-def hash_bucket(key: str, buckets: int = 8) -> Column:
-    """Partition a table that has no natural period by its key. Many tasks may write to each bucket."""
-    return F.pmod(F.hash(key), F.lit(buckets))
-
-
-def _values(rows: DataFrame, partition_column: str) -> set[int]:
-    return {row[0] for row in rows.select(partition_column).distinct().collect()}
-
-
 class StoredTable:
     """A Parquet folder with its schema beside it, so that it can be read while it has no rows."""
 
@@ -35,14 +24,13 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """Return the current rows."""
-        return self._scan(self.path)
+        schema = StructType.fromJson(json.loads(files.read_text(self.spark, self._schema_file)))
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def _save_schema(self, schema: StructType) -> None:
-        files.write_text(self.spark, self._schema_file, schema.json())
-
-    def _scan(self, path: str) -> DataFrame:
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, self._schema_file)))
-        return self.spark.read.schema(schema).parquet(path)
+        text = schema.toNullable().json()
+        if not self.exists() or files.read_text(self.spark, self._schema_file) != text:
+            files.write_text(self.spark, self._schema_file, text)
 
 
 class AppendTable(StoredTable):
@@ -66,11 +54,9 @@ class BatchTable(StoredTable):
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of one batch and return them as stored."""
-        folder = f"{self.path}/{self._batch_column}={batch_id}"
-        rows.write.parquet(folder, "overwrite")
-        if not self.exists():
-            self._save_schema(StructType(list(rows.schema)).add(self._batch_column, "integer"))
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        stored = write_table(rows, f"{self.path}/{self._batch_column}={batch_id}")
+        self._save_schema(StructType(list(rows.schema)).add(self._batch_column, "integer"))
+        return stored
 
 
 class PartitionedTable(StoredTable):
@@ -89,72 +75,12 @@ class PartitionedTable(StoredTable):
         """Make ``rows``, which are read twice, the content of the given partitions. Others stay untouched."""
         self._overwrite(rows, "dynamic")
         # A dynamic overwrite passes over the partitions that get no rows.
-        for value in set(values) - _values(rows, self._column):
+        filled = {value for (value,) in rows.select(self._column).distinct().collect()}
+        for value in set(values) - filled:
             folder = f"{self.path}/{self._column}={value}"
             if files.exists(self.spark, folder):
-                rows.drop(self._column).where(F.lit(False)).write.parquet(folder, "overwrite")
+                rows.drop(self._column).limit(0).write.parquet(folder, "overwrite")
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.hint("rebalance", self._column).write.option("partitionOverwriteMode", mode)
         writer.parquet(self.path, "overwrite", self._column)
-
-
-class MergeTable(StoredTable):
-    """A table whose rows are replaced by key, rewriting only the partitions that a change touches.
-
-    The new content of these partitions is written aside before any of them is overwritten. A merge
-    that stops halfway is finished from that copy by the next merge, and ``read`` shows it as finished.
-
-    Args:
-        key: Columns that say which rows a change replaces. Keys may repeat or hold nulls.
-        partition: Non-null integer expression that assigns a row to its partition.
-    """
-
-    _PART = "part"
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], partition: Column):
-        super().__init__(spark, path)
-        self.key = list(key)
-        self._partition = partition
-        self._parts = PartitionedTable(spark, path, self._PART)
-        self._pending_rows = f"{path}/_merge/rows"
-        self._pending_file = f"{path}/_merge/partitions"
-
-    def create(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the whole table."""
-        self._parts.create(rows.withColumn(self._PART, self._partition))
-
-    def read(self) -> DataFrame:
-        rows = self._parts.read()
-        if pending := self._pending():
-            rows = rows.where(~F.col(self._PART).isin(pending)).unionByName(self._scan(self._pending_rows))
-        return rows.drop(self._PART)
-
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Take out the stored rows with the given ``keys`` and add ``rows``, creating the table if need be.
-
-        Both are read twice, so pass stored tables where they are costly to compute.
-        """
-        if not self.exists():
-            self.create(rows)
-            return
-        self._finish_pending()
-        stored = self._parts.read()
-        keys = keys.select(*self.key)
-        rows = rows.withColumn(self._PART, self._partition)
-        leaving = join_null_safe(stored, keys, self.key, "left_semi")
-        if touched := _values(leaving.unionByName(rows), self._PART):
-            staying = join_null_safe(stored.where(F.col(self._PART).isin(touched)), keys, self.key, "left_anti")
-            staying.unionByName(rows).write.parquet(self._pending_rows, "overwrite")
-            files.write_text(self.spark, self._pending_file, " ".join(map(str, touched)))
-            self._finish_pending()
-
-    def _pending(self) -> list[int]:
-        if not files.exists(self.spark, self._pending_file):
-            return []
-        return [int(value) for value in files.read_text(self.spark, self._pending_file).split()]
-
-    def _finish_pending(self) -> None:
-        if pending := self._pending():
-            self._parts.replace_partitions(pending, self._scan(self._pending_rows))
-            files.write_text(self.spark, self._pending_file)

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key, quarter_key
 from starmart.incremental.dimensions import StoredDimensions
-from starmart.incremental.summary import TOTALS, as_amounts, item_totals
+from starmart.incremental.summary import as_amounts, item_totals
 from starmart.plans.facts import fact_rows, keyed_orders
 from starmart.quality.gate import with_broken_rules
 from starmart.quality.rules import ForeignKey, NonNegative
+from starmart.storage.merges import TotalsTable
 from starmart.storage.scratch import Scratch
-from starmart.storage.sinks import Tables
-from starmart.storage.tables import AppendTable, BatchTable, hash_bucket
-from starmart.storage.totals import TotalsTable
+from starmart.storage.sinks import Tables, concurrently
+from starmart.storage.tables import AppendTable, BatchTable
 from starmart.streaming.job import StreamJob
 
 ITEM_RULES = {
@@ -56,11 +55,10 @@ class SellerDailySales(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
         super().__init__(spark, folder)
         self._order_days = orders.selectExpr("order_id", "to_date(order_purchase_timestamp) AS purchase_date").dropna()
-        self._totals = TotalsTable(spark, f"{folder}/daily_sales", self._GROUP, quarter_key(date_key("purchase_date")))
+        self._totals = TotalsTable(spark, f"{folder}/daily_sales", self._GROUP)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        dated = item_totals(batch, ["order_id", "seller_id"]).join(self._order_days, "order_id")
-        self._totals.add(dated.groupBy(*self._GROUP).agg(*(F.sum(name).alias(name) for name in TOTALS)), batch_id)
+        self._totals.add(item_totals(batch.join(self._order_days, "order_id"), self._GROUP), batch_id)
 
     def read(self) -> DataFrame:
         """Return the current totals."""
@@ -79,7 +77,7 @@ class QualityMonitor(StreamJob):
         self._parents = parents
         self.accepted = BatchTable(spark, f"{folder}/accepted")
         self.quarantine = BatchTable(spark, f"{folder}/quarantine")
-        self._counts = TotalsTable(spark, f"{folder}/seller_counts", ["seller_id"], hash_bucket("seller_id"))
+        self._counts = TotalsTable(spark, f"{folder}/seller_counts", ["seller_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         passes = F.array_size("broken_rules") == 0
@@ -91,9 +89,12 @@ class QualityMonitor(StreamJob):
                 F.count_if(~passes).alias("quarantined_rows"),
                 F.count_if(passes).alias("accepted_rows"),
             )
-            self.accepted.write(checked.where(passes).drop("broken_rules"), batch_id)
-            self.quarantine.write(checked.where(~passes), batch_id)
-            self._counts.add(counts, batch_id)
+            concurrently(
+                self.spark,
+                lambda: self.accepted.write(checked.where(passes).drop("broken_rules"), batch_id),
+                lambda: self.quarantine.write(checked.where(~passes), batch_id),
+                lambda: self._counts.add(counts, batch_id),
+            )
 
     def read(self) -> DataFrame:
         """Return the current counts per seller."""

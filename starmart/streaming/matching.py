@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import keep_unknown
+from starmart.storage.sinks import concurrently
 from starmart.storage.tables import BatchTable
 from starmart.streaming.job import StreamJob
 
@@ -28,8 +30,11 @@ class OrderItemMatcher(StreamJob):
         self._matches = BatchTable(spark, f"{folder}/matches")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new_items = self._items.write(batch.where(F.isnotnull("item")).select("item.*"), batch_id)
-        new_orders = self._orders.write(batch.where(F.isnotnull("order")).select("order.*"), batch_id)
+        new_items, new_orders = concurrently(
+            self.spark,
+            lambda: self._items.write(batch.where(F.isnotnull("item")).select("item.*"), batch_id),
+            lambda: self._orders.write(batch.where(F.isnotnull("order")).select("order.*"), batch_id),
+        )
         orders_so_far = self._orders.read().where(F.col("batch_id") <= batch_id).drop("batch_id")
         earlier_items = self._items.read().where(F.col("batch_id") < batch_id).drop("batch_id")
         matches = new_items.join(orders_so_far, "order_id").unionByName(earlier_items.join(new_orders, "order_id"))
@@ -41,7 +46,7 @@ class OrderItemMatcher(StreamJob):
 
     def waiting(self) -> DataFrame:
         """Return the items whose order hasn't come yet."""
-        return self._items.read().drop("batch_id").join(self._orders.read(), "order_id", "left_anti")
+        return keep_unknown(self._items.read().drop("batch_id"), self._orders.read(), "order_id")
 
     def read(self) -> DataFrame:
         """Return the matches and the waiting items, told apart by ``matched``."""

@@ -9,13 +9,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key, quarter_key, seconds_between, zoneless
+from starmart.functions.dates import seconds_between, zoneless
 from starmart.incremental.changes import CHANGE_ORDER
-from starmart.operators.ordered import Running, with_running
+from starmart.operators.joins import join_splittable
+from starmart.operators.ordered import with_next
 from starmart.plans.fulfilment import OPEN_STATUSES
+from starmart.storage.merges import MergeTable, TotalsTable
 from starmart.storage.scratch import Scratch
-from starmart.storage.tables import BatchTable, MergeTable
-from starmart.storage.totals import TotalsTable
+from starmart.storage.sinks import concurrently
+from starmart.storage.tables import BatchTable
 from starmart.streaming.job import StreamJob
 
 MILESTONES = ("approved", "shipped", "delivered")
@@ -28,7 +30,7 @@ class OrderMilestones(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = MergeTable(spark, f"{folder}/order_milestones", ["order_id"], quarter_key(date_key("opened_at")))
+        self._table = MergeTable(spark, f"{folder}/order_milestones", ["order_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         reached = (
@@ -39,26 +41,22 @@ class OrderMilestones(StreamJob):
         return orders.agg(
             F.max(F.struct(*CHANGE_ORDER, "order_status", "is_deleted")).alias("latest"),
             F.count("*").alias("update_count"),
-            F.min("changed_at").alias("opened_at"),
             *reached,
         ).select(
             "order_id",
             "latest.order_status",
             "latest.is_deleted",
             "update_count",
-            "opened_at",
             *(f"{status}_at" for status in MILESTONES),
             seconds_between(F.col("shipped_at"), F.col("delivered_at")).alias("transit_seconds"),
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(self.spark) as scratch:
-            changed = scratch.keep(batch)
-            self._table.replace(changed, changed)
+        self._table.upsert(batch)
 
     def read(self) -> DataFrame:
         """Return one current row per order."""
-        return self._table.read().drop("opened_at")
+        return self._table.read()
 
 
 class StatusCounts(StreamJob):
@@ -70,7 +68,7 @@ class StatusCounts(StreamJob):
         super().__init__(spark, folder)
         self._deadline = deadline
         self.late_updates = BatchTable(spark, f"{folder}/late_updates")
-        self._counts = TotalsTable(spark, f"{folder}/status_counts", self._GROUP, quarter_key(date_key("change_date")))
+        self._counts = TotalsTable(spark, f"{folder}/status_counts", self._GROUP)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where("NOT is_deleted").dropDuplicates(["update_id"])
@@ -82,8 +80,11 @@ class StatusCounts(StreamJob):
             counts = updates.groupBy(F.to_date("changed_at").alias("change_date"), "order_status").agg(
                 F.count_if(~late).alias("on_time_updates"), F.count_if(late).alias("late_updates")
             )
-            self.late_updates.write(updates.where(late), batch_id)
-            self._counts.add(counts, batch_id)
+            concurrently(
+                self.spark,
+                lambda: self.late_updates.write(updates.where(late), batch_id),
+                lambda: self._counts.add(counts, batch_id),
+            )
 
     def read(self) -> DataFrame:
         """Return the current counts."""
@@ -101,7 +102,7 @@ class StalledOrders(StreamJob):
         super().__init__(spark, folder)
         self._patience = patience
         self._updates = BatchTable(spark, f"{folder}/updates")
-        self._alerts = MergeTable(spark, f"{folder}/alerts", ["order_id"], quarter_key(date_key("changed_at")))
+        self._alerts = MergeTable(spark, f"{folder}/alerts", ["order_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         columns = ["update_id", "order_id", "order_status", "changed_at"]
@@ -114,11 +115,11 @@ class StalledOrders(StreamJob):
         fell_due = F.col("is_open") & (due >= before) & (due < now)
         with Scratch(self.spark) as scratch:
             examined = scratch.keep(seen.where(is_new | fell_due).select("order_id").distinct())
-            timeline = seen.drop("batch_id").join(examined, "order_id", "left_semi").distinct()
-            following = {"next_changed_at": Running(F.min, "changed_at", "after")}
-            spans = with_running(timeline, ["order_id"], CHANGE_ORDER, F.to_date("changed_at"), following)
-            stalled = spans.where(F.col("is_open") & (F.coalesce("next_changed_at", now) > due))
-            self._alerts.replace(examined, scratch.keep(stalled.select(*columns, "next_changed_at")))
+            timeline = join_splittable(seen.drop("batch_id"), examined, "order_id", "left_semi").distinct()
+            day = F.to_date("changed_at")
+            followed = with_next(timeline, ["order_id"], CHANGE_ORDER, day, "changed_at", "next_changed_at")
+            stalled = followed.where(F.col("is_open") & (F.coalesce("next_changed_at", now) > due))
+            self._alerts.replace(examined, stalled.select(*columns, "next_changed_at"))
 
     def read(self) -> DataFrame:
         """Return the alerts; one whose ``next_changed_at`` is null is still open."""
