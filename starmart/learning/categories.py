@@ -5,16 +5,19 @@ gives, it simply skips a missing input, and a product's own share can be taken o
 every product is predicted by a model of all the *other* products, without training more than once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.learning.common import log_size, report
-from starmart.storage.scratch import Scratch
+from starmart.operators.joins import union_all
+from starmart.operators.ordered import greatest_per_key
+from starmart.storage.scratch import Scratch, materialize
 from starmart.storage.sinks import write_table
 
 FEATURES = ("name_length", "description_length", "photos", "price", "freight")
 # Every category is blended with this many products of the whole catalog, which keeps rare ones usable.
 PRIOR_PRODUCTS = 0.5
+CATEGORIES_PER_PASS = 10_000
 
 
 def describe_products(products: DataFrame, items: DataFrame) -> DataFrame:
@@ -39,39 +42,52 @@ def _standardised(described: DataFrame) -> DataFrame:
     )
 
 
-def _log_density(feature: str) -> str:
-    """Return the SQL for how well a feature fits a category, without the product's own value if it is ``own``."""
-    count = f"(sums.{feature}.count - own + {PRIOR_PRODUCTS}D)"
-    mean = f"((sums.{feature}.total - own * {feature}) / {count})"
-    square = f"((sums.{feature}.squares - own * {feature} * {feature} + {PRIOR_PRODUCTS}D) / {count})"
-    variance = f"({square} - pow({mean}, 2))"
-    return f"coalesce(-(ln({variance}) + pow({feature} - {mean}, 2) / {variance}) / 2, 0)"
-
-
-def predict_categories(described: DataFrame) -> DataFrame:
-    """Give every product the ``predicted_category`` that all other products make most likely."""
-    products = _standardised(described)
+def _category_sums(products: DataFrame) -> DataFrame:
+    """Return the model: each ``category`` with its ``members`` and the ``sums`` of every feature."""
     sums = (
-        F.struct(
-            F.count(name).alias("count"),
-            F.zeroifnull(F.sum(name)).alias("total"),
-            F.zeroifnull(F.sum(F.col(name) ** 2)).alias("squares"),
-        ).alias(name)
-        for name in FEATURES
+        f"struct(count({x}) AS count, nvl(sum({x}), 0) AS total, nvl(sum({x} * {x}), 0) AS squares) AS {x}"
+        for x in FEATURES
     )
     categories = products.where(F.isnotnull("known_category")).groupBy(F.col("known_category").alias("category"))
-    model = categories.agg(F.count("*").alias("members"), F.struct(*sums).alias("sums"))
-    # The model has one entry per category, however many products there are, so every task gets all of it.
-    entries = model.select(F.sort_array(F.collect_list(F.struct("category", "members", "sums")))).scalar()
-    candidates = products.select("*", F.posexplode_outer(entries).alias("entry_no", "entry")).select("*", "entry.*")
+    return categories.agg(F.count("*").alias("members"), F.expr(f"struct({', '.join(sums)}) AS sums"))
+
+
+def _log_likelihood() -> Column:
+    """Say how well a product fits a category's ``sums``, less its own values if that category is its ``own``."""
+    variances, misfits = [], []
+    for name in FEATURES:
+        count = f"(sums.{name}.count - own + {PRIOR_PRODUCTS}D)"
+        mean = f"((sums.{name}.total - own * {name}) / {count})"
+        variance = f"((sums.{name}.squares - own * {name} * {name} + {PRIOR_PRODUCTS}D) / {count} - {mean} * {mean})"
+        variances.append(f"nvl({variance}, 1)")
+        misfits.append(f"nvl(pow({name} - {mean}, 2) / {variance}, 0)")
+    return F.expr(f"ln((members - own) / sqrt({' * '.join(variances)})) - ({' + '.join(misfits)}) / 2")
+
+
+def _best_category(products: DataFrame, model: DataFrame) -> DataFrame:
+    """Score a model that is small enough for every task to hold, and keep each product's best ``score``."""
+    entries = model.select(F.sort_array(F.collect_list(F.struct(*model.columns)))).scalar()
     best = (
-        candidates.withColumn("own", F.equal_null("category", "known_category").cast("int"))
-        .withColumn("score", F.expr(" + ".join(["ln(members - own)", *map(_log_density, FEATURES)])))
+        products.select("*", F.posexplode_outer(entries).alias("entry_no", "entry"))
+        .select("*", "entry.*", F.equal_null("entry.category", "known_category").cast("int").alias("own"))
+        .withColumn("score", _log_likelihood())
         .groupBy("product_id", "known_category")
-        .agg(F.max_by("entry_no", "score").alias("entry_no"))
+        .agg(F.max_by("entry_no", "score").alias("entry_no"), F.max("score").alias("score"))
     )
-    predicted = F.get(entries, "entry_no")["category"]
-    return best.select("product_id", "known_category", predicted.alias("predicted_category"))
+    return best.withColumn("predicted_category", F.get(entries, "entry_no")["category"]).drop("entry_no")
+
+
+def predict_categories(described: DataFrame, categories_per_pass: int = CATEGORIES_PER_PASS) -> DataFrame:
+    """Give every product the ``predicted_category`` that all other products make most likely.
+
+    A model with more than ``categories_per_pass`` categories is scored in parts of about that size.
+    """
+    products = _standardised(described)
+    model = materialize(_category_sums(products))
+    passes = model.count() // categories_per_pass + 1
+    parts = (model.where(f"pmod(hash(category), {passes}) = {number}") for number in range(passes))
+    best = union_all(_best_category(products, part) for part in parts)
+    return (greatest_per_key(best, ["product_id"], ["score"]) if passes > 1 else best).drop("score")
 
 
 def propose_categories(products: DataFrame, items: DataFrame, folder: str) -> DataFrame:

@@ -14,14 +14,16 @@ from starmart.operators.joins import join_splittable
 from starmart.operators.ordered import Running, top_per_group, with_range_span, with_running
 from starmart.operators.pairs import repeated_pairs
 from starmart.reports.products import baskets_of
-from starmart.storage.scratch import Scratch
-from starmart.storage.sinks import write_table
+from starmart.storage.scratch import Scratch, materialize
+from starmart.storage.sinks import concurrently, write_table
 
 RULE_WEIGHT = 0.25
 MIN_RULE_STRENGTH = 0.02
 # Added to a product's joint purchases, so that a rule backed by few orders is weaker.
 PRIOR_ORDERS = 3
-_RANKS_PER_BLOCK = 1000
+RANKS_PER_BLOCK = 1000
+
+_PURCHASE = ["person", "product_id"]
 
 
 def association_rules(sales: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def association_rules(sales: DataFrame) -> DataFrame:
     A rule's ``strength`` is its share of the bought product's joint purchases. The shares add up to less
     than 1, so the least strength also keeps a best-seller from leading to the whole catalog.
     """
-    pairs = repeated_pairs(baskets_of(sales))
+    pairs = materialize(repeated_pairs(baskets_of(sales)).select("item_a", "item_b", "shared"))
     directed = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (bought, product_id)", "shared")
     totals = directed.groupBy("bought").agg((F.sum("shared") + PRIOR_ORDERS).alias("total"))
     rules = join_splittable(directed, totals, "bought").selectExpr("bought", "product_id", "shared / total AS strength")
@@ -46,31 +48,48 @@ def _popularity(owned: DataFrame) -> DataFrame:
     return ranked.selectExpr("product_id", "rank", "descending / total AS share")
 
 
+def _popular_candidates(owned: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """Offer everyone the most popular products, down to as many ranks beyond ``count`` as they own products."""
+    depths = owned.groupBy("person").agg((F.count("*") + count - 1).alias("depth"))
+    ranks = f"explode(sequence(start, least(start + {RANKS_PER_BLOCK - 1}, depth))) AS rank"
+    first_block = depths.selectExpr("*", "0L AS start").selectExpr("person", ranks)
+    further_blocks = (
+        depths.where(f"depth >= {RANKS_PER_BLOCK}")
+        .selectExpr("*", f"explode(sequence({RANKS_PER_BLOCK}, depth, {RANKS_PER_BLOCK})) AS start")
+        .selectExpr("person", ranks)
+    )
+    # The first block has a fixed size and is all that most people need.
+    leaders = F.broadcast(popularity.where(f"rank < {RANKS_PER_BLOCK}"))
+    return first_block.join(leaders, "rank").unionByName(further_blocks.join(popularity, "rank"))
+
+
 def _scored_candidates(owned: DataFrame, rules: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
     """Score all unbought products that can be among a person's best ``count``.
 
-    These are the products that a rule leads to, and the most popular ones down to as many ranks beyond
-    ``count`` as the person owns products. No other product can outscore all of those.
+    These are the products that a rule leads to and the popular candidates, which no other product can outscore.
     """
-    depths = owned.groupBy("person").agg((F.count("*") + count - 1).alias("depth"))
-    ranks = depths.selectExpr("*", f"explode(sequence(0, depth, {_RANKS_PER_BLOCK})) AS start").selectExpr(
-        "person", f"explode(sequence(start, least(start + {_RANKS_PER_BLOCK - 1}, depth))) AS rank"
-    )
-    popular = ranks.join(popularity, "rank").selectExpr("person", "product_id", "share", "0D AS strength")
-    led_to = owned.toDF("person", "bought").join(rules, "bought").join(popularity, "product_id")
+    popular = _popular_candidates(owned, popularity, count).selectExpr(*_PURCHASE, "share", "0D AS strength")
+    led_to = owned.toDF("person", "bought").join(rules.join(popularity, "product_id"), "bought")
     return (
-        popular.unionByName(led_to.select(*popular.columns))
+        popular.union(led_to.select(*popular.columns))
+        .unionByName(owned, allowMissingColumns=True)
         .groupBy("person", "product_id")
-        .agg(F.max("share").alias("share"), (F.max("share") + RULE_WEIGHT * F.sum("strength")).alias("score"))
-        .join(owned, ["person", "product_id"], "left_anti")
+        .agg((F.max("share") + RULE_WEIGHT * F.sum("strength")).alias("score"), F.expr("any(share IS NULL) AS owns"))
+        .where("NOT owns")
     )
 
 
-def _hits(recommended: DataFrame, baseline: DataFrame, later: DataFrame) -> DataFrame:
-    offers = recommended.selectExpr("person", "product_id", "true AS by_model").union(
-        baseline.selectExpr("person", "product_id", "false")
-    )
-    hits = offers.join(later, ["person", "product_id"], "left_semi").select("person", "by_model").distinct()
+def _baseline_hits(owned: DataFrame, later: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    """Return each ``person`` who later bought one of their ``count`` most popular unbought products."""
+    news = later.join(owned, _PURCHASE, "left_anti").join(popularity, "product_id")
+    best = news.groupBy("person").agg(F.min("rank").alias("best_rank"))
+    ranked = join_splittable(owned, best, "person").join(popularity, "product_id")
+    skipped = ranked.groupBy("person", "best_rank").agg(F.expr("count_if(rank < best_rank) AS owned_above"))
+    return skipped.where(f"best_rank - owned_above < {count}").select("person")
+
+
+def _count_hits(by_model: DataFrame, by_baseline: DataFrame) -> DataFrame:
+    hits = by_model.selectExpr("true AS by_model").union(by_baseline.selectExpr("false"))
     return hits.selectExpr("count_if(by_model) AS model_hits", "count_if(NOT by_model) AS baseline_hits")
 
 
@@ -81,19 +100,20 @@ def recommend_products(
 
     The report counts the people who later bought one of theirs, next to the hits of popularity alone.
     """
-    is_earlier = F.col("purchase_date") < first_test_day
+    spark, is_earlier = sales.sparkSession, F.col("purchase_date") < first_test_day
     columns = sales.selectExpr("customer_unique_id AS person", "product_id", "order_id", "purchase_date")
-    with Scratch(sales.sparkSession) as scratch:
+    with Scratch(spark) as scratch:
         purchases = scratch.keep(columns.dropna())
-        history = purchases.where(is_earlier)
-        owned = scratch.keep(history.select("person", "product_id").distinct())
-        rules, popularity = scratch.keep(association_rules(history)), scratch.keep(_popularity(owned))
-        candidates = scratch.keep(_scored_candidates(owned, rules, popularity, count))
-        best, most_popular = (
-            top_per_group(candidates, ["person"], [F.desc(merit), "product_id"], count) for merit in ("score", "share")
+        history, later = purchases.where(is_earlier), purchases.where(~is_earlier).select(*_PURCHASE)
+        owned = scratch.keep(history.select(*_PURCHASE).distinct())
+        rules, popularity = concurrently(
+            spark, lambda: scratch.keep(association_rules(history)), lambda: scratch.keep(_popularity(owned))
         )
+        candidates = _scored_candidates(owned, rules, popularity, count)
+        best = top_per_group(candidates, ["person"], [F.desc("score"), "product_id"], count)
         listed = best.selectExpr("person AS customer_unique_id", "position", "product_id", "score")
         recommended = write_table(listed, f"{folder}/recommendations")
-        as_stored = recommended.withColumnRenamed("customer_unique_id", "person")
-        report(_hits(as_stored, most_popular, purchases.where(~is_earlier)), folder)
+        followed = later.join(recommended.withColumnRenamed("customer_unique_id", "person"), _PURCHASE)
+        model_hits = followed.select("person").distinct()
+        report(_count_hits(model_hits, _baseline_hits(owned, later, popularity, count)), folder)
     return recommended

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
 from starmart.operators.keys import integer_key, with_surrogate_key
+from starmart.storage.scratch import measured
 
 
 def attribute_dimension(rows: DataFrame, key: str) -> DataFrame:
@@ -17,7 +18,7 @@ def attribute_dimension(rows: DataFrame, key: str) -> DataFrame:
 def mean_dimension(rows: DataFrame, code: str, means: Mapping[str, str], key: str) -> DataFrame:
     """Return one row per integer ``code``, null included, with a mean per ``{name: column}`` and a ``key``."""
     averaged = rows.groupBy(code).agg(*(F.avg(column).alias(name) for name, column in means.items()))
-    return averaged.withColumn(key, integer_key(code))
+    return measured(averaged.withColumn(key, integer_key(code)))
 
 
 def date_dimension(rows: DataFrame, timestamp: str) -> DataFrame:

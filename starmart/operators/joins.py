@@ -10,22 +10,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.storage.scratch import measured
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeated rows."""
     return reduce(lambda stacked, table: stacked.unionByName(table), tables)
 
 
-def _twins(columns: Sequence[str]) -> tuple[dict[str, str], Column]:
-    """Return second names for shared columns, and the condition that each column equals its twin or both are null."""
-    twins = {name: f"_twin_{name}" for name in columns}
-    return twins, F.expr(" AND ".join(f"`{name}` <=> `{twin}`" for name, twin in twins.items()))
+def _twins(columns: Iterable[str]) -> dict[str, str]:
+    return {name: f"_twin_{name}" for name in columns}
+
+
+def _same_as(twins: dict[str, str]) -> Column:
+    return F.expr(" AND ".join(f"`{name}` <=> `{twin}`" for name, twin in twins.items()))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on shared columns in which nulls equal each other, keeping the left side's copy of them."""
-    twins, equal = _twins(on)
-    return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
+    twins = _twins(on)
+    return left.join(right.withColumnsRenamed(twins), _same_as(twins), how).drop(*twins.values())
 
 
 def join_splittable(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -52,15 +56,15 @@ def look_up(rows: DataFrame, dimension: DataFrame, on: str, also: Sequence[str]
     """Swap the columns that identify a dimension member for the columns of the matching members.
 
     A miss keeps the row with all of the dimension's columns null, ``on`` included. Several matches
-    multiply the row.
+    multiply the row. Hot ids are split as in ``join_splittable``.
 
     Args:
         on: The business id, named alike in both tables. A null id never matches.
         also: Further columns that must agree, where nulls equal each other.
     """
-    twins, equal = _twins([on, *also])
+    twins = _twins([on, *also])
     members = dimension.where(f"`{on}` IS NOT NULL")
-    return rows.withColumnsRenamed(twins).join(members, equal, "left").drop(*twins.values())
+    return rows.withColumnsRenamed(twins).join(members, _same_as(twins), "left").drop(*twins.values())
 
 
 def repeat_per_member(rows: DataFrame, dimension: DataFrame, on: str) -> DataFrame:
@@ -71,7 +75,7 @@ def repeat_per_member(rows: DataFrame, dimension: DataFrame, on: str) -> DataFra
     """
     repeated = dimension.groupBy(on).count().where("count > 1")
     copies = repeated.selectExpr(f"explode(array_repeat(`{on}`, int(count))) AS `{on}`")
-    return look_up(rows, copies, on).drop(on)
+    return look_up(rows, measured(copies, rows), on).drop(on)
 
 
 def flag_orphans(rows: DataFrame, column: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:

@@ -12,8 +12,8 @@ ITEMS_PER_BLOCK = 500
 def repeated_pairs(contents: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
     """Find all pairs of items that share at least two baskets, from distinct ``basket`` and ``item`` rows.
 
-    Returns ``item_a`` before ``item_b``, their ``shared`` baskets, and each one's ``baskets_a`` and
-    ``baskets_b``. The result is exact for baskets of any size.
+    Returns ``item_a`` before ``item_b``, their ``shared`` baskets, each one's ``baskets_a`` and
+    ``baskets_b``, and the number of ``all_baskets``. The result is exact for baskets of any size.
 
     This is a prefix-filtered overlap join. Of two shared baskets, the smaller is the largest basket of
     neither item. So each item is left out of its largest basket when candidates are paired, and a lookup
@@ -47,8 +47,10 @@ def repeated_pairs(contents: DataFrame, items_per_block: int = ITEMS_PER_BLOCK)
     left_out = candidates.selectExpr(
         "*", "least(largest_a, largest_b).basket AS basket", "if(largest_a < largest_b, item_b, item_a) AS item"
     )
+    all_baskets = sized.groupBy("size").count().selectExpr("sum(count DIV size)").scalar()
     return (
-        left_out.join(sized, ["basket", "item"], "left")
+        left_out.join(sized.where("size > 1"), ["basket", "item"], "left")
         .selectExpr("item_a", "item_b", "seen + if(size IS NULL, 0, 1) AS shared", "baskets_a", "baskets_b")
         .where("shared > 1")
+        .withColumn("all_baskets", all_baskets)
     )

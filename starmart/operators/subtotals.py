@@ -1,19 +1,44 @@
 """Subtotals with exact distinct counts."""
 
 from collections.abc import Mapping, Sequence
+from itertools import compress, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _sort_order(dimensions: list[str], subset: list[str]) -> tuple[str, ...]:
+    """Return an order that starts with ``subset``. Rotations come first, as each serves several subsets."""
+    rotations = [dimensions[start:] + dimensions[:start] for start in range(len(dimensions))]
+    return next(tuple(order) for order in [*rotations, subset] if set(order[: len(subset)]) == set(subset))
+
+
+def _flag_first_cells(cells: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Add ``first_<n>`` for each subset, which marks one of the cells that an id has in a subtotal of it."""
+    subsets = [list(compress(dimensions, kept)) for kept in product((True, False), repeat=len(dimensions))]
+    orders = sorted({_sort_order(dimensions, subset) for subset in subsets})
+    previous = (
+        f"lag(struct({', '.join(order)})) OVER (PARTITION BY id, kind ORDER BY {', '.join(order)}) AS previous_{number}"
+        for number, order in enumerate(orders)
+    )
+
+    def is_first(subset: list[str]) -> str:
+        before = f"previous_{orders.index(_sort_order(dimensions, subset))}"
+        return " OR ".join([f"{before} IS NULL", *(f"{before}.{name} IS DISTINCT FROM {name}" for name in subset)])
+
+    flags = (f"{is_first(subset)} AS first_{number}" for number, subset in enumerate(subsets))
+    return cells.selectExpr("*", *previous).selectExpr(*cells.columns, *flags)
+
+
 def cube_with_distinct_counts(
     rows: DataFrame, dimensions: Sequence[str], distinct: Mapping[str, str], sums: Mapping[str, Column]
 ) -> DataFrame:
     """Aggregate by every subset of ``dimensions``, numbered in ``rolled_up`` as by ``grouping_id``.
 
-    A plain ``cube`` shuffles each row once per subset and distinct count. Here the distinct cells of
-    an id are brought together first, and fan out to their subtotals inside that task. An id has at
-    most as many cells as the result has rows, however many input rows it holds.
+    A plain ``cube`` shuffles each row once per subset and distinct count. Here an id's distinct cells
+    are brought together, and one is marked for each subtotal that the id appears in. Marks add up like
+    any sum, so only the totals per cell fan out. An id has at most as many cells as the result has
+    rows, however many input rows it holds.
 
     Args:
         distinct: Output name and column of each distinct count. The columns must be of one type.
@@ -28,18 +53,17 @@ def cube_with_distinct_counts(
     cells = ids.groupBy("kind", "id", *dimensions).agg(
         *(F.sum(F.when(F.col("kind") == 0, F.col(name))).alias(name) for name in sums)
     )
-    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
-    blanked = {
-        name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(dimensions[::-1])
-    }
+    levels = range(2 ** len(dimensions))
     added = [F.sum(name).alias(name) for name in sums]
-    counted = [F.count(F.when(F.col("kind") == kind, F.col("id"))).alias(name) for kind, name in enumerate(distinct)]
-    return (
-        cells.repartition("kind", "id")
-        .withColumn("rolled_up", subsets)
-        .withColumns(blanked)
-        .groupBy("kind", "id", "rolled_up", *dimensions)
-        .agg(*added)
-        .groupBy("rolled_up", *dimensions)
-        .agg(*added, *counted)
+    marks = (
+        F.expr(f"count(id) FILTER (WHERE kind = {kind} AND first_{level}) AS {name}_{level}")
+        for kind, name in enumerate(distinct)
+        for level in levels
+    )
+    counted = (
+        F.get(F.array(*(F.sum(f"{name}_{level}") for level in levels)), F.grouping_id().cast("int")).alias(name)
+        for name in distinct
     )
+    finest = _flag_first_cells(cells, list(dimensions)).groupBy(*dimensions).agg(*added, *marks)
+    totals = finest.cube(*dimensions).agg(F.grouping_id().cast("int").alias("rolled_up"), *added, *counted)
+    return totals.select("rolled_up", *dimensions, *sums, *distinct)

@@ -1,10 +1,11 @@
 """The five dimensions of the sales star, each built from the named tables it needs."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions.text import MISSING_LABEL, humanize_label
 from starmart.operators.dimensions import attribute_dimension, date_dimension, mean_dimension
-from starmart.operators.joins import join_splittable, look_up
+from starmart.storage.scratch import measured
 from starmart.storage.sinks import Tables
 
 
@@ -20,8 +21,9 @@ def with_address(rows: DataFrame, party: str, dim_geography: DataFrame) -> DataF
 
     The last two are null for a prefix that the geography dimension doesn't know.
     """
-    names = {f"{party}_city": "city", f"{party}_state": "state", f"{party}_zip_code_prefix": "zip_prefix"}
-    return look_up(rows.withColumnsRenamed(names), dim_geography.select("zip_prefix", "geo_key"), "zip_prefix")
+    given = f"{party}_zip_code_prefix"
+    located = rows.join(dim_geography.select("zip_prefix", "geo_key"), F.expr(f"{given} = zip_prefix"), "left")
+    return located.withColumnsRenamed({f"{party}_city": "city", f"{party}_state": "state"}).drop(given)
 
 
 def customer_dimension(tables: Tables) -> DataFrame:
@@ -45,12 +47,13 @@ def seller_dimension(tables: Tables) -> DataFrame:
 def category_labels(translation: DataFrame) -> DataFrame:
     """Return a readable ``category`` label for each distinct translation of a ``product_category_name``."""
     name, english = "product_category_name", "product_category_name_english"
-    return translation.select(name, english).distinct().select(name, humanize_label(english).alias("category"))
+    translations = measured(translation.select(name, english).distinct())
+    return translations.select(name, humanize_label(english).alias("category"))
 
 
 def with_category(products: DataFrame, labels: DataFrame) -> DataFrame:
     """Add each product's ``category`` label, which is ``N/A`` without a translation."""
-    return join_splittable(products, labels, "product_category_name", "left").fillna({"category": MISSING_LABEL})
+    return products.join(labels, "product_category_name", "left").fillna({"category": MISSING_LABEL})
 
 
 def product_members(tables: Tables) -> DataFrame:

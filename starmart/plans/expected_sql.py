@@ -89,7 +89,8 @@ UNION ALL SELECT 'dim_seller', count(*) FROM ({DIM_SELLER})
 UNION ALL SELECT 'dim_date', count(*) FROM ({DIM_DATE})"""
 
 FULFILMENT_SIZES = f"""
-SELECT table_name, count(*) FILTER (WHERE valid) AS published_rows, count(*) FILTER (WHERE NOT valid) AS quarantined_rows
+SELECT table_name, count(*) FILTER (WHERE valid) AS published_rows,
+       count(*) FILTER (WHERE NOT valid) AS quarantined_rows
 FROM (
     SELECT 'dim_date' AS table_name, true AS valid FROM ({DIM_DATE})
     UNION ALL SELECT 'dim_status', true FROM raw_orders WHERE order_status IS NOT NULL GROUP BY order_status
@@ -100,3 +101,17 @@ FROM (
                      coalesce(seller_id IN (SELECT seller_id FROM raw_sellers), false) AND {money("freight_value")} >= 0
               FROM raw_order_items SEMI JOIN raw_orders USING (order_id) GROUP BY order_id, seller_id
 ) GROUP BY 1"""
+
+PORTUGUESE_SALES = f"""
+SELECT order_id AS id_pedido, price AS preco, freight AS valor_frete, order_status AS status_pedido,
+       product_id AS id_negocio_produto, customer_unique_id AS id_negocio_cliente, seller_id AS id_negocio_vendedor,
+       purchase_date AS data
+FROM ({SALES_BY_PERSON})"""
+
+STATUS_SNAPSHOTS = """
+SELECT date, order_status, count(*) AS order_count
+FROM (FROM (SELECT unnest(generate_series(min(changed_at)::DATE, max(changed_at)::DATE, INTERVAL 1 DAY))::DATE AS date
+            FROM order_updates)
+      JOIN order_updates ON changed_at::DATE <= date
+      QUALIFY row_number() OVER (PARTITION BY date, order_id ORDER BY changed_at DESC, update_id DESC) = 1)
+WHERE NOT is_deleted GROUP BY 1, 2"""

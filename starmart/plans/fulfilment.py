@@ -13,14 +13,12 @@ from starmart.operators.dimensions import attribute_dimension
 from starmart.operators.joins import look_up
 from starmart.plans.dimensions import purchase_date_dimension
 from starmart.plans.facts import latest_orders, order_fact
+from starmart.plans.lifecycle import OPEN_STATUSES
 from starmart.plans.model import Dimension, Fact, Model
 from starmart.quality.rules import ForeignKey, NonNegative, NotNull, Unique
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.storage.sinks import Tables
 
-# The statuses of orders that are still under way.
-OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
-
 
 def status_dimension(tables: Tables) -> DataFrame:
     """One row per order status in use, saying whether such an order is still open."""

@@ -14,15 +14,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starmart.plans.model import Model
 from starmart.profiling.measures import measure_profile
 from starmart.quality.gate import QualityGateError, enforce, quality_report, with_broken_rules
-from starmart.sources.archives import read_zip_files, unpack_archives
-from starmart.sources.csv_folder import read_csv_sources
-from starmart.sources.csv_text import Binding
-from starmart.sources.exports import export_name
+from starmart.sources.locations import SourceLocation
 from starmart.storage import files
 from starmart.storage.scratch import Scratch
 from starmart.storage.sinks import Tables, concurrently, for_each_table, write_json, write_tables
@@ -33,21 +29,6 @@ _WRITING, _COMPLETE = "writing", "complete"
 _log = logging.getLogger(__name__)
 
 
-class SourceFormat(StrEnum):
-    """What lies at a job's source location."""
-
-    CSV = "csv"
-    """``<source>.csv`` for each source, with the declared columns in order."""
-    CSV_BY_HEADER = "csv-by-header"
-    """``<source>.csv`` for each source, with the declared columns anywhere."""
-    ZIP = "zip"
-    """ZIP files with ``<source>.csv`` members."""
-    ARCHIVE_TABLE = "archive-table"
-    """A Parquet table of such ZIP files, with ``archive_id`` and ``content``."""
-    PARQUET = "parquet"
-    """``raw_<source>.parquet`` for each source."""
-
-
 class Stage(StrEnum):
     """The stages of a run, in order. Nothing is written to its destination before the third."""
 
@@ -96,27 +77,7 @@ class IncompleteStarError(RuntimeError):
     """A stored star may mix the tables of two runs, because the later one hasn't finished."""
 
 
-def load_sources(
-    spark: SparkSession, schemas: Mapping[str, StructType], path: str, source_format: SourceFormat, scratch: Scratch
-) -> dict[str, DataFrame]:
-    """Read every declared source from ``path``."""
-    match SourceFormat(source_format):
-        case SourceFormat.CSV:
-            return read_csv_sources(spark, path, schemas, Binding.POSITION)
-        case SourceFormat.CSV_BY_HEADER:
-            return read_csv_sources(spark, path, schemas, Binding.HEADER)
-        case SourceFormat.ZIP:
-            return unpack_archives(read_zip_files(spark, path), schemas, scratch).sources
-        case SourceFormat.ARCHIVE_TABLE:
-            return unpack_archives(spark.read.parquet(path), schemas, scratch).sources
-        case SourceFormat.PARQUET:
-            return {
-                name: spark.read.schema(schema).parquet(f"{path}/{export_name(name)}.parquet")
-                for name, schema in schemas.items()
-            }
-
-
-def stage_star(model: Model, sources: Tables, scratch: Scratch, reject: bool = False) -> tuple[Tables, Tables]:
+def _stage(model: Model, sources: Tables, scratch: Scratch, reject: bool) -> tuple[Tables, Tables]:
     """Compute each table of a model once. Returns the star and, with ``reject``, the fact rows set aside."""
     dimensions = model.build_dimensions(sources, scratch.keep_all)
     facts = model.build_facts(sources, dimensions)
@@ -155,7 +116,7 @@ def publish(
     spark = next(iter(sources.values())).sparkSession
     with Scratch(spark) as scratch:
         on_stage(Stage.BUILD)
-        star, rejected = stage_star(model, sources, scratch, reject=destination.quarantine is not None)
+        star, rejected = _stage(model, sources, scratch, reject=destination.quarantine is not None)
         on_stage(Stage.GATE)
         _gate(model, sources, star)
         with rewriting(spark, destination.output):
@@ -183,12 +144,10 @@ def _write_profiles(model: Model, star: Tables, folder: str) -> Tables:
     return for_each_table(profiles, lambda name, profile: write_json(profile, f"{folder}/{name}"))
 
 
-def run(
-    spark: SparkSession, model: Model, source: str, source_format: SourceFormat, destination: Destination
-) -> Publication:
+def run(spark: SparkSession, model: Model, source: SourceLocation, destination: Destination) -> Publication:
     """Run the whole job, from the files at ``source`` to a published star."""
     with Scratch(spark) as scratch:
-        return publish(model, load_sources(spark, model.sources, source, source_format, scratch), destination)
+        return publish(model, source.load(spark, model.sources, scratch), destination)
 
 
 def store_unchecked(model: Model, sources: Tables, output: str) -> dict[str, DataFrame]:

@@ -81,7 +81,7 @@ class Model:
         return [*keys, *self.rules]
 
     def build_dimensions(self, sources: Tables, store: Callable[[Tables], Tables] = dict) -> dict[str, DataFrame]:
-        """Declare the dimensions, by default without running anything.
+        """Declare the dimensions, by default without writing them.
 
         Args:
             store: Writes dimensions that don't depend on each other and returns them as stored. Those that
@@ -93,10 +93,10 @@ class Model:
         return {dimension.name: built[dimension.name] for dimension in self.dimensions}
 
     def build_facts(self, sources: Tables, dimensions: Tables) -> dict[str, DataFrame]:
-        """Declare the facts without running anything."""
+        """Declare the facts without writing them."""
         return {fact.name: fact.build({**sources, **dimensions}) for fact in self.facts}
 
     def build(self, sources: Tables) -> dict[str, DataFrame]:
-        """Declare the whole star without running anything."""
+        """Declare the whole star without writing it."""
         dimensions = self.build_dimensions(sources)
         return dimensions | self.build_facts(sources, dimensions)

@@ -12,11 +12,14 @@ from starmart.operators.joins import union_all
 from starmart.plans import dimensions
 from starmart.plans.facts import SALE_SCHEMA, CustomerMatch, order_fact, sales_fact, star_sales
 from starmart.plans.fulfilment import fulfilment_model
-from starmart.plans.job import Destination, SourceFormat, StarRejectedError, run, store_unchecked
+from starmart.plans.job import Destination, StarRejectedError, run, store_unchecked
+from starmart.plans.lifecycle import status_snapshots
+from starmart.plans.portuguese import export_in_portuguese
 from starmart.plans.retail import build_sales_star, retail_model
 from starmart.plans.routes import add_route_dimension
-from starmart.plans.sample import write_buyer_sample
-from starmart.sources.exports import read_sources
+from starmart.plans.sample import is_drawn, write_buyer_sample
+from starmart.sources.exports import read_feed, read_sources
+from starmart.sources.locations import SourceFormat, SourceLocation
 from starmart.storage.scratch import new_folder
 from starmart.storage.sinks import Tables, export_json_lines, write_table
 
@@ -100,7 +103,7 @@ def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_build_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a valid star from dirty sources, and return all sales with the ``reason`` of those set aside."""
     destination = Destination.below(new_folder(spark, "star"), quarantine=True)
-    published = run(spark, retail_model(), data_dir, SourceFormat.PARQUET, destination)
+    published = run(spark, retail_model(), SourceLocation(data_dir, SourceFormat.PARQUET), destination)
     all_rows = published.star["fact_sales"].unionByName(published.quarantined["fact_sales"], allowMissingColumns=True)
     return star_sales({**published.star, "fact_sales": all_rows}).select(*SALE_SCHEMA.names, "reason")
 
@@ -108,7 +111,7 @@ def star_build_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_build_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same job on the fulfilment model, and count each table's published and quarantined rows."""
     destination = Destination.below(new_folder(spark, "fulfilment"), quarantine=True)
-    published = run(spark, fulfilment_model(), data_dir, SourceFormat.PARQUET, destination)
+    published = run(spark, fulfilment_model(), SourceLocation(data_dir, SourceFormat.PARQUET), destination)
 
     def count(name: str, table: DataFrame) -> DataFrame:
         reasons = table.select(F.lit(None).cast("string").alias("reason"))
@@ -135,5 +138,29 @@ def star_add_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a consistent copy of the star for a tenth of the buyers, and return its sales."""
-    star = store_unchecked(retail_model(), read_sources(spark, data_dir), new_folder(spark, "star"))
-    return star_sales(write_buyer_sample(star, new_folder(spark, "sample")))
+    sources = read_sources(spark, data_dir)
+    # The draw depends on the person alone, so nobody else's sales need to be built.
+    sources["customers"] = sources["customers"].where(is_drawn("customer_unique_id"))
+    return star_sales(write_buyer_sample(retail_model().build(sources), new_folder(spark, "sample")))
+
+
+def star_export_portuguese(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the star under Portuguese names, and return the exported fact with the ids that its keys lead to."""
+    model = retail_model(match=CustomerMatch.PERSON)
+    star = store_unchecked(model, read_sources(spark, data_dir), new_folder(spark, "star"))
+    exported = export_in_portuguese(star, new_folder(spark, "portuguese"))
+    ids = ["id_negocio_produto", "id_negocio_cliente", "id_negocio_vendedor", "data"]
+    return (
+        exported["Fato_Vendas"]
+        .join(exported["Dim_Produto"], "id_produto", "left")
+        .join(exported["Dim_Cliente"], "id_cliente", "left")
+        .join(exported["Dim_Vendedor"], "id_vendedor", "left")
+        .join(exported["Dim_Tempo"], "id_tempo", "left")
+        .select("id_pedido", "preco", "valor_frete", "status_pedido", *ids)
+    )
+
+
+def fact_status_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write how many orders stood in each status at the end of every day, to show backlogs building up."""
+    snapshots = status_snapshots(read_feed(spark, data_dir, "order_updates"))
+    return write_table(snapshots, new_folder(spark, "fact_status_snapshots"))

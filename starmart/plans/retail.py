@@ -1,16 +1,17 @@
 """The marketplace's sales star as a model, and the entry point that builds it."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import dimensions
 from starmart.plans.facts import ITEM_DIMENSIONS, MEASURES, CustomerMatch, sales_fact, source_sales
-from starmart.plans.job import Destination, Publication, SourceFormat, run
+from starmart.plans.job import Destination, Publication, run
 from starmart.plans.model import Dimension, Fact, Model
 from starmart.quality.rules import AcceptedValues, ForeignKey, NonNegative, NotNull, SameRowCount
 from starmart.sources.exports import read_sources
+from starmart.sources.locations import SourceFormat, SourceLocation
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.storage.sinks import Tables
 
@@ -71,17 +72,21 @@ def build_sales_star(
     accepted_statuses: Sequence[str] = ORDER_STATUSES,
     *,
     source_format: SourceFormat = SourceFormat.CSV,
+    file_names: Mapping[str, str] | None = None,
     match: CustomerMatch = CustomerMatch.ADDRESS,
     strict: bool = False,
     quarantine: str | None = None,
 ) -> Publication:
     """Load the seven sources, build the star, gate it, and write its JSON profile and six Parquet tables.
 
+    ``SourceLocation``, ``retail_model`` and ``Destination`` explain the options.
+
     Raises:
         StarRejectedError: If any rule is violated. Earlier output stays untouched.
     """
     model = retail_model(accepted_statuses, match, strict)
-    return run(spark, model, source, source_format, Destination(output, profile, quarantine))
+    location = SourceLocation(source, source_format, file_names or {})
+    return run(spark, model, location, Destination(output, profile, quarantine))
 
 
 def sales_of(sources: Tables, item_dimensions: Collection[str] = ITEM_DIMENSIONS) -> DataFrame:

@@ -1,9 +1,9 @@
 """Shipping routes: a dimension that is added to a star after the fact has been stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.functions.geo import great_circle_km
+from starmart.operators.joins import join_splittable
 from starmart.operators.keys import integer_pair_key
 from starmart.plans.facts import with_attributes
 from starmart.plans.job import read_star, rewriting
@@ -21,7 +21,7 @@ def with_distance(rows: DataFrame, dim_geography: DataFrame) -> DataFrame:
         positions = dim_geography.selectExpr(
             f"zip_prefix AS {party}_zip_prefix", f"latitude AS {party}_lat", f"longitude AS {party}_lng"
         )
-        located = located.join(positions, f"{party}_zip_prefix", "left")
+        located = join_splittable(located, positions, f"{party}_zip_prefix", "left")
     distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     return located.select(*rows.columns, distance.alias("distance_km"))
 

@@ -1,16 +1,18 @@
 """A small but consistent copy of the star, for development."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import union_all
+from starmart.operators.joins import keep_known, union_all
 from starmart.plans.facts import FACT_KEYS
 from starmart.storage.sinks import Tables, write_table, write_tables
 
+SAMPLE_RATE = 0.1
+SAMPLE_SEED = 1
 _DRAW_BITS = 53
 
 
-def is_drawn(identifier: str, rate: float, seed: int) -> Column:
+def is_drawn(identifier: str, rate: float = SAMPLE_RATE, seed: int = SAMPLE_SEED) -> Column:
     """Choose each non-null id with probability ``rate``. Under one seed, a higher rate only adds ids."""
     if not 0 <= rate <= 1:
         raise ValueError(f"The rate must lie from 0 to 1, not at {rate}.")
@@ -18,16 +20,11 @@ def is_drawn(identifier: str, rate: float, seed: int) -> Column:
     return F.isnotnull(identifier) & (ticket < int(rate * 2**_DRAW_BITS))
 
 
-def write_buyer_sample(star: Tables, output: str, rate: float = 0.1, seed: int = 1) -> dict[str, DataFrame]:
+def write_buyer_sample(star: Tables, output: str, rate: float = SAMPLE_RATE, seed: int = SAMPLE_SEED) -> Tables:
     """Write the fact rows of a share of the people, and exactly the dimension rows that they point at."""
     drawn = star["dim_customer"].where(is_drawn("customer_unique_id", rate, seed))
-
-    def pointed_at(table: DataFrame, key: str, by: DataFrame) -> DataFrame:
-        return table.join(by.select(key).distinct(), key, "left_semi").select(*table.columns)
-
-    their_rows = star["fact_sales"].join(drawn.select("customer_key"), "customer_key", "left_semi")
-    fact = write_table(their_rows.select(*star["fact_sales"].columns), f"{output}/fact_sales")
-    copy = write_tables({name: pointed_at(star[name], key, fact) for name, key in FACT_KEYS.items()}, output)
+    fact = write_table(keep_known(star["fact_sales"], drawn, "customer_key"), f"{output}/fact_sales")
+    copy = write_tables({name: keep_known(star[name], fact, key) for name, key in FACT_KEYS.items()}, output)
     places = union_all(copy[name].select("geo_key") for name in ("dim_customer", "dim_seller"))
-    geography = write_table(pointed_at(star["dim_geography"], "geo_key", places), f"{output}/dim_geography")
+    geography = write_table(keep_known(star["dim_geography"], places, "geo_key"), f"{output}/dim_geography")
     return {"dim_geography": geography, **copy, "fact_sales": fact}

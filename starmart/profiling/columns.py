@@ -1,88 +1,85 @@
 """Profiles of whole tables, column by column."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions.dates import seconds_between, zoneless
-from starmart.operators.joins import union_all
-from starmart.profiling.measures import sample_stddev
+from starmart.operators.joins import look_up, union_all
 from starmart.storage.sinks import Tables
 
 _COLUMN = ["table_name", "column_name"]
+_COUNTS = ["row_count", "null_count", "distinct_count"]
+_STATISTICS = ["min", "max", "mean", "stddev"]
 
 
-def _identity(field: T.StructField) -> Column:
-    """Return text that is equal exactly for equal values; adding zero makes -0.0 the same as 0.0."""
-    value = F.col(field.name)
-    return (value + 0 if isinstance(field.dataType, T.FractionalType) else value).cast("string")
+def _per_column(tables: Tables, aggregates: Callable[[T.StructField], str]) -> DataFrame:
+    """Return one row per column with the SQL ``aggregates`` over it, from one scan of each table."""
 
+    def scan(name: str, table: DataFrame) -> DataFrame:
+        results = ", ".join(f"struct({aggregates(field)})" for field in table.schema)
+        per_column = F.map_from_arrays(F.lit(table.columns), F.expr(f"array({results})"))
+        return table.select(F.lit(name).alias("table_name"), per_column.alias("per_column"))
 
-def _measure(field: T.StructField) -> Column:
+    scans = union_all(scan(name, table) for name, table in tables.items())
+    return scans.selectExpr("table_name", "explode(per_column) AS (column_name, result)").select(*_COLUMN, "result.*")
+
+
+def _with_distinct_counts(tables: Tables, aggregates: Callable[[T.StructField], str]) -> DataFrame:
+    # In a single aggregation, every distinct value would carry all the other aggregates through the shuffle.
+    distinct = _per_column(tables, lambda field: f"count(DISTINCT `{field.name}`) AS distinct_count")
+    return _per_column(tables, aggregates).join(distinct, _COLUMN)
+
+
+def _completeness(field: T.StructField) -> str:
+    return f"count(*) AS row_count, count(*) - count(`{field.name}`) AS null_count"
+
+
+def _measure(field: T.StructField) -> str:
     """Return the number that stands for a value: itself, a text's length, or a time in seconds since 1970."""
     match field.dataType:
         case T.StringType() | T.BinaryType():
-            return F.length(field.name).cast("double")
+            return f"double(length(`{field.name}`))"
         case T.TimestampNTZType() | T.DateType():
-            return seconds_between(zoneless("1970-01-01"), F.col(field.name)).cast("double")
+            return f"double(bigint(`{field.name}` - TIMESTAMP_NTZ '1970-01-01'))"
         case _:
-            return F.col(field.name).cast("double")
-
-
-def _cells(tables: Tables, value) -> DataFrame:
-    """Stack ``value(field)`` of all columns of all tables, without the nulls."""
-    stacked = union_all(
-        table.select(F.lit(name).alias("table_name"), *(value(field).alias(field.name) for field in table.schema))
-        .unpivot("table_name", None, "column_name", "value")
-        for name, table in tables.items()
-    )
-    return stacked.where(F.isnotnull("value"))
-
-
-def _value_counts(tables: Tables) -> DataFrame:
-    return _cells(tables, _identity).groupBy(*_COLUMN, "value").agg(F.count("*").alias("value_rows"))
+            return f"double(`{field.name}`)"
 
 
 def column_counts(tables: Tables) -> DataFrame:
     """Return every column's ``row_count``, ``null_count`` and exact ``distinct_count``, also of empty tables."""
-    sizes = union_all(
-        table.agg(F.count("*").alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.explode(F.lit(table.columns)).alias("column_name"), "row_count"
-        )
-        for name, table in tables.items()
-    )
-    per_column = _value_counts(tables).groupBy(*_COLUMN)
-    values = per_column.agg(F.sum("value_rows").alias("filled"), F.count("*").alias("distinct_count"))
-    counts = sizes.join(values, _COLUMN, "left").fillna(0)
-    return counts.selectExpr(*_COLUMN, "row_count", "row_count - filled AS null_count", "distinct_count")
+    return _with_distinct_counts(tables, _completeness).select(*_COLUMN, *_COUNTS)
 
 
 def column_profile(tables: Tables) -> DataFrame:
-    """Add ``min``, ``max``, ``mean`` and ``stddev`` to ``column_counts``.
+    """Add ``min``, ``max``, ``mean`` and the sample ``stddev`` to ``column_counts``.
 
     Text is measured by its length in code points and time in whole seconds since 1970.
     """
-    measures = _cells(tables, _measure).groupBy(*_COLUMN)
-    ranges = measures.agg(
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.avg("value").alias("mean"),
-        sample_stddev("value").alias("stddev"),
-    )
-    return column_counts(tables).join(ranges, _COLUMN, "left")
+
+    def aggregates(field: T.StructField) -> str:
+        return ", ".join([_completeness(field), *(f"{name}({_measure(field)}) AS {name}" for name in _STATISTICS)])
+
+    return _with_distinct_counts(tables, aggregates).select(*_COLUMN, *_COUNTS, *_STATISTICS)
 
 
 def heavy_values(tables: Tables, columns: Mapping[str, Sequence[str]], min_percent: float = 1.0) -> DataFrame:
     """List the values that hold at least ``min_percent`` of their column's non-null ``total_rows``.
 
-    These are the keys that skew joins. Their ``value_rows`` are exact: they collapse to one row per
-    task before the shuffle.
+    These are the keys that skew joins. One scan finds a few candidates that are sure to include them, and
+    a second counts the exact ``value_rows`` of each, so the many light values are never shuffled.
     """
-    examined = {name: tables[name].select(*names) for name, names in columns.items()}
-    totals = _cells(examined, _identity).groupBy(*_COLUMN).agg(F.count("*").alias("total_rows"))
-    # There is one total per examined column, however large the tables are.
-    counts = _value_counts(examined).join(F.broadcast(totals), _COLUMN)
-    heavy = counts.where(F.col("value_rows") * 100 >= F.col("total_rows") * min_percent)
-    return heavy.selectExpr(*_COLUMN, "value AS key_value", "total_rows", "value_rows")
+
+    def count_candidates(name: str, column: str) -> DataFrame:
+        values = tables[name].select(F.col(column).alias("value")).where("value IS NOT NULL")
+        candidates = values.freqItems(["value"], min_percent / 200).selectExpr("explode(value_freqItems) AS value")
+        # There are at most 200 / min_percent candidates. All other values are counted together under null.
+        counts = look_up(values, F.broadcast(candidates), "value").groupBy("value").count()
+        described = counts.select(F.lit(name), F.lit(column), F.col("value").cast("string"), "count")
+        return described.toDF(*_COLUMN, "key_value", "value_rows")
+
+    counts = union_all(count_candidates(name, column) for name, names in columns.items() for column in names)
+    total = F.sum("value_rows").over(Window.partitionBy(*_COLUMN))
+    totalled = counts.select(*_COLUMN, "key_value", total.alias("total_rows"), "value_rows")
+    return totalled.where(F.isnotnull("key_value") & (F.col("value_rows") * 100 >= F.col("total_rows") * min_percent))

@@ -90,3 +90,13 @@ FROM (SELECT *, date_trunc('month', order_purchase_timestamp)::DATE AS month
       FROM raw_orders JOIN raw_customers USING (customer_id))
 WHERE month IS NOT NULL AND customer_state IS NOT NULL AND customer_unique_id IS NOT NULL
 GROUP BY CUBE (month, customer_state) HAVING count(*) > 0"""
+
+EXPORT_LAG = _UNION.join(
+    f"""
+SELECT '{feed}' AS feed, date_trunc('month', exported_at)::DATE AS month, count(*) AS updates,
+       sum(sent - 1)::BIGINT AS copies, count(*) FILTER (WHERE seconds > 72 * 3600) AS late_updates,
+       max(seconds) AS max_lag_seconds, median(seconds) AS median_lag_seconds
+FROM (SELECT *, date_sub('second', changed_at, exported_at) AS seconds, count(*) AS sent FROM {feed} GROUP BY ALL)
+GROUP BY 1, 2"""
+    for feed in ("order_updates", "product_updates")
+)

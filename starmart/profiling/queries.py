@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.joins import union_all
 from starmart.plans.facts import MEASURES, CustomerMatch
 from starmart.plans.retail import read_sales, retail_model
-from starmart.profiling import buyers, columns, drift, measures
-from starmart.sources.exports import read_exports, read_source, read_sources
+from starmart.profiling import buyers, columns, drift, feeds, measures
+from starmart.sources.exports import read_exports, read_feed, read_source, read_sources
 from starmart.storage.scratch import materialize, new_folder
 from starmart.storage.sinks import write_json, write_table
 
@@ -66,3 +67,11 @@ def heavy_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sellers, products and zip prefixes that hold at least 1% of a source's rows."""
     heavy = columns.heavy_values(read_exports(spark, data_dir, *JOIN_KEYS), JOIN_KEYS)
     return heavy.withColumnRenamed("value_rows", "estimated_rows")
+
+
+def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per month how late the two change feeds deliver, and how often they repeat themselves."""
+    return union_all(
+        feeds.export_lag(read_feed(spark, data_dir, name)).selectExpr(f"'{name}' AS feed", "*")
+        for name in ("order_updates", "product_updates")
+    )

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import union_all
+from starmart.operators.joins import keep_known, union_all
 from starmart.quality.rules import ForeignKey, RowRule
+from starmart.storage.scratch import measured
 from starmart.storage.sinks import Tables
 
 
@@ -40,7 +41,8 @@ def repeated_keys(tables: Tables, keys: Mapping[str, str]) -> DataFrame:
         others = [column for column in tables[name].columns if column != key]
         # Wrapped in a struct, a null takes part in min and max like any other value.
         differing = (F.when(F.min(F.struct(column)) != F.max(F.struct(column)), column) for column in others)
-        versions = _distinct_rows_with_copies(tables[name].where(F.isnotnull(key)))
+        repeated = measured(tables[name].groupBy(key).count().where("count > 1"))
+        versions = _distinct_rows_with_copies(keep_known(tables[name], repeated, key))
         return versions.groupBy(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key_value")).agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("version_count"),
@@ -94,3 +96,11 @@ def range_violations(tables: Tables, rules: Sequence[RowRule]) -> DataFrame:
 
     report = union_all(check(name) for name in dict.fromkeys(rule.table for rule in rules))
     return report.withColumn("passed", F.col("violations") == 0)
+
+
+def violations_by_group(rows: DataFrame, rules: Mapping[str, RowRule], group: Column) -> DataFrame:
+    """Count the ``violations`` of each named ``rule`` per group, and their share of its rows, in one scan."""
+    results = (F.struct(F.lit(name).alias("rule"), rules[name].violations().alias("violations")) for name in rules)
+    counts = rows.groupBy(group).agg(F.count("*").alias("checked_rows"), F.array(*results).alias("results"))
+    per_rule = counts.select("*", F.inline("results")).drop("results")
+    return per_rule.withColumn("violation_share", F.col("violations") / F.col("checked_rows"))

@@ -4,9 +4,10 @@ from collections.abc import Iterable
 
 from starmart.functions.expected_sql import distance_km, money
 from starmart.plans.expected_sql import SALES, SALES_BY_PERSON
+from starmart.plans.lifecycle import FINAL_STATUSES, OPEN_STATUSES
 from starmart.plans.retail import DIMENSIONS, ORDER_STATUSES
 from starmart.quality.queries import SOURCE_KEYS, SOURCE_LINKS
-from starmart.sources.schemas import SOURCE_SCHEMAS
+from starmart.sources.schemas import BUSINESS_KEYS, SOURCE_SCHEMAS
 
 _UNION = "\nUNION ALL "
 
@@ -148,3 +149,53 @@ reach(person, other) AS (
     SELECT customer_unique_id, customer_unique_id FROM raw_customers WHERE customer_unique_id IS NOT NULL
     UNION SELECT reach.person, links.other FROM reach JOIN links ON links.person = reach.other)
 SELECT person AS customer_unique_id, min(other) AS master_id, count(*) AS group_size FROM reach GROUP BY 1"""
+
+MONTHLY_VIOLATIONS = _UNION.join(
+    f"""
+SELECT date_trunc('month', purchase_date)::DATE AS month, count(*) AS checked_rows, '{rule}' AS rule,
+       count(*) FILTER (WHERE {broken}) AS violations, violations / checked_rows AS violation_share
+FROM ({SALES}) GROUP BY 1"""
+    for rule, broken in {
+        "unknown_product": "product_id IS NULL",
+        "unknown_seller": "seller_id IS NULL",
+        "unknown_buyer": "customer_unique_id IS NULL",
+        "bad_status": f"order_status NOT IN {ORDER_STATUSES}",
+        "negative_price": "price < 0",
+        "negative_freight": "freight < 0",
+    }.items()
+)
+
+MISPLACED_ADDRESSES = _UNION.join(
+    f"""
+SELECT '{party}' AS party, zip_prefix, upper(trim({party}_state, ' ')) AS given_state, state AS expected_state,
+       count(*) AS row_count
+FROM raw_{party}s JOIN ({PLACE_NAMES}) ON zip_prefix = {party}_zip_code_prefix
+WHERE given_state NOT IN ('', state) GROUP BY ALL"""
+    for party in ("customer", "seller")
+)
+
+
+def _progress(status: str) -> str:
+    return f"if({status} IN {FINAL_STATUSES}, 99, list_position({list(OPEN_STATUSES)}, {status}))"
+
+
+STATUS_TRANSITIONS = f"""
+SELECT from_status, to_status, count(*) AS transitions, avg(seconds) / 3600 AS mean_hours,
+       {_progress("to_status")} < {_progress("from_status")} AS backwards
+FROM (SELECT order_status AS from_status, lead(order_status) OVER changes AS to_status,
+             date_sub('second', changed_at, lead(changed_at) OVER changes) AS seconds
+      FROM (SELECT DISTINCT * FROM order_updates WHERE NOT is_deleted)
+      WINDOW changes AS (PARTITION BY order_id ORDER BY changed_at, update_id))
+WHERE seconds IS NOT NULL AND from_status IS DISTINCT FROM to_status GROUP BY 1, 2"""
+
+
+def _survivors(source: str) -> str:
+    key, columns = BUSINESS_KEYS[source], SOURCE_SCHEMAS[source].names
+    missing = " + ".join(f"({name} IS NULL)::INT" for name in columns)
+    greatest = ", ".join(f"{name} DESC NULLS LAST" for name in columns)
+    return f"""
+raw_{source} AS (FROM raw_{source} QUALIFY {" IS NULL OR ".join(key)} IS NULL
+                 OR row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY {missing}, {greatest}) = 1)"""
+
+
+DEDUPLICATED_SALES = f"WITH {','.join(map(_survivors, BUSINESS_KEYS))} {SALES}"

@@ -1,12 +1,16 @@
 """Cleaning up the observed points and place names behind the geography dimension."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.geo import great_circle_km
 from starmart.functions.text import plain_place_name
 from starmart.operators.geometric_median import geometric_median
+from starmart.operators.joins import join_splittable, union_all
 from starmart.operators.ordered import exact_median
+from starmart.storage.scratch import measured
+
+_GIVEN_ADDRESS = ("party", "zip_prefix", "given_state")
 
 
 def _points(geolocation: DataFrame) -> DataFrame:
@@ -26,8 +30,8 @@ def stray_points(geolocation: DataFrame, limit_km: float = 100.0) -> DataFrame:
         *(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(f"centre_{axis}") for axis in axes)
     )
     distance = great_circle_km("latitude", "longitude", "centre_latitude", "centre_longitude")
-    measured = points.join(centres, "zip_prefix").select("zip_prefix", *axes, distance.alias("distance_km"))
-    return measured.where(F.col("distance_km") > limit_km)
+    centred = join_splittable(points, measured(centres), "zip_prefix")
+    return centred.select("zip_prefix", *axes, distance.alias("distance_km")).where(F.col("distance_km") > limit_km)
 
 
 def robust_positions(geolocation: DataFrame) -> DataFrame:
@@ -51,18 +55,35 @@ def _elect(spellings: DataFrame, name: str) -> DataFrame:
     )
 
 
-def conformed_place_names(geolocation: DataFrame) -> DataFrame:
-    """Choose one clean ``city`` and ``state`` per zip prefix by majority of its points.
+def _spellings(geolocation: DataFrame, column: str) -> DataFrame:
+    """Count the ``points`` per prefix and ``raw`` spelling, so that each is cleaned once rather than per point."""
+    spelled = geolocation.selectExpr("geolocation_zip_code_prefix AS zip_prefix", f"{column} AS raw")
+    return spelled.where("zip_prefix IS NOT NULL").groupBy("zip_prefix", "raw").agg(F.count("*").alias("points"))
+
+
+def _clean_state(state: str) -> Column:
+    return F.upper(F.trim(state))
+
 
-    Spellings are counted first, so each is cleaned once per prefix rather than once per point.
-    """
-    points = geolocation.withColumnRenamed("geolocation_zip_code_prefix", "zip_prefix").dropna(subset="zip_prefix")
+def _conformed_states(geolocation: DataFrame) -> DataFrame:
+    spellings = _spellings(geolocation, "geolocation_state").withColumn("clean", _clean_state("raw"))
+    return _elect(spellings, "state").select("zip_prefix", "state")
 
-    def spellings(column: str) -> DataFrame:
-        return points.groupBy("zip_prefix", F.col(column).alias("raw")).agg(F.count("*").alias("points"))
 
-    cities = _elect(spellings("geolocation_city").withColumn("clean", plain_place_name("raw")), "city")
-    states = _elect(spellings("geolocation_state").withColumn("clean", F.upper(F.trim("raw"))), "state")
-    return cities.join(states.select("zip_prefix", "state"), "zip_prefix").selectExpr(
+def conformed_place_names(geolocation: DataFrame) -> DataFrame:
+    """Choose one clean ``city`` and ``state`` per zip prefix by majority of its points."""
+    cities = _elect(_spellings(geolocation, "geolocation_city").withColumn("clean", plain_place_name("raw")), "city")
+    return cities.join(_conformed_states(geolocation), "zip_prefix").selectExpr(
         "zip_prefix", "city", "state", "point_count", "votes AS city_votes", "spellings"
     )
+
+
+def misplaced_addresses(customers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """Count the rows whose ``given_state``, case and padding aside, isn't the one that their prefix's points elect."""
+    addresses = union_all(
+        rows.select(F.lit(party), f"{party}_zip_code_prefix", _clean_state(f"{party}_state")).toDF(*_GIVEN_ADDRESS)
+        for party, rows in {"customer": customers, "seller": sellers}.items()
+    )
+    counts = addresses.where("given_state <> ''").groupBy(*_GIVEN_ADDRESS).count()
+    contradicted = counts.join(_conformed_states(geolocation), "zip_prefix").where("given_state <> state")
+    return contradicted.selectExpr(*_GIVEN_ADDRESS, "state AS expected_state", "count AS row_count")

@@ -4,25 +4,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.facts import CustomerMatch
+from starmart.plans.facts import FACT_COLUMNS, CustomerMatch
+from starmart.plans.lifecycle import status_transitions
 from starmart.plans.model import Model
 from starmart.plans.queries import dim_customer
-from starmart.plans.retail import ORDER_STATUSES, read_sales, retail_model
+from starmart.plans.retail import ORDER_STATUSES, read_sales, retail_model, sales_of
 from starmart.quality import diagnostics, places
 from starmart.quality.gate import quality_report
 from starmart.quality.identity import merge_identities
 from starmart.quality.reconciliation import reconcile_orders
 from starmart.quality.rules import AcceptedValues, ForeignKey, InRange, NonNegative, NotNull, Unique
-from starmart.sources.exports import read_exports, read_source, read_sources
-
-SOURCE_KEYS = {
-    "raw_customers": ["customer_id"],
-    "raw_sellers": ["seller_id"],
-    "raw_products": ["product_id"],
-    "raw_orders": ["order_id"],
-    "raw_order_items": ["order_id", "order_item_id"],
-    "raw_translation": ["product_category_name"],
-}
+from starmart.quality.survivorship import deduplicate_sources
+from starmart.reports.measures import purchase_month
+from starmart.sources.exports import export_name, read_exports, read_feed, read_source, read_sources
+from starmart.sources.schemas import BUSINESS_KEYS
+from starmart.storage.scratch import Scratch, materialize
+
+SOURCE_KEYS = {export_name(source): key for source, key in BUSINESS_KEYS.items()}
 SOURCE_LINKS = (
     ForeignKey("raw_order_items", "order_id", "raw_orders"),
     ForeignKey("raw_order_items", "product_id", "raw_products"),
@@ -39,11 +37,22 @@ SOURCE_RANGES = (
     InRange("raw_geolocation", "geolocation_lat", -90, 90),
     InRange("raw_geolocation", "geolocation_lng", -180, 180),
 )
+SALE_RULES = {
+    "unknown_product": NotNull("sales", "product_id"),
+    "unknown_seller": NotNull("sales", "seller_id"),
+    "unknown_buyer": NotNull("sales", "customer_unique_id"),
+    "bad_status": AcceptedValues("sales", "order_status", ORDER_STATUSES),
+    "negative_price": NonNegative("sales", "price"),
+    "negative_freight": NonNegative("sales", "freight"),
+}
 
 
 def _gate_report(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
     sources = read_sources(spark, data_dir)
-    return quality_report(sources | model.build(sources), model.gate_rules)
+    dimensions = model.build_dimensions(sources, Scratch(spark).keep_all)
+    checked = dict.fromkeys(rule.column for rule in model.rules if rule.column in FACT_COLUMNS)
+    fact = materialize(model.build_facts(sources, dimensions)["fact_sales"].select(*checked))
+    return quality_report({**sources, **dimensions, "fact_sales": fact}, model.gate_rules)
 
 
 def quality_gate(spark: SparkSession, data_dir: str, accepted_statuses: Sequence[str] = ORDER_STATUSES) -> DataFrame:
@@ -131,3 +140,23 @@ def place_name_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the person ids that shared customer ids chain together, so that each buyer is counted once."""
     return merge_identities(read_source(spark, data_dir, "customers"))
+
+
+def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the sales that break each rule per purchase month, to show when a defect set in."""
+    return diagnostics.violations_by_group(sales_of(read_sources(spark, data_dir)), SALE_RULES, purchase_month())
+
+
+def check_address_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the customer and seller addresses whose state contradicts their zip prefix."""
+    return places.misplaced_addresses(**read_sources(spark, data_dir, "customers", "sellers", "geolocation"))
+
+
+def check_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the moves between order statuses in the change feed, flagging those that go backwards."""
+    return status_transitions(read_feed(spark, data_dir, "order_updates"))
+
+
+def sales_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the sales from one surviving row per business key, so that no item is counted twice."""
+    return sales_of(deduplicate_sources(read_sources(spark, data_dir), BUSINESS_KEYS))

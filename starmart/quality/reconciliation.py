@@ -30,11 +30,12 @@ def reconcile_orders(items: DataFrame, orders: DataFrame, sales: DataFrame, dim_
     """
     movers = dim_customer.groupBy("customer_unique_id").count().where("count > 1")
     weighted = join_splittable(sales, movers, "customer_unique_id", "left")
+    named_orders = orders.where(F.isnotnull("order_id"))
     ledger = union_all(
         [
             items.selectExpr("order_id", "price", "'item' AS side", "0L AS addresses"),
             weighted.selectExpr("order_id", "price", "'fact' AS side", "coalesce(count, 1) AS addresses"),
-            orders.dropna(subset="order_id").selectExpr("order_id", "0D AS price", "'order' AS side", "0L AS addresses"),
+            named_orders.selectExpr("order_id", "0D AS price", "'order' AS side", "0L AS addresses"),
         ]
     )
     side, price = F.col("side"), F.col("price")

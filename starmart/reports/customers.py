@@ -24,8 +24,8 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
     # Everyone in a cohort is active in its first month.
     size = F.max("active_buyers").over(Window.partitionBy("cohort_month"))
-    retention = (F.col("active_buyers") / size).alias("retention")
-    return active.select("cohort_month", "months_since", size.alias("cohort_size"), "active_buyers", retention, "revenue")
+    sized = active.withColumns({"cohort_size": size, "retention": F.col("active_buyers") / size})
+    return sized.select("cohort_month", "months_since", "cohort_size", "active_buyers", "retention", "revenue")
 
 
 def rfm_measures(sales: DataFrame) -> DataFrame:

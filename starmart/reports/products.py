@@ -64,21 +64,21 @@ def by_photo_count(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def baskets_of(items: DataFrame) -> DataFrame:
     """Return the distinct products of each order as ``basket`` and ``item``, without nulls."""
-    return items.selectExpr("order_id AS basket", "product_id AS item").dropna().distinct()
+    named = items.where("order_id IS NOT NULL AND product_id IS NOT NULL")
+    return named.selectExpr("order_id AS basket", "product_id AS item").distinct()
 
 
 def pair_affinity(items: DataFrame) -> DataFrame:
     """List the pairs of products that share at least two orders, with confidence in both directions and lift."""
-    baskets = baskets_of(items)
-    basket_count = baskets.select("basket").distinct().select(F.count("*")).scalar()
-    pairs = repeated_pairs(baskets).toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
-    together = F.col("pair_orders").cast("double")
-    return pairs.withColumns(
-        {
-            "confidence_ab": together / F.col("orders_a"),
-            "confidence_ba": together / F.col("orders_b"),
-            "lift": together * basket_count / (F.col("orders_a").cast("double") * F.col("orders_b")),
-        }
+    return repeated_pairs(baskets_of(items)).selectExpr(
+        "item_a AS product_a",
+        "item_b AS product_b",
+        "shared AS pair_orders",
+        "baskets_a AS orders_a",
+        "baskets_b AS orders_b",
+        "shared / baskets_a AS confidence_ab",
+        "shared / baskets_b AS confidence_ba",
+        "double(shared) * all_baskets / (double(baskets_a) * baskets_b) AS lift",
     )
 
 

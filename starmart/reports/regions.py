@@ -50,8 +50,7 @@ def demand_grid(sales: DataFrame, dim_geography: DataFrame, cells_per_degree: in
     )
     by_category, by_buyer = [*cell, "category"], [*cell, "customer_unique_id"]
     parts = (
-        delivered(sales)
-        .join(cells, "customer_zip_prefix")
+        join_splittable(delivered(sales), cells, "customer_zip_prefix")
         .groupingSets([by_category, by_buyer], *cell, "category", "customer_unique_id")
         .agg(measures.item_count(), measures.revenue_cents(), (F.grouping("category") == 0).alias("by_category"))
     )

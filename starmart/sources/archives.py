@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.sources.csv_text import Binding, bind_records, typed_columns
+from starmart.sources.csv_text import Binding, parse_pieces
 from starmart.sources.unzip import PIECE_COLUMNS, unpack_batches
 from starmart.storage.scratch import Scratch
 
@@ -53,33 +54,28 @@ def unpack_archives(
     scratch: Scratch,
     members: Mapping[str, str] | None = None,
 ) -> Deliveries:
-    """Unpack and type all sources in one pass over ``archive_id`` and ``content``.
+    """Unpack all sources in one pass over ``archive_id`` and ``content``, and return them as typed tables.
 
     Fields bind by position, and bad ones become null. A missing member adds no rows. An archive that
     cannot be unpacked completely adds none at all; it is logged and doesn't stop the others.
 
     Args:
-        scratch: Where the typed rows are kept.
+        scratch: Where the unpacked text is kept.
         members: The member that holds a source, where that isn't ``<source>.csv``.
     """
     members = {name: f"{name}.csv" for name in schemas} | dict(members or {})
     id_type = archives.schema["archive_id"].dataType.simpleString()
-    pieces = archives.select("archive_id", "content").mapInArrow(
-        lambda batches: unpack_batches(batches, members), f"archive_id {id_type}, {PIECE_COLUMNS}"
-    )
-    records, texts = bind_records(pieces.hint("rebalance"), max(schemas.values(), key=len), Binding.POSITION)
-    source = F.col("source")
-    as_source = [
-        F.when(source == name, F.struct(*typed_columns(texts, schema))).alias(f"as_{name}")
-        for name, schema in schemas.items()
-    ]
-    typed = records.where("record IS NOT NULL OR source IS NULL").select(
-        "archive_id", "problem", "missing_sources", *as_source, "source"
-    )
+    # Archives are dealt out for inflating, and their pieces again for parsing, so that no large one holds up the rest.
+    spread = archives.select("archive_id", "content").hint("rebalance", "archive_id")
+    pieces = spread.mapInArrow(partial(unpack_batches, members=members), f"archive_id {id_type}, {PIECE_COLUMNS}")
     seen = Observation()
-    stored = scratch.keep(typed.observe(seen, F.count("problem").alias("unreadable")), partition_by="source")
+    observed = pieces.hint("rebalance").observe(seen, F.count("problem").alias("unreadable"))
+    stored, source = scratch.keep(observed, partition_by="source"), F.col("source")
     deliveries = Deliveries(
-        tagged={name: stored.where(source == name).select("archive_id", f"as_{name}.*") for name in schemas},
+        tagged={
+            name: parse_pieces(stored.where(source == name), schema, Binding.POSITION, keep=["archive_id"])
+            for name, schema in schemas.items()
+        },
         receipts=stored.where(source.isNull()).select("archive_id", "problem", "missing_sources"),
     )
     if count := seen.get["unreadable"]:

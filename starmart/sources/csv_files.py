@@ -1,11 +1,20 @@
-"""Sources that lie in a folder as CSV files with headers."""
-
-from collections.abc import Mapping
+"""CSV files with headers that lie on a file system."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.sources.csv_text import Binding, parse_csv
+from starmart.sources.csv_text import OPEN_QUOTE, Binding, parse_csv
+from starmart.storage import files
+
+LARGE_FILE_BYTES = 128 << 20
+
+
+def _should_split(lines: DataFrame) -> bool:
+    """Say whether some file is too large for one task and every line is a whole record."""
+    if all(files.size(lines.sparkSession, uri) <= LARGE_FILE_BYTES for uri in lines.inputFiles()):
+        return False
+    return lines.where(F.col("value").contains('"') & F.col("value").rlike(OPEN_QUOTE)).isEmpty()
 
 
 def read_csv(
@@ -13,7 +22,7 @@ def read_csv(
     path: str,
     schema: StructType,
     *,
-    multiline: bool = True,
+    multiline: bool | None = None,
     fail_fast: bool = False,
     timestamp_format: str | None = None,
 ) -> DataFrame:
@@ -21,11 +30,13 @@ def read_csv(
 
     Args:
         multiline: Whether quoted fields may hold line breaks. Only without them can Spark split one
-            file over several tasks, so turn this off for large files that are known to have none.
+            file over several tasks, so large files are first searched for any, unless you say.
         fail_fast: Fail on a header that differs from the schema or on a malformed record. By default
             the header is skipped unread and a bad field becomes null.
         timestamp_format: Pattern of the timestamps, where they aren't ISO 8601.
     """
+    if multiline is None:
+        multiline = not _should_split(spark.read.text(path))
     reader = spark.read.schema(schema).options(header=True, escape='"', multiLine=multiline)
     if fail_fast:
         reader = reader.options(mode="FAILFAST", enforceSchema=False)
@@ -37,11 +48,3 @@ def read_csv(
 def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan CSV files whose layouts differ, binding fields by name. Each file must fit in a task's memory."""
     return parse_csv(spark.read.text(path, wholetext=True).toDF("content"), schema, Binding.HEADER)
-
-
-def read_csv_sources(
-    spark: SparkSession, folder: str, schemas: Mapping[str, StructType], binding: Binding = Binding.POSITION
-) -> dict[str, DataFrame]:
-    """Read each source from ``<folder>/<name>.csv``, a file or a folder of files. A missing one is an error."""
-    read = read_csv_by_header if Binding(binding) is Binding.HEADER else read_csv
-    return {name: read(spark, f"{folder}/{name}.csv", schema) for name, schema in schemas.items()}

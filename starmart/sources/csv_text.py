@@ -16,12 +16,14 @@ from pyspark.sql.types import StructType
 
 from starmart.functions.parsing import parse_field
 
-RECORDS_PER_PIECE = 10_000
+PIECE_SIZE = 1 << 20
+_TYPICAL_RECORD_SIZE = 100
 
 # The quantifiers are possessive, so that matching takes linear time and no stack however long a record is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 HEADER = rf"\A\uFEFF?(?:\r?\n)*+({RECORD})"
+OPEN_QUOTE = rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
 _NON_EMPTY_RECORD = rf"(?!\r?\n|\z){RECORD}"
 
 
@@ -32,20 +34,29 @@ class Binding(StrEnum):
     POSITION = "position"
 
 
-def cut_into_pieces(files: DataFrame, keep: Sequence[str], records: int = RECORDS_PER_PIECE) -> DataFrame:
+def header_of(content: str) -> Column:
+    """Return the first record of a file, which is empty for an empty file."""
+    return F.regexp_extract(content, HEADER, 1)
+
+
+def cut_into_pieces(files: DataFrame, keep: Sequence[str], piece_size: int = PIECE_SIZE) -> DataFrame:
     """Turn each file's ``content`` into rows of ``header`` and ``piece``; even an empty file gives one."""
     body = F.regexp_replace("content", HEADER, "")
-    pieces = F.regexp_extract_all(body, F.lit(rf"(?:{RECORD}(?:\r?\n|\z)){{1,{records}}}+"), 0)
+    some_records = rf"(?:{RECORD}(?:\r?\n|\z)){{1,{piece_size // _TYPICAL_RECORD_SIZE + 1}}}+"
+    is_large = F.octet_length("content") > piece_size
+    pieces = F.when(is_large, F.regexp_extract_all(body, F.lit(some_records), 0)).otherwise(F.array(body))
     return (
-        files.withColumn("header", F.regexp_extract("content", HEADER, 1))
+        files.withColumn("header", header_of("content"))
         .select(*keep, "header", F.explode(pieces).alias("piece"))
         .hint("rebalance")
     )
 
 
 def split_records(piece: str) -> Column:
-    """Return the non-empty records of a piece."""
-    return F.regexp_extract_all(piece, F.lit(_NON_EMPTY_RECORD), 0)
+    """Return the non-empty records of a piece. Pieces without quotes take a plain split."""
+    lines = F.array_remove(F.split(F.replace(piece, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    quoted = F.regexp_extract_all(piece, F.lit(_NON_EMPTY_RECORD), 0)
+    return F.when(F.col(piece).contains('"'), quoted).otherwise(lines)
 
 
 def split_fields(record: str) -> Column:
@@ -75,7 +86,9 @@ def bind_records(pieces: DataFrame, schema: StructType, binding: Binding) -> tup
         pieces = pieces.withColumn("names", header_names("header")).withColumn("positions", F.array(*found))
         positions = [F.get("positions", index) for index in positions]
     records = pieces.withColumn("record", F.explode_outer(split_records("piece")))
-    return records.withColumn("fields", split_fields("record")), [F.get("fields", at) for at in positions]
+    # Coming out of a generator, the fields are split once and not again for every filter on one of them.
+    fields = F.explode(F.array(split_fields("record")))
+    return records.withColumn("fields", fields), [F.get("fields", at) for at in positions]
 
 
 def typed_columns(texts: Sequence[Column], schema: StructType) -> list[Column]:
@@ -83,6 +96,12 @@ def typed_columns(texts: Sequence[Column], schema: StructType) -> list[Column]:
     return [parse_field(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)]
 
 
+def parse_pieces(pieces: DataFrame, schema: StructType, binding: Binding, keep: Sequence[str]) -> DataFrame:
+    """Return one typed row per record of the pieces, after their ``keep`` columns."""
+    records, texts = bind_records(pieces, schema, binding)
+    return records.where(F.isnotnull("record")).select(*keep, *typed_columns(texts, schema))
+
+
 def parse_csv(
     files: DataFrame, schema: StructType, binding: Binding = Binding.HEADER, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -91,5 +110,4 @@ def parse_csv(
     Bound by header, a column takes the first field of its name in each file, ignoring case and padding,
     so files may differ in layout. Bound by position, the header is skipped whatever it says.
     """
-    records, texts = bind_records(cut_into_pieces(files, keep), schema, binding)
-    return records.where(F.isnotnull("record")).select(*keep, *typed_columns(texts, schema))
+    return parse_pieces(cut_into_pieces(files, keep), schema, binding, keep)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.joins import union_all
-from starmart.sources.csv_text import Binding, bind_records, cut_into_pieces, typed_columns
+from starmart.sources.csv_text import Binding, bind_records, cut_into_pieces, header_names, header_of, typed_columns
 from starmart.storage.scratch import Scratch
 from starmart.storage.sinks import for_each_table, write_tables
 
@@ -76,3 +76,29 @@ def enforce_schemas(
         }
         stored = write_tables({**loaded, "quarantine": files.join(rejected, "file_id"), "verdicts": verdicts}, output)
     return stored["verdicts"]
+
+
+def header_layouts(files: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+    """List each source's different headers with when they were received and how they differ from its schema.
+
+    The ``layout``, ``missing_columns`` and ``extra_columns`` are names joined by commas. A layout is
+    ``reordered`` if the declared columns that it has are not in their declared order.
+    """
+
+    def layouts(source: str, schema: StructType) -> DataFrame:
+        declared = F.lit([name.lower() for name in schema.names])
+        headers = files.where(F.col("source_name") == source).withColumn("header", header_of("content"))
+        seen = headers.groupBy("source_name", header_names("header").alias("names")).agg(
+            F.count("*").alias("files"),
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+        )
+        differences = {
+            "layout": F.array_join("names", ","),
+            "missing_columns": F.array_join(F.array_except(declared, "names"), ","),
+            "extra_columns": F.array_join(F.array_except("names", declared), ","),
+            "reordered": F.array_intersect("names", declared) != F.array_intersect(declared, "names"),
+        }
+        return seen.withColumns(differences).drop("names")
+
+    return union_all(layouts(source, schema) for source, schema in schemas.items())

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from starmart.profiling.columns import column_counts
 from starmart.sources.archives import unpack_archives
 from starmart.sources.csv_text import Binding, parse_csv
-from starmart.sources.enforcement import enforce_schemas
+from starmart.sources.enforcement import enforce_schemas, header_layouts
 from starmart.sources.exports import read_feed
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.storage.scratch import Scratch, new_folder
 
+# The sources that also arrive as loose files.
+FILE_SCHEMAS = {name: SOURCE_SCHEMAS[name] for name in ("orders", "order_items")}
+
 
 def _parse_files(spark: SparkSession, data_dir: str, source: str, binding: Binding) -> DataFrame:
     files = read_feed(spark, data_dir, "csv_files").where(F.col("source_name") == source)
@@ -35,8 +38,12 @@ def scan_csv_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order and item files that conform to their schema, quarantine the rest, and return the verdicts."""
-    schemas = {name: SOURCE_SCHEMAS[name] for name in ("orders", "order_items")}
-    return enforce_schemas(read_feed(spark, data_dir, "csv_files"), schemas, new_folder(spark, "enforced"))
+    return enforce_schemas(read_feed(spark, data_dir, "csv_files"), FILE_SCHEMAS, new_folder(spark, "enforced"))
+
+
+def csv_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the header layouts of the order and item files, to show how and since when senders have changed them."""
+    return header_layouts(read_feed(spark, data_dir, "csv_files"), FILE_SCHEMAS)
 
 
 def scan_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:

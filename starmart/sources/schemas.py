@@ -60,6 +60,15 @@ _SOURCE_COLUMNS = {
     },
 }
 SOURCE_SCHEMAS = {name: declare(**columns) for name, columns in _SOURCE_COLUMNS.items()}
+# The columns that ought to identify a row. Nothing upstream enforces them, and observed points have none.
+BUSINESS_KEYS = {
+    "customers": ["customer_id"],
+    "sellers": ["seller_id"],
+    "products": ["product_id"],
+    "orders": ["order_id"],
+    "order_items": ["order_id", "order_item_id"],
+    "translation": ["product_category_name"],
+}
 
 _CHANGE_TIMES = {"changed_at": "timestamp_ntz", "exported_at": "timestamp_ntz"}
 FEED_SCHEMAS = {

@@ -12,10 +12,9 @@ from typing import TextIO
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from starmart.sources.csv_text import HEADER, RECORD
+from starmart.sources.csv_text import HEADER, PIECE_SIZE, RECORD
 
-PIECE_CHARS = 1 << 20
-BATCH_CHARS = 16 << 20
+BATCH_SIZE = 16 * PIECE_SIZE
 
 _HEADER = re.compile(HEADER)
 _WHOLE_RECORDS = re.compile(rf"(?:{RECORD}\r?\n)*+")
@@ -30,14 +29,18 @@ _COLUMNS = [
 PIECE_COLUMNS = "source string, header string, piece string, problem string, missing_sources int"
 
 
-def cut_stream(text: TextIO, piece_chars: int = PIECE_CHARS) -> Iterator[tuple[str, str]]:
+def _end_of_whole_records(text: str) -> int:
+    return _WHOLE_RECORDS.match(text).end() if '"' in text else text.rfind("\n") + 1
+
+
+def cut_stream(text: TextIO, piece_size: int = PIECE_SIZE) -> Iterator[tuple[str, str]]:
     """Yield ``(header, piece)`` for a CSV stream, holding little more than one piece in memory."""
     header, rest, more = "", "", True
     while more:
-        block = text.read(piece_chars)
-        more = len(block) == piece_chars
+        block = text.read(piece_size)
+        more = len(block) == piece_size
         rest += block
-        end = _WHOLE_RECORDS.match(rest).end() if more else len(rest)
+        end = _end_of_whole_records(rest) if more else len(rest)
         piece, rest = rest[:end], rest[end:]
         if not header:
             found = _HEADER.match(piece)
@@ -77,7 +80,7 @@ def unpack_batches(batches: Iterator[pa.RecordBatch], members: Mapping[str, str]
             for row in _unpack(content.as_py(), members):
                 rows.append({"archive_id": archive_id, **row})
                 chars += len(row.get("piece", ""))
-                if chars >= BATCH_CHARS:
+                if chars >= BATCH_SIZE:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, chars = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)

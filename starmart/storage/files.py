@@ -1,5 +1,7 @@
 """Marker files and folder operations on any file system that the session can reach."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """Return the number of bytes in a file, which is named by an escaped URI as Spark reports it."""
+    file_system, location = locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """Return the names of the files and folders that match a glob pattern."""
     file_system, location = locate(spark, pattern)

@@ -6,12 +6,15 @@ later steps read only the columns they need, and the optimizer knows their true
 
 import tempfile
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.storage.files import locate
+from starmart.storage import files
 from starmart.storage.sinks import Tables, for_each_table
 
+SMALL_INPUT_BYTES = 8 << 20
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the session's shared folder. Only a local session may fall back on a temporary one."""
@@ -39,7 +42,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
-        self._file_system, self._location = locate(spark, self._folder)
+        self._file_system, self._location = files.locate(spark, self._folder)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
@@ -64,3 +67,14 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them until the application ends."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+def measured(rows: DataFrame, *joined_with: DataFrame) -> DataFrame:
+    """Let Spark know the true size of a table that may be far smaller than the files it comes from.
+
+    Going by its estimate, Spark would start to shuffle the other side of a join before finding that it
+    could have broadcast this one. So the table is materialized, unless all files involved are small.
+    """
+    inputs = (uri for table in (rows, *joined_with) for uri in table.inputFiles())
+    read_so_far = accumulate(files.size(rows.sparkSession, uri) for uri in inputs)
+    return materialize(rows) if any(total > SMALL_INPUT_BYTES for total in read_so_far) else rows

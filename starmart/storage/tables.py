@@ -1,7 +1,7 @@
 """Parquet tables that grow or change a part at a time, in ways that a restarted job can repeat."""
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType

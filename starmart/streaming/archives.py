@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import union_all
-from starmart.sources.archives import Deliveries, unpack_archives
+from starmart.sources.archives import unpack_archives
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.storage.scratch import Scratch
-from starmart.storage.sinks import for_each_table
+from starmart.storage.sinks import Tables, for_each_table
 from starmart.storage.tables import BatchTable
 from starmart.streaming.job import StreamJob
 
 
-def ledger_entries(deliveries: Deliveries) -> DataFrame:
+def ledger_entries(receipts: DataFrame, stored: Tables) -> DataFrame:
     """Say for each archive whether it was readable, how many sources it lacked and how many rows it brought."""
-    rows = union_all(table.select("archive_id", F.lit(name).alias("source")) for name, table in deliveries.tagged.items())
-    counts = rows.groupBy("archive_id").agg(
+    sources = (rows.select("archive_id", F.lit(name).alias("source")) for name, rows in stored.items())
+    counts = union_all(sources).groupBy("archive_id").agg(
         F.count_if(F.col("source") == "orders").alias("order_rows"),
         F.count_if(F.col("source") == "order_items").alias("item_rows"),
         F.count("*").alias("total_rows"),
     )
-    receipts = deliveries.receipts.select("archive_id", F.isnull("problem").alias("readable"), "missing_sources")
-    return receipts.join(counts, "archive_id", "left").fillna(0)
+    archives = receipts.select("archive_id", F.isnull("problem").alias("readable"), "missing_sources")
+    return archives.join(counts, "archive_id", "left").fillna(0)
 
 
 class ArchiveIngest(StreamJob):
@@ -32,14 +32,16 @@ class ArchiveIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.tables = {name: BatchTable(spark, f"{folder}/{name}") for name in (*SOURCE_SCHEMAS, "quarantine", "ledger")}
+        names = (*SOURCE_SCHEMAS, "quarantine", "ledger")
+        self.tables = {name: BatchTable(spark, f"{folder}/{name}") for name in names}
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
             deliveries = unpack_archives(batch, SOURCE_SCHEMAS, scratch)
             content = {**deliveries.tagged, "quarantine": batch.join(deliveries.unreadable, "archive_id")}
-            for_each_table(content, lambda name, rows: self.tables[name].write(rows, batch_id))
-            self.tables["ledger"].write(ledger_entries(deliveries), batch_id)
+            stored = for_each_table(content, lambda name, rows: self.tables[name].write(rows, batch_id))
+            entries = ledger_entries(deliveries.receipts, {name: stored[name] for name in SOURCE_SCHEMAS})
+            self.tables["ledger"].write(entries, batch_id)
 
     def read(self) -> DataFrame:
         """Return the ledger."""

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import seconds_between, zoneless
-from starmart.incremental.changes import CHANGE_ORDER
+from starmart.incremental.changes import CHANGE_ORDER, LATE_AFTER
 from starmart.operators.joins import join_splittable
 from starmart.operators.ordered import with_next
-from starmart.plans.fulfilment import OPEN_STATUSES
+from starmart.plans.lifecycle import OPEN_STATUSES
 from starmart.storage.merges import MergeTable, TotalsTable
 from starmart.storage.scratch import Scratch
 from starmart.storage.sinks import concurrently
@@ -64,7 +64,7 @@ class StatusCounts(StreamJob):
 
     _GROUP = ("change_date", "order_status")
 
-    def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(hours=72)):
+    def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = LATE_AFTER):
         super().__init__(spark, folder)
         self._deadline = deadline
         self.late_updates = BatchTable(spark, f"{folder}/late_updates")
