@@ -4,16 +4,14 @@ import argparse
 import importlib
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
 from starmart.plans.facts import CustomerMatch
 from starmart.plans.portuguese import export_in_portuguese
 from starmart.plans.retail import ORDER_STATUSES, build_sales_star
 from starmart.quality.gate import QualityGateError
-from starmart.session import start_session
+from starmart.session import Job, start_session
 from starmart.sources.locations import SourceFormat
 
 JOB_PACKAGES = ("plans", "sources", "quality", "profiling", "incremental", "streaming", "reports", "learning", "steps")
@@ -28,8 +26,6 @@ SETTING_PATHS = {
     "log_level": "log_level",
 }
 
-Job = Callable[[SparkSession, str], DataFrame]
-
 _log = logging.getLogger(__name__)
 
 

@@ -73,7 +73,7 @@ def repeat_per_member(rows: DataFrame, dimension: DataFrame, on: str) -> DataFra
     Only the ids with several members are joined. They stay small enough for Spark to broadcast long
     after the dimension has outgrown that, which saves a shuffle of all rows.
     """
-    repeated = dimension.groupBy(on).count().where("count > 1")
+    repeated = dimension.groupBy(on).count().where(f"count > 1 AND `{on}` IS NOT NULL")
     copies = repeated.selectExpr(f"explode(array_repeat(`{on}`, int(count))) AS `{on}`")
     return look_up(rows, measured(copies, rows), on).drop(on)
 

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import keep_known
+from starmart.operators.joins import join_null_safe, keep_known
+from starmart.storage.scratch import measured
 
 BLOCK_MASK = 0x7FFF_FFFF_FFFF_FF00
 
@@ -53,6 +54,17 @@ def with_stable_key(members: DataFrame, key: str, grain: Sequence[str], stored:
     )
 
 
+def with_member_key(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Append the ``key`` to rows that are known to be members of a dimension whose other columns are its grain.
+
+    A row can work out its own block, so only the rare members that don't hold their block's first value
+    are joined. Neither the rows nor the dimension are shuffled.
+    """
+    grain = dimension.drop(key).columns
+    displaced = measured(dimension.where(F.col(key) != _block_of(F.col(key))), rows)
+    return join_null_safe(rows, displaced, grain, "left").withColumn(key, F.coalesce(key, _home_block(grain)))
+
+
 def integer_key(code: str) -> Column:
     """Key a dimension by its 32-bit code; the null code gets a value that no code can have."""
     return F.coalesce(F.col(code).cast("long"), F.lit(1 << 32))

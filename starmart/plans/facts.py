@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key
 from starmart.functions.money import from_cents, to_cents
 from starmart.operators.joins import join_splittable, look_up, repeat_per_member
+from starmart.operators.keys import with_member_key
 from starmart.operators.ordered import greatest_per_key
 from starmart.plans.dimensions import with_address
 from starmart.sources.schemas import declare
@@ -62,37 +63,44 @@ class CustomerMatch(StrEnum):
     """Every row of the person, so each further address repeats all their items."""
 
 
-def orders_with_customers(tables: Tables) -> DataFrame:
-    """Pair orders with their customer rows; an order without one drops out."""
-    return tables["orders"].join(tables["customers"], "customer_id")
+def orders_with_people(tables: Tables) -> DataFrame:
+    """Pair orders with the ``customer_unique_id`` of their customer rows; an order without such a row drops out."""
+    return tables["orders"].join(tables["customers"].select("customer_id", "customer_unique_id"), "customer_id")
+
+
+def _names_in_sale(rows: DataFrame, dimension: str) -> dict[str, str]:
+    """Map a dimension's key, if the rows have it, and its attributes to their names in a sale."""
+    return {name: name for name in rows.columns if name == FACT_KEYS[dimension]} | _ATTRIBUTES[dimension]
 
 
 def _attributes(tables: Tables, dimension: str) -> DataFrame:
-    """Return a dimension's key, if it has been given one, and its attributes under their names in a sale."""
-    key = [name for name in tables[dimension].columns if name == FACT_KEYS[dimension]]
-    renamed = (f"{column} AS {name}" for column, name in _ATTRIBUTES[dimension].items())
-    return tables[dimension].selectExpr(*key, *renamed)
+    names = _names_in_sale(tables[dimension], dimension)
+    return tables[dimension].selectExpr(*(f"{column} AS {name}" for column, name in names.items()))
+
+
+def _addressed_customers(tables: Tables) -> DataFrame:
+    return with_address(tables["customers"], "customer", tables["dim_geography"])
 
 
-def _addressed_orders(tables: Tables) -> DataFrame:
-    addressed = with_address(orders_with_customers(tables), "customer", tables["dim_geography"])
-    return addressed.withColumnsRenamed(_ATTRIBUTES["dim_customer"])
+def _as_buyers(customers: DataFrame) -> DataFrame:
+    """Describe each ``customer_id`` as a sale does. A row without a person is a miss, so all is null for it."""
+    names = _names_in_sale(customers, "dim_customer")
+    described = (f"if(customer_unique_id IS NULL, NULL, {column}) AS {name}" for column, name in names.items())
+    return customers.selectExpr("customer_id", *described)
 
 
 def _matched_orders(tables: Tables, match: CustomerMatch) -> DataFrame:
-    """Look up customer and day per order, before the far more numerous items come in.
+    """Find customer and day per order, before the far more numerous items come in.
 
     The date key needs no join, because the date dimension holds every purchase day under a key that
     follows from the day.
     """
-    person, *address = _ATTRIBUTES["dim_customer"].values()
-    customers = _attributes(tables, "dim_customer")
     if CustomerMatch(match) is CustomerMatch.ADDRESS:
-        orders = look_up(_addressed_orders(tables), customers, person, also=address)
+        customers = with_member_key(_addressed_customers(tables), tables["dim_customer"], "customer_key")
+        orders = tables["orders"].join(_as_buyers(customers), "customer_id")
     else:
-        orders = look_up(orders_with_customers(tables).drop(*address), customers, person)
-    day_key = date_key("order_purchase_timestamp").alias("date_key")
-    return orders.select("order_id", "order_status", *customers.columns, day_key)
+        orders = look_up(orders_with_people(tables), _attributes(tables, "dim_customer"), "customer_unique_id")
+    return orders.withColumn("date_key", date_key("order_purchase_timestamp"))
 
 
 def keyed_orders(tables: Tables, match: CustomerMatch = CustomerMatch.ADDRESS) -> DataFrame:
@@ -103,10 +111,14 @@ def keyed_orders(tables: Tables, match: CustomerMatch = CustomerMatch.ADDRESS) -
 def _sold_items(
     items: DataFrame, orders: DataFrame, dimensions: Tables, wanted: Collection[str] = ITEM_DIMENSIONS
 ) -> DataFrame:
-    rows = join_splittable(items.withColumnRenamed("freight_value", "freight"), orders, "order_id")
+    """Join items with their orders and the ``wanted`` dimensions. Other ids are spent before any shuffle."""
+    rows = items.withColumnRenamed("freight_value", "freight")
     for dimension, business_id in ITEM_DIMENSIONS.items():
-        join = look_up if dimension in wanted else repeat_per_member
-        rows = join(rows, _attributes(dimensions, dimension), business_id)
+        if dimension not in wanted:
+            rows = repeat_per_member(rows, dimensions[dimension], business_id)
+    rows = join_splittable(rows, orders, "order_id")
+    for dimension in wanted:
+        rows = look_up(rows, _attributes(dimensions, dimension), ITEM_DIMENSIONS[dimension])
     return rows
 
 
@@ -116,7 +128,7 @@ def fact_rows(items: DataFrame, orders: DataFrame, dimensions: Tables) -> DataFr
 
 
 def sales_fact(tables: Tables, match: CustomerMatch = CustomerMatch.ADDRESS, attributes: bool = False) -> DataFrame:
-    """Build the eight-column sales fact from the sources and dimensions.
+    """Build the eight-column sales fact from the sources and the dimensions that were made from them.
 
     Items without an order or customer drop out. An unknown product, seller, person or day leaves
     a null key. Nothing is deduplicated: twin items give identical rows.
@@ -154,13 +166,8 @@ def source_sales(tables: Tables, item_dimensions: Collection[str] = ITEM_DIMENSI
     dimension row would, so the customer and date dimensions are not built at all. Leaving one of the
     ``item_dimensions`` out gives the same rows without its attributes, at a lower cost.
     """
-    orders = _addressed_orders(tables).selectExpr(
-        "order_id",
-        "order_status",
-        "customer_unique_id",
-        *(f"if(customer_unique_id IS NULL, NULL, customer_{part}) AS customer_{part}" for part in _ADDRESS),
-        "to_date(order_purchase_timestamp) AS purchase_date",
-    )
+    dated = tables["orders"].withColumn("purchase_date", F.to_date("order_purchase_timestamp"))
+    orders = dated.join(_as_buyers(_addressed_customers(tables)), "customer_id")
     sales = _sold_items(tables["order_items"], orders, tables, item_dimensions)
     return sales.selectExpr(*(name for name in SALE_SCHEMA.names if name in sales.columns))
 

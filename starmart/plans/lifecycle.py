@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import seconds_between
 from starmart.incremental.changes import CHANGE_ORDER
 from starmart.operators.ordered import greatest_per_key, with_next
 
@@ -18,7 +19,7 @@ def status_snapshots(updates: DataFrame) -> DataFrame:
     An order adds 1 on the day it takes a status and takes 1 off on the day of its next change, so it is
     never repeated for the days between. Deleted orders count nowhere, and counts of 0 have no row.
     """
-    dated = updates.select("order_id", F.to_date("changed_at").alias("day"), "order_status", "is_deleted", *CHANGE_ORDER)
+    dated = updates.selectExpr("order_id", "to_date(changed_at) AS day", "order_status", "is_deleted", *CHANGE_ORDER)
     closing = greatest_per_key(dated, ["order_id", "day"], CHANGE_ORDER)
     moves = (
         closing.withColumn("next_day", F.lead("day").over(Window.partitionBy("order_id").orderBy("day")))
@@ -49,9 +50,10 @@ def status_transitions(updates: DataFrame) -> DataFrame:
     changes = updates.where("NOT is_deleted").select("order_id", *CHANGE_ORDER, "order_status").distinct()
     described = changes.withColumn("change", F.struct("changed_at", "order_status"))
     followed = with_next(described, ["order_id"], CHANGE_ORDER, F.to_date("changed_at"), "change", "next")
+    waited = seconds_between(F.col("changed_at"), F.col("next.changed_at"))
     return (
         followed.where("next IS NOT NULL AND next.order_status IS DISTINCT FROM order_status")
         .groupBy(F.col("order_status").alias("from_status"), F.col("next.order_status").alias("to_status"))
-        .agg(F.count("*").alias("transitions"), F.expr("avg(bigint(next.changed_at - changed_at)) / 3600 AS mean_hours"))
+        .agg(F.count("*").alias("transitions"), (F.avg(waited) / 3600).alias("mean_hours"))
         .withColumn("backwards", _progress("to_status") < _progress("from_status"))
     )

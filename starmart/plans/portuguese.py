@@ -72,9 +72,7 @@ PORTUGUESE_NAMES = {
 
 def in_portuguese(star: Tables) -> Tables:
     """Return the six tables under their Portuguese table and column names. Rows and keys stay the same."""
-    return {
-        table: star[name].select(*columns).toDF(*columns.values()) for name, (table, columns) in PORTUGUESE_NAMES.items()
-    }
+    return {table: star[own].select(*names).toDF(*names.values()) for own, (table, names) in PORTUGUESE_NAMES.items()}
 
 
 def export_in_portuguese(star: Tables, output: str) -> Tables:

@@ -89,13 +89,18 @@ def build_sales_star(
     return run(spark, model, location, Destination(output, profile, quarantine))
 
 
-def sales_of(sources: Tables, item_dimensions: Collection[str] = ITEM_DIMENSIONS) -> DataFrame:
-    """Return the sales in the seven sources; see ``source_sales``."""
+def with_members(sources: Tables) -> dict[str, DataFrame]:
+    """Add to the seven sources what ``source_sales`` needs: the geography, and products and sellers without keys."""
     tables = dict(sources)
     tables["dim_geography"] = dimensions.geography_dimension(tables)
     tables["dim_product"] = dimensions.product_members(tables).distinct()
     tables["dim_seller"] = dimensions.seller_members(tables).distinct()
-    return source_sales(tables, item_dimensions)
+    return tables
+
+
+def sales_of(sources: Tables, item_dimensions: Collection[str] = ITEM_DIMENSIONS) -> DataFrame:
+    """Return the sales in the seven sources; see ``source_sales``."""
+    return source_sales(with_members(sources), item_dimensions)
 
 
 def read_sales(spark: SparkSession, data_dir: str, *item_dimensions: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import seconds_between
 from starmart.incremental.changes import LATE_AFTER
 from starmart.operators.ordered import exact_median
+from starmart.storage.scratch import materialize
 
 
 def export_lag(feed: DataFrame, deadline: timedelta = LATE_AFTER) -> DataFrame:
@@ -17,7 +18,7 @@ def export_lag(feed: DataFrame, deadline: timedelta = LATE_AFTER) -> DataFrame:
     """
     month = F.trunc(F.to_date("exported_at"), "month").alias("month")
     lag = seconds_between(F.col("changed_at"), F.col("exported_at")).alias("lag")
-    updates = feed.groupBy("update_id", month, lag).count()
+    updates = materialize(feed.groupBy("update_id", month, lag).count().drop("update_id"))
     totals = updates.groupBy("month").agg(
         F.count("*").alias("updates"),
         F.sum(F.col("count") - 1).alias("copies"),

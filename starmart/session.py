@@ -1,20 +1,44 @@
-"""Starting a session for the command line. The library itself works with any session that it is given."""
+"""Session settings. Operators work with any session; the ready-made jobs and the command line tune theirs."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from functools import wraps
+from typing import Concatenate, ParamSpec
 
+from pyspark.sql import DataFrame, SparkSession
+
+Arguments = ParamSpec("Arguments")
+Job = Callable[Concatenate[SparkSession, Arguments], DataFrame]
+
+# These change how a plan runs, never what it returns.
 RECOMMENDED_SETTINGS = {
     # Join by hashing rather than sorting wherever Spark has measured that every partition fits.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Split a hot key in your own joins too, even where that takes another shuffle.
+    # Split the partition of a hot key early, even where that takes another shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
-def start_session(app_name: str = "starmart", master: str | None = None) -> SparkSession:
-    """Return a session that has the recommended settings wherever the cluster hasn't chosen its own."""
-    builder = SparkSession.builder.appName(app_name)
-    spark = (builder.master(master) if master else builder).getOrCreate()
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session the recommended settings wherever its owner hasn't chosen others."""
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def tuned(job: Job[Arguments]) -> Job[Arguments]:
+    """Make a job ``tune`` its session first. The settings stay, because its result is evaluated later."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        return job(tune(spark), *args, **kwargs)
+
+    return run
+
+
+def start_session(app_name: str = "starmart", master: str | None = None) -> SparkSession:
+    """Return the running session or a new one, tuned."""
+    builder = SparkSession.builder.appName(app_name)
+    return tune((builder.master(master) if master else builder).getOrCreate())

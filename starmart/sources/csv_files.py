@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.sources.csv_text import OPEN_QUOTE, Binding, parse_csv
-from starmart.storage import files
 
 LARGE_FILE_BYTES = 128 << 20
 
 
-def _should_split(lines: DataFrame) -> bool:
+def _should_split(spark: SparkSession, path: str) -> bool:
     """Say whether some file is too large for one task and every line is a whole record."""
-    if all(files.size(lines.sparkSession, uri) <= LARGE_FILE_BYTES for uri in lines.inputFiles()):
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    if sizes.where(F.col("length") > LARGE_FILE_BYTES).count() == 0:
         return False
-    return lines.where(F.col("value").contains('"') & F.col("value").rlike(OPEN_QUOTE)).isEmpty()
+    return spark.read.text(path).where(F.col("value").contains('"') & F.col("value").rlike(OPEN_QUOTE)).isEmpty()
 
 
 def read_csv(
@@ -36,7 +36,7 @@ def read_csv(
         timestamp_format: Pattern of the timestamps, where they aren't ISO 8601.
     """
     if multiline is None:
-        multiline = not _should_split(spark.read.text(path))
+        multiline = not _should_split(spark, path)
     reader = spark.read.schema(schema).options(header=True, escape='"', multiLine=multiline)
     if fail_fast:
         reader = reader.options(mode="FAILFAST", enforceSchema=False)

@@ -1,8 +1,9 @@
 """Marker files and folder operations on any file system that the session can reach."""
 
+from collections.abc import Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -17,10 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """Return the number of bytes in a file, which is named by an escaped URI as Spark reports it."""
-    file_system, location = locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
+def input_sizes(table: DataFrame) -> Iterator[int]:
+    """Yield the bytes in each file that a table is read from, looking up no more files than are asked for."""
+    for uri in table._jdf.inputFiles():
+        file_system, location = locate(table.sparkSession, unquote(uri))
+        yield file_system.getFileStatus(location).getLen()
 
 
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:

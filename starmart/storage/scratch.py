@@ -75,6 +75,5 @@ def measured(rows: DataFrame, *joined_with: DataFrame) -> DataFrame:
     Going by its estimate, Spark would start to shuffle the other side of a join before finding that it
     could have broadcast this one. So the table is materialized, unless all files involved are small.
     """
-    inputs = (uri for table in (rows, *joined_with) for uri in table.inputFiles())
-    read_so_far = accumulate(files.size(rows.sparkSession, uri) for uri in inputs)
+    read_so_far = accumulate(size for table in (rows, *joined_with) for size in files.input_sizes(table))
     return materialize(rows) if any(total > SMALL_INPUT_BYTES for total in read_so_far) else rows

@@ -1,7 +1,10 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,6 +12,20 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def drop_copies(stream: DataFrame, identifier: str) -> DataFrame:
+    """Pass on one row per non-null ``identifier``, however late its copies come.
+
+    A stream's ``dropDuplicates`` has no partial step, so a row that is sent millions of times would swamp
+    one task. Copies that are read together are therefore dropped before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[identifier], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([identifier])
+
+
 class StreamJob(ABC):
     """A streaming job whose tables and checkpoint lie in one folder.
 

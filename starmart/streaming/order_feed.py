@@ -18,7 +18,7 @@ from starmart.storage.merges import MergeTable, TotalsTable
 from starmart.storage.scratch import Scratch
 from starmart.storage.sinks import concurrently
 from starmart.storage.tables import BatchTable
-from starmart.streaming.job import StreamJob
+from starmart.streaming.job import StreamJob, drop_copies
 
 MILESTONES = ("approved", "shipped", "delivered")
 
@@ -37,7 +37,7 @@ class OrderMilestones(StreamJob):
             F.expr(f"min(if(order_status = '{status}' AND NOT is_deleted, changed_at, NULL)) AS {status}_at")
             for status in MILESTONES
         )
-        orders = stream.dropDuplicates(["update_id"]).groupBy("order_id")
+        orders = drop_copies(stream, "update_id").groupBy("order_id")
         return orders.agg(
             F.max(F.struct(*CHANGE_ORDER, "order_status", "is_deleted")).alias("latest"),
             F.count("*").alias("update_count"),
@@ -71,7 +71,7 @@ class StatusCounts(StreamJob):
         self._counts = TotalsTable(spark, f"{folder}/status_counts", self._GROUP)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where("NOT is_deleted").dropDuplicates(["update_id"])
+        return drop_copies(stream.where("NOT is_deleted"), "update_id")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         late = F.col("exported_at") > F.col("changed_at") + self._deadline
