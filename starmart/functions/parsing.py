@@ -1,5 +1,7 @@
 """Strict conversion of text fields into declared types."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,9 +21,15 @@ _SHAPES = {
 }
 
 
+def _finite(number: Column) -> Column:
+    """Turn an overflow, which a cast gives as infinity, into null."""
+    return F.when(F.abs(number) < math.inf, number)
+
+
 def parse_field(text: Column, data_type: T.DataType) -> Column:
     """Convert text to ``data_type``; empty, malformed, impossible and out-of-range values give null."""
     for family, shape in _SHAPES.items():
         if isinstance(data_type, family):
-            return F.regexp_substr(text, F.lit(rf"\A{shape}\z")).try_cast(data_type.simpleString())
+            value = F.regexp_substr(text, F.lit(rf"\A{shape}\z")).try_cast(data_type.simpleString())
+            return _finite(value) if family is T.FractionalType else value
     return F.nullif(text, F.lit("")).try_cast(data_type.simpleString())

@@ -10,6 +10,8 @@ MISSING_LABEL = "N/A"
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _WORD_OR_GAP = f"[{_CASED}]+|[^{_CASED}]+"
+# A sigma that ends a run but not its word, so that it must not get the final lower-case form.
+_INNER_SIGMA = rf"Σ(?=['.:·‘’\p{{Mn}}\p{{Me}}\p{{Cf}}\p{{Lm}}\p{{Sk}}]++[{_CASED}])"
 
 
 def underscores_to_spaces(text: Column | str) -> Column:
@@ -22,7 +24,7 @@ def title_case(text: Column | str) -> Column:
 
     ``initcap`` alone starts a word only after a space, so it is applied run by run.
     """
-    runs = F.regexp_extract_all(text, F.lit(_WORD_OR_GAP), 0)
+    runs = F.regexp_extract_all(F.regexp_replace(text, _INNER_SIGMA, "σ"), F.lit(_WORD_OR_GAP), 0)
     return F.array_join(F.transform(runs, F.initcap), "")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.learning.common import FIRST_TEST_DAY, log_size, report, with_features
-from starmart.operators.ordered import Running, with_running
+from starmart.operators.ordered import with_running_sums
 from starmart.plans.routes import with_distance
 from starmart.reports import measures
 from starmart.storage.scratch import Scratch
@@ -43,7 +43,7 @@ def score_risk(orders: DataFrame, model_path: str) -> DataFrame:
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """Return the exact ``area_under_roc``: how often a canceled order outranks a delivered one, ties counting half."""
     levels = scored.groupBy("risk").agg(F.count_if("canceled").alias("bad"), F.expr("count_if(NOT canceled) AS good"))
-    ranked = with_running(levels, [], ["risk"], F.floor(F.col("risk") * 10_000), {"below": Running(F.sum, "good")})
+    ranked = with_running_sums(levels, [], ["risk"], F.floor(F.col("risk") * 10_000), {"below": "good"})
     return ranked.selectExpr(
         "coalesce(sum(bad), 0) AS canceled_orders",
         "coalesce(sum(good), 0) AS delivered_orders",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.learning.common import FIRST_TEST_DAY, report
 from starmart.operators.joins import join_splittable
-from starmart.operators.ordered import Running, top_per_group, with_range_span, with_running
+from starmart.operators.ordered import top_per_group, with_range_span, with_running_sums
 from starmart.operators.pairs import repeated_pairs
 from starmart.reports.products import baskets_of
 from starmart.storage.scratch import Scratch, materialize
@@ -43,8 +43,7 @@ def _popularity(owned: DataFrame) -> DataFrame:
     """Rank the products from 0 by their number of buyers, ties to the smaller id, with their ``share``."""
     order = ["descending", "product_id"]
     products = with_range_span(owned.groupBy("product_id").agg((-F.count("*")).alias("descending")), order, "stretch")
-    totals = {"rank": Running(F.sum, F.lit(1)), "total": Running(F.sum, "descending", "all")}
-    ranked = with_running(products, [], order, F.col("stretch"), totals)
+    ranked = with_running_sums(products, [], order, F.col("stretch"), {"rank": F.lit(1)}, {"total": "descending"})
     return ranked.selectExpr("product_id", "rank", "descending / total AS share")
 
 

@@ -37,7 +37,8 @@ def fit_segments(buyers: DataFrame, model_path: str, segments: int = 5, seed: in
     cell = F.array(*(F.rint(value * CELLS_PER_STDDEV) / CELLS_PER_STDDEV for value in _point(means, stddevs)))
     cells = buyers.groupBy(cell.alias("cell")).count()
     dealt = cells.repartition(TRAINING_PARTITIONS, "cell").sortWithinPartitions("cell")
-    k_means = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=2e-3)
+    # The default solver fails where there are fewer cells than segments.
+    k_means = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=2e-3, solver="row")
     fitted = k_means.fit(dealt.withColumn("features", array_to_vector("cell")))
     model = {"means": means, "stddevs": stddevs, "centres": sorted(c.tolist() for c in fitted.clusterCenters())}
     write_json(buyers.sparkSession.range(1).select(*(F.lit(v).alias(name) for name, v in model.items())), model_path)

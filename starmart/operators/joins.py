@@ -52,17 +52,16 @@ def keep_unknown(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     return join_splittable(rows, others.select(on).distinct(), on, "left_anti")
 
 
-def look_up(rows: DataFrame, dimension: DataFrame, on: str, also: Sequence[str] = ()) -> DataFrame:
-    """Swap the columns that identify a dimension member for the columns of the matching members.
+def look_up(rows: DataFrame, dimension: DataFrame, on: str) -> DataFrame:
+    """Swap a business id for the columns of the matching members.
 
     A miss keeps the row with all of the dimension's columns null, ``on`` included. Several matches
     multiply the row. Hot ids are split as in ``join_splittable``.
 
     Args:
         on: The business id, named alike in both tables. A null id never matches.
-        also: Further columns that must agree, where nulls equal each other.
     """
-    twins = _twins([on, *also])
+    twins = _twins([on])
     members = dimension.where(f"`{on}` IS NOT NULL")
     return rows.withColumnsRenamed(twins).join(members, _same_as(twins), "left").drop(*twins.values())
 

@@ -5,11 +5,9 @@ stretches of its order, such as the days of a time line. Windows run within a sp
 a span needs to know about the others comes from a table with one summary row per span.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import Literal
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_null_safe
@@ -18,60 +16,38 @@ from starmart.storage.scratch import materialize
 SMALL_GROUP_ROWS = 20_000
 
 
-def _add(first: Column, second: Column) -> Column:
-    return F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))
-
-
-# How the results of an aggregate over two stretches of rows make the result over both.
-_COMBINE = {F.sum: _add, F.min: F.least, F.max: F.greatest}
-
-
-@dataclass(frozen=True)
-class Running:
-    """``F.sum``, ``F.min`` or ``F.max`` of a value over the rows before or after a row, or over all."""
-
-    aggregate: Callable[[Column | str], Column]
-    value: Column | str
-    over: Literal["before", "after", "all"] = "before"
-
-
-def _frame(groups: Sequence[str], order: Sequence[str], over: str) -> WindowSpec:
-    group = Window.partitionBy(*groups)
-    if over == "all":
-        return group
-    # Spark rescans a frame that ends with the partition for every row, so "after" sorts backwards.
-    direction = F.asc if over == "before" else F.desc
-    return group.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def with_running(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], span: Column, columns: Mapping[str, Running]
+def with_running_sums(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    span: Column,
+    before: Mapping[str, Column | str],
+    overall: Mapping[str, Column | str] | None = None,
 ) -> DataFrame:
-    """Add running aggregates to every row. Over no rows a sum is 0 and the others are null.
+    """Add to every row sums over the rows before it in its group, and over the whole group.
 
     Args:
         groups: Columns whose values form a group, nulls included; none for the whole table.
         order: Columns that sort the rows of a group, ascending and without ties.
         span: Expression that never falls along that order and takes a bounded number of values.
+        before: Output name and value of each sum over the earlier rows, which is 0 for the first row.
+        overall: Output name and value of each sum over the whole group.
     """
-    spans = [*groups, "_span"]
+    sums, spans = {**before, **(overall or {})}, [*groups, "_span"]
     rows = rows.withColumn("_span", span)
-    summaries = rows.groupBy(*spans).agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
-    from_other_spans = summaries.withColumns(
-        {name: run.aggregate(name).over(_frame(groups, ["_span"], run.over)) for name, run in columns.items()}
-    )
-    with_own_span = {
-        name: _COMBINE[run.aggregate](F.col(name), run.aggregate(run.value).over(_frame(spans, order, run.over)))
-        for name, run in columns.items()
-        if run.over != "all"
-    }
-    return join_null_safe(rows, from_other_spans, spans).withColumns(with_own_span).drop("_span")
+    group = Window.partitionBy(*groups)
+    earlier_spans = group.orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*spans).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    summaries = rows.groupBy(*spans).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+    offsets = {name: F.sum(name).over(earlier_spans if name in before else group) for name in sums}
+    running = {name: F.zeroifnull(name) + F.zeroifnull(F.sum(before[name]).over(earlier_rows)) for name in before}
+    return join_null_safe(rows, summaries.withColumns(offsets), spans).withColumns(running).drop("_span")
 
 
 def with_next(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], span: Column, value: str, name: str
 ) -> DataFrame:
-    """Add the non-null ``value`` of each row's successor in its group; the arguments are as for ``with_running``."""
+    """Add the non-null ``value`` of each row's successor in its group; see ``with_running_sums``."""
     own_span = Window.partitionBy(*groups, "_span").orderBy(*order)
     # Only the last rows of a group's spans meet in one task. The others have their answer and pass through.
     last_rows = Window.partitionBy(*groups, F.when(F.isnotnull(name), F.col("_span"))).orderBy("_span")
@@ -103,8 +79,8 @@ def value_ranks(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame
     ``rows_in_all`` those with any. Only distinct values are shuffled and sorted.
     """
     counts = rows.where(F.isnotnull(value)).groupBy(*groups, value).agg(F.count("*").alias("rows_at"))
-    ranks = {"rows_below": Running(F.sum, "rows_at"), "rows_in_all": Running(F.sum, "rows_at", "all")}
-    return with_running(counts, groups, [value], magnitude_span(value), ranks)
+    span = magnitude_span(value)
+    return with_running_sums(counts, groups, [value], span, {"rows_below": "rows_at"}, {"rows_in_all": "rows_at"})
 
 
 def exact_median(

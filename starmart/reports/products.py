@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import from_cents
 from starmart.operators.components import with_component
 from starmart.operators.joins import join_null_safe
-from starmart.operators.ordered import Running, top_per_group, with_range_span, with_running
+from starmart.operators.ordered import top_per_group, with_range_span, with_running_sums
 from starmart.operators.pairs import repeated_pairs
 from starmart.reports import measures
 from starmart.reports.measures import delivered
@@ -32,14 +32,11 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
     products = delivered(sales, "product_id").groupBy("product_id").agg(measures.revenue_cents()).where("cents > 0")
     order = ["descending", "product_id"]
     stretches = with_range_span(products.withColumn("descending", -F.col("cents")), order, "stretch")
-    totals = {
-        "products_before": Running(F.sum, F.lit(1)),
-        "cents_before": Running(F.sum, "cents"),
-        "all_cents": Running(F.sum, "cents", "all"),
-    }
+    earlier = {"products_before": F.lit(1), "cents_before": "cents"}
+    ranked = with_running_sums(stretches, [], order, F.col("stretch"), earlier, {"all_cents": "cents"})
     before, total = (F.col(name).cast("decimal(19, 0)") for name in ("cents_before", "all_cents"))
     abc = F.when(before * 100 < total * a_percent, "A").when(before * 100 < total * b_percent, "B").otherwise("C")
-    return with_running(stretches, [], order, F.col("stretch"), totals).select(
+    return ranked.select(
         "product_id",
         from_cents("cents").alias("revenue"),
         F.expr("products_before + 1 AS position"),

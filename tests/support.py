@@ -2,11 +2,14 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -71,3 +74,35 @@ def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the shared session for one block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stop(Exception):
+    """Stands for the loss of the process at a chosen point."""
+
+
+def stop(*_) -> None:
+    raise Stop
+
+
+@contextmanager
+def stopping_after(owner, method: str) -> Iterator[None]:
+    """Run a block that must end in a ``Stop`` right after the first call of a method has done its work."""
+    work = getattr(owner, method)
+    with patch.object(owner, method, lambda *args, **kwargs: stop(work(*args, **kwargs))), pytest.raises(Stop):
+        yield
