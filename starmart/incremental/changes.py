@@ -1,7 +1,6 @@
 """Change feeds. A row holds the whole record after a change, and the latest change of a record wins."""
 
 from collections.abc import Callable
-from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -10,12 +9,9 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import zoneless
 from starmart.operators.joins import join_null_safe
 from starmart.operators.ordered import greatest_per_key
+from starmart.sources.schemas import CHANGE_ORDER
 from starmart.storage.merges import MergeTable
 
-CHANGE_ORDER = ("changed_at", "update_id")
-# A change that enters its feed more than this after it happened counts as late.
-LATE_AFTER = timedelta(hours=72)
-
 
 def export_batches(feed: DataFrame, count: int = 3) -> list[DataFrame]:
     """Cut the backlog of a feed into ``count`` consecutive, equally long stretches of ``exported_at``."""

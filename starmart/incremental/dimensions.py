@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.keys import with_stable_key
 from starmart.plans.dimensions import purchase_date_dimension
 from starmart.plans.retail import DIMENSIONS, retail_model
-from starmart.storage.sinks import Tables, for_each_table
 from starmart.storage.tables import AppendTable
+from starmart.table_sets import Tables, for_each_table
 
 _HASHED_KEYS = {"dim_customer": "customer_key", "dim_product": "product_key", "dim_seller": "seller_key"}
 

@@ -9,12 +9,12 @@ from starmart.functions.dates import date_key, month_key, month_of_key
 from starmart.functions.money import money_sum
 from starmart.incremental.dimensions import StoredDimensions
 from starmart.incremental.orders import StoredOrders, surviving_orders
-from starmart.plans.facts import sales_fact
+from starmart.plans.facts import fact_rows, keyed_orders
 from starmart.storage import files
 from starmart.storage.merges import MergeTable
-from starmart.storage.scratch import Scratch
-from starmart.storage.sinks import Tables
+from starmart.storage.scratch import Scratch, measured
 from starmart.storage.tables import BatchTable, PartitionedTable, StoredTable
+from starmart.table_sets import Tables
 
 
 class StoredStar:
@@ -30,13 +30,16 @@ class StoredStar:
         return self.dimensions.read() | {"fact_sales": self.fact.read()}
 
     def _fact_rows(self, sources: Tables) -> DataFrame:
-        return sales_fact({**sources, **self.dimensions.read()})
+        """Return the fact rows of ``sources["orders"]``. If these are few, the items are scanned but not shuffled."""
+        dimensions, items = self.dimensions.read(), sources["order_items"]
+        return fact_rows(items, measured(keyed_orders({**sources, **dimensions}), items), dimensions)
 
 
 class AppendedStar(StoredStar):
     """A star that grows by loads of new orders. Each load has its own folder, and earlier ones are never rewritten.
 
-    Create the ``dimensions`` before the first load, and add to them when the other sources have grown.
+    Create the ``dimensions`` before the first load. Whenever the other sources have grown, ``add_members``
+    to them before the next load, or its keys will lead nowhere.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -81,9 +84,8 @@ class MergedStar(StoredStar):
     def replace_orders(self, changes: DataFrame, sources: Tables) -> None:
         """Recompute the fact rows of just the orders in ``changes``, which holds one change for each."""
         orders = surviving_orders(changes)
-        items = sources["order_items"].join(orders.select("order_id"), "order_id", "left_semi")
         self.dimensions.add_days(orders)
-        self.fact.replace(changes, self._fact_rows({**sources, "orders": orders, "order_items": items}))
+        self.fact.replace(changes, self._fact_rows({**sources, "orders": orders}))
 
 
 class MonthlyStar(StoredStar):

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starmart.functions.money import from_cents, to_cents
 from starmart.incremental.orders import StoredOrders, surviving_orders
 from starmart.storage.merges import TotalsTable
-from starmart.storage.sinks import concurrently
 from starmart.storage.tables import AppendTable
+from starmart.table_sets import concurrently
 
 TOTALS = ("item_count", "revenue_cents", "freight_cents")
 

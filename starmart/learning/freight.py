@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.learning.common import FIRST_TEST_DAY, log_size, report, with_features
@@ -11,25 +11,35 @@ from starmart.plans.routes import with_distance
 from starmart.storage.scratch import Scratch
 from starmart.storage.sinks import write_table
 
-_SHOWN = ("order_id", "product_id", "seller_id", "freight")
+_IDS = ("order_id", "product_id", "seller_id")
 _INPUTS = ("price", "category", "purchase_date", "distance_km")
+# Sales of one category whose inputs lie within these steps of each other are learned from as one.
+_POOL_STEPS = {"root_distance": 4.0, "log_price": 0.5, "years": 0.5}
 # Keeps a quote finite where the inputs lie far outside of what the model has seen.
 _MAX_LOG_FREIGHT = 20.0
 
 
-def _encode(items: DataFrame) -> DataFrame:
-    numbers = {
+def _numbers() -> dict[str, Column]:
+    return {
         "distance": F.col("distance_km"),
         "root_distance": F.sqrt("distance_km"),
-        "price": log_size("price"),
+        "log_price": log_size("price"),
         "years": F.datediff("purchase_date", F.lit(FIRST_TEST_DAY)) / 365,
     }
-    return with_features(items, numbers, labels=["category"])
+
+
+def _examples(items: DataFrame) -> DataFrame:
+    """Pool similar sales into weighted examples at their means, whose number levels off as sales grow."""
+    numbers = _numbers()
+    bands = (F.floor(F.col(name) / step) for name, step in _POOL_STEPS.items())
+    means = (F.avg(name).alias(name) for name in (*numbers, "label"))
+    pools = items.withColumns(numbers).groupBy("category", *bands).agg(*means, F.count("*").alias("weight"))
+    return with_features(pools, {name: F.col(name) for name in numbers}, labels=["category"])
 
 
 def quote_freight(items: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_freight`` by a saved model to rows with price, category, purchase date and distance."""
-    scored = LinearRegressionModel.load(model_path).transform(_encode(items))
+    scored = LinearRegressionModel.load(model_path).transform(with_features(items, _numbers(), labels=["category"]))
     quote = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_FREIGHT)))
     return scored.select(*items.columns, quote.alias("predicted_freight"))
 
@@ -45,18 +55,19 @@ def train_freight_model(
     """
     usable = sales.where("purchase_date IS NOT NULL AND freight >= 0")
     is_earlier = F.col("purchase_date") < first_test_day
+    ids_of_quotes = (F.when(~is_earlier, F.col(name)).alias(name) for name in _IDS)
     with Scratch(sales.sparkSession) as scratch:
-        items = scratch.keep(with_distance(usable, dim_geography).select(*_SHOWN, *_INPUTS))
+        items = scratch.keep(with_distance(usable, dim_geography).select(*ids_of_quotes, "freight", *_INPUTS))
         earlier = items.where(is_earlier).withColumn("label", log_size("freight")).dropna(subset="label")
         later = items.where(~is_earlier)
         median = earlier.select(F.percentile_approx("freight", 0.5)).first()[0]
         if median is None:
             quoted = later.withColumn("predicted_freight", F.lit(None).cast("double"))
         else:
-            model = LinearRegression(solver="normal", regParam=1e-3).fit(_encode(earlier))
+            model = LinearRegression(solver="normal", weightCol="weight", regParam=1e-3).fit(_examples(earlier))
             model.write().overwrite().save(f"{folder}/model")
             quoted = quote_freight(later, f"{folder}/model")
-        quotes = write_table(quoted.select(*_SHOWN, "predicted_freight"), f"{folder}/quotes")
+        quotes = write_table(quoted.select(*_IDS, "freight", "predicted_freight"), f"{folder}/quotes")
     errors = quotes.agg(
         F.count("*").alias("scored_rows"),
         F.avg(F.abs(F.col("freight") - F.col("predicted_freight"))).alias("model_error"),

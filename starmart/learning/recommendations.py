@@ -15,7 +15,8 @@ from starmart.operators.ordered import top_per_group, with_range_span, with_runn
 from starmart.operators.pairs import repeated_pairs
 from starmart.reports.products import baskets_of
 from starmart.storage.scratch import Scratch, materialize
-from starmart.storage.sinks import concurrently, write_table
+from starmart.storage.sinks import write_table
+from starmart.table_sets import concurrently
 
 RULE_WEIGHT = 0.25
 MIN_RULE_STRENGTH = 0.02

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import MISSING_LABEL, humanize_label
 from starmart.operators.dimensions import attribute_dimension, date_dimension, mean_dimension
 from starmart.storage.scratch import measured
-from starmart.storage.sinks import Tables
+from starmart.table_sets import Tables
 
 
 def geography_dimension(tables: Tables) -> DataFrame:

@@ -68,7 +68,8 @@ LEFT JOIN raw_order_items i ON i.order_id = o.order_id
 GROUP BY ALL"""
 
 ROUTES = f"""
-SELECT seller_zip_prefix, customer_zip_prefix, seller_zip_prefix * 4294967296 + customer_zip_prefix AS route_key,
+SELECT seller_zip_prefix, customer_zip_prefix,
+       seller_zip_prefix * 4294967296 + (customer_zip_prefix & 4294967295) AS route_key,
        {distance_km("a", "b")} AS distance_km, count(*) AS fact_rows
 FROM ({SALES})
 JOIN ({DIM_GEOGRAPHY}) a ON a.zip_prefix = seller_zip_prefix
@@ -100,6 +101,7 @@ FROM (
     UNION ALL SELECT 'fact_parcels',
                      coalesce(seller_id IN (SELECT seller_id FROM raw_sellers), false) AND {money("freight_value")} >= 0
               FROM raw_order_items SEMI JOIN raw_orders USING (order_id) GROUP BY order_id, seller_id
+    UNION ALL SELECT unnest(['dim_date', 'dim_status', 'dim_shipper', 'fact_orders', 'fact_parcels']), NULL
 ) GROUP BY 1"""
 
 PORTUGUESE_SALES = f"""

@@ -13,7 +13,7 @@ from starmart.operators.keys import with_member_key
 from starmart.operators.ordered import greatest_per_key
 from starmart.plans.dimensions import with_address
 from starmart.sources.schemas import declare
-from starmart.storage.sinks import Tables
+from starmart.table_sets import Tables
 
 MEASURES = ("price", "freight")
 FACT_KEYS = {

@@ -17,7 +17,7 @@ from starmart.plans.lifecycle import OPEN_STATUSES
 from starmart.plans.model import Dimension, Fact, Model
 from starmart.quality.rules import ForeignKey, NonNegative, NotNull, Unique
 from starmart.sources.schemas import SOURCE_SCHEMAS
-from starmart.storage.sinks import Tables
+from starmart.table_sets import Tables
 
 
 def status_dimension(tables: Tables) -> DataFrame:

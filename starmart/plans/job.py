@@ -21,7 +21,8 @@ from starmart.quality.gate import QualityGateError, enforce, quality_report, wit
 from starmart.sources.locations import SourceLocation
 from starmart.storage import files
 from starmart.storage.scratch import Scratch
-from starmart.storage.sinks import Tables, concurrently, for_each_table, write_json, write_tables
+from starmart.storage.sinks import write_json, write_tables
+from starmart.table_sets import Tables, concurrently, for_each_table
 
 STATUS_FILE = "_status"
 _WRITING, _COMPLETE = "writing", "complete"
@@ -145,9 +146,16 @@ def _write_profiles(model: Model, star: Tables, folder: str) -> Tables:
 
 
 def run(spark: SparkSession, model: Model, source: SourceLocation, destination: Destination) -> Publication:
-    """Run the whole job, from the files at ``source`` to a published star."""
+    """Run the whole job, from the files at ``source`` to a published star.
+
+    Archives that the star lacks because they could not be unpacked are listed beside the profiles.
+    """
     with Scratch(spark) as scratch:
-        return publish(model, source.load(spark, model.sources, scratch), destination)
+        sources, unreadable_archives = source.load(spark, model.sources, scratch)
+        publication = publish(model, sources, destination)
+        if unreadable_archives is not None:
+            write_json(unreadable_archives, f"{destination.profile}/unreadable_archives")
+    return publication
 
 
 def store_unchecked(model: Model, sources: Tables, output: str) -> dict[str, DataFrame]:

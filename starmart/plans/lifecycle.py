@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import seconds_between
-from starmart.incremental.changes import CHANGE_ORDER
 from starmart.operators.ordered import greatest_per_key, with_next
+from starmart.sources.schemas import CHANGE_ORDER
 
 # The statuses of orders that are still under way, in the order in which they are passed.
 OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from starmart.quality.gate import NamedRules
 from starmart.quality.rules import NotNull, Rule, Unique
-from starmart.storage.sinks import Tables
+from starmart.table_sets import Tables
 
 
 @dataclass(frozen=True)

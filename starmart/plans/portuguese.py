@@ -1,6 +1,7 @@
 """The sales star under Portuguese names, for dashboards and queries that were written against those."""
 
-from starmart.storage.sinks import Tables, write_tables
+from starmart.storage.sinks import write_tables
+from starmart.table_sets import Tables
 
 # The Portuguese name of each table, and of its exported columns in their order.
 PORTUGUESE_NAMES = {

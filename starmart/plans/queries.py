@@ -22,7 +22,8 @@ from starmart.session import tuned
 from starmart.sources.exports import read_feed, read_sources
 from starmart.sources.locations import SourceFormat, SourceLocation
 from starmart.storage.scratch import new_folder
-from starmart.storage.sinks import Tables, export_json_lines, write_table
+from starmart.storage.sinks import export_json_lines, write_table
+from starmart.table_sets import Tables
 
 _log = logging.getLogger(__name__)
 

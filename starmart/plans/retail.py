@@ -13,7 +13,7 @@ from starmart.quality.rules import AcceptedValues, ForeignKey, NonNegative, NotN
 from starmart.sources.exports import read_sources
 from starmart.sources.locations import SourceFormat, SourceLocation
 from starmart.sources.schemas import SOURCE_SCHEMAS
-from starmart.storage.sinks import Tables
+from starmart.table_sets import Tables
 
 # The statuses that the marketplace gives its orders.
 ORDER_STATUSES = ("delivered", "shipped", "canceled", "invoiced", "processing", "unavailable", "approved", "created")

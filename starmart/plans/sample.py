@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import keep_known, union_all
 from starmart.plans.facts import FACT_KEYS
-from starmart.storage.sinks import Tables, write_table, write_tables
+from starmart.storage.sinks import write_table, write_tables
+from starmart.table_sets import Tables
 
 SAMPLE_RATE = 0.1
 SAMPLE_SEED = 1

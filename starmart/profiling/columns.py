@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.joins import look_up, union_all
-from starmart.storage.sinks import Tables
+from starmart.table_sets import Tables
 
 _COLUMN = ["table_name", "column_name"]
 _COUNTS = ["row_count", "null_count", "distinct_count"]

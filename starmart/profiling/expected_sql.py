@@ -10,7 +10,10 @@ _MEASURE = {"string": "length({})", "timestamp_ntz": "floor(epoch({}))"}
 STATISTICS = "count(x) AS count, avg(x) AS mean, stddev_samp(x) AS stddev, min(x) AS min, max(x) AS max"
 _PER_MEASURE = "unnest(['price', 'freight']) AS column_name, unnest([price, freight]) AS x"
 
-MEASURE_PROFILE = f"SELECT column_name, {STATISTICS} FROM (SELECT {_PER_MEASURE} FROM ({SALES_BY_PERSON})) GROUP BY 1"
+MEASURE_PROFILE = f"""
+SELECT column_name, {STATISTICS}
+FROM (SELECT {_PER_MEASURE} FROM (SELECT price, freight FROM ({SALES_BY_PERSON}) UNION ALL SELECT NULL, NULL))
+GROUP BY 1"""
 
 COLUMN_PROFILE = _UNION.join(
     f"""

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import seconds_between
-from starmart.incremental.changes import LATE_AFTER
 from starmart.operators.ordered import exact_median
+from starmart.sources.schemas import LATE_AFTER
 from starmart.storage.scratch import materialize
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import keep_known, union_all
 from starmart.quality.rules import ForeignKey, RowRule
 from starmart.storage.scratch import measured
-from starmart.storage.sinks import Tables
+from starmart.table_sets import Tables
 
 
 def _distinct_rows_with_copies(table: DataFrame) -> DataFrame:

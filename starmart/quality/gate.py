@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import union_all
 from starmart.quality.rules import ForeignKey, RowRule, Rule, TableRule
-from starmart.storage.sinks import Tables
+from starmart.table_sets import Tables
 
 NamedRules = Mapping[str, RowRule | ForeignKey]
 

@@ -7,7 +7,7 @@ from starmart.functions.money import money_sum
 from starmart.operators.diff import multiset_diff
 from starmart.operators.joins import join_splittable, union_all
 from starmart.plans.retail import STAR_LINKS
-from starmart.storage.sinks import Tables
+from starmart.table_sets import Tables
 
 # What identifies a sale in any build, whatever its surrogate keys.
 SALE_IDENTITY = (

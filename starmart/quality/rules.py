@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import count_orphans, flag_orphans
-from starmart.storage.sinks import Tables
+from starmart.table_sets import Tables
 
 
 @dataclass(frozen=True)

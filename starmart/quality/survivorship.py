@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from starmart.operators.ordered import greatest_per_key
-from starmart.storage.sinks import Tables
+from starmart.table_sets import Tables
 
 
 def surviving_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from starmart.plans.routes import ROUTE, with_distance
 from starmart.reports import measures
 from starmart.reports.measures import delivered
 from starmart.storage.scratch import materialize
-from starmart.storage.sinks import for_each_table
+from starmart.table_sets import for_each_table
 
 
 def _located(dim_geography: DataFrame) -> DataFrame:

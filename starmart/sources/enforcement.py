@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from starmart.operators.joins import union_all
 from starmart.sources.csv_text import Binding, bind_records, cut_into_pieces, header_names, header_of, typed_columns
 from starmart.storage.scratch import Scratch
-from starmart.storage.sinks import for_each_table, write_tables
+from starmart.storage.sinks import write_tables
+from starmart.table_sets import for_each_table
 
 _FILE = ("file_id", "source_name")
 

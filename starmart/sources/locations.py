@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +12,7 @@ from starmart.sources.archives import read_zip_files, unpack_archives
 from starmart.sources.csv_files import read_csv, read_csv_by_header
 from starmart.sources.exports import export_name
 from starmart.storage.scratch import Scratch
+from starmart.table_sets import Tables
 
 
 class SourceFormat(StrEnum):
@@ -28,6 +30,13 @@ class SourceFormat(StrEnum):
     """``raw_<source>.parquet`` for each source."""
 
 
+class Loaded(NamedTuple):
+    """The sources by name and, if they came in archives, the list of those that could not be unpacked."""
+
+    sources: Tables
+    unreadable_archives: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class SourceLocation:
     """A path that holds all sources of a model.
@@ -40,17 +49,19 @@ class SourceLocation:
     format: SourceFormat = SourceFormat.CSV
     file_names: Mapping[str, str] = field(default_factory=dict)
 
-    def load(self, spark: SparkSession, schemas: Mapping[str, StructType], scratch: Scratch) -> dict[str, DataFrame]:
+    def load(self, spark: SparkSession, schemas: Mapping[str, StructType], scratch: Scratch) -> Loaded:
         """Read every declared source. A missing file is an error, whereas an archive may lack members."""
         if unknown := self.file_names.keys() - schemas.keys():
             raise ValueError(f"File names are given for sources that are not declared: {sorted(unknown)}")
         match SourceFormat(self.format):
             case SourceFormat.ZIP:
-                return unpack_archives(read_zip_files(spark, self.path), schemas, scratch, self.file_names).sources
+                archives = read_zip_files(spark, self.path)
             case SourceFormat.ARCHIVE_TABLE:
-                return unpack_archives(spark.read.parquet(self.path), schemas, scratch, self.file_names).sources
+                archives = spark.read.parquet(self.path)
             case _:
-                return {name: self._read(spark, name, schema) for name, schema in schemas.items()}
+                return Loaded({name: self._read(spark, name, schema) for name, schema in schemas.items()})
+        deliveries = unpack_archives(archives, schemas, scratch, self.file_names)
+        return Loaded(deliveries.sources, deliveries.unreadable)
 
     def _read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
         if self.format == SourceFormat.PARQUET:

@@ -1,5 +1,7 @@
 """Declared schemas of the marketplace's sources and feeds. Nothing is inferred, and every field is nullable."""
 
+from datetime import timedelta
+
 from pyspark.sql.types import StructType
 
 
@@ -79,3 +81,7 @@ FEED_SCHEMAS = {
         file_id="long", source_name="string", file_name="string", received_at="timestamp_ntz", content="string"
     ),
 }
+# The columns that put a record's changes in order, so that the greatest is the latest.
+CHANGE_ORDER = ("changed_at", "update_id")
+# A change that enters its feed more than this after it happened counts as late.
+LATE_AFTER = timedelta(hours=72)

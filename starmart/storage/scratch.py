@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.storage import files
-from starmart.storage.sinks import Tables, for_each_table
+from starmart.table_sets import Tables, for_each_table
 
 SMALL_INPUT_BYTES = 8 << 20
 

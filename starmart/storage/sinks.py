@@ -1,33 +1,9 @@
 """Parquet and JSON output."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from typing import TypeVar
-
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Tables = Mapping[str, DataFrame]
-Result = TypeVar("Result")
-
-MAX_CONCURRENT_JOBS = 8
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run independent actions at once, so that small ones don't leave the cluster idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [job.result() for job in jobs]
-
-
-def for_each_table(tables: Tables, action: Callable[[str, DataFrame], Result]) -> dict[str, Result]:
-    """Run an action on every name and table at once."""
-    if not tables:
-        return {}
-    spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, concurrently(spark, *(partial(action, name, table) for name, table in tables.items()))))
+from starmart.table_sets import Tables, for_each_table
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:

@@ -7,9 +7,9 @@ from starmart.operators.joins import union_all
 from starmart.sources.archives import unpack_archives
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.storage.scratch import Scratch
-from starmart.storage.sinks import Tables, for_each_table
 from starmart.storage.tables import BatchTable
 from starmart.streaming.job import StreamJob
+from starmart.table_sets import Tables, for_each_table
 
 
 def ledger_entries(receipts: DataFrame, stored: Tables) -> DataFrame:

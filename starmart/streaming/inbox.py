@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from starmart.storage.files import locate
 from starmart.storage.scratch import new_folder
 
+# Rows are dealt in runs of up to this many, so that neighbours such as an order's items mostly arrive together.
+MAX_RUN_ROWS = 1000
+
 
 def read_inbox(spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int | None = None) -> DataFrame:
     """Stream the Parquet files at any depth below ``path`` under a declared schema."""
@@ -25,7 +28,8 @@ def replay(table: DataFrame, deliveries: int = 3) -> Iterator[DataFrame]:
     """
     spark = table.sparkSession
     folder = new_folder(spark, "replay")
-    dealt = table.withColumn("delivery", F.pmod(F.monotonically_increasing_id(), F.lit(deliveries)))
+    run_rows = min(table.count() // (100 * deliveries) + 1, MAX_RUN_ROWS)
+    dealt = table.withColumn("delivery", F.expr(f"monotonically_increasing_id() DIV {run_rows} % {deliveries}"))
     dealt.write.parquet(f"{folder}/waiting", partitionBy="delivery")
     for number in range(deliveries):
         file_system, waiting = locate(spark, f"{folder}/waiting/delivery={number}")

@@ -10,9 +10,9 @@ from starmart.quality.gate import with_broken_rules
 from starmart.quality.rules import ForeignKey, NonNegative
 from starmart.storage.merges import TotalsTable
 from starmart.storage.scratch import Scratch
-from starmart.storage.sinks import Tables, concurrently
 from starmart.storage.tables import AppendTable, BatchTable
 from starmart.streaming.job import StreamJob
+from starmart.table_sets import Tables, concurrently
 
 ITEM_RULES = {
     "unknown_product": ForeignKey("order_items", "product_id", "products"),

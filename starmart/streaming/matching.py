@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import keep_unknown
-from starmart.storage.sinks import concurrently
 from starmart.storage.tables import BatchTable
 from starmart.streaming.job import StreamJob
+from starmart.table_sets import concurrently
 
 
 def interleave(items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import seconds_between, zoneless
-from starmart.incremental.changes import CHANGE_ORDER, LATE_AFTER
 from starmart.operators.joins import join_splittable
 from starmart.operators.ordered import with_next
 from starmart.plans.lifecycle import OPEN_STATUSES
+from starmart.sources.schemas import CHANGE_ORDER, LATE_AFTER
 from starmart.storage.merges import MergeTable, TotalsTable
 from starmart.storage.scratch import Scratch
-from starmart.storage.sinks import concurrently
 from starmart.storage.tables import BatchTable
 from starmart.streaming.job import StreamJob, drop_copies
+from starmart.table_sets import concurrently
 
 MILESTONES = ("approved", "shipped", "delivered")
 
