@@ -21,15 +21,11 @@ _SHAPES = {
 }
 
 
-def _finite(number: Column) -> Column:
-    """Turn an overflow, which a cast gives as infinity, into null."""
-    return F.when(F.abs(number) < math.inf, number)
-
-
 def parse_field(text: Column, data_type: T.DataType) -> Column:
     """Convert text to ``data_type``; empty, malformed, impossible and out-of-range values give null."""
-    for family, shape in _SHAPES.items():
-        if isinstance(data_type, family):
-            value = F.regexp_substr(text, F.lit(rf"\A{shape}\z")).try_cast(data_type.simpleString())
-            return _finite(value) if family is T.FractionalType else value
-    return F.nullif(text, F.lit("")).try_cast(data_type.simpleString())
+    value = text.try_cast(data_type.simpleString())
+    shape = next((shape for family, shape in _SHAPES.items() if isinstance(data_type, family)), None)
+    valid = text.rlike(rf"\A{shape}\z") if shape else text != ""
+    if isinstance(data_type, T.FloatType | T.DoubleType):
+        valid &= F.abs(value) < math.inf
+    return F.when(valid, value)

@@ -1,6 +1,7 @@
 """Profiles of whole tables, column by column."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,30 +11,28 @@ from starmart.operators.joins import look_up, union_all
 from starmart.table_sets import Tables
 
 _COLUMN = ["table_name", "column_name"]
-_COUNTS = ["row_count", "null_count", "distinct_count"]
 _STATISTICS = ["min", "max", "mean", "stddev"]
 
 
-def _per_column(tables: Tables, aggregates: Callable[[T.StructField], str]) -> DataFrame:
-    """Return one row per column with the SQL ``aggregates`` over it, from one scan of each table."""
+def _per_column(table_name: str, rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+    """Return one row per column with the SQL ``aggregates`` given for it, from one scan of the rows."""
+    results = ", ".join(f"struct({of_column})" for of_column in aggregates.values())
+    per_column = F.map_from_arrays(F.lit(list(aggregates)), F.expr(f"array({results})"))
+    scanned = rows.select(F.lit(table_name).alias("table_name"), per_column.alias("per_column"))
+    return scanned.selectExpr("table_name", "explode(per_column) AS (column_name, result)").select(*_COLUMN, "result.*")
 
-    def scan(name: str, table: DataFrame) -> DataFrame:
-        results = ", ".join(f"struct({aggregates(field)})" for field in table.schema)
-        per_column = F.map_from_arrays(F.lit(table.columns), F.expr(f"array({results})"))
-        return table.select(F.lit(name).alias("table_name"), per_column.alias("per_column"))
 
-    scans = union_all(scan(name, table) for name, table in tables.items())
-    return scans.selectExpr("table_name", "explode(per_column) AS (column_name, result)").select(*_COLUMN, "result.*")
-
-
-def _with_distinct_counts(tables: Tables, aggregates: Callable[[T.StructField], str]) -> DataFrame:
-    # In a single aggregation, every distinct value would carry all the other aggregates through the shuffle.
-    distinct = _per_column(tables, lambda field: f"count(DISTINCT `{field.name}`) AS distinct_count")
-    return _per_column(tables, aggregates).join(distinct, _COLUMN)
-
-
-def _completeness(field: T.StructField) -> str:
-    return f"count(*) AS row_count, count(*) - count(`{field.name}`) AS null_count"
+def _counts(table_name: str, table: DataFrame) -> DataFrame:
+    """Count the rows of each value of each column, from which all three counts follow."""
+    quoted = [f"`{name}`" for name in table.columns]
+    values = table.groupingSets([[column] for column in quoted], *quoted).agg(F.count("*").alias("_rows"))
+    all_rows = f"nvl(sum(_rows), 0) DIV {len(quoted)}"
+    counts = (
+        f"{all_rows} AS row_count, {all_rows} - nvl(sum(_rows) FILTER (WHERE {column} IS NOT NULL), 0) AS null_count, "
+        f"count({column}) AS distinct_count"
+        for column in quoted
+    )
+    return _per_column(table_name, values, dict(zip(table.columns, counts)))
 
 
 def _measure(field: T.StructField) -> str:
@@ -47,21 +46,23 @@ def _measure(field: T.StructField) -> str:
             return f"double(`{field.name}`)"
 
 
+def _statistics(table_name: str, table: DataFrame) -> DataFrame:
+    statistics = (", ".join(f"{name}({_measure(field)}) AS {name}" for name in _STATISTICS) for field in table.schema)
+    return _per_column(table_name, table, dict(zip(table.columns, statistics)))
+
+
 def column_counts(tables: Tables) -> DataFrame:
     """Return every column's ``row_count``, ``null_count`` and exact ``distinct_count``, also of empty tables."""
-    return _with_distinct_counts(tables, _completeness).select(*_COLUMN, *_COUNTS)
+    return union_all(starmap(_counts, tables.items()))
 
 
 def column_profile(tables: Tables) -> DataFrame:
     """Add ``min``, ``max``, ``mean`` and the sample ``stddev`` to ``column_counts``.
 
-    Text is measured by its length in code points and time in whole seconds since 1970.
+    Text is measured by its length in code points and time in whole seconds since 1970. The statistics take
+    a scan of their own, or else every distinct value would carry them through the shuffle.
     """
-
-    def aggregates(field: T.StructField) -> str:
-        return ", ".join([_completeness(field), *(f"{name}({_measure(field)}) AS {name}" for name in _STATISTICS)])
-
-    return _with_distinct_counts(tables, aggregates).select(*_COLUMN, *_COUNTS, *_STATISTICS)
+    return column_counts(tables).join(union_all(starmap(_statistics, tables.items())), _COLUMN)
 
 
 def heavy_values(tables: Tables, columns: Mapping[str, Sequence[str]], min_percent: float = 1.0) -> DataFrame:

@@ -60,9 +60,9 @@ def by_photo_count(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 
 def baskets_of(items: DataFrame) -> DataFrame:
-    """Return the distinct products of each order as ``basket`` and ``item``, without nulls."""
+    """Return the order and product of each item as ``basket`` and ``item``, without nulls."""
     named = items.where("order_id IS NOT NULL AND product_id IS NOT NULL")
-    return named.selectExpr("order_id AS basket", "product_id AS item").distinct()
+    return named.selectExpr("order_id AS basket", "product_id AS item")
 
 
 def pair_affinity(items: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ from starmart.operators.spatial import nearest_site, sites_within
 from starmart.plans.routes import ROUTE, with_distance
 from starmart.reports import measures
 from starmart.reports.measures import delivered
-from starmart.storage.scratch import materialize
-from starmart.table_sets import for_each_table
+from starmart.storage.scratch import materialize, materialize_all
 
 
 def _located(dim_geography: DataFrame) -> DataFrame:
@@ -86,8 +85,7 @@ def seller_coverage(
     people = customers.groupBy(F.col("customer_zip_code_prefix").alias("zip_prefix")).agg(
         F.count_distinct("customer_unique_id").alias("customer_count")
     )
-    located = {"prefixes": people.join(positions, "zip_prefix"), "sites": _seller_sites(sellers, positions)}
-    prefixes, sites = for_each_table(located, lambda _, table: materialize(table)).values()
+    prefixes, sites = materialize_all(people.join(positions, "zip_prefix"), _seller_sites(sellers, positions))
     served = materialize(
         sites_within(prefixes, sites, radius_km)
         .groupBy("zip_prefix")

@@ -1,6 +1,7 @@
 """Session settings. Operators work with any session; the ready-made jobs and the command line tune theirs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import wraps
 from typing import Concatenate, ParamSpec
 
@@ -15,16 +16,38 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Split the partition of a hot key early, even where that takes another shuffle.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Say whether all of a session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for one block, wherever the session's owner hasn't chosen others."""
+    applied = _set_where_unset(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Give a session the recommended settings wherever its owner hasn't chosen others."""
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _set_where_unset(spark, RECOMMENDED_SETTINGS)
     return spark
 
 

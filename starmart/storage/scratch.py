@@ -6,12 +6,14 @@ later steps read only the columns they need, and the optimizer knows their true
 
 import tempfile
 import uuid
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import is_local
 from starmart.storage import files
-from starmart.table_sets import Tables, for_each_table
+from starmart.table_sets import Tables, concurrently, for_each_table
 
 SMALL_INPUT_BYTES = 8 << 20
 
@@ -22,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
     return context.getCheckpointDir()
@@ -69,6 +71,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).keep(rows)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize several tables, computing them at the same time."""
+    return concurrently(tables[0].sparkSession, *(partial(materialize, table) for table in tables))
+
+
 def measured(rows: DataFrame, *joined_with: DataFrame) -> DataFrame:
     """Let Spark know the true size of a table that may be far smaller than the files it comes from.
 

@@ -8,10 +8,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+from starmart.session import defaults, is_local
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    # No input is ever too late, so state is never dropped and must not live on the heap.
+    settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if is_local(spark):
+        # Each partition's state is saved after every batch, and the default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 def drop_copies(stream: DataFrame, identifier: str) -> DataFrame:
     """Pass on one row per non-null ``identifier``, however late its copies come.
 
@@ -51,16 +61,9 @@ class StreamJob(ABC):
         """Resume from the checkpoint, with a batch ``every`` interval or else until all input so far is done."""
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        # No input is ever too late, so state is never dropped and must not live on the heap.
         # A query copies the session's settings when it starts.
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
+        with defaults(self.spark, _state_settings(self.spark)):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""

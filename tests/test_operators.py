@@ -146,14 +146,15 @@ class TestComponents:
         assert connected_components(table(spark, "a string, b string", [])).isEmpty()
 
 
-@pytest.mark.parametrize("items_per_block", [7, 500])
-def test_repeated_pairs_are_exact_for_baskets_of_any_size(spark, random, items_per_block):
-    baskets = [sorted(random.sample(range(80), size)) for size in [80, 40, 40, *random.choices(range(1, 6), k=150)]]
+@pytest.mark.parametrize(("small_basket_rows", "items_per_block"), [(0, 7), (4, 500), (30, 7), (500, 500)])
+def test_repeated_pairs_are_exact_for_baskets_of_any_size(spark, random, small_basket_rows, items_per_block):
+    baskets = [sorted(random.sample(range(120), size)) for size in [80, 40, 40, *random.choices(range(1, 6), k=250)]]
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     holding = Counter(item for _, item in contents)
     shared = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     expected = [(a, b, count, holding[a], holding[b], len(baskets)) for (a, b), count in shared.items() if count > 1]
-    assert bag(repeated_pairs(table(spark, "basket int, item int", contents), items_per_block)) == bag(expected)
+    rows = table(spark, "basket int, item int", contents + random.sample(contents, 100))
+    assert bag(repeated_pairs(rows, small_basket_rows, items_per_block)) == bag(expected)
 
 
 class TestSpatial:
