@@ -11,7 +11,7 @@ from starmart.plans.dimensions import category_labels, with_category
 from starmart.quality.gate import enforce, quality_report
 from starmart.quality.rules import NotNull, Unique
 from starmart.storage.merges import MergeTable
-from starmart.storage.scratch import Scratch
+from starmart.storage.scratch import Scratch, materialize
 
 _KEY = "product_key"
 
@@ -34,7 +34,7 @@ class CurrentProducts:
     def __init__(self, spark: SparkSession, path: str, translation: DataFrame):
         self._table = MergeTable(spark, path, ["product_id"])
         labels = category_labels(translation).groupBy("product_category_name")
-        self._labels = labels.agg(F.min("category").alias("category"))
+        self._labels = materialize(labels.agg(F.min("category").alias("category")))
 
     def load(self, products: DataFrame, sold: DataFrame | None = None) -> None:
         """Store the catalog, and a placeholder for every other non-null ``product_id`` in ``sold``."""

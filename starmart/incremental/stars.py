@@ -1,6 +1,7 @@
 """Three ways to keep a stored sales fact current: append loads, merge changes, or reload months."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from starmart.storage import files
 from starmart.storage.merges import MergeTable
 from starmart.storage.scratch import Scratch, measured
 from starmart.storage.tables import BatchTable, PartitionedTable, StoredTable
-from starmart.table_sets import Tables
+from starmart.table_sets import Tables, concurrently
 
 
 class StoredStar:
@@ -34,6 +35,12 @@ class StoredStar:
         dimensions, items = self.dimensions.read(), sources["order_items"]
         return fact_rows(items, measured(keyed_orders({**sources, **dimensions}), items), dimensions)
 
+    def _admit_orders(self, sources: Tables) -> DataFrame:
+        """Add the days of ``sources["orders"]`` to the date dimension, and return their fact rows."""
+        add_days = partial(self.dimensions.add_days, sources["orders"])
+        _, rows = concurrently(self.spark, add_days, partial(self._fact_rows, sources))
+        return rows
+
 
 class AppendedStar(StoredStar):
     """A star that grows by loads of new orders. Each load has its own folder, and earlier ones are never rewritten.
@@ -54,8 +61,7 @@ class AppendedStar(StoredStar):
         """
         if files.exists(self.spark, f"{self._finished}/{load_no}"):
             return False
-        self.dimensions.add_days(sources["orders"])
-        self.fact.write(self._fact_rows(sources), load_no)
+        self.fact.write(self._admit_orders(sources), load_no)
         self.record_finished(load_no)
         return True
 
@@ -83,9 +89,7 @@ class MergedStar(StoredStar):
 
     def replace_orders(self, changes: DataFrame, sources: Tables) -> None:
         """Recompute the fact rows of just the orders in ``changes``, which holds one change for each."""
-        orders = surviving_orders(changes)
-        self.dimensions.add_days(orders)
-        self.fact.replace(changes, self._fact_rows({**sources, "orders": orders}))
+        self.fact.replace(changes, self._admit_orders({**sources, "orders": surviving_orders(changes)}))
 
 
 class MonthlyStar(StoredStar):
@@ -99,7 +103,7 @@ class MonthlyStar(StoredStar):
     def load(self, sources: Tables) -> None:
         """Store the initial star."""
         self.dimensions.create(sources)
-        self.fact.create(self._by_month(sources))
+        self.fact.create(self._by_month(self._fact_rows(sources)))
 
     def backfill(self, sources: Tables, first: date, last: date) -> None:
         """Reload the months from that of ``first`` to that of ``last``, and leave all others untouched."""
@@ -108,9 +112,9 @@ class MonthlyStar(StoredStar):
         span = range(first.year * 100 + first.month, last.year * 100 + last.month + 1)
         months = [month for month in span if 1 <= month % 100 <= 12]
         orders = sources["orders"].where(month_key(date_key("order_purchase_timestamp")).isin(months))
-        self.dimensions.add_days(orders)
+        rows = self._by_month(self._admit_orders({**sources, "orders": orders}))
         with Scratch(self.spark) as scratch:
-            self.fact.replace_partitions(months, scratch.keep(self._by_month({**sources, "orders": orders})))
+            self.fact.replace_partitions(months, scratch.keep(rows))
 
     def totals(self) -> DataFrame:
         """Return the stored items, revenue and freight per ``month`` and ``order_status``."""
@@ -119,5 +123,5 @@ class MonthlyStar(StoredStar):
             F.count("*").alias("item_count"), money_sum("price").alias("revenue"), money_sum("freight").alias("freight")
         )
 
-    def _by_month(self, sources: Tables) -> DataFrame:
-        return self._fact_rows(sources).withColumn(self._MONTH, month_key(F.col("date_key")))
+    def _by_month(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self._MONTH, month_key(F.col("date_key")))

@@ -79,18 +79,19 @@ def _scored_candidates(owned: DataFrame, rules: DataFrame, popularity: DataFrame
     )
 
 
-def _baseline_hits(owned: DataFrame, later: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """Return each ``person`` who later bought one of their ``count`` most popular unbought products."""
+def _baseline_hits(owned: DataFrame, later: DataFrame, popularity: DataFrame, count: int) -> int:
+    """Count the people who later bought one of their ``count`` most popular unbought products."""
     news = later.join(owned, _PURCHASE, "left_anti").join(popularity, "product_id")
     best = news.groupBy("person").agg(F.min("rank").alias("best_rank"))
     ranked = join_splittable(owned, best, "person").join(popularity, "product_id")
     skipped = ranked.groupBy("person", "best_rank").agg(F.expr("count_if(rank < best_rank) AS owned_above"))
-    return skipped.where(f"best_rank - owned_above < {count}").select("person")
+    return skipped.where(f"best_rank - owned_above < {count}").count()
 
 
-def _count_hits(by_model: DataFrame, by_baseline: DataFrame) -> DataFrame:
-    hits = by_model.selectExpr("true AS by_model").union(by_baseline.selectExpr("false"))
-    return hits.selectExpr("count_if(by_model) AS model_hits", "count_if(NOT by_model) AS baseline_hits")
+def _best_products(owned: DataFrame, rules: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
+    candidates = _scored_candidates(owned, rules, popularity, count)
+    best = top_per_group(candidates, ["person"], [F.desc("score"), "product_id"], count)
+    return best.selectExpr("person AS customer_unique_id", "position", "product_id", "score")
 
 
 def recommend_products(
@@ -105,15 +106,17 @@ def recommend_products(
     with Scratch(spark) as scratch:
         purchases = scratch.keep(columns.dropna())
         history, later = purchases.where(is_earlier), purchases.where(~is_earlier).select(*_PURCHASE)
-        owned = scratch.keep(history.select(*_PURCHASE).distinct())
-        rules, popularity = concurrently(
-            spark, lambda: scratch.keep(association_rules(history)), lambda: scratch.keep(_popularity(owned))
+
+        def ownership() -> tuple[DataFrame, DataFrame]:
+            distinct = scratch.keep(history.select(*_PURCHASE).distinct())
+            return distinct, scratch.keep(_popularity(distinct))
+
+        rules, (owned, popularity) = concurrently(spark, lambda: scratch.keep(association_rules(history)), ownership)
+        recommended, baseline_hits = concurrently(
+            spark,
+            lambda: write_table(_best_products(owned, rules, popularity, count), f"{folder}/recommendations"),
+            lambda: _baseline_hits(owned, later, popularity, count),
         )
-        candidates = _scored_candidates(owned, rules, popularity, count)
-        best = top_per_group(candidates, ["person"], [F.desc("score"), "product_id"], count)
-        listed = best.selectExpr("person AS customer_unique_id", "position", "product_id", "score")
-        recommended = write_table(listed, f"{folder}/recommendations")
         followed = later.join(recommended.withColumnRenamed("customer_unique_id", "person"), _PURCHASE)
-        model_hits = followed.select("person").distinct()
-        report(_count_hits(model_hits, _baseline_hits(owned, later, popularity, count)), folder)
+        report(followed.selectExpr("count(DISTINCT person) AS model_hits", f"{baseline_hits} AS baseline_hits"), folder)
     return recommended

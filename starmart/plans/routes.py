@@ -30,7 +30,8 @@ def add_route_dimension(spark: SparkSession, output: str) -> dict[str, DataFrame
     """Write ``dim_route`` beside a stored star's dimensions and give its fact a ``route_key``.
 
     A route leads from a seller's zip prefix to a customer's, and the key is null if either is unknown.
-    All other tables, rows and keys stay as they are. Returns the two written tables.
+    All other tables, rows and keys stay as they are. Returns the two written tables. A stop while the fact
+    is rewritten leaves the star marked as incomplete, and it must be built again.
     """
     star = read_star(spark, retail_model(), output)
     fact = star["fact_sales"].drop("route_key")

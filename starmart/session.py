@@ -10,21 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 Arguments = ParamSpec("Arguments")
 Job = Callable[Concatenate[SparkSession, Arguments], DataFrame]
 
-# These change how a plan runs, never what it returns.
-RECOMMENDED_SETTINGS = {
-    # Join by hashing rather than sorting wherever Spark has measured that every partition fits.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Split the partition of a hot key early, even where that takes another shuffle.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
 
 def is_local(spark: SparkSession) -> bool:
-    """Say whether all of a session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Say whether a session runs in one process, without executors of its own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _hash_join_bytes(spark: SparkSession) -> int:
+    """Return the partition size up to which a local session can join by hashing, which is fast but cannot spill.
+
+    Copies of a row compress to almost nothing, so any partition may hide a third of its table. The limit
+    leaves each task room for that.
+    """
+    heap_per_task = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // spark.sparkContext.defaultParallelism
+    return heap_per_task // (4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def recommended_settings(spark: SparkSession) -> dict[str, str]:
+    """Return the join settings that suit a session. They change how a plan runs, never what it returns."""
+    # Split the partition of a hot key early, even where that takes another shuffle.
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    if is_local(spark):
+        # Spark's own sizes are meant for a cluster, whose partitions are far larger.
+        settings |= {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(_hash_join_bytes(spark)),
+        }
+    return settings
 
 
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
@@ -47,7 +63,7 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 
 def tune(spark: SparkSession) -> SparkSession:
     """Give a session the recommended settings wherever its owner hasn't chosen others."""
-    _set_where_unset(spark, RECOMMENDED_SETTINGS)
+    _set_where_unset(spark, recommended_settings(spark))
     return spark
 
 

@@ -11,7 +11,6 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.session import is_local
 from starmart.storage import files
 from starmart.table_sets import Tables, concurrently, for_each_table
 
@@ -19,12 +18,12 @@ SMALL_INPUT_BYTES = 8 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the session's shared folder. Only a local session may fall back on a temporary one."""
+    """Return the session's shared folder. Only a session on one machine may fall back on a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not is_local(spark):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
     return context.getCheckpointDir()

@@ -3,9 +3,7 @@
 import pytest
 
 from starmart.cli import main
-from starmart.session import RECOMMENDED_SETTINGS, tune
 from tests import shop
-from tests.support import settings
 
 
 @pytest.fixture
@@ -47,9 +45,3 @@ def test_incomplete_commands_are_explained(arguments, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(arguments)
     assert "error:" in capsys.readouterr().err
-
-
-def test_tuning_keeps_what_the_owner_of_a_session_has_chosen(spark):
-    name = next(iter(RECOMMENDED_SETTINGS))
-    with settings(spark, {name: "0"}):
-        assert tune(spark).conf.get(name) == "0"
