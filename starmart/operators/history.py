@@ -7,36 +7,37 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import epoch_seconds
 from starmart.operators.joins import join_splittable
+from starmart.operators.ordered import time_span
 from starmart.storage.scratch import measured
 
 VERSIONS_PER_SLOT = 16
 
 
-def _daily_runs(timeline: DataFrame, key: str) -> DataFrame:
-    """Collapse the equal states that follow each other within a key's day, as if no other day existed."""
-    day = Window.partitionBy(key, "_day").orderBy("valid_from")
-    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = timeline.withColumn("_repeats", F.equal_null("_state", F.lag("_state").over(day))).where("NOT _repeats")
+def _runs_per_span(timeline: DataFrame, key: str) -> DataFrame:
+    """Collapse the equal states that follow each other within a key's span of time, as if no other span existed."""
+    span = Window.partitionBy(key, "_span").orderBy("valid_from")
+    whole_span = span.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = timeline.withColumn("_repeats", F.equal_null("_state", F.lag("_state").over(span))).where("NOT _repeats")
     return runs.withColumns(
         {
-            "_run_no": F.row_number().over(day),
-            "valid_to": F.lead("valid_from").over(day),
-            "_runs": F.count("*").over(whole_day),
-            "_closing_state": F.last("_state").over(whole_day),
+            "_run_no": F.row_number().over(span),
+            "valid_to": F.lead("valid_from").over(span),
+            "_runs": F.count("*").over(whole_span),
+            "_closing_state": F.last("_state").over(whole_span),
         }
     )
 
 
-def _linked_days(runs: DataFrame, key: str) -> DataFrame:
-    """Tell each day's first run whether it repeats the day before, and which versions lie before and after the day."""
-    # Only the first runs of a key meet in one task. The others just pass through, each with its own day.
-    runs = runs.withColumn("_apart", F.expr("if(_run_no > 1, _day, NULL)"))
-    days = Window.partitionBy(key, "_apart").orderBy("valid_from")
-    repeats = (F.col("_run_no") == 1) & F.equal_null("_state", F.lag("_closing_state").over(days))
+def _linked_spans(runs: DataFrame, key: str) -> DataFrame:
+    """Tell each span's first run whether it repeats the span before, and which versions lie before and after."""
+    # Only the first runs of a key meet in one task. The others just pass through, each with its own span.
+    runs = runs.withColumn("_apart", F.expr("if(_run_no > 1, _span, NULL)"))
+    spans = Window.partitionBy(key, "_apart").orderBy("valid_from")
+    repeats = (F.col("_run_no") == 1) & F.equal_null("_state", F.lag("_closing_state").over(spans))
     return runs.withColumn("_repeats", repeats).withColumns(
         {
-            "_offset": F.expr("sum(_runs - int(_repeats))").over(days) - F.col("_runs"),
-            "_next_opening": F.expr("lead(if(_repeats, valid_to, valid_from)) IGNORE NULLS").over(days),
+            "_offset": F.expr("sum(_runs - int(_repeats))").over(spans) - F.col("_runs"),
+            "_next_opening": F.expr("lead(if(_repeats, valid_to, valid_from)) IGNORE NULLS").over(spans),
         }
     )
 
@@ -46,16 +47,16 @@ def type2_versions(states: DataFrame, key: str, time: str, tracked: Sequence[str
 
     ``states`` holds one row per ``key`` and non-null ``time``. A key's first state opens a version,
     as does each state that differs from the one before in a ``tracked`` column; nulls equal each other.
-    No task needs more of a key than one of its days, or one row for each of its days.
+    No task needs more of a key than one ``time_span``, or one row for each such span.
 
     Returns the key, ``version_no``, the tracked columns, ``valid_from``, ``valid_to`` and ``is_current``.
     """
-    timeline = states.select(key, time, F.to_date(time), F.struct(*tracked)).toDF(key, "valid_from", "_day", "_state")
-    day = Window.partitionBy(key, "_day").orderBy("valid_from")
-    numbered = _linked_days(_daily_runs(timeline, key), key).withColumns(
+    timeline = states.select(key, time, time_span(time), F.struct(*tracked)).toDF(key, "valid_from", "_span", "_state")
+    span = Window.partitionBy(key, "_span").orderBy("valid_from")
+    numbered = _linked_spans(_runs_per_span(timeline, key), key).withColumns(
         {
-            "version_no": (F.first("_offset").over(day) + F.col("_run_no")).cast("int"),
-            "valid_to": F.coalesce("valid_to", F.first("_next_opening").over(day)),
+            "version_no": (F.first("_offset").over(span) + F.col("_run_no")).cast("int"),
+            "valid_to": F.coalesce("valid_to", F.first("_next_opening").over(span)),
         }
     )
     return numbered.where("NOT _repeats").select(

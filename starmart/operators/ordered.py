@@ -1,7 +1,7 @@
 """Calculations along the order of a group that hold up when one group has most of the rows.
 
 A plain window sorts a whole group in one task. Here a group is cut into *spans*: consecutive
-stretches of its order, such as the days of a time line. Windows run within a span, and all that
+stretches of its order, such as the hours of a time line. Windows run within a span, and all that
 a span needs to know about the others comes from a table with one summary row per span.
 """
 
@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import epoch_seconds
 from starmart.operators.joins import join_null_safe
 from starmart.storage.scratch import materialize
 
@@ -59,6 +60,11 @@ def with_next(
     )
 
 
+def time_span(time: str) -> Column:
+    """Cut a zoneless time line into quarter hours, so that even one day's burst is spread over many tasks."""
+    return F.floor(epoch_seconds(time) / 900)
+
+
 def magnitude_span(value: str) -> Column:
     """Cut the number line into spans about 3% wide; all doubles together need fewer than 50,000."""
     return F.rint(F.signum(value) * F.log1p(F.abs(value)) * 32)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import seconds_between
-from starmart.operators.ordered import greatest_per_key, with_next
+from starmart.operators.ordered import greatest_per_key, time_span, with_next
 from starmart.sources.schemas import CHANGE_ORDER
 
 # The statuses of orders that are still under way, in the order in which they are passed.
@@ -49,7 +49,7 @@ def status_transitions(updates: DataFrame) -> DataFrame:
     """
     changes = updates.where("NOT is_deleted").select("order_id", *CHANGE_ORDER, "order_status").distinct()
     described = changes.withColumn("change", F.struct("changed_at", "order_status"))
-    followed = with_next(described, ["order_id"], CHANGE_ORDER, F.to_date("changed_at"), "change", "next")
+    followed = with_next(described, ["order_id"], CHANGE_ORDER, time_span("changed_at"), "change", "next")
     waited = seconds_between(F.col("changed_at"), F.col("next.changed_at"))
     return (
         followed.where("next IS NOT NULL AND next.order_status IS DISTINCT FROM order_status")

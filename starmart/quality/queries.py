@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.facts import FACT_COLUMNS, CustomerMatch
+from starmart.plans.dimensions import customer_dimension
+from starmart.plans.facts import FACT_COLUMNS, CustomerMatch, source_sales
 from starmart.plans.lifecycle import status_transitions
 from starmart.plans.model import Model
-from starmart.plans.queries import dim_customer
-from starmart.plans.retail import ORDER_STATUSES, read_sales, retail_model, sales_of
+from starmart.plans.retail import ORDER_STATUSES, retail_model, sales_of, with_members
 from starmart.quality import diagnostics, places
 from starmart.quality.gate import quality_report
 from starmart.quality.identity import merge_identities
@@ -130,8 +130,9 @@ def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 @tuned
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the fact with the source items per order, exposing sales that were dropped or counted twice."""
-    items, orders = read_sources(spark, data_dir, "order_items", "orders").values()
-    return reconcile_orders(items, orders, read_sales(spark, data_dir), dim_customer(spark, data_dir))
+    tables = with_members(read_sources(spark, data_dir))
+    sales = source_sales(tables, item_dimensions=())
+    return reconcile_orders(tables["order_items"], tables["orders"], sales, customer_dimension(tables))
 
 
 @tuned

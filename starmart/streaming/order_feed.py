@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import seconds_between, zoneless
 from starmart.operators.joins import join_splittable
-from starmart.operators.ordered import with_next
+from starmart.operators.ordered import time_span, with_next
 from starmart.plans.lifecycle import OPEN_STATUSES
 from starmart.sources.schemas import CHANGE_ORDER, LATE_AFTER
 from starmart.storage.merges import MergeTable, TotalsTable
@@ -116,8 +116,8 @@ class StalledOrders(StreamJob):
         with Scratch(self.spark) as scratch:
             examined = scratch.keep(seen.where(is_new | fell_due).select("order_id").distinct())
             timeline = join_splittable(seen.drop("batch_id"), examined, "order_id", "left_semi").distinct()
-            day = F.to_date("changed_at")
-            followed = with_next(timeline, ["order_id"], CHANGE_ORDER, day, "changed_at", "next_changed_at")
+            span = time_span("changed_at")
+            followed = with_next(timeline, ["order_id"], CHANGE_ORDER, span, "changed_at", "next_changed_at")
             stalled = followed.where(F.col("is_open") & (F.coalesce("next_changed_at", now) > due))
             self._alerts.replace(examined, stalled.select(*columns, "next_changed_at"))
 

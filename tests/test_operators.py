@@ -97,12 +97,16 @@ class TestOrder:
 
 
 class TestHistory:
+    @pytest.fixture(params=[timedelta(seconds=40), timedelta(hours=1)], ids=["burst", "months"])
+    def tick(self, request) -> timedelta:
+        return request.param
+
     @pytest.fixture
-    def states(self, random) -> list[tuple]:
+    def states(self, random, tick) -> list[tuple]:
         return [
-            (key, START + timedelta(hours=hour), random.choices(["a", "b", None], [5, 1, 1])[0])
+            (key, START + ticks * tick, random.choices(["a", "b", None], [5, 1, 1])[0])
             for key, count in {"hot": 400, "cold": 12, "single": 1}.items()
-            for hour in sorted(random.sample(range(2000), count))
+            for ticks in sorted(random.sample(range(2000), count))
         ]
 
     @pytest.fixture
@@ -122,12 +126,12 @@ class TestHistory:
     def test_runs_of_equal_states_become_versions(self, versions, expected):
         assert bag(versions) == bag(expected)
 
-    def test_each_row_finds_the_version_of_its_time(self, spark, versions, expected):
+    def test_each_row_finds_the_version_of_its_time(self, spark, versions, expected, tick):
         def version_at(key, time):
             begun = [number for own, number, _, start, *_ in expected if own == key and time and start <= time]
             return max(begun, default=None)
 
-        times = [None, *(START + timedelta(hours=hour) for hour in range(-20, 2100, 7))]
+        times = [None, *(START + ticks * tick for ticks in range(-20, 2100, 7))]
         asked = list(product(["hot", "cold", "single", "unknown", None], times))
         found = as_of_lookup(table(spark, "id string, at timestamp_ntz", asked), versions, "id", "at", ["version_no"])
         assert bag(found) == bag((key, time, version_at(key, time)) for key, time in asked)
