@@ -77,12 +77,6 @@ def repeat_per_member(rows: DataFrame, dimension: DataFrame, on: str) -> DataFra
     return look_up(rows, measured(copies, rows), on).drop(on)
 
 
-def flag_orphans(rows: DataFrame, column: str, parent: DataFrame, parent_key: str, flag: str) -> DataFrame:
-    """Add a ``flag`` for rows whose ``column`` is null or unknown to the parent, never multiplying a row."""
-    known = parent.select(F.col(parent_key).alias(column)).distinct().withColumn(flag, F.lit(False))
-    return join_splittable(rows, known, column, "left").withColumn(flag, F.isnull(flag))
-
-
 def count_orphans(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Return each ``missing_value`` of ``column`` that the parent lacks, with its number of ``orphan_rows``.
 
@@ -91,3 +85,12 @@ def count_orphans(rows: DataFrame, column: str, parent: DataFrame, parent_key: s
     values = rows.groupBy(F.col(column).alias("missing_value")).agg(F.count("*").alias("orphan_rows"))
     known = parent.select(F.col(parent_key).alias("missing_value")).distinct()
     return values.join(known, "missing_value", "left_anti")
+
+
+def flag_orphans(rows: DataFrame, column: str, orphans: DataFrame, flag: str) -> DataFrame:
+    """Add a ``flag`` for the rows whose ``column`` is among the result of ``count_orphans``.
+
+    Orphans are far fewer than a parent's keys, so Spark can mostly broadcast them and leave the rows in place.
+    """
+    marks = orphans.select(F.col("missing_value").alias(column), F.lit(True).alias(flag))
+    return join_null_safe(rows, marks, [column], "left").withColumn(flag, F.isnotnull(flag))

@@ -84,7 +84,7 @@ def _stage(model: Model, sources: Tables, scratch: Scratch, reject: bool) -> tup
     facts = model.build_facts(sources, dimensions)
     sifted = [fact for fact in model.facts if reject and fact.reject]
     for fact in sifted:
-        checked = with_broken_rules(facts[fact.name], {**sources, **dimensions}, fact.reject)
+        checked = with_broken_rules(facts[fact.name], {**sources, **dimensions}, fact.reject, scratch)
         facts[fact.name] = checked.withColumn("reason", F.get("broken_rules", 0)).drop("broken_rules")
     facts = scratch.keep_all(facts)
     accepted = {fact.name: facts[fact.name].where("reason IS NULL").drop("reason") for fact in sifted}

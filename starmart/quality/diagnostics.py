@@ -5,30 +5,37 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import keep_known, union_all
+from starmart.operators.joins import join_null_safe, union_all
 from starmart.quality.rules import ForeignKey, RowRule
 from starmart.storage.scratch import measured
-from starmart.table_sets import Tables
+from starmart.table_sets import Tables, for_each_table
 
 
-def _distinct_rows_with_copies(table: DataFrame) -> DataFrame:
-    return table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+def _versions_of_repeated_keys(tables: Tables, keys: Mapping[str, Sequence[str]]) -> Tables:
+    """Return per table the distinct rows of the keys that repeat, nulls being equal, with their ``copies``.
+
+    Of all other rows only the key is shuffled.
+    """
+
+    def versions(name: str, table: DataFrame) -> DataFrame:
+        repeated = measured(table.groupBy(*keys[name]).count().where("count > 1"))
+        rows = join_null_safe(table, repeated, keys[name], "left_semi")
+        return rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+
+    return for_each_table({name: tables[name] for name in keys}, versions)
 
 
 def key_health(tables: Tables, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Count per table the rows with a null in their key, with a repeated key, and that are whole copies."""
+    versions = _versions_of_repeated_keys(tables, keys)
 
     def check(name: str, key: Sequence[str]) -> DataFrame:
-        versions = _distinct_rows_with_copies(tables[name])
-        per_key = versions.groupBy(*key).agg(F.sum("copies").alias("key_rows"), F.count("*").alias("versions"))
         incomplete = F.array_contains(F.array(*map(F.isnull, key)), True)
-        return per_key.withColumn("incomplete", incomplete).select(
-            F.lit(name).alias("table_name"),
-            F.expr("coalesce(sum(key_rows), 0) AS row_count"),
-            F.expr("coalesce(sum(key_rows) FILTER (WHERE incomplete), 0) AS null_key_rows"),
-            F.expr("coalesce(sum(key_rows - 1), 0) AS duplicate_key_rows"),
-            F.expr("coalesce(sum(key_rows - versions), 0) AS copied_rows"),
-        )
+        rows = tables[name].agg(F.count("*").alias("row_count"), F.count_if(incomplete).alias("null_key_rows"))
+        surplus = F.expr("sum(copies) - 1 AS duplicate_key_rows"), F.expr("sum(copies - 1) AS copied_rows")
+        counts = rows.unionByName(versions[name].groupBy(*key).agg(*surplus).drop(*key), allowMissingColumns=True)
+        totals = (F.zeroifnull(F.sum(count)).alias(count) for count in counts.columns)
+        return counts.select(F.lit(name).alias("table_name"), *totals)
 
     report = union_all(check(name, key) for name, key in keys.items())
     return report.withColumn("passed", F.expr("null_key_rows = 0 AND duplicate_key_rows = 0"))
@@ -36,20 +43,20 @@ def key_health(tables: Tables, keys: Mapping[str, Sequence[str]]) -> DataFrame:
 
 def repeated_keys(tables: Tables, keys: Mapping[str, str]) -> DataFrame:
     """List each non-null key that has several rows, with the ``differing_columns`` in which they disagree."""
+    versions = _versions_of_repeated_keys(tables, {name: [key] for name, key in keys.items()})
 
     def check(name: str, key: str) -> DataFrame:
         others = [column for column in tables[name].columns if column != key]
         # Wrapped in a struct, a null takes part in min and max like any other value.
         differing = (F.when(F.min(F.struct(column)) != F.max(F.struct(column)), column) for column in others)
-        repeated = measured(tables[name].groupBy(key).count().where("count > 1"))
-        versions = _distinct_rows_with_copies(keep_known(tables[name], repeated, key))
-        return versions.groupBy(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key_value")).agg(
+        named = versions[name].where(F.isnotnull(key))
+        return named.groupBy(F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key_value")).agg(
             F.sum("copies").alias("row_count"),
             F.count("*").alias("version_count"),
             F.concat_ws(",", *differing).alias("differing_columns"),
         )
 
-    return union_all(check(name, key) for name, key in keys.items()).where("row_count > 1")
+    return union_all(check(name, key) for name, key in keys.items())
 
 
 def orphan_values(tables: Tables, links: Sequence[ForeignKey]) -> DataFrame:

@@ -6,8 +6,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import union_all
+from starmart.operators.joins import flag_orphans, union_all
 from starmart.quality.rules import ForeignKey, RowRule, Rule, TableRule
+from starmart.storage.scratch import Scratch
 from starmart.table_sets import Tables
 
 NamedRules = Mapping[str, RowRule | ForeignKey]
@@ -52,10 +53,15 @@ def enforce(report: DataFrame) -> None:
         raise QualityGateError(failures)
 
 
-def with_broken_rules(rows: DataFrame, tables: Tables, rules: NamedRules) -> DataFrame:
-    """Add ``broken_rules``: the names of the rules that a row breaks, in the order given."""
-    flagged = rows
-    for name, rule in rules.items():
-        flagged = rule.flag(flagged, tables, f"_breaks_{name}")
+def with_broken_rules(rows: DataFrame, parents: Tables, rules: NamedRules, scratch: Scratch) -> DataFrame:
+    """Add ``broken_rules``: the names of the rules that a row breaks, in the order given.
+
+    Each foreign key first takes a pass over its column, and its orphans are kept in ``scratch``.
+    """
+    links = {name: rule for name, rule in rules.items() if isinstance(rule, ForeignKey)}
+    orphans = scratch.keep_all({name: link.orphans({**parents, link.table: rows}) for name, link in links.items()})
+    flagged = rows.withColumns({f"_breaks_{name}": rules[name].broken() for name in rules if name not in links})
+    for name, link in links.items():
+        flagged = flag_orphans(flagged, link.column, orphans[name], f"_breaks_{name}")
     names = F.array(*(F.when(F.col(f"_breaks_{name}"), name).otherwise("") for name in rules))
     return flagged.select(*rows.columns, F.array_remove(names, "").alias("broken_rules"))

@@ -8,7 +8,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import count_orphans, flag_orphans
+from starmart.operators.joins import count_orphans
 from starmart.table_sets import Tables
 
 
@@ -39,10 +39,6 @@ class RowRule(TableRule):
     def violations(self) -> Column:
         return F.count_if(self.broken())
 
-    def flag(self, rows: DataFrame, tables: Tables, flag: str) -> DataFrame:
-        """Add a boolean column that marks the violating rows."""
-        return rows.withColumn(flag, self.broken().eqNullSafe(True))
-
 
 class CrossTableRule(Rule):
     """A rule that compares its table with another."""
@@ -123,10 +119,6 @@ class ForeignKey(CrossTableRule):
     def count(self, tables: Tables) -> DataFrame:
         return self.orphans(tables).selectExpr("coalesce(sum(orphan_rows), 0) AS violations")
 
-    def flag(self, rows: DataFrame, tables: Tables, flag: str) -> DataFrame:
-        """Add a boolean column that marks the violating rows."""
-        return flag_orphans(rows, self.column, tables[self.parent], self.parent_key or self.column, flag)
-
 
 @dataclass(frozen=True)
 class SameRowCount(CrossTableRule):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.session import defaults
 from starmart.storage.files import locate
 from starmart.storage.scratch import new_folder
 
@@ -30,7 +31,9 @@ def replay(table: DataFrame, deliveries: int = 3) -> Iterator[DataFrame]:
     folder = new_folder(spark, "replay")
     run_rows = min(table.count() // (100 * deliveries) + 1, MAX_RUN_ROWS)
     dealt = table.withColumn("delivery", F.expr(f"monotonically_increasing_id() DIV {run_rows} % {deliveries}"))
-    dealt.write.parquet(f"{folder}/waiting", partitionBy="delivery")
+    # With a file open for every delivery, a task needn't sort its rows.
+    with defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
+        dealt.write.parquet(f"{folder}/waiting", partitionBy="delivery")
     for number in range(deliveries):
         file_system, waiting = locate(spark, f"{folder}/waiting/delivery={number}")
         _, landed = locate(spark, f"{folder}/inbox/{number}")

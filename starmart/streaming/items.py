@@ -82,7 +82,7 @@ class QualityMonitor(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         passes = F.array_size("broken_rules") == 0
         with Scratch(self.spark) as scratch:
-            checked = scratch.keep(with_broken_rules(batch, self._parents, ITEM_RULES))
+            checked = with_broken_rules(batch, self._parents, ITEM_RULES, scratch)
             counts = checked.groupBy("seller_id").agg(
                 F.count("*").alias("checked_rows"),
                 *(F.count_if(F.array_contains("broken_rules", name)).alias(name) for name in ITEM_RULES),

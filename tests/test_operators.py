@@ -59,7 +59,8 @@ class TestJoins:
         assert bag(joins.count_orphans(rows.union(rows), "id", members, "id")) == bag([("unknown", 2), (None, 2)])
 
     def test_flagging_never_multiplies(self, rows, members):
-        flagged = joins.flag_orphans(rows, "id", members, "id", "orphan").select("n", "orphan")
+        orphans = joins.count_orphans(rows, "id", members, "id")
+        flagged = joins.flag_orphans(rows, "id", orphans, "orphan").select("n", "orphan")
         assert bag(flagged) == bag([(1, False), (2, False), (3, True), (4, True)])
 
 

@@ -7,6 +7,7 @@ import pytest
 from starmart.quality.gate import QualityGateError, enforce, quality_report, with_broken_rules
 from starmart.quality.rules import AcceptedValues, ForeignKey, InRange, NonNegative, NotNull, SameRowCount, Unique
 from starmart.quality.survivorship import surviving_rows
+from starmart.storage.scratch import Scratch
 from tests.support import bag, table
 
 VIOLATIONS = {
@@ -48,9 +49,9 @@ def test_accepted_values_must_be_a_list_without_null(values):
         AcceptedValues("child", "status", values)
 
 
-def test_rows_list_their_broken_rules_in_order(tables):
+def test_rows_list_their_broken_rules_in_order(spark, tables):
     rules = {"orphan": ForeignKey("child", "id", "parent"), "status": AcceptedValues("child", "status", ["open"])}
-    checked = with_broken_rules(tables["child"], tables, rules).collect()
+    checked = with_broken_rules(tables["child"], tables, rules, Scratch(spark)).collect()
     assert bag(row.broken_rules for row in checked) == bag([[], ["status"], ["orphan", "status"], *[["orphan"]] * 2])
 
 
