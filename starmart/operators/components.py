@@ -1,38 +1,25 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_splittable
+from starmart.operators.joins import join_null_safe, join_splittable
 from starmart.storage.scratch import Scratch, materialize
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Give each node a ``leader``: the node with the lowest random rank that one partition links it to."""
+    """Give each node a ``leader``: the node that two steps to the neighbour of lowest rank lead to.
+
+    Seed 0 ranks the nodes in their own order, so that a star around its smallest node collapses at once.
+    """
 
-    def lowest_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = [batch.to_numpy().ravel() for batch in batches]
-        if not ends:
-            return
-        codes, nodes = pd.factorize(np.concatenate(ends))
-        ranks = pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False).view("int64")
-        by_rank = np.argsort(ranks)
-        a, b = np.argsort(by_rank)[codes].reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes[by_rank], "leader": nodes[by_rank[root]], "rank": ranks[by_rank[root]]})
+    def ranked(node: str) -> Column:
+        rank = F.xxhash64(F.lit(seed), node) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
-    node_type = links.schema["a"].dataType.simpleString()
-    neighbourhoods = links.union(links.select("b", "a")).hint("rebalance", "a")
-    proposals = neighbourhoods.mapInPandas(lowest_in_partition, f"node {node_type}, leader {node_type}, rank long")
-    return proposals.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("lower"))
+    steps = ends.groupBy("node").agg(F.min("lower")["node"].alias("via"))
+    return join_null_safe(steps, steps.toDF("via", "leader"), ["via"]).drop("via")
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
