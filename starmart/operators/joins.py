@@ -1,7 +1,7 @@
 """Joins and unions that the other operators share.
 
-Nothing here forces a broadcast. Spark broadcasts a side when its measured size allows, and
-otherwise splits the partitions of hot keys while it joins.
+Only a Bloom filter of bounded size is broadcast by force. Spark broadcasts any other side when its
+measured size allows, and otherwise splits the partitions of hot keys while it joins.
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from starmart.storage.scratch import measured
 
+FILTER_WORDS = 1 << 17
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeated rows."""
@@ -42,6 +44,30 @@ def join_splittable(left: DataFrame, right: DataFrame, on: str, how: str = "inne
     return join_null_safe(left, right.where(f"`{on}` IS NOT NULL"), [on], how)
 
 
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    digest = "xxhash64(" + ", ".join(f"`{name}`" for name in on) + ")"
+    word = F.expr(f"shiftright({digest}, 18) & {FILTER_WORDS - 1}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = keys.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
+    marked = (word == F.col("_filter_word")) & (bits.bitwiseAND(F.col("_filter_bits")) == bits)
+    return rows.join(F.broadcast(words), marked, how)
+
+
+def may_match(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
+    """Keep every row whose ``on`` occurs in ``keys``, and a few others, without shuffling the rows.
+
+    Put before a join with far fewer keys, it spares most rows the shuffle. The keys are folded into a blocked
+    Bloom filter of at most ``FILTER_WORDS`` longs, however many they are: at a million keys one stranger in
+    25 gets through, and at many millions all do. The columns must have the same types in both tables.
+    """
+    return _filter_by_keys(rows, keys, on, "left_semi")
+
+
+def cannot_match(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
+    """Keep exactly the rows that ``may_match`` leaves out."""
+    return _filter_by_keys(rows, keys, on, "left_anti")
+
+
 def keep_known(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:
     """Keep the rows whose non-null ``on`` occurs in ``others``, where a hot key travels as one row."""
     return join_splittable(rows, others.select(on).distinct(), on, "left_semi")

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def input_sizes(table: DataFrame) -> Iterator[int]:
     """Yield the bytes in each file that a table is read from, looking up no more files than are asked for."""
     for uri in table._jdf.inputFiles():

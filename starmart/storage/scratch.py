@@ -54,9 +54,13 @@ class Scratch:
         self._file_system.cancelDeleteOnExit(self._location)
         self._file_system.delete(self._location, True)
 
+    def new_path(self) -> str:
+        """Return an unused path inside this folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute ``rows`` once and return them as a table without lineage."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
