@@ -17,7 +17,6 @@ from starmart.operators.joins import keep_known
 from starmart.plans.facts import source_sales
 from starmart.plans.retail import with_members
 from starmart.quality.reconciliation import sales_diff
-from starmart.session import tuned
 from starmart.sources.exports import read_feed, read_source, read_sources
 from starmart.storage.scratch import materialize, new_folder
 from starmart.storage.sinks import write_table
@@ -29,7 +28,6 @@ def _deliveries(spark: SparkSession, data_dir: str, feed: str) -> list[tuple[int
     return [*batches, batches[-1]]
 
 
-@tuned
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders and merge the change feed into them, batch by batch."""
     orders = StoredOrders(spark, new_folder(spark, "orders"))
@@ -39,7 +37,6 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.read()
 
 
-@tuned
 def sales_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a daily sales summary and keep it right under each batch of order changes."""
     summary = DailySummary(spark, new_folder(spark, "summary"))
@@ -49,7 +46,6 @@ def sales_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read()
 
 
-@tuned
 def fact_month_backfill(
     spark: SparkSession, data_dir: str, first: date = date(2024, 1, 1), last: date = date(2024, 6, 1)
 ) -> DataFrame:
@@ -62,7 +58,6 @@ def fact_month_backfill(
     return star.totals()
 
 
-@tuned
 def star_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which sales differ between a build from the exported orders and one from the corrected orders."""
     tables, updates = with_members(read_sources(spark, data_dir)), read_feed(spark, data_dir, "order_updates")
@@ -72,7 +67,6 @@ def star_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_diff(source_sales(tables | {"orders": old_orders}), source_sales(tables | {"orders": new_orders}))
 
 
-@tuned
 def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the product dimension and overwrite changed attributes batch by batch, keeping every key."""
     products = CurrentProducts(spark, new_folder(spark, "dim_product"), read_source(spark, data_dir, "translation"))
@@ -85,7 +79,6 @@ def dim_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@tuned
 def late_product_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key the sales of unknown products to placeholders, fill these from the feed, and report on them."""
     folder = new_folder(spark, "late_products")
@@ -97,7 +90,6 @@ def late_product_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.placeholders(stored_items)
 
 
-@tuned
 def dim_product_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of each product's category and photo count, fitting in each batch of changes."""
     history = histories.ProductHistory(spark, new_folder(spark, "product_history"))
@@ -107,14 +99,12 @@ def dim_product_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
-@tuned
 def dim_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of the addresses that each person has ordered to."""
     history = histories.address_history(**read_sources(spark, data_dir, "orders", "customers"))
     return write_table(history, new_folder(spark, "address_history"))
 
 
-@tuned
 def fact_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each sale to the product version that was valid when it was bought, next to today's category."""
     items, orders, products = read_sources(spark, data_dir, "order_items", "orders", "products").values()

@@ -13,45 +13,38 @@ from starmart.learning.segments import segment_buyers
 from starmart.plans.facts import source_sales
 from starmart.plans.retail import read_sales, with_members
 from starmart.reports.customers import rfm_measures
-from starmart.session import tuned
 from starmart.sources.exports import read_sources
 from starmart.storage.scratch import new_folder
 
 
-@tuned
 def freight_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to quote an item's freight from its category, price and shipping distance."""
     tables = with_members(read_sources(spark, data_dir))
     return train_freight_model(source_sales(tables), tables["dim_geography"], new_folder(spark, "freight"))
 
 
-@tuned
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which new orders are likely to be canceled."""
     tables = with_members(read_sources(spark, data_dir))
     return train_cancellation_model(source_sales(tables), tables["dim_geography"], new_folder(spark, "cancellations"))
 
 
-@tuned
 def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a category for every product, so that fewer sales end up under ``N/A``."""
     products, items = read_sources(spark, data_dir, "products", "order_items").values()
     return propose_categories(products, items, new_folder(spark, "categories"))
 
 
-@tuned
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster buyers into five segments by recency, frequency and spend."""
     return segment_buyers(rfm_measures(read_sales(spark, data_dir)), new_folder(spark, "segments"))
 
 
-@tuned
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend five new products to every buyer from past purchases."""
     return recommend_products(read_sales(spark, data_dir, "dim_product"), new_folder(spark, "recommendations"))
 
 
-@tuned
 def demand_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 12, 4)) -> DataFrame:
     """Forecast daily orders per customer state four weeks ahead."""
     demand = daily_demand(**read_sources(spark, data_dir, "orders", "customers"))

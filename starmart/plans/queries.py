@@ -18,7 +18,6 @@ from starmart.plans.portuguese import export_in_portuguese
 from starmart.plans.retail import build_sales_star, retail_model
 from starmart.plans.routes import add_route_dimension
 from starmart.plans.sample import is_drawn, write_buyer_sample
-from starmart.session import tuned
 from starmart.sources.exports import read_feed, read_sources
 from starmart.sources.locations import SourceFormat, SourceLocation
 from starmart.storage.scratch import new_folder
@@ -28,7 +27,6 @@ from starmart.table_sets import Tables
 _log = logging.getLogger(__name__)
 
 
-@tuned
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the geography dimension: one mean position per zip prefix."""
     return dimensions.geography_dimension(read_sources(spark, data_dir, "geolocation"))
@@ -38,25 +36,21 @@ def _with_geography(spark: SparkSession, data_dir: str, source: str) -> Tables:
     return read_sources(spark, data_dir, source) | {"dim_geography": dim_geography(spark, data_dir)}
 
 
-@tuned
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the customer dimension: one row per person and address."""
     return dimensions.customer_dimension(_with_geography(spark, data_dir, "customers"))
 
 
-@tuned
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the product dimension with translated, readable category labels."""
     return dimensions.product_dimension(read_sources(spark, data_dir, "products", "translation"))
 
 
-@tuned
 def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the seller dimension: one row per seller and address."""
     return dimensions.seller_dimension(_with_geography(spark, data_dir, "sellers"))
 
 
-@tuned
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the date dimension from the days on which orders were placed."""
     return dimensions.purchase_date_dimension(read_sources(spark, data_dir, "orders"))
@@ -67,33 +61,28 @@ def _fact_with_attributes(spark: SparkSession, data_dir: str, match: CustomerMat
     return sales_fact(sources | retail_model().build_dimensions(sources), match, attributes=True)
 
 
-@tuned
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sales fact with each item tied to its order's own address, and show what its keys lead to."""
     return _fact_with_attributes(spark, data_dir, CustomerMatch.ADDRESS)
 
 
-@tuned
 def fact_sales_by_business_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sales fact with each item tied to all addresses of its buyer, and show what its keys lead to."""
     return _fact_with_attributes(spark, data_dir, CustomerMatch.PERSON)
 
 
-@tuned
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a second fact at order grain that shares the date dimension."""
     fact = order_fact(read_sources(spark, data_dir, "orders", "order_items"))
     return write_table(fact, new_folder(spark, "fact_orders"))
 
 
-@tuned
 def export_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the customer dimension as JSON Lines for other systems."""
     customers = dim_customer(spark, data_dir).select("customer_unique_id", "city", "state", "zip_prefix")
     return export_json_lines(customers, new_folder(spark, "customers_json"))
 
 
-@tuned
 def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the zipped deliveries and return the published sales, or none after a failed gate."""
     to = Destination.below(new_folder(spark, "star"))
@@ -112,7 +101,6 @@ def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_sales(published.star)
 
 
-@tuned
 def star_build_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a valid star from dirty sources, and return all sales with the ``reason`` of those set aside."""
     destination = Destination.below(new_folder(spark, "star"), quarantine=True)
@@ -121,7 +109,6 @@ def star_build_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_sales({**published.star, "fact_sales": all_rows}).select(*SALE_SCHEMA.names, "reason")
 
 
-@tuned
 def star_build_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same job on the fulfilment model, and count each table's published and quarantined rows."""
     destination = Destination.below(new_folder(spark, "fulfilment"), quarantine=True)
@@ -140,7 +127,6 @@ def star_build_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(count(name, table) for name, table in published.star.items())
 
 
-@tuned
 def star_add_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, extend it with shipping routes, and count the stored fact rows of each route."""
     output = new_folder(spark, "star")
@@ -151,7 +137,6 @@ def star_add_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.join(usage, "route_key").select(*routes.columns, "fact_rows")
 
 
-@tuned
 def star_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a consistent copy of the star for a tenth of the buyers, and return its sales."""
     sources = read_sources(spark, data_dir)
@@ -160,7 +145,6 @@ def star_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_sales(write_buyer_sample(retail_model().build(sources), new_folder(spark, "sample")))
 
 
-@tuned
 def star_export_portuguese(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the star under Portuguese names, and return the exported fact with the ids that its keys lead to."""
     model = retail_model(match=CustomerMatch.PERSON)
@@ -177,7 +161,6 @@ def star_export_portuguese(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@tuned
 def fact_status_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write how many orders stood in each status at the end of every day, to show backlogs building up."""
     snapshots = status_snapshots(read_feed(spark, data_dir, "order_updates"))

@@ -7,7 +7,6 @@ from starmart.plans.dimensions import customer_dimension
 from starmart.plans.facts import MEASURES, source_sales
 from starmart.plans.retail import read_sales, with_members
 from starmart.profiling import buyers, columns, drift, feeds, measures
-from starmart.session import tuned
 from starmart.sources.exports import read_exports, read_feed, read_source, read_sources
 from starmart.storage.scratch import materialize, new_folder
 from starmart.storage.sinks import write_json, write_table
@@ -19,7 +18,6 @@ JOIN_KEYS = {
 }
 
 
-@tuned
 def profile_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile price and freight of the fact that matches customers on the person alone, and save that as JSON."""
     tables = with_members(read_sources(spark, data_dir))
@@ -27,13 +25,11 @@ def profile_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_json(measures.measure_profile(fact, MEASURES), new_folder(spark, "profile"))
 
 
-@tuned
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the seven sources for completeness, cardinality and range."""
     return columns.column_profile(read_exports(spark, data_dir))
 
 
-@tuned
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a profile of price and freight per purchase month, and flag the months whose mean has drifted."""
     history = drift.ProfileHistory(spark, new_folder(spark, "profile_history"))
@@ -41,13 +37,11 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.drift()
 
 
-@tuned
 def category_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the mix of categories sold shifts from quarter to quarter."""
     return drift.quarterly_mix_drift(read_sales(spark, data_dir, "dim_product"), "purchase_date", "category")
 
 
-@tuned
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the sales whose price is more than three standard deviations from their category's mean."""
     sales = read_sales(spark, data_dir, "dim_product").where("category IS NOT NULL AND price IS NOT NULL")
@@ -55,33 +49,28 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.z_score_outliers(priced, "price", by="category")
 
 
-@tuned
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot missing loads and spikes by comparing each day's order count with the four weeks before."""
     return drift.order_volume_anomalies(read_source(spark, data_dir, "orders"))
 
 
-@tuned
 def profile_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate six percentiles of price and freight per category."""
     return measures.approximate_percentiles(read_sales(spark, data_dir, "dim_product"), MEASURES, by=["category"])
 
 
-@tuned
 def distinct_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the buyers per month and state, and estimate every level from the stored sketches."""
     sketches = buyers.buyer_sketches(**read_sources(spark, data_dir, "orders", "customers"))
     return buyers.roll_up_buyers(write_table(sketches, new_folder(spark, "buyer_sketches")))
 
 
-@tuned
 def heavy_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sellers, products and zip prefixes that hold at least 1% of a source's rows."""
     heavy = columns.heavy_values(read_exports(spark, data_dir, *JOIN_KEYS), JOIN_KEYS)
     return heavy.withColumnRenamed("value_rows", "estimated_rows")
 
 
-@tuned
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per month how late the two change feeds deliver, and how often they repeat themselves."""
     return union_all(

@@ -16,7 +16,6 @@ from starmart.quality.reconciliation import reconcile_orders
 from starmart.quality.rules import AcceptedValues, ForeignKey, InRange, NonNegative, NotNull, Unique
 from starmart.quality.survivorship import deduplicate_sources
 from starmart.reports.measures import purchase_month
-from starmart.session import tuned
 from starmart.sources.exports import export_name, read_exports, read_feed, read_source, read_sources
 from starmart.sources.schemas import BUSINESS_KEYS
 from starmart.storage.scratch import Scratch, materialize
@@ -56,13 +55,11 @@ def _gate_report(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
     return quality_report({**sources, **dimensions, "fact_sales": fact}, model.gate_rules)
 
 
-@tuned
 def quality_gate(spark: SparkSession, data_dir: str, accepted_statuses: Sequence[str] = ORDER_STATUSES) -> DataFrame:
     """Report on the 13 standard rules, for the star that matches customers on the person alone."""
     return _gate_report(spark, data_dir, retail_model(accepted_statuses, CustomerMatch.PERSON))
 
 
-@tuned
 def quality_gate_strict(
     spark: SparkSession, data_dir: str, accepted_statuses: Sequence[str] = ORDER_STATUSES
 ) -> DataFrame:
@@ -70,46 +67,39 @@ def quality_gate_strict(
     return _gate_report(spark, data_dir, retail_model(accepted_statuses, strict=True))
 
 
-@tuned
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for every key column of the sources whether it is always filled."""
     rules = [NotNull(table, column) for table, key in SOURCE_KEYS.items() for column in key]
     return quality_report(read_exports(spark, data_dir, *SOURCE_KEYS), rules)
 
 
-@tuned
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for every business key of the sources whether it is unique."""
     rules = [Unique(table, ",".join(key)) for table, key in SOURCE_KEYS.items()]
     return quality_report(read_exports(spark, data_dir, *SOURCE_KEYS), rules)
 
 
-@tuned
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report whether any item has a negative price or freight."""
     return quality_report(read_exports(spark, data_dir, "raw_order_items"), AMOUNT_RANGES)
 
 
-@tuned
 def check_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each source's business key is filled and unique, before joins multiply or lose rows."""
     return diagnostics.key_health(read_exports(spark, data_dir, *SOURCE_KEYS), SOURCE_KEYS)
 
 
-@tuned
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated business ids and the columns in which their rows disagree."""
     ids = {table: key[0] for table, key in SOURCE_KEYS.items() if len(key) == 1}
     return diagnostics.repeated_keys(read_exports(spark, data_dir, *ids), ids)
 
 
-@tuned
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the orphans in every relationship between the sources."""
     return diagnostics.orphan_values(read_exports(spark, data_dir), SOURCE_LINKS)
 
 
-@tuned
 def check_accepted_values(
     spark: SparkSession, data_dir: str, accepted_statuses: Sequence[str] = ORDER_STATUSES
 ) -> DataFrame:
@@ -120,14 +110,12 @@ def check_accepted_values(
     return statuses.withColumnRenamed("identifiers", "order_count")
 
 
-@tuned
 def check_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check amounts, photo counts and coordinates against their valid ranges."""
     tables = read_exports(spark, data_dir, *{rule.table for rule in SOURCE_RANGES})
     return diagnostics.range_violations(tables, SOURCE_RANGES)
 
 
-@tuned
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the fact with the source items per order, exposing sales that were dropped or counted twice."""
     tables = with_members(read_sources(spark, data_dir))
@@ -135,49 +123,41 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_orders(tables["order_items"], tables["orders"], sales, customer_dimension(tables))
 
 
-@tuned
 def geo_outlier_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stray points that distort the mean positions in the geography dimension."""
     return places.stray_points(read_source(spark, data_dir, "geolocation"))
 
 
-@tuned
 def dim_geography_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each zip prefix at the geometric median of its points."""
     return places.robust_positions(read_source(spark, data_dir, "geolocation"))
 
 
-@tuned
 def place_name_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose one clean city name and state for each zip prefix from its many spellings."""
     return places.conformed_place_names(read_source(spark, data_dir, "geolocation"))
 
 
-@tuned
 def customer_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the person ids that shared customer ids chain together, so that each buyer is counted once."""
     return merge_identities(read_source(spark, data_dir, "customers"))
 
 
-@tuned
 def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sales that break each rule per purchase month, to show when a defect set in."""
     return diagnostics.violations_by_group(sales_of(read_sources(spark, data_dir)), SALE_RULES, purchase_month())
 
 
-@tuned
 def check_address_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customer and seller addresses whose state contradicts their zip prefix."""
     return places.misplaced_addresses(**read_sources(spark, data_dir, "customers", "sellers", "geolocation"))
 
 
-@tuned
 def check_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves between order statuses in the change feed, flagging those that go backwards."""
     return status_transitions(read_feed(spark, data_dir, "order_updates"))
 
 
-@tuned
 def sales_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sales from one surviving row per business key, so that no item is counted twice."""
     return sales_of(deduplicate_sources(read_sources(spark, data_dir), BUSINESS_KEYS))

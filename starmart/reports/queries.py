@@ -6,117 +6,98 @@ from starmart.plans.facts import source_sales
 from starmart.plans.queries import dim_date, dim_geography
 from starmart.plans.retail import read_sales, with_members
 from starmart.reports import customers, periods, products, regions, sellers
-from starmart.session import tuned
 from starmart.sources.exports import read_source, read_sources
 
 
-@tuned
 def sales_by_quarter_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report items, revenue and freight of delivered orders by year, quarter and product category."""
     return periods.by_quarter_and_category(read_sales(spark, data_dir, "dim_product"))
 
 
-@tuned
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute sales with every subtotal over year, category and customer state."""
     return periods.cube(read_sales(spark, data_dir, "dim_product"))
 
 
-@tuned
 def sales_growth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each category's monthly revenue with the month and the year before."""
     return periods.growth_by_month(read_sales(spark, data_dir, "dim_product"))
 
 
-@tuned
 def sales_rolling_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track revenue and active buyers per state over a moving four weeks."""
     return periods.rolling_by_state(read_sales(spark, data_dir))
 
 
-@tuned
 def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the weekly rhythm of sales in each year."""
     return periods.by_weekday(read_sales(spark, data_dir), dim_date(spark, data_dir))
 
 
-@tuned
 def revenue_by_status_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per month how much ordered value is delivered, under way or lost."""
     return periods.by_month_and_status(read_sales(spark, data_dir))
 
 
-@tuned
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each category's ten best-selling products per year."""
     return products.best_sellers(read_sales(spark, data_dir, "dim_product"))
 
 
-@tuned
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all products by revenue and split them into the A, B and C classes."""
     return products.abc_classes(read_sales(spark, data_dir, "dim_product"))
 
 
-@tuned
 def sales_by_photo_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per category how sales and unsold products vary with the number of photos."""
     tables = with_members(read_sources(spark, data_dir))
     return products.by_photo_count(source_sales(tables, ["dim_product"]), tables["dim_product"])
 
 
-@tuned
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find products that are bought together, with confidence and lift."""
     return products.pair_affinity(read_source(spark, data_dir, "order_items"))
 
 
-@tuned
 def copurchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group products into families connected by repeated joint purchases."""
     return products.product_families(read_source(spark, data_dir, "order_items"))
 
 
-@tuned
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every seller on volume, reach, typical price and cancellations."""
     return sellers.scorecard(read_sales(spark, data_dir, "dim_seller"))
 
 
-@tuned
 def state_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how sales flow from seller states to customer states."""
     return regions.trade_flows(read_sales(spark, data_dir, "dim_seller"))
 
 
-@tuned
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate freight to the distance between seller and customer."""
     tables = with_members(read_sources(spark, data_dir))
     return regions.freight_by_distance_band(source_sales(tables, ["dim_seller"]), tables["dim_geography"])
 
 
-@tuned
 def sales_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate demand onto a half-degree grid for maps."""
     tables = with_members(read_sources(spark, data_dir))
     return regions.demand_grid(source_sales(tables, ["dim_product"]), tables["dim_geography"])
 
 
-@tuned
 def nearest_seller_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for every customer zip prefix the nearest seller and the number of sellers within 100 km."""
     parties = read_sources(spark, data_dir, "customers", "sellers")
     return regions.seller_coverage(**parties, dim_geography=dim_geography(spark, data_dir))
 
 
-@tuned
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each month's new buyers come back in later months."""
     return customers.cohort_retention(read_sales(spark, data_dir))
 
 
-@tuned
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every buyer on recency, frequency and spend."""
     return customers.rfm_scores(read_sales(spark, data_dir))

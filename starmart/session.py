@@ -1,46 +1,21 @@
-"""Session settings. Operators work with any session; the ready-made jobs and the command line tune theirs."""
+"""Session settings. Everything works with any session, and no job leaves one changed."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import wraps
-from typing import Concatenate, ParamSpec
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-Arguments = ParamSpec("Arguments")
-Job = Callable[Concatenate[SparkSession, Arguments], DataFrame]
-
-
-def is_local(spark: SparkSession) -> bool:
-    """Say whether a session runs in one process, without executors of its own."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
-def _hash_join_bytes(spark: SparkSession) -> int:
-    """Return the partition size up to which a local session can join by hashing, which is fast but cannot spill.
-
-    Copies of a row compress to almost nothing, so any partition may hide a third of its table. The limit
-    leaves each task room for that.
-    """
-    heap_per_task = spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // spark.sparkContext.defaultParallelism
-    return heap_per_task // (4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def recommended_settings(spark: SparkSession) -> dict[str, str]:
-    """Return the join settings that suit a session. They change how a plan runs, never what it returns."""
-    # Split the partition of a hot key early, even where that takes another shuffle.
-    settings = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    }
-    if is_local(spark):
-        # Spark's own sizes are meant for a cluster, whose partitions are far larger.
-        settings |= {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(_hash_join_bytes(spark)),
-        }
-    return settings
+# Split the partition of a hot key early, even where that takes another shuffle.
+JOIN_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+# Streaming state that never expires must not live on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
@@ -62,21 +37,11 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Give a session the recommended settings wherever its owner hasn't chosen others."""
-    _set_where_unset(spark, recommended_settings(spark))
+    """Give a session the join settings wherever its owner hasn't chosen others. They never change a result."""
+    _set_where_unset(spark, JOIN_SETTINGS)
     return spark
 
 
-def tuned(job: Job[Arguments]) -> Job[Arguments]:
-    """Make a job ``tune`` its session first. The settings stay, because its result is evaluated later."""
-
-    @wraps(job)
-    def run(spark: SparkSession, *args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
-        return job(tune(spark), *args, **kwargs)
-
-    return run
-
-
 def start_session(app_name: str = "starmart", master: str | None = None) -> SparkSession:
     """Return the running session or a new one, tuned."""
     builder = SparkSession.builder.appName(app_name)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.profiling.columns import column_counts
-from starmart.session import tuned
 from starmart.sources.archives import unpack_archives
 from starmart.sources.csv_text import Binding, parse_csv
 from starmart.sources.enforcement import enforce_schemas, header_layouts
@@ -21,45 +20,38 @@ def _parse_files(spark: SparkSession, data_dir: str, source: str, binding: Bindi
     return parse_csv(files, SOURCE_SCHEMAS[source], binding, keep=["file_id"])
 
 
-@tuned
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the order item files, binding fields by position and turning bad ones into nulls."""
     return _parse_files(spark, data_dir, "order_items", Binding.POSITION)
 
 
-@tuned
 def scan_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the order item files by header name, so that added or moved columns don't shift the measures."""
     return _parse_files(spark, data_dir, "order_items", Binding.HEADER)
 
 
-@tuned
 def scan_csv_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the order files with their purchase time and day, which are null where the text is no valid time."""
     orders = _parse_files(spark, data_dir, "orders", Binding.HEADER)
     return orders.withColumn("purchase_date", F.to_date("order_purchase_timestamp"))
 
 
-@tuned
 def csv_schema_enforcement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order and item files that conform to their schema, quarantine the rest, and return the verdicts."""
     return enforce_schemas(read_feed(spark, data_dir, "csv_files"), FILE_SCHEMAS, new_folder(spark, "enforced"))
 
 
-@tuned
 def csv_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the header layouts of the order and item files, to show how and since when senders have changed them."""
     return header_layouts(read_feed(spark, data_dir, "csv_files"), FILE_SCHEMAS)
 
 
-@tuned
 def scan_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the customers out of all archives, each row with the archive that brought it."""
     archives = read_feed(spark, data_dir, "source_archives")
     return unpack_archives(archives, {"customers": SOURCE_SCHEMAS["customers"]}, Scratch(spark)).tagged["customers"]
 
 
-@tuned
 def load_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the seven sources from all archives and count the rows, nulls and values of each column."""
     deliveries = unpack_archives(read_feed(spark, data_dir, "source_archives"), SOURCE_SCHEMAS, Scratch(spark))

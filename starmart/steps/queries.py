@@ -14,7 +14,6 @@ from starmart.plans.queries import dim_date, dim_geography
 from starmart.plans.retail import DIMENSIONS, ORDER_STATUSES, retail_model
 from starmart.profiling.measures import measure_profile, summary_by_statistic
 from starmart.quality.rules import AcceptedValues, NonNegative, NotNull
-from starmart.session import tuned
 from starmart.sources.csv_text import parse_csv
 from starmart.sources.exports import read_feed, read_source, read_sources
 from starmart.storage.scratch import new_folder
@@ -41,87 +40,73 @@ def _of_label(spark: SparkSession, data_dir: str, label: Column) -> DataFrame:
     return products_with_translations(spark, data_dir).select("product_id", _LABEL, label.alias("label"))
 
 
-@tuned
 def item_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the items' order and measures under the names that they have in the fact."""
     return _items(spark, data_dir).select("order_id", "price", F.col("freight_value").alias("freight"))
 
 
-@tuned
 def keyed_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every distinct order line a surrogate key."""
     return attribute_dimension(_items(spark, data_dir).select("order_id", "order_item_id"), "line_key")
 
 
-@tuned
 def complete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the orders without any null."""
     return _orders(spark, data_dir).dropna()
 
 
-@tuned
 def items_without_product_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the items whose product id is null."""
     return _items(spark, data_dir).where(NotNull("order_items", "product_id").broken())
 
 
-@tuned
 def orders_with_unaccepted_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the orders whose status is filled but not accepted."""
     return _orders(spark, data_dir).where(AcceptedValues("orders", "order_status", ORDER_STATUSES).broken())
 
 
-@tuned
 def items_with_negative_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the items priced below zero."""
     return _items(spark, data_dir).where(NonNegative("order_items", "price").broken())
 
 
-@tuned
 def items_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each item with every row of its order."""
     return _items(spark, data_dir).join(_orders(spark, data_dir), "order_id")
 
 
-@tuned
 def sellers_with_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the geography row of each seller's zip prefix, if there is one."""
     same_prefix = F.col("seller_zip_code_prefix") == F.col("zip_prefix")
     return read_source(spark, data_dir, "sellers").join(dim_geography(spark, data_dir), same_prefix, "left")
 
 
-@tuned
 def products_with_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each product with every translation of its category, keeping those without one."""
     products, translation = read_sources(spark, data_dir, "products", "translation").values()
     return products.join(translation, "product_category_name", "left")
 
 
-@tuned
 def orders_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the date dimension's row for the day of each order, if it has a purchase time."""
     return _orders(spark, data_dir).join(dim_date(spark, data_dir), F.to_date(_PURCHASED) == F.col("date"), "left")
 
 
-@tuned
 def items_of_unknown_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the items whose product id is null or has no product row."""
     return keep_unknown(_items(spark, data_dir), read_source(spark, data_dir, "products"), "product_id")
 
 
-@tuned
 def mean_amounts_by_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average price and freight per seller, each skipping its own nulls."""
     return _items(spark, data_dir).groupBy("seller_id").agg(*(F.avg(name).alias(name) for name in _AMOUNTS))
 
 
-@tuned
 def distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the copies among the observed points."""
     return read_source(spark, data_dir, "geolocation").distinct()
 
 
-@tuned
 def item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all items, and those without a price or with a negative one."""
     return _items(spark, data_dir).agg(
@@ -131,56 +116,47 @@ def item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@tuned
 def distinct_item_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the different orders, products and sellers that the items name, null being one value."""
     ids = ("order_id", "product_id", "seller_id")
     return _items(spark, data_dir).agg(*(F.count_distinct(F.struct(name)).alias(f"{name}s") for name in ids))
 
 
-@tuned
 def amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the items' price and freight, one row per statistic."""
     return summary_by_statistic(_items(spark, data_dir), _AMOUNTS)
 
 
-@tuned
 def purchase_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the calendar day of each order."""
     return _of_purchase(spark, data_dir, F.to_date(_PURCHASED).alias("date"))
 
 
-@tuned
 def purchase_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the year of each order."""
     return _of_purchase(spark, data_dir, F.year(_PURCHASED).alias("year"))
 
 
-@tuned
 def purchase_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the month of each order, from 1 to 12."""
     return _of_purchase(spark, data_dir, F.month(_PURCHASED).alias("month"))
 
 
-@tuned
 def purchase_days_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the day of the month of each order."""
     return _of_purchase(spark, data_dir, F.dayofmonth(_PURCHASED).alias("day"))
 
 
-@tuned
 def purchase_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the quarter of each order, from 1 to 4."""
     return _of_purchase(spark, data_dir, F.quarter(_PURCHASED).alias("quarter"))
 
 
-@tuned
 def purchase_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the weekday of each order, from ``Mon`` to ``Sun``."""
     return _of_purchase(spark, data_dir, F.dayname(_PURCHASED).alias("weekday"))
 
 
-@tuned
 def parsed_purchase_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the purchase time of each record in the order files, as it was written and as it is parsed."""
     files = read_feed(spark, data_dir, "csv_files").where(F.col("source_name") == "orders")
@@ -188,31 +164,26 @@ def parsed_purchase_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.withColumn("parsed", parse_field(F.col("written"), T.TimestampNTZType()))
 
 
-@tuned
 def spaced_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each product's English category with spaces for its underscores."""
     return _of_label(spark, data_dir, text.underscores_to_spaces(_LABEL))
 
 
-@tuned
 def title_case_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each product's English category in title case."""
     return _of_label(spark, data_dir, text.title_case(_LABEL))
 
 
-@tuned
 def defaulted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each product's English category, or ``N/A`` where it is null or empty."""
     return _of_label(spark, data_dir, text.or_default(_LABEL))
 
 
-@tuned
 def readable_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each product's English category as the product dimension words it."""
     return _of_label(spark, data_dir, text.humanize_label(_LABEL))
 
 
-@tuned
 def items_with_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rows that enter the fact: each item with its order and person, before any key is looked up."""
     tables = read_sources(spark, data_dir, "order_items", "orders", "customers")
@@ -220,7 +191,6 @@ def items_with_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["order_items"].join(orders, "order_id")
 
 
-@tuned
 def dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all five dimensions and count the rows and distinct keys of each."""
     built = retail_model().build_dimensions(read_sources(spark, data_dir))
@@ -234,7 +204,6 @@ def dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@tuned
 def stored_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the six tables as Parquet without a gate, and count the rows stored in each."""
     stored = store_unchecked(retail_model(), read_sources(spark, data_dir), new_folder(spark, "star"))
@@ -243,7 +212,6 @@ def stored_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@tuned
 def stored_amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the profile of the items' price and freight as JSON, and return it as stored."""
     return write_json(measure_profile(_items(spark, data_dir), _AMOUNTS), new_folder(spark, "profile"))

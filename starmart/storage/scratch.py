@@ -6,7 +6,7 @@ later steps read only the columns they need, and the optimizer knows their true
 
 import tempfile
 import uuid
-from functools import partial
+from functools import cache, partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +17,20 @@ from starmart.table_sets import Tables, concurrently, for_each_table
 SMALL_INPUT_BYTES = 8 << 20
 
 
+@cache
+def _temporary_root() -> tempfile.TemporaryDirectory:
+    """A folder on this machine, which is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="starmart-", ignore_cleanup_errors=True)
+
+
 def shared_root(spark: SparkSession) -> str:
-    """Return the session's shared folder. Only a session on one machine may fall back on a temporary one."""
+    """Return the session's shared folder. Only a session without executors of its own may do without one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
-    return context.getCheckpointDir()
+    return _temporary_root().name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

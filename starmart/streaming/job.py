@@ -1,39 +1,30 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.session import defaults, is_local
-
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    # No input is ever too late, so state is never dropped and must not live on the heap.
-    settings = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
-    if is_local(spark):
-        # Each partition's state is saved after every batch, and the default of 200 swamps one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return settings
+from starmart.session import STATE_ON_DISK, defaults
 
 
 def drop_copies(stream: DataFrame, identifier: str) -> DataFrame:
     """Pass on one row per non-null ``identifier``, however late its copies come.
 
     A stream's ``dropDuplicates`` has no partial step, so a row that is sent millions of times would swamp
-    one task. Copies that are read together are therefore dropped before the shuffle.
+    one task. Copies that are read together are therefore dropped before the shuffle, going by the ids alone.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[identifier], return_index=True)[1])
+    @F.arrow_udf("boolean")
+    def is_first(ids: pa.Array) -> pa.Array:
+        first = np.zeros(len(ids), bool)
+        first[np.unique(ids, return_index=True)[1]] = True
+        return pa.array(first)
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([identifier])
+    return stream.where(is_first.asNondeterministic()(identifier)).dropDuplicates([identifier])
 
 
 class StreamJob(ABC):
@@ -62,7 +53,7 @@ class StreamJob(ABC):
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         # A query copies the session's settings when it starts.
-        with defaults(self.spark, _state_settings(self.spark)):
+        with defaults(self.spark, STATE_ON_DISK):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> None:

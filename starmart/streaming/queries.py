@@ -7,7 +7,6 @@ for the next, in a new folder below ``spark.checkpoint.dir``.
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.facts import star_sales
-from starmart.session import tuned
 from starmart.sources.exports import read_feed, read_source, read_sources
 from starmart.storage.scratch import new_folder
 from starmart.streaming.archives import ArchiveIngest
@@ -23,7 +22,6 @@ def _backfill(job: StreamJob, table: DataFrame) -> None:
         job.catch_up(stream)
 
 
-@tuned
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving order items to the stored sales fact, each exactly once, and return the stored sales."""
     sources = read_sources(spark, data_dir)
@@ -33,7 +31,6 @@ def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_sales(job.read())
 
 
-@tuned
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest ZIP deliveries as they land into seven typed tables, and return the ledger of what each brought."""
     job = ArchiveIngest(spark, new_folder(spark, "ingested"))
@@ -41,7 +38,6 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-@tuned
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each seller's daily sales current as items arrive."""
     job = SellerDailySales(spark, new_folder(spark, "daily_sales"), read_source(spark, data_dir, "orders"))
@@ -49,7 +45,6 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-@tuned
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check arriving items, route bad ones to quarantine, and return the violation counts per seller."""
     job = QualityMonitor(spark, new_folder(spark, "monitor"), read_sources(spark, data_dir, "orders", "products"))
@@ -57,7 +52,6 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-@tuned
 def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match streamed items with streamed orders, and return the matches and the items still waiting."""
     job = OrderItemMatcher(spark, new_folder(spark, "matching"))
@@ -67,7 +61,6 @@ def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-@tuned
 def stream_order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain each order's current status and milestone times from the change feed."""
     job = OrderMilestones(spark, new_folder(spark, "milestones"))
@@ -75,7 +68,6 @@ def stream_order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-@tuned
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count status changes per day, setting aside those that arrive more than three days late."""
     job = StatusCounts(spark, new_folder(spark, "status_counts"))
@@ -83,7 +75,6 @@ def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-@tuned
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when an open order goes more than seven days without a change."""
     job = StalledOrders(spark, new_folder(spark, "stalled_orders"))

@@ -1,23 +1,22 @@
 """Session settings."""
 
-from unittest.mock import Mock
-
-import pytest
-
-from starmart.session import defaults, recommended_settings, tune
+from starmart.reports.queries import sales_by_quarter_category
+from starmart.session import defaults, tune
 from tests.support import settings
 
-HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+SKEW_FACTOR = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
 
 
 def test_tuning_keeps_what_the_owner_of_a_session_has_chosen(spark):
-    with settings(spark, {HASH_JOIN_LIMIT: "0"}):
-        assert tune(spark).conf.get(HASH_JOIN_LIMIT) == "0"
+    with settings(spark, {SKEW_FACTOR: "7"}):
+        assert tune(spark).conf.get(SKEW_FACTOR) == "7"
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,2,1024]"])
-def test_clusters_keep_joins_that_can_spill(master):
-    assert HASH_JOIN_LIMIT not in recommended_settings(Mock(**{"sparkContext.master": master}))
+def test_a_job_leaves_its_session_as_it_was(spark, exports):
+    session = spark.newSession()
+    before = session.conf.getAll
+    sales_by_quarter_category(session, exports)
+    assert session.conf.getAll == before
 
 
 def test_defaults_last_for_their_block(spark):

@@ -89,9 +89,10 @@ class TestScratch:
                 assert data_files(tmp_path)
         assert [path.name for path in tmp_path.iterdir()] == ["other"]
 
-    def test_a_cluster_must_name_a_shared_folder(self):
+    @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,2,1024]"])
+    def test_a_cluster_must_name_a_shared_folder(self, master):
         cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-        cluster.sparkContext.master = "yarn"
+        cluster.sparkContext.master = master
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             scratch.shared_root(cluster)
 
