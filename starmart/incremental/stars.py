@@ -13,7 +13,7 @@ from starmart.incremental.orders import StoredOrders, surviving_orders
 from starmart.plans.facts import fact_rows, keyed_orders
 from starmart.storage import files
 from starmart.storage.merges import MergeTable
-from starmart.storage.scratch import Scratch, measured
+from starmart.storage.scratch import Scratch, materialize
 from starmart.storage.tables import BatchTable, PartitionedTable, StoredTable
 from starmart.table_sets import Tables, concurrently
 
@@ -33,7 +33,7 @@ class StoredStar:
     def _fact_rows(self, sources: Tables) -> DataFrame:
         """Return the fact rows of ``sources["orders"]``. If these are few, the items are scanned but not shuffled."""
         dimensions, items = self.dimensions.read(), sources["order_items"]
-        return fact_rows(items, measured(keyed_orders({**sources, **dimensions}), items), dimensions)
+        return fact_rows(items, materialize(keyed_orders({**sources, **dimensions})), dimensions)
 
     def _admit_orders(self, sources: Tables) -> DataFrame:
         """Add the days of ``sources["orders"]`` to the date dimension, and return their fact rows."""

@@ -80,14 +80,14 @@ def _best_category(products: DataFrame, model: DataFrame) -> DataFrame:
 def predict_categories(described: DataFrame, categories_per_pass: int = CATEGORIES_PER_PASS) -> DataFrame:
     """Give every product the ``predicted_category`` that all other products make most likely.
 
-    A model with more than ``categories_per_pass`` categories is scored in parts of about that size.
+    The model is scored in parts of about ``categories_per_pass`` categories, which bounds what a task holds.
     """
     products = _standardised(described)
     model = materialize(_category_sums(products))
     passes = model.count() // categories_per_pass + 1
     parts = (model.where(f"pmod(hash(category), {passes}) = {number}") for number in range(passes))
     best = union_all(_best_category(products, part) for part in parts)
-    return (greatest_per_key(best, ["product_id"], ["score"]) if passes > 1 else best).drop("score")
+    return greatest_per_key(best, ["product_id"], ["score"]).drop("score")
 
 
 def propose_categories(products: DataFrame, items: DataFrame, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import epoch_seconds
 from starmart.operators.joins import join_splittable
 from starmart.operators.ordered import time_span
-from starmart.storage.scratch import measured
+from starmart.storage.scratch import materialize
 
 VERSIONS_PER_SLOT = 16
 
@@ -86,7 +86,7 @@ def as_of_lookup(
         F.max(change).alias("_last_change"),
         F.floor(F.count("*") / VERSIONS_PER_SLOT).alias("_slots"),
     )
-    long_histories = measured(grids.where("_slots > 1"), rows)
+    long_histories = materialize(grids.where("_slots > 1"))
     asking, slotted = (join_splittable(side, long_histories, key, "left") for side in (rows, versions))
     last_slot = F.when(F.isnull("valid_to"), F.zeroifnull(F.col("_slots") + 1)).otherwise(_slot("valid_to"))
     offered = slotted.select(

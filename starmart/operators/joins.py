@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.storage.scratch import measured
+from starmart.storage.scratch import materialize
 
 FILTER_WORDS = 1 << 17
 
@@ -95,12 +95,12 @@ def look_up(rows: DataFrame, dimension: DataFrame, on: str) -> DataFrame:
 def repeat_per_member(rows: DataFrame, dimension: DataFrame, on: str) -> DataFrame:
     """Multiply rows as ``look_up`` would and drop ``on``, for a caller that needs no column of the dimension.
 
-    Only the ids with several members are joined. They stay small enough for Spark to broadcast long
-    after the dimension has outgrown that, which saves a shuffle of all rows.
+    Only the ids with several members are joined. They are stored, so that Spark knows their size and
+    can broadcast them long after the dimension has outgrown that, which saves a shuffle of all rows.
     """
     repeated = dimension.groupBy(on).count().where(f"count > 1 AND `{on}` IS NOT NULL")
     copies = repeated.selectExpr(f"explode(array_repeat(`{on}`, int(count))) AS `{on}`")
-    return look_up(rows, measured(copies, rows), on).drop(on)
+    return look_up(rows, materialize(copies), on).drop(on)
 
 
 def count_orphans(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:

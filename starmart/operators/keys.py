@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_null_safe, keep_known
-from starmart.storage.scratch import measured
+from starmart.storage.scratch import materialize
 
 BLOCK_MASK = 0x7FFF_FFFF_FFFF_FF00
 
@@ -61,7 +61,7 @@ def with_member_key(rows: DataFrame, dimension: DataFrame, key: str) -> DataFram
     are joined. Neither the rows nor the dimension are shuffled.
     """
     grain = dimension.drop(key).columns
-    displaced = measured(dimension.where(F.col(key) != _block_of(F.col(key))), rows)
+    displaced = materialize(dimension.where(F.col(key) != _block_of(F.col(key))))
     return join_null_safe(rows, displaced, grain, "left").withColumn(key, F.coalesce(key, _home_block(grain)))
 
 

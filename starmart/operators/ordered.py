@@ -14,8 +14,6 @@ from starmart.functions.dates import epoch_seconds
 from starmart.operators.joins import join_null_safe
 from starmart.storage.scratch import materialize
 
-SMALL_GROUP_ROWS = 20_000
-
 
 def with_running_sums(
     rows: DataFrame,
@@ -89,22 +87,13 @@ def value_ranks(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame
     return with_running_sums(counts, groups, [value], span, {"rows_below": "rows_at"}, {"rows_in_all": "rows_at"})
 
 
-def exact_median(
-    rows: DataFrame, groups: Sequence[str], value: str, name: str, small_group_rows: int = SMALL_GROUP_ROWS
-) -> DataFrame:
+def exact_median(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> DataFrame:
     """Return the median of each group with non-null values: the middle one, or the mean of the middle two.
 
-    Spark's own median holds a group in memory, so it gets only the groups of at most ``small_group_rows``.
-    Larger ones are ranked span by span. The rows are read more than once.
+    Spark's own median holds a group in memory. Here its distinct values are ranked span by span.
     """
-    values = rows.where(F.isnotnull(value))
-    large = materialize(values.groupBy(*groups).count().where(F.col("count") > small_group_rows))
-    medians = join_null_safe(values, large, groups, "left_anti").groupBy(*groups).agg(F.median(value).alias(name))
-    if large.isEmpty():
-        return medians
-    ranked = value_ranks(join_null_safe(values, large, groups, "left_semi"), groups, value)
-    middle = ranked.where("rows_in_all BETWEEN 2 * rows_below AND 2 * (rows_below + rows_at)")
-    return medians.union(middle.groupBy(*groups).agg(F.avg(value)))
+    middle = value_ranks(rows, groups, value).where("rows_in_all BETWEEN 2 * rows_below AND 2 * (rows_below + rows_at)")
+    return middle.groupBy(*groups).agg(F.avg(value).alias(name))
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

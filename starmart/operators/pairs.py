@@ -3,73 +3,52 @@
 This is a prefix-filtered overlap join. Of two shared baskets, the smaller is the largest basket of
 neither item. So an item can be left out of its largest basket when candidates are paired, and a lookup
 makes up for it afterwards. One huge basket then yields no candidates at all, and a second one only
-among the items that both hold. Baskets of a few rows aren't worth filtering and are paired in place.
+among the items that both hold.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_splittable
-from starmart.storage.scratch import materialize, materialize_all, measured
+from starmart.storage.scratch import materialize
 
-SMALL_BASKET_ROWS = 30
 ITEMS_PER_BLOCK = 500
 
 
-def _split_by_size(contents: DataFrame, small_basket_rows: int) -> list[DataFrame]:
-    """Return the ``items`` of each small basket, and the distinct rows of the large ones with their ``size``."""
-    crowded = measured(contents.groupBy("basket").count().where(F.col("count") > small_basket_rows))
-    small = join_splittable(contents, crowded, "basket", "left_anti")
-    large = join_splittable(contents, crowded, "basket", "left_semi").distinct()
-    return materialize_all(
-        small.groupBy("basket").agg(F.collect_set("item").alias("items")).select("items"),
-        join_splittable(large, large.groupBy("basket").agg(F.count("*").alias("size")), "basket"),
-    )
-
-
-def _repeated_items(small: DataFrame, large: DataFrame) -> DataFrame:
-    """Return each ``item`` with several ``baskets``, and the ``largest`` of them if that is a large one."""
-    held = small.selectExpr("explode(items) AS item").union(large.select("item"))
-    largest = large.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
-    return held.groupBy("item").agg(F.count("*").alias("baskets")).where("baskets > 1").join(largest, "item", "left")
-
-
-def _pair_in_blocks(large: DataFrame, items_per_block: int) -> DataFrame:
-    """Pair what is left of large baskets, spreading each over many tasks."""
-    blocked = large.withColumn("blocks", F.ceil(F.col("size") / items_per_block))
+def _pair_in_blocks(held: DataFrame, items_per_block: int) -> DataFrame:
+    """Pair the items of each basket, spreading a large one over many tasks."""
+    blocked = held.withColumn("blocks", F.ceil(F.col("size") / items_per_block))
     in_every_block = blocked.selectExpr("basket", "item AS item_a", "explode(sequence(0, blocks - 1)) AS block")
     in_own_block = blocked.selectExpr("basket", "item AS item_b", "pmod(xxhash64(item), blocks) AS block")
-    return in_every_block.join(in_own_block, ["basket", "block"]).select("item_a", "item_b")
+    return in_every_block.join(in_own_block, ["basket", "block"]).where("item_a < item_b")
 
 
-def _with_shared_baskets(candidates: DataFrame, items: DataFrame, large: DataFrame) -> DataFrame:
+def _with_shared_baskets(candidates: DataFrame, items: DataFrame, held: DataFrame) -> DataFrame:
     """Add the baskets that were left out to those in which a pair was ``seen``."""
     for side in "ab":
         candidates = candidates.join(items.toDF(*(f"{name}_{side}" for name in items.columns)), f"item_{side}")
     # Of the two baskets left out, only the smaller can hold both items.
     probes = candidates.selectExpr(
-        "*",
-        "least(largest_a, largest_b).basket AS basket",
-        "CASE WHEN largest_a < largest_b THEN item_b WHEN largest_a >= largest_b THEN item_a END AS item",
+        "*", "least(largest_a, largest_b).basket AS basket", "if(largest_a < largest_b, item_b, item_a) AS item"
     )
-    probed = probes.where("seen > 1 OR item IS NOT NULL").join(large, ["basket", "item"], "left")
+    probed = probes.join(held, ["basket", "item"], "left")
     return probed.selectExpr("item_a", "item_b", "seen + if(size IS NULL, 0, 1) AS shared", "baskets_a", "baskets_b")
 
 
-def repeated_pairs(
-    contents: DataFrame, small_basket_rows: int = SMALL_BASKET_ROWS, items_per_block: int = ITEMS_PER_BLOCK
-) -> DataFrame:
+def repeated_pairs(contents: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
     """Find all pairs of items that share at least two baskets, from non-null ``basket`` and ``item`` rows.
 
     Returns ``item_a`` before ``item_b``, their ``shared`` baskets, each one's ``baskets_a`` and
     ``baskets_b``, and the number of ``all_baskets``. The result is exact for baskets of any size,
     and repeated rows change nothing.
     """
-    small, large = _split_by_size(contents, small_basket_rows)
-    items = materialize(_repeated_items(small, large))
-    in_small = small.selectExpr("items", "explode(items) AS item_a").selectExpr("item_a", "explode(items) AS item_b")
-    in_large = _pair_in_blocks(large.join(items, "item").where("basket <> largest.basket"), items_per_block)
-    pairs = in_small.union(in_large).where("item_a < item_b")
+    distinct = contents.select("basket", "item").distinct()
+    sizes = distinct.groupBy("basket").agg(F.count("*").alias("size"))
+    held = materialize(join_splittable(distinct, sizes, "basket"))
+    largest = F.max(F.struct("size", "basket")).alias("largest")
+    items = materialize(held.groupBy("item").agg(F.count("*").alias("baskets"), largest).where("baskets > 1"))
+    in_company = held.where("size > 1")
+    pairs = _pair_in_blocks(in_company.join(items, "item").where("basket <> largest.basket"), items_per_block)
     candidates = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("seen"))
-    all_baskets = small.selectExpr("count(*)").scalar() + large.selectExpr("count(DISTINCT basket)").scalar()
-    return _with_shared_baskets(candidates, items, large).where("shared > 1").withColumn("all_baskets", all_baskets)
+    repeated = _with_shared_baskets(candidates, items, in_company).where("shared > 1")
+    return repeated.withColumn("all_baskets", held.selectExpr("count(DISTINCT basket)").scalar())

@@ -20,7 +20,7 @@ from starmart.plans.routes import add_route_dimension
 from starmart.plans.sample import is_drawn, write_buyer_sample
 from starmart.sources.exports import read_feed, read_sources
 from starmart.sources.locations import SourceFormat, SourceLocation
-from starmart.storage.scratch import new_folder
+from starmart.storage.scratch import Scratch, materialize, new_folder
 from starmart.storage.sinks import export_json_lines, write_table
 from starmart.table_sets import Tables
 
@@ -33,7 +33,7 @@ def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_geography(spark: SparkSession, data_dir: str, source: str) -> Tables:
-    return read_sources(spark, data_dir, source) | {"dim_geography": dim_geography(spark, data_dir)}
+    return read_sources(spark, data_dir, source) | {"dim_geography": materialize(dim_geography(spark, data_dir))}
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fact_with_attributes(spark: SparkSession, data_dir: str, match: CustomerMatch) -> DataFrame:
     sources = read_sources(spark, data_dir)
-    return sales_fact(sources | retail_model().build_dimensions(sources), match, attributes=True)
+    stored = retail_model().build_dimensions(sources, Scratch(spark).keep_all)
+    return sales_fact(sources | stored, match, attributes=True)
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_splittable
-from starmart.storage.scratch import measured
+from starmart.storage.scratch import materialize
 
 PERCENTS = (1, 25, 50, 75, 95, 99)
 
@@ -85,5 +85,5 @@ def z_score_outliers(rows: DataFrame, measure: str, by: str, limit: float = 3.0)
     mean, stddev = f"{by}_mean", f"{by}_stddev"
     profile = rows.groupBy(by).agg(F.avg(measure).alias(mean), sample_stddev(measure).alias(stddev))
     z_score = F.try_divide(F.col(measure) - F.col(mean), stddev)
-    scored = join_splittable(rows, measured(profile), by).withColumn("z_score", z_score)
+    scored = join_splittable(rows, materialize(profile), by).withColumn("z_score", z_score)
     return scored.where(F.abs("z_score") > limit)

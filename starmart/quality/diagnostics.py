@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_null_safe, union_all
 from starmart.quality.rules import ForeignKey, RowRule
-from starmart.storage.scratch import measured
+from starmart.storage.scratch import materialize
 from starmart.table_sets import Tables, for_each_table
 
 
@@ -18,7 +18,7 @@ def _versions_of_repeated_keys(tables: Tables, keys: Mapping[str, Sequence[str]]
     """
 
     def versions(name: str, table: DataFrame) -> DataFrame:
-        repeated = measured(table.groupBy(*keys[name]).count().where("count > 1"))
+        repeated = materialize(table.groupBy(*keys[name]).count().where("count > 1"))
         rows = join_null_safe(table, repeated, keys[name], "left_semi")
         return rows.groupBy(*table.columns).agg(F.count("*").alias("copies"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.components import with_component
 from starmart.operators.joins import join_splittable
-from starmart.storage.scratch import measured
+from starmart.storage.scratch import materialize
 
 
 def merge_identities(customers: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def merge_identities(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_unique_id").alias("smallest"), F.max("customer_unique_id").alias("greatest"))
         .where("smallest <> greatest")
     )
-    links = join_splittable(accounts, measured(shared), "customer_id").where("customer_unique_id <> smallest")
+    links = join_splittable(accounts, materialize(shared), "customer_id").where("customer_unique_id <> smallest")
     people = customers.select("customer_unique_id").dropna().distinct()
     grouped = with_component(people, "customer_unique_id", links.select("customer_unique_id", "smallest").distinct())
     return grouped.selectExpr("customer_unique_id", "component AS master_id", "component_size AS group_size")

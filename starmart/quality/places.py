@@ -8,7 +8,7 @@ from starmart.functions.text import plain_place_name
 from starmart.operators.geometric_median import geometric_median
 from starmart.operators.joins import join_splittable, union_all
 from starmart.operators.ordered import exact_median
-from starmart.storage.scratch import measured
+from starmart.storage.scratch import materialize
 
 _GIVEN_ADDRESS = ("party", "zip_prefix", "given_state")
 
@@ -30,7 +30,7 @@ def stray_points(geolocation: DataFrame, limit_km: float = 100.0) -> DataFrame:
         *(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(f"centre_{axis}") for axis in axes)
     )
     distance = great_circle_km("latitude", "longitude", "centre_latitude", "centre_longitude")
-    centred = join_splittable(points, measured(centres), "zip_prefix")
+    centred = join_splittable(points, materialize(centres), "zip_prefix")
     return centred.select("zip_prefix", *axes, distance.alias("distance_km")).where(F.col("distance_km") > limit_km)
 
 

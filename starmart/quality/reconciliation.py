@@ -7,7 +7,7 @@ from starmart.functions.money import money_sum
 from starmart.operators.diff import multiset_diff
 from starmart.operators.joins import flag_orphans, join_splittable, union_all
 from starmart.plans.retail import STAR_LINKS
-from starmart.storage.scratch import measured
+from starmart.storage.scratch import materialize
 from starmart.table_sets import Tables
 
 # What identifies a sale in any build, whatever its surrogate keys.
@@ -68,7 +68,7 @@ def audit_star(star: Tables) -> DataFrame:
         dangling = F.lit(False)
         for link in STAR_LINKS:
             if link.table == name:
-                rows = flag_orphans(rows, link.column, measured(link.orphans(star)), f"_lost_{link.column}")
+                rows = flag_orphans(rows, link.column, materialize(link.orphans(star)), f"_lost_{link.column}")
                 dangling |= F.isnotnull(link.column) & F.col(f"_lost_{link.column}")
         return rows.select(
             F.lit(name).alias("table_name"),

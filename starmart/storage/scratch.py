@@ -7,15 +7,12 @@ later steps read only the columns they need, and the optimizer knows their true
 import tempfile
 import uuid
 from functools import cache, partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.storage import files
 from starmart.table_sets import Tables, concurrently, for_each_table
 
-SMALL_INPUT_BYTES = 8 << 20
-
 
 @cache
 def _temporary_root() -> tempfile.TemporaryDirectory:
@@ -74,20 +71,14 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them until the application ends."""
+    """Compute ``rows`` once and keep them until the application ends.
+
+    This also serves for a table that may be far smaller than the files it comes from. Going by its estimate,
+    Spark would start to shuffle the other side of a join before finding that it could have broadcast this one.
+    """
     return Scratch(rows.sparkSession).keep(rows)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize several tables, computing them at the same time."""
     return concurrently(tables[0].sparkSession, *(partial(materialize, table) for table in tables))
-
-
-def measured(rows: DataFrame, *joined_with: DataFrame) -> DataFrame:
-    """Let Spark know the true size of a table that may be far smaller than the files it comes from.
-
-    Going by its estimate, Spark would start to shuffle the other side of a join before finding that it
-    could have broadcast this one. So the table is materialized, unless all files involved are small.
-    """
-    read_so_far = accumulate(size for table in (rows, *joined_with) for size in files.input_sizes(table))
-    return materialize(rows) if any(total > SMALL_INPUT_BYTES for total in read_so_far) else rows

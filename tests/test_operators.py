@@ -75,11 +75,10 @@ class TestOrder:
     def rows(self, spark, values):
         return table(spark, "group string, n int, x double", values)
 
-    @pytest.mark.parametrize("small_group_rows", [0, 50, 1000])
-    def test_median_is_exact_on_either_route(self, rows, values, small_group_rows):
+    def test_median_is_exact(self, rows, values):
         groups = grouped((group, x) for group, _, x in values if x is not None)
         expected = [(group, statistics.median(numbers)) for group, numbers in groups.items()]
-        assert bag(ordered.exact_median(rows, ["group"], "x", "median", small_group_rows)) == bag(expected)
+        assert bag(ordered.exact_median(rows, ["group"], "x", "median")) == bag(expected)
 
     def test_running_sums_equal_those_of_a_plain_window(self, rows):
         group = Window.partitionBy("group")
@@ -151,15 +150,15 @@ class TestComponents:
         assert connected_components(table(spark, "a string, b string", [])).isEmpty()
 
 
-@pytest.mark.parametrize(("small_basket_rows", "items_per_block"), [(0, 7), (4, 500), (30, 7), (500, 500)])
-def test_repeated_pairs_are_exact_for_baskets_of_any_size(spark, random, small_basket_rows, items_per_block):
+@pytest.mark.parametrize("items_per_block", [7, 500])
+def test_repeated_pairs_are_exact_for_baskets_of_any_size(spark, random, items_per_block):
     baskets = [sorted(random.sample(range(120), size)) for size in [80, 40, 40, *random.choices(range(1, 6), k=250)]]
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     holding = Counter(item for _, item in contents)
     shared = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     expected = [(a, b, count, holding[a], holding[b], len(baskets)) for (a, b), count in shared.items() if count > 1]
     rows = table(spark, "basket int, item int", contents + random.sample(contents, 100))
-    assert bag(repeated_pairs(rows, small_basket_rows, items_per_block)) == bag(expected)
+    assert bag(repeated_pairs(rows, items_per_block)) == bag(expected)
 
 
 class TestSpatial:

@@ -10,7 +10,6 @@ from starmart.plans.retail import retail_model, sales_of
 from starmart.profiling.measures import z_score_outliers
 from starmart.reports.queries import sales_by_quarter_category
 from starmart.sources.queries import scan_csv_by_header
-from starmart.storage import scratch
 from starmart.storage.scratch import materialize
 from tests.support import final_plan, settings
 
@@ -45,8 +44,7 @@ def test_a_hot_group_is_split_when_its_own_statistics_are_joined_back(spark, hot
         assert split_join_keys(final_plan(z_score_outliers(hot_items, "price", "seller_id"))) == {"seller_id"}
 
 
-def test_members_get_their_keys_without_a_shuffle(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "SMALL_INPUT_BYTES", 0)
+def test_members_get_their_keys_without_a_shuffle(spark):
     rows = materialize(spark.range(30_000).select(F.md5(F.col("id").cast("string")).alias("person")))
     dimension = materialize(with_surrogate_key(rows, "key"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
@@ -57,7 +55,7 @@ def test_filters_and_columns_reach_the_scans_of_a_report(spark, exports):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(sales_by_quarter_category(spark, exports))
     assert "EqualTo(order_status,delivered)" in plan
-    assert not re.search("order_item_id|customer_city|product_description_lenght|geolocation_city", plan)
+    assert not re.search("order_item_id|customer_city|product_description_lenght|geolocation", plan)
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 

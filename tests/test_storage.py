@@ -1,14 +1,13 @@
 """Stored tables, scratch space and exports."""
 
 import json
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from starmart.storage import merges, scratch
 from starmart.storage.merges import MergeTable, TotalsTable
-from starmart.storage.sinks import export_json_lines, write_table
+from starmart.storage.sinks import export_json_lines
 from starmart.storage.tables import BatchTable, PartitionedTable
 from tests.support import Stop, bag, data_files, settings, stop, table
 
@@ -95,9 +94,3 @@ class TestScratch:
         cluster.sparkContext.master = master
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             scratch.shared_root(cluster)
-
-    def test_only_tables_from_large_files_are_stored_to_be_measured(self, rows, tmp_path, monkeypatch):
-        stored = write_table(rows(("a", 1)), f"{tmp_path}/with space")
-        assert scratch.measured(stored) is stored
-        monkeypatch.setattr(scratch, "SMALL_INPUT_BYTES", 1)
-        assert Path(scratch.measured(stored).inputFiles()[0]).parents[1].name.startswith("scratch-")
