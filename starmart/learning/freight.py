@@ -13,8 +13,6 @@ from starmart.storage.sinks import write_table
 
 _IDS = ("order_id", "product_id", "seller_id")
 _INPUTS = ("price", "category", "purchase_date", "distance_km")
-# Sales of one category whose inputs lie within these steps of each other are learned from as one.
-_POOL_STEPS = {"root_distance": 4.0, "log_price": 0.5, "years": 0.5}
 # Keeps a quote finite where the inputs lie far outside of what the model has seen.
 _MAX_LOG_FREIGHT = 20.0
 
@@ -28,18 +26,13 @@ def _numbers() -> dict[str, Column]:
     }
 
 
-def _examples(items: DataFrame) -> DataFrame:
-    """Pool similar sales into weighted examples at their means, whose number levels off as sales grow."""
-    numbers = _numbers()
-    bands = (F.floor(F.col(name) / step) for name, step in _POOL_STEPS.items())
-    means = (F.avg(name).alias(name) for name in (*numbers, "label"))
-    pools = items.withColumns(numbers).groupBy("category", *bands).agg(*means, F.count("*").alias("weight"))
-    return with_features(pools, {name: F.col(name) for name in numbers}, labels=["category"])
+def _encoded(items: DataFrame) -> DataFrame:
+    return with_features(items, _numbers(), labels=["category"])
 
 
 def quote_freight(items: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_freight`` by a saved model to rows with price, category, purchase date and distance."""
-    scored = LinearRegressionModel.load(model_path).transform(with_features(items, _numbers(), labels=["category"]))
+    scored = LinearRegressionModel.load(model_path).transform(_encoded(items))
     quote = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_FREIGHT)))
     return scored.select(*items.columns, quote.alias("predicted_freight"))
 
@@ -64,7 +57,7 @@ def train_freight_model(
         if median is None:
             quoted = later.withColumn("predicted_freight", F.lit(None).cast("double"))
         else:
-            model = LinearRegression(solver="normal", weightCol="weight", regParam=1e-3).fit(_examples(earlier))
+            model = LinearRegression(solver="normal", regParam=1e-3).fit(_encoded(earlier))
             model.write().overwrite().save(f"{folder}/model")
             quoted = quote_freight(later, f"{folder}/model")
         quotes = write_table(quoted.select(*_IDS, "freight", "predicted_freight"), f"{folder}/quotes")

@@ -1,6 +1,6 @@
 """Recommending products that a buyer hasn't bought yet.
 
-A product's score for a person is its share of all purchases, plus the strength of every association
+A product's score for a person is its share of all purchases, plus the strength of the strongest association
 rule that leads to it from something the person bought.
 """
 
@@ -19,7 +19,6 @@ from starmart.storage.sinks import write_table
 from starmart.table_sets import concurrently
 
 RULE_WEIGHT = 0.25
-MIN_RULE_STRENGTH = 0.02
 # Added to a product's joint purchases, so that a rule backed by few orders is weaker.
 PRIOR_ORDERS = 3
 RANKS_PER_BLOCK = 1000
@@ -30,14 +29,12 @@ _PURCHASE = ["person", "product_id"]
 def association_rules(sales: DataFrame) -> DataFrame:
     """Return the rules from a ``bought`` product to a ``product_id`` that orders repeatedly hold with it.
 
-    A rule's ``strength`` is its share of the bought product's joint purchases. The shares add up to less
-    than 1, so the least strength also keeps a best-seller from leading to the whole catalog.
+    A rule's ``strength`` is its share of the bought product's joint purchases.
     """
     pairs = materialize(repeated_pairs(baskets_of(sales)).select("item_a", "item_b", "shared"))
     directed = pairs.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (bought, product_id)", "shared")
     totals = directed.groupBy("bought").agg((F.sum("shared") + PRIOR_ORDERS).alias("total"))
-    rules = join_splittable(directed, totals, "bought").selectExpr("bought", "product_id", "shared / total AS strength")
-    return rules.where(F.col("strength") >= MIN_RULE_STRENGTH)
+    return join_splittable(directed, totals, "bought").selectExpr("bought", "product_id", "shared / total AS strength")
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
@@ -48,9 +45,8 @@ def _popularity(owned: DataFrame) -> DataFrame:
     return ranked.selectExpr("product_id", "rank", "descending / total AS share")
 
 
-def _popular_candidates(owned: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """Offer everyone the most popular products, down to as many ranks beyond ``count`` as they own products."""
-    depths = owned.groupBy("person").agg((F.count("*") + count - 1).alias("depth"))
+def _popular_candidates(depths: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Offer everyone the most popular products, down to the rank of their ``depth``."""
     ranks = f"explode(sequence(start, least(start + {RANKS_PER_BLOCK - 1}, depth))) AS rank"
     first_block = depths.selectExpr("*", "0L AS start").selectExpr("person", ranks)
     further_blocks = (
@@ -63,18 +59,35 @@ def _popular_candidates(owned: DataFrame, popularity: DataFrame, count: int) ->
     return first_block.join(leaders, "rank").unionByName(further_blocks.join(popularity, "rank"))
 
 
+def _rule_candidates(owned: DataFrame, depths: DataFrame, rules: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Offer everyone what each of their products leads to, by falling score, down to the rank of their ``depth``.
+
+    Ranks are joined in tiers that double in size, so a buyer of a best-seller never meets all its rules.
+    """
+    scored = rules.join(popularity, "product_id").withColumn("score", F.col("share") + RULE_WEIGHT * F.col("strength"))
+    order = ["descending", "product_id"]
+    spread = with_range_span(scored.selectExpr("bought", "product_id", "-score AS descending"), ["bought", *order], "span")
+    ranked = with_running_sums(spread, ["bought"], order, F.col("span"), {"rank": F.lit(1)})
+    offered = ranked.withColumn("tier", F.length(F.bin("rank")))
+    asking = join_splittable(owned, depths, "person").withColumnRenamed("product_id", "bought")
+    tiers = asking.withColumn("tier", F.explode(F.sequence(F.lit(1), F.length(F.bin("depth")))))
+    return tiers.join(offered, ["bought", "tier"]).where("rank <= depth").selectExpr(*_PURCHASE, "-descending AS score")
+
+
 def _scored_candidates(owned: DataFrame, rules: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
     """Score all unbought products that can be among a person's best ``count``.
 
-    These are the products that a rule leads to and the popular candidates, which no other product can outscore.
+    A product takes its score from one list: the popular products, or the rules of one bought product. Reading each
+    list as many ranks beyond ``count`` as the person owns products therefore misses none of the best.
     """
-    popular = _popular_candidates(owned, popularity, count).selectExpr(*_PURCHASE, "share", "0D AS strength")
-    led_to = owned.toDF("person", "bought").join(rules.join(popularity, "product_id"), "bought")
+    depths = owned.groupBy("person").agg((F.count("*") + count - 1).alias("depth"))
     return (
-        popular.union(led_to.select(*popular.columns))
+        _popular_candidates(depths, popularity)
+        .selectExpr(*_PURCHASE, "share AS score")
+        .union(_rule_candidates(owned, depths, rules, popularity))
         .unionByName(owned, allowMissingColumns=True)
-        .groupBy("person", "product_id")
-        .agg((F.max("share") + RULE_WEIGHT * F.sum("strength")).alias("score"), F.expr("any(share IS NULL) AS owns"))
+        .groupBy(*_PURCHASE)
+        .agg(F.max("score").alias("score"), F.expr("any(score IS NULL) AS owns"))
         .where("NOT owns")
     )
 

@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.reports.customers import RFM_MEASURES
+from starmart.storage.scratch import Scratch
 from starmart.storage.sinks import write_json
 
-# Buyers are counted on a grid with this many cells per standard deviation before they are clustered.
-CELLS_PER_STDDEV = 20
-# The cells are dealt out in a fixed way, because the starting centres depend on how they are split.
-TRAINING_PARTITIONS = 4
+POINTS_PER_PARTITION = 500_000
 
 _MODEL_SCHEMA = "means array<double>, stddevs array<double>, centres array<array<double>>"
 
@@ -27,19 +25,21 @@ def _point(means: list[float], stddevs: list[float]) -> list[Column]:
 def fit_segments(buyers: DataFrame, model_path: str, segments: int = 5, seed: int = 1) -> None:
     """Save the scaling and the k-means centres of non-empty ``buyers`` with the three measures.
 
-    One pass counts the buyers per grid cell, and k-means iterates over the weighted cells, whose number
-    levels off however many buyers there are. The same buyers give the same centres in any order.
+    K-means runs on the exact distinct points, each weighted by its buyers. The same buyers give the same
+    centres in any order.
     """
     logarithms = _logarithms()
     moments = buyers.agg(F.array(*map(F.avg, logarithms)), F.array(*map(F.stddev_pop, logarithms))).first()
     # The last digits of a distributed sum vary between runs.
     means, stddevs = ([round(value, 9) for value in values] for values in moments)
-    cell = F.array(*(F.rint(value * CELLS_PER_STDDEV) / CELLS_PER_STDDEV for value in _point(means, stddevs)))
-    cells = buyers.groupBy(cell.alias("cell")).count()
-    dealt = cells.repartition(TRAINING_PARTITIONS, "cell").sortWithinPartitions("cell")
-    # The default solver fails where there are fewer cells than segments.
-    k_means = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=2e-3, solver="row")
-    fitted = k_means.fit(dealt.withColumn("features", array_to_vector("cell")))
+    point = F.array(*_point(means, stddevs)).alias("point")
+    with Scratch(buyers.sparkSession) as scratch:
+        points = scratch.keep(buyers.groupBy(point).count())
+        # The starting centres depend on how the points are split, so that follows from the points alone.
+        dealt = points.repartition(points.count() // POINTS_PER_PARTITION + 1, "point").sortWithinPartitions("point")
+        # The default solver fails where there are fewer points than segments.
+        k_means = KMeans(k=segments, weightCol="count", seed=seed, initSteps=segments, maxIter=200, solver="row")
+        fitted = k_means.fit(dealt.withColumn("features", array_to_vector("point")))
     model = {"means": means, "stddevs": stddevs, "centres": sorted(c.tolist() for c in fitted.clusterCenters())}
     write_json(buyers.sparkSession.range(1).select(*(F.lit(v).alias(name) for name, v in model.items())), model_path)
 

@@ -7,8 +7,6 @@ a sum of distances, so the cells also give a lower bound on the best sum, and a
 its centre is provably close to that bound.
 """
 
-import logging
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,9 +19,11 @@ CELL_WIDTH = 0.05
 SMALLEST_DISTANCE = 1e-6
 FLAT_SLOPE = 1e-4
 MAX_STEPS = 20_000
-MAX_PASSES = 12
+MAX_PASSES = 40
+
 
-_log = logging.getLogger(__name__)
+class UnprovenMedianError(ArithmeticError):
+    """Some medians could not be shown to meet the tolerance."""
 
 
 def _weiszfeld(cells: str) -> Column:
@@ -77,6 +77,9 @@ def geometric_median(
     """Return per non-null ``group`` its ``point_count``, median ``x`` and ``y``, and ``total_distance`` from there.
 
     That total exceeds the least possible one by at most the share ``tolerance`` plus ``slack_per_point``.
+
+    Raises:
+        UnprovenMedianError: If ``MAX_PASSES`` passes don't prove that for every group.
     """
     points = rows.select(group, F.col(x).cast("double"), F.col(y).cast("double")).toDF("group", "x", "y").dropna()
     centres = points.groupBy("group").agg(F.avg("x").alias("cx"), F.avg("y").alias("cy"))
@@ -91,7 +94,6 @@ def geometric_median(
         if centres.isEmpty():
             break
     else:
-        _log.warning("Some medians could not be proven to meet the tolerance within %d passes.", MAX_PASSES)
-        finished.append(assessed.where(~proven))
+        raise UnprovenMedianError(f"No median of {group} {centres.first().group} meets the tolerance; allow a wider one.")
     medians = union_all(finished).select("group", "point_count", "cx", "cy", "total_distance")
     return medians.toDF(group, "point_count", x, y, "total_distance")

@@ -158,6 +158,10 @@ class TestSegments:
         buyers = table(spark, self.SCHEMA, [(n * 7 % 300, n % 4 + 1, n * n % 997 - 5.0) for n in range(300)])
         assert bag(segment_buyers(buyers, str(tmp_path))) == bag(segment_buyers(buyers.repartition(5), str(tmp_path)))
 
+    def test_close_buyers_beside_an_outlier_fill_all_segments(self, spark, tmp_path):
+        buyers = table(spark, self.SCHEMA, [(1, 1, 10_000.0), *((1, 1, 100 + cents / 100) for cents in range(200))])
+        assert len(bag(segment_buyers(buyers, str(tmp_path)).select("segment"))) == 5
+
     @pytest.mark.parametrize("count", [0, 3])
     def test_equal_buyers_share_a_segment(self, spark, tmp_path, count):
         buyers = table(spark, self.SCHEMA, [(1, 1, 9.9)] * count)
@@ -175,6 +179,16 @@ def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark, tmp_path):
     assert json.loads(next(tmp_path.glob("report/*.json")).read_text()) == {"model_hits": 1, "baseline_hits": 1}
 
 
+def test_a_widely_paired_product_keeps_its_weak_rules(spark, tmp_path):
+    day = date(2024, 1, 1)
+    paired = [(f"u{n}", product, f"o{n}", day) for n in range(200) for product in ("hub", f"p{n // 2:03}")]
+    popular = [(f"v{n}", f"star{n // 3}", f"s{n}", day) for n in range(15)]
+    schema = "customer_unique_id string, product_id string, order_id string, purchase_date date"
+    recommended = recommend_products(table(spark, schema, [*paired, *popular, ("new", "hub", "n", day)]), str(tmp_path))
+    offered = recommended.where("customer_unique_id = 'new'").orderBy("position").collect()
+    assert [row.product_id for row in offered] == [f"p{n:03}" for n in range(5)]
+
+
 def test_one_day_of_history_is_carried_forward_and_later_days_play_no_part(spark, tmp_path):
     days = [("AA", date(2024, 6, 30), 4), ("AA", SPLIT, 1000), ("BB", SPLIT, 1)]
     demand = table(spark, "customer_state string, date date, orders long", days)

@@ -16,7 +16,7 @@ from starmart.functions.geo import EARTH_RADIUS_KM
 from starmart.operators import joins, ordered
 from starmart.operators.components import connected_components
 from starmart.operators.diff import multiset_diff
-from starmart.operators.geometric_median import geometric_median
+from starmart.operators.geometric_median import UnprovenMedianError, geometric_median
 from starmart.operators.history import as_of_lookup, type2_versions
 from starmart.operators.pairs import repeated_pairs
 from starmart.operators.spatial import nearest_site, sites_within
@@ -146,6 +146,10 @@ class TestComponents:
             found = bag(connected_components(table(spark, "a int, b int", links)))
         assert found == bag((node, min(group), len(group)) for group in groups for node in group)
 
+    def test_ids_that_differ_after_a_nul_stay_apart(self, spark):
+        found = connected_components(table(spark, "a string, b string", [("a\0x", "b"), ("a\0y", "d")]))
+        assert bag(found) == bag([("a\0x", "a\0x", 2), ("b", "a\0x", 2), ("a\0y", "a\0y", 2), ("d", "a\0y", 2)])
+
     def test_no_links(self, spark):
         assert connected_components(table(spark, "a string, b string", [])).isEmpty()
 
@@ -227,6 +231,13 @@ def test_geometric_median_is_within_its_tolerance(spark, random):
         assert total <= least_total_distance(points) * 1.001 + 1e-4 * count
 
 
+def test_an_unproven_median_is_never_returned(spark, monkeypatch):
+    monkeypatch.setattr("starmart.operators.geometric_median.MAX_PASSES", 1)
+    rows = table(spark, "name string, x double, y double", [("a", 0.0, 0.0)] * 3 + [("a", 90.0, 0.0)])
+    with pytest.raises(UnprovenMedianError, match="name a"):
+        geometric_median(rows, "name", "x", "y")
+
+
 def test_diff_counts_repeats_and_takes_nulls_as_equal(spark):
     old, new = (table(spark, "x int", [[x] for x in values]) for values in ([1, 1, 2, None], [1, 3, None]))
     assert bag(multiset_diff(old, new, ["x"])) == bag([(1, 2, 1), (2, 1, 0), (3, 0, 1)])
