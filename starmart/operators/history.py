@@ -88,10 +88,11 @@ def as_of_lookup(
     )
     long_histories = materialize(grids.where("_slots > 1"))
     asking, slotted = (join_splittable(side, long_histories, key, "left") for side in (rows, versions))
+    first_slot = F.when(F.col("version_no") == 1, 0).otherwise(_slot("valid_from"))
     last_slot = F.when(F.isnull("valid_to"), F.zeroifnull(F.col("_slots") + 1)).otherwise(_slot("valid_to"))
     offered = slotted.select(
         F.col(key).alias("_key"),
-        F.explode(F.sequence(_slot("valid_from"), last_slot)).alias("_slot"),
+        F.explode(F.sequence(first_slot, last_slot)).alias("_slot"),
         F.struct(*dict.fromkeys(["version_no", "valid_from", "valid_to", *columns, *timeless])).alias("_version"),
     )
     version = F.col("_version")

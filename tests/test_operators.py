@@ -137,6 +137,14 @@ class TestHistory:
         assert bag(found) == bag((key, time, version_at(key, time)) for key, time in asked)
 
 
+def test_timeless_columns_reach_early_rows_when_the_first_versions_share_a_second(spark):
+    times = [START, START + timedelta(milliseconds=500), *(START + timedelta(days=day) for day in range(1, 39))]
+    states = table(spark, "id string, time timestamp_ntz, state int", [("p", time, n) for n, time in enumerate(times)])
+    versions = materialize(type2_versions(states, "id", "time", ["state"]).withColumn("now", F.lit(39)))
+    asked = table(spark, "id string, at timestamp_ntz", [("p", None), ("p", START - timedelta(days=1))])
+    assert bag(as_of_lookup(asked, versions, "id", "at", ["state"], ["now"]).drop("at")) == {("p", None, 39): 2}
+
+
 class TestComponents:
     def test_a_long_chain_and_a_hub_spread_over_many_tasks(self, spark, random):
         chain, spokes = random.sample(range(600), 600), range(1001, 1300)
