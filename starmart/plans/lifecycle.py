@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import seconds_between
 from starmart.operators.ordered import greatest_per_key, time_span, with_next
+from starmart.plans.facts import latest_orders
 from starmart.sources.schemas import CHANGE_ORDER
 
 # The statuses of orders that are still under way, in the order in which they are passed.
@@ -13,24 +14,33 @@ OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
 FINAL_STATUSES = ("delivered", "canceled", "unavailable")
 
 
-def status_snapshots(updates: DataFrame) -> DataFrame:
-    """Build a periodic snapshot fact: the ``order_count`` in each status at the end of every day of the feed.
+def status_snapshots(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Build a periodic snapshot fact: the ``order_count`` in each status at the end of every day.
+
+    An order has its exported status from its purchase day until its first change, and then follows the feed.
+    Of several exported rows the one that the order fact takes counts. An order counts nowhere while it is deleted
+    or has no purchase time. Days run to the last purchase or change, and counts of 0 have no row.
 
     An order adds 1 on the day it takes a status and takes 1 off on the day of its next change, so it is
-    never repeated for the days between. Deleted orders count nowhere, and counts of 0 have no row.
+    never repeated for the days between.
     """
-    dated = updates.selectExpr("order_id", "to_date(changed_at) AS day", "order_status", "is_deleted", *CHANGE_ORDER)
-    closing = greatest_per_key(dated, ["order_id", "day"], CHANGE_ORDER)
+    dated = F.isnotnull("order_purchase_timestamp")
+    exported = latest_orders(orders).withColumns({"day": F.to_date("order_purchase_timestamp"), "counts": dated})
+    changes = updates.withColumns({"day": F.to_date("changed_at"), "counts": dated & ~F.col("is_deleted")})
+    state = ["order_id", "day", "order_status", "counts"]
+    closing = greatest_per_key(changes.select(*state, *CHANGE_ORDER), ["order_id", "day"], CHANGE_ORDER)
+    states = exported.select(state).unionByName(closing, allowMissingColumns=True)
     moves = (
-        closing.withColumn("next_day", F.lead("day").over(Window.partitionBy("order_id").orderBy("day")))
-        .where("NOT is_deleted")
+        states.withColumn("next_day", F.lead("day").over(Window.partitionBy("order_id").orderBy("changed_at")))
+        .where("counts AND (next_day IS NULL OR day < next_day)")
         .selectExpr("order_status", "stack(2, day, 1, next_day, -1) AS (day, step)")
         .where("day IS NOT NULL")
         .groupBy("order_status", "day")
         .agg(F.sum("step").alias("step"))
     )
     by_day = Window.partitionBy("order_status").orderBy("day")
-    last_day = dated.select(F.max("day")).scalar()
+    times = updates.select("changed_at").union(orders.select("order_purchase_timestamp"))
+    last_day = times.select(F.to_date(F.max("changed_at"))).scalar()
     levels = moves.withColumns({"order_count": F.sum("step").over(by_day), "until": F.lead("day").over(by_day) - 1})
     days = F.explode(F.sequence("day", F.coalesce("until", last_day)))
     return levels.where("order_count > 0").select(days.alias("date"), "order_status", "order_count")

@@ -18,7 +18,7 @@ from starmart.plans.portuguese import export_in_portuguese
 from starmart.plans.retail import build_sales_star, retail_model
 from starmart.plans.routes import add_route_dimension
 from starmart.plans.sample import is_drawn, write_buyer_sample
-from starmart.sources.exports import read_feed, read_sources
+from starmart.sources.exports import read_feed, read_source, read_sources
 from starmart.sources.locations import SourceFormat, SourceLocation
 from starmart.storage.scratch import Scratch, materialize, new_folder
 from starmart.storage.sinks import export_json_lines, write_table
@@ -164,5 +164,5 @@ def star_export_portuguese(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_status_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write how many orders stood in each status at the end of every day, to show backlogs building up."""
-    snapshots = status_snapshots(read_feed(spark, data_dir, "order_updates"))
+    snapshots = status_snapshots(read_source(spark, data_dir, "orders"), read_feed(spark, data_dir, "order_updates"))
     return write_table(snapshots, new_folder(spark, "fact_status_snapshots"))

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from starmart.plans import expected_sql
 from starmart.plans.facts import FACT_COLUMNS, CustomerMatch, sales_fact, star_sales, with_attributes
 from starmart.plans.job import Destination, IncompleteStarError, Stage, StarRejectedError, publish, read_star
+from starmart.plans.lifecycle import status_snapshots
 from starmart.plans.model import Dimension
 from starmart.plans.queries import star_sample
 from starmart.plans.retail import DIMENSIONS, build_sales_star, retail_model
@@ -18,8 +19,9 @@ from starmart.plans.sample import is_drawn, write_buyer_sample
 from starmart.quality.reconciliation import audit_star
 from starmart.quality.rules import NotNull
 from starmart.sources.locations import SourceFormat
+from starmart.sources.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
 from tests import shop
-from tests.support import Stop, bag, data_files, run_sql
+from tests.support import Stop, bag, data_files, run_sql, table
 
 
 @pytest.fixture
@@ -114,6 +116,15 @@ def test_an_added_dimension_leaves_all_else_as_it_was(spark, sources, destinatio
     assert dimensions.items() <= data_files(destination.output).items()
 
 
+def test_snapshots_count_an_open_order_that_never_changes(spark):
+    first, second, third = (shop.at(f"2024-01-0{day}") for day in (1, 2, 3))
+    orders = [("idle", None, "shipped", first), ("moving", None, "shipped", second), ("undated", None, "shipped", None)]
+    updates = [(1, "moving", None, "delivered", second, False, third, third)]
+    tables = table(spark, SOURCE_SCHEMAS["orders"], orders), table(spark, FEED_SCHEMAS["order_updates"], updates)
+    found = [(day.day, status, count) for day, status, count in status_snapshots(*tables).collect()]
+    assert sorted(found) == [(1, "shipped", 1), (2, "shipped", 2), (3, "delivered", 1), (3, "shipped", 1)]
+
+
 class TestSample:
     def test_people_are_in_or_out_as_a_whole(self, spark, exports):
         columns, sales = run_sql(exports, expected_sql.SALES)
