@@ -14,7 +14,9 @@ from starmart.plans.portuguese import export_in_portuguese
 from starmart.plans.retail import ORDER_STATUSES, build_sales_star
 from starmart.quality.gate import QualityGateError
 from starmart.session import start_session
+from starmart.sources.csv_text import Binding, ParserOptions
 from starmart.sources.locations import SourceFormat
+from starmart.sources.typed_rows import MalformedRecordError
 
 JOB_PACKAGES = ("plans", "sources", "quality", "profiling", "incremental", "streaming", "reports", "learning", "steps")
 # Where each option of the build stands in a settings file.
@@ -57,6 +59,17 @@ def read_settings(path: str) -> dict:
     return options
 
 
+def _parsers(options: argparse.Namespace) -> dict[str, ParserOptions]:
+    return {
+        source: ParserOptions(
+            binding=Binding.HEADER if source in options.by_header else options.format.binding,
+            time_formats=[pattern for name, pattern in options.time_format if name == source],
+            fail_fast=source in options.fail_fast,
+        )
+        for source in {*options.by_header, *options.fail_fast, *dict(options.time_format)}
+    }
+
+
 def _build(options: argparse.Namespace) -> None:
     published = build_sales_star(
         start_session(options.app_name, options.master),
@@ -66,6 +79,7 @@ def _build(options: argparse.Namespace) -> None:
         options.statuses,
         source_format=options.format,
         file_names=dict(options.file),
+        parsers=_parsers(options),
         match=options.match,
         strict=options.strict,
         quarantine=options.quarantine,
@@ -106,6 +120,11 @@ def _add_build_options(build: argparse.ArgumentParser) -> None:
     build.add_argument(
         "--file", nargs=2, action="append", default=[], metavar=("SOURCE", "NAME"), help="a source's own file name"
     )
+    build.add_argument("--by-header", nargs="+", default=[], metavar="SOURCE", help="bind these sources by name")
+    build.add_argument(
+        "--time-format", nargs=2, action="append", default=[], metavar=("SOURCE", "PATTERN"), help="a form of its times"
+    )
+    build.add_argument("--fail-fast", nargs="+", default=[], metavar="SOURCE", help="refuse their malformed records")
     build.add_argument("--statuses", nargs="+", default=ORDER_STATUSES, help="the accepted order statuses")
     build.add_argument("--match", type=CustomerMatch, choices=list(CustomerMatch), default=CustomerMatch.ADDRESS)
     build.add_argument("--strict", action="store_true", help="check 18 rules instead of 13")
@@ -136,7 +155,7 @@ def _parser(build_defaults: dict) -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return the exit status, which is 1 if the quality gate failed."""
+    """Run a command and return the exit status, which is 1 if the gate or a parser refused the input."""
     parser = _parser({})
     options = parser.parse_args(arguments)
     if options.command is _build:
@@ -148,7 +167,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("starmart").setLevel(options.log_level.upper())
     try:
         options.command(options)
-    except QualityGateError as failure:
+    except (QualityGateError, MalformedRecordError) as failure:
         _log.error("%s", failure)
         return 1
     return 0

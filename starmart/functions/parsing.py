@@ -1,11 +1,15 @@
 """Strict conversion of text fields into declared types."""
 
 import math
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starmart.functions.dates import zoneless
+
 _INTEGER = r"[+-]?\d+"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _DATE = r"\d{4}-\d\d-\d\d"
@@ -21,8 +25,32 @@ _SHAPES = {
 }
 
 
-def parse_field(text: Column, data_type: T.DataType) -> Column:
-    """Convert text to ``data_type``; empty, malformed, impossible and out-of-range values give null."""
+def _shape_of_part(part: re.Match) -> str:
+    """Return the pattern of the text that one part of a time format stands for."""
+    if part[0] in ("yyyy", "MM", "dd", "HH", "mm", "ss"):
+        return rf"\d{{{len(part[0])}}}"
+    if part[0].isalpha():
+        return ".+"
+    return {"[": "(?:", "]": ")?"}.get(part[0]) or re.escape(part[0].strip("'") or "'")
+
+
+def _parse_time(text: Column, time_format: str) -> Column:
+    """Read a zoneless time in exactly this format. It is read as UTC, in which no clock ever skips an hour."""
+    shape = re.sub(r"'[^']*'|([A-Za-z])\1*|.", _shape_of_part, time_format)
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{time_format} X"))
+    since_1970 = F.unix_micros(instant) * F.expr("INTERVAL '0.000001' SECOND")
+    return F.when(text.rlike(rf"\A{shape}\z"), zoneless("1970-01-01") + since_1970)
+
+
+def parse_field(text: Column, data_type: T.DataType, time_formats: Sequence[str] = ()) -> Column:
+    """Convert text to ``data_type``; empty, malformed, impossible and out-of-range values give null.
+
+    Args:
+        time_formats: Spark's patterns, without a zone, for the only forms that a time may have. By default it
+            is an ISO date, with or without a clock time after a space or a T.
+    """
+    if time_formats and isinstance(data_type, T.DateType | T.TimestampType | T.TimestampNTZType):
+        return F.coalesce(*(_parse_time(text, each) for each in time_formats)).cast(data_type.simpleString())
     value = text.try_cast(data_type.simpleString())
     shape = next((shape for family, shape in _SHAPES.items() if isinstance(data_type, family)), None)
     valid = text.rlike(rf"\A{shape}\z") if shape else text != ""

@@ -20,7 +20,7 @@ from starmart.profiling.measures import measure_profile
 from starmart.quality.gate import QualityGateError, enforce, quality_report, with_broken_rules
 from starmart.sources.locations import SourceLocation
 from starmart.storage import files
-from starmart.storage.scratch import Scratch
+from starmart.storage.scratch import Scratch, materialize
 from starmart.storage.sinks import write_json, write_tables
 from starmart.table_sets import Tables, concurrently, for_each_table
 
@@ -67,11 +67,17 @@ class Publication:
 
 
 class StarRejectedError(QualityGateError):
-    """A built star failed the gate, and nothing was written. ``built_rows`` has the size of each table."""
+    """A built star failed the gate, and nothing was written.
+
+    Attributes:
+        built_rows: The size of each table.
+        unreadable_archives: If the sources came in archives, all those that could not be unpacked.
+    """
 
     def __init__(self, cause: QualityGateError, built_rows: Mapping[str, int]):
         super().__init__(cause.failures)
         self.built_rows = built_rows
+        self.unreadable_archives: DataFrame | None = None
 
 
 class IncompleteStarError(RuntimeError):
@@ -148,13 +154,19 @@ def _write_profiles(model: Model, star: Tables, folder: str) -> Tables:
 def run(spark: SparkSession, model: Model, source: SourceLocation, destination: Destination) -> Publication:
     """Run the whole job, from the files at ``source`` to a published star.
 
-    Archives that the star lacks because they could not be unpacked are listed beside the profiles.
+    Archives that the star lacks because they could not be unpacked are listed beside the profiles, or
+    come with the ``StarRejectedError``.
     """
     with Scratch(spark) as scratch:
         sources, unreadable_archives = source.load(spark, model.sources, scratch)
-        publication = publish(model, sources, destination)
-        if unreadable_archives is not None:
-            write_json(unreadable_archives, f"{destination.profile}/unreadable_archives")
+        if unreadable_archives is None:
+            return publish(model, sources, destination)
+        try:
+            publication = publish(model, sources, destination)
+        except StarRejectedError as rejection:
+            rejection.unreadable_archives = materialize(unreadable_archives)
+            raise
+        write_json(unreadable_archives, f"{destination.profile}/unreadable_archives")
     return publication
 
 

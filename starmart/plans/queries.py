@@ -97,7 +97,9 @@ def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
             match=CustomerMatch.PERSON,
         )
     except StarRejectedError as rejection:
-        _log.error("Nothing was published. %s", rejection)
+        report = new_folder(spark, "unreadable_archives")
+        write_table(rejection.unreadable_archives, report)
+        _log.error("Nothing was published. %s. Archives that cannot be unpacked are listed in %s", rejection, report)
         return spark.createDataFrame([], SALE_SCHEMA)
     return star_sales(published.star)
 

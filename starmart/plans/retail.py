@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import dimensions
-from starmart.plans.facts import ITEM_DIMENSIONS, MEASURES, CustomerMatch, sales_fact, source_sales
+from starmart.plans.facts import ITEM_DIMENSIONS, MEASURES, CustomerMatch, order_fact, sales_fact, source_sales
 from starmart.plans.job import Destination, Publication, run
 from starmart.plans.model import Dimension, Fact, Model
 from starmart.quality.rules import AcceptedValues, ForeignKey, NonNegative, NotNull, SameRowCount
+from starmart.sources.csv_text import ParserOptions
 from starmart.sources.exports import read_sources
 from starmart.sources.locations import SourceFormat, SourceLocation
 from starmart.sources.schemas import SOURCE_SCHEMAS
@@ -64,6 +65,15 @@ def retail_model(
     )
 
 
+def order_model() -> Model:
+    """Declare the small star that orders and items alone give: the order fact and the date dimension."""
+    return Model(
+        sources={name: SOURCE_SCHEMAS[name] for name in ("orders", "order_items")},
+        dimensions=[dimension for dimension in DIMENSIONS if dimension.name == "dim_date"],
+        facts=[Fact("fact_orders", order_fact, measures=["revenue", "freight"])],
+    )
+
+
 def build_sales_star(
     spark: SparkSession,
     source: str,
@@ -73,6 +83,7 @@ def build_sales_star(
     *,
     source_format: SourceFormat = SourceFormat.CSV,
     file_names: Mapping[str, str] | None = None,
+    parsers: Mapping[str, ParserOptions] | None = None,
     match: CustomerMatch = CustomerMatch.ADDRESS,
     strict: bool = False,
     quarantine: str | None = None,
@@ -83,9 +94,10 @@ def build_sales_star(
 
     Raises:
         StarRejectedError: If any rule is violated. Earlier output stays untouched.
+        MalformedRecordError: Likewise, if a source whose parser fails fast has such a record.
     """
     model = retail_model(accepted_statuses, match, strict)
-    location = SourceLocation(source, source_format, file_names or {})
+    location = SourceLocation(source, source_format, file_names or {}, parsers or {})
     return run(spark, model, location, Destination(output, profile, quarantine))
 
 

@@ -1,22 +1,18 @@
 """ZIP deliveries, each holding one CSV member per source."""
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.sources.csv_text import Binding, parse_pieces
+from starmart.sources.csv_text import ParserOptions
+from starmart.sources.typed_rows import rows_of, store_typed
 from starmart.sources.unzip import PIECE_COLUMNS, unpack_batches
 from starmart.storage.scratch import Scratch
 
-ARCHIVES_NAMED_IN_LOG = 20
-
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -53,32 +49,25 @@ def unpack_archives(
     schemas: Mapping[str, StructType],
     scratch: Scratch,
     members: Mapping[str, str] | None = None,
+    parsers: Mapping[str, ParserOptions] | None = None,
 ) -> Deliveries:
     """Unpack all sources in one pass over ``archive_id`` and ``content``, and return them as typed tables.
 
-    Fields bind by position, and bad ones become null. A missing member adds no rows. An archive that
-    cannot be unpacked completely adds none at all; it is logged and doesn't stop the others.
+    A missing member adds no rows. An archive that cannot be unpacked completely adds none at all; it is
+    listed as ``unreadable`` and doesn't stop the others.
 
     Args:
-        scratch: Where the unpacked text is kept.
+        scratch: Where the typed rows are kept.
         members: The member that holds a source, where that isn't ``<source>.csv``.
+        parsers: How a source is read, unless its fields bind by position and bad ones become null.
     """
     members = {name: f"{name}.csv" for name in schemas} | dict(members or {})
     id_type = archives.schema["archive_id"].dataType.simpleString()
-    # Archives are dealt out for inflating, and their pieces again for parsing, so that no large one holds up the rest.
-    spread = archives.select("archive_id", "content").hint("rebalance", "archive_id")
-    pieces = spread.mapInArrow(partial(unpack_batches, members=members), f"archive_id {id_type}, {PIECE_COLUMNS}")
-    seen = Observation()
-    observed = pieces.hint("rebalance").observe(seen, F.count("problem").alias("unreadable"))
-    stored, source = scratch.keep(observed, partition_by="source"), F.col("source")
-    deliveries = Deliveries(
-        tagged={
-            name: parse_pieces(stored.where(source == name), schema, Binding.POSITION, keep=["archive_id"])
-            for name, schema in schemas.items()
-        },
-        receipts=stored.where(source.isNull()).select("archive_id", "problem", "missing_sources"),
+    unpack = partial(unpack_batches, members=members)
+    pieces = archives.select("archive_id", "content").mapInArrow(unpack, f"archive_id {id_type}, {PIECE_COLUMNS}")
+    # Parsing takes far longer than inflating, so the pieces of a large archive are dealt out for it.
+    stored = store_typed(pieces.hint("rebalance"), schemas, parsers or {}, scratch)
+    return Deliveries(
+        tagged={name: rows_of(stored, name, keep=["archive_id"]) for name in schemas},
+        receipts=stored.where("source IS NULL").select("archive_id", "problem", "missing_sources"),
     )
-    if count := seen.get["unreadable"]:
-        named = "; ".join(f"{name} ({problem})" for name, problem in deliveries.unreadable.take(ARCHIVES_NAMED_IN_LOG))
-        _log.warning("Skipped %d archive(s) that cannot be unpacked, among them: %s", count, named)
-    return deliveries

@@ -1,50 +1,78 @@
-"""CSV files with headers that lie on a file system."""
+"""CSV files with headers that lie on a file system, read by the rules of ``csv_text`` whatever their size.
 
-from pyspark.sql import DataFrame, SparkSession
+Tasks read a file in blocks, as runs of lines, without knowing whether a run starts inside a quoted field. So each
+run notes how it would end in either case, and these notes alone, taken in order, tell which runs belong together.
+No task holds a whole file, and line breaks inside quotes don't keep a file from being split.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starmart.sources.csv_text import OPEN_QUOTE, Binding, parse_csv
+from starmart.operators.joins import union_all
+from starmart.sources.csv_text import ENDS_IN_QUOTES, HEADER, header_of
+from starmart.storage.scratch import Scratch
+
+# A prime, so that records with a fixed number of lines don't straddle every border between runs.
+LINES_PER_RUN = 4099
+
+_FILE = ["source", "file"]
+_PLACE = ["block", "run"]
 
-LARGE_FILE_BYTES = 128 << 20
 
+def _concatenated(text: Column, *order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))["text"], "").alias("text")
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Say whether some file is too large for one task and every line is a whole record."""
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    if sizes.where(F.col("length") > LARGE_FILE_BYTES).count() == 0:
-        return False
-    return spark.read.text(path).where(F.col("value").contains('"') & F.col("value").rlike(OPEN_QUOTE)).isEmpty()
 
+def _runs(spark: SparkSession, paths: Mapping[str, str], lines_per_run: int) -> DataFrame:
+    """Return each run, and whether it ends inside quotes if it starts outside (``opens``) or inside (``stays``)."""
+    lines = union_all(
+        spark.read.text(path, lineSep="\n").select(
+            F.lit(source).alias("source"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            "value",
+        )
+        for source, path in paths.items()
+    )
+    by_run = lines.withColumn("run", F.expr(f"line DIV {lines_per_run}")).groupBy(*_FILE, *_PLACE)
+    quoted = F.col("text").contains('"')
+    return by_run.agg(_concatenated(F.concat("value", F.lit("\n")), "line")).withColumns(
+        {
+            "opens": quoted & F.col("text").rlike(ENDS_IN_QUOTES),
+            "stays": ~quoted | F.concat(F.lit('"'), "text").rlike(ENDS_IN_QUOTES),
+            "filled": header_of("text") != "",
+        }
+    )
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    *,
-    multiline: bool | None = None,
-    fail_fast: bool = False,
-    timestamp_format: str | None = None,
+
+def _piece_numbers(runs: DataFrame) -> DataFrame:
+    """Number the pieces of each file, a new one at every run that starts outside quotes, and mark the header's."""
+    in_order = Window.partitionBy(*_FILE).orderBy(*_PLACE)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # A run ends alike in both cases, or ends as it starts, or flips. So count the flips since the last of the first kind.
+    settled = F.expr("last(if(opens = stays, int(opens) + flips, NULL), true)").over(earlier)
+    return (
+        runs.withColumn("flips", F.expr("count_if(opens AND NOT stays)").over(earlier))
+        .withColumn("outside", (F.zeroifnull(settled) + F.col("flips")) % 2 == 0)
+        .withColumn("piece_no", F.count_if("outside").over(in_order))
+        .withColumn("first_filled", F.expr("min(if(filled, piece_no, NULL))").over(in_order))
+        .selectExpr(*_FILE, *_PLACE, "piece_no", "piece_no <=> first_filled AS has_header")
+    )
+
+
+def read_pieces(
+    spark: SparkSession, paths: Mapping[str, str], scratch: Scratch, lines_per_run: int = LINES_PER_RUN
 ) -> DataFrame:
-    """Scan CSV files of any size under a declared schema, binding fields by position.
-
-    Args:
-        multiline: Whether quoted fields may hold line breaks. Only without them can Spark split one
-            file over several tasks, so large files are first searched for any, unless you say.
-        fail_fast: Fail on a header that differs from the schema or on a malformed record. By default
-            the header is skipped unread and a bad field becomes null.
-        timestamp_format: Pattern of the timestamps, where they aren't ISO 8601.
+    """Return rows of ``source``, ``header`` and a ``piece`` of whole records, from each source's file or folder.
+
+    A file is read as if its last line ended in a line feed.
     """
-    if multiline is None:
-        multiline = not _should_split(spark, path)
-    reader = spark.read.schema(schema).options(header=True, escape='"', multiLine=multiline)
-    if fail_fast:
-        reader = reader.options(mode="FAILFAST", enforceSchema=False)
-    if timestamp_format:
-        reader = reader.options(timestampFormat=timestamp_format, timestampNTZFormat=timestamp_format)
-    return reader.csv(path)
-
-
-def read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Scan CSV files whose layouts differ, binding fields by name. Each file must fit in a task's memory."""
-    return parse_csv(spark.read.text(path, wholetext=True).toDF("content"), schema, Binding.HEADER)
+    runs = scratch.keep(_runs(spark, paths, lines_per_run))
+    by_piece = runs.join(_piece_numbers(runs), [*_FILE, *_PLACE]).groupBy(*_FILE, "piece_no", "has_header")
+    pieces = by_piece.agg(_concatenated(F.col("text"), *_PLACE))
+    headers = pieces.where("has_header").groupBy(*_FILE).agg(F.max(header_of("text")).alias("header"))
+    body = F.when(F.col("has_header"), F.regexp_replace("text", HEADER, "")).otherwise(F.col("text"))
+    return pieces.join(headers, _FILE, "left").select("source", "header", body.alias("piece"))

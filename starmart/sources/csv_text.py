@@ -8,6 +8,7 @@ very large file doesn't leave all its parsing to one task.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ _TYPICAL_RECORD_SIZE = 100
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 HEADER = rf"\A\uFEFF?(?:\r?\n)*+({RECORD})"
-OPEN_QUOTE = rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
+ENDS_IN_QUOTES = rf'\A(?:{_FIELD}(?:,|\r?\n))*+"(?:[^"]++|"")*+\z'
 _NON_EMPTY_RECORD = rf"(?!\r?\n|\z){RECORD}"
 
 
@@ -34,6 +35,21 @@ class Binding(StrEnum):
     POSITION = "position"
 
 
+@dataclass(frozen=True)
+class ParserOptions:
+    """How the files of one source are read.
+
+    Attributes:
+        time_formats: The only forms that a time may have; see ``parse_field``.
+        fail_fast: Refuse the source if a record has more or fewer fields than its header, or a field that is
+            neither empty nor parsable. Otherwise such fields become null.
+    """
+
+    binding: Binding = Binding.POSITION
+    time_formats: Sequence[str] = ()
+    fail_fast: bool = False
+
+
 def header_of(content: str) -> Column:
     """Return the first record of a file, which is empty for an empty file."""
     return F.regexp_extract(content, HEADER, 1)
@@ -74,32 +90,45 @@ def header_names(header: str) -> Column:
     return F.transform(split_fields(header), lambda name: F.lower(F.trim(name)))
 
 
-def bind_records(pieces: DataFrame, schema: StructType, binding: Binding) -> tuple[DataFrame, list[Column]]:
-    """Split pieces into records and say where the text of each declared column is found.
+def field_positions(schema: StructType, binding: Binding) -> Column:
+    """Return where each declared column lies among the fields of a file with these ``names``, or -1."""
+    if Binding(binding) is Binding.POSITION:
+        return F.lit(list(range(len(schema))))
+    return F.array(*(F.array_position("names", name.lower()).cast("int") - 1 for name in schema.names))
 
-    Returns one row per record with its ``fields``, and one text expression per declared column.
-    A piece without records leaves a row with null ``record`` and ``fields``.
-    """
-    positions = range(len(schema))
-    if Binding(binding) is Binding.HEADER:
-        found = (F.array_position("names", name.lower()).cast("int") - 1 for name in schema.names)
-        pieces = pieces.withColumn("names", header_names("header")).withColumn("positions", F.array(*found))
-        positions = [F.get("positions", index) for index in positions]
-    records = pieces.withColumn("record", F.explode_outer(split_records("piece")))
+
+def split_pieces(pieces: DataFrame, positions: Column) -> DataFrame:
+    """Return one row per ``record`` with its ``fields``. A piece without records leaves a row with nulls for both."""
+    bound = pieces.withColumn("names", header_names("header")).withColumn("positions", positions)
+    records = bound.withColumn("record", F.explode_outer(split_records("piece")))
     # Coming out of a generator, the fields are split once and not again for every filter on one of them.
-    fields = F.explode(F.array(split_fields("record")))
-    return records.withColumn("fields", fields), [F.get("fields", at) for at in positions]
+    return records.withColumn("fields", F.explode(F.array(split_fields("record"))))
+
+
+def _text(column_no: int) -> Column:
+    return F.expr(f"get(fields, get(positions, {column_no}))")
+
+
+def typed_columns(schema: StructType, time_formats: Sequence[str] = ()) -> list[Column]:
+    """Convert the declared columns of split records; a missing, empty or unparsable field becomes null."""
+    return [parse_field(_text(no), field.dataType, time_formats).alias(field.name) for no, field in enumerate(schema)]
+
+
+def is_ragged() -> Column:
+    """Say whether a split record has more or fewer fields than its header."""
+    return F.array_size("fields") != F.array_size("names")
 
 
-def typed_columns(texts: Sequence[Column], schema: StructType) -> list[Column]:
-    """Convert one text per declared column; a missing, empty or unparsable field becomes null."""
-    return [parse_field(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)]
+def is_unparsable(schema: StructType, row: Column) -> Column:
+    """Say whether a split record has text in a column that is null in its typed ``row``."""
+    lost = ((_text(no) != "") & row[name].isNull() for no, name in enumerate(schema.names))
+    return F.array_contains(F.array(*lost), True)
 
 
 def parse_pieces(pieces: DataFrame, schema: StructType, binding: Binding, keep: Sequence[str]) -> DataFrame:
     """Return one typed row per record of the pieces, after their ``keep`` columns."""
-    records, texts = bind_records(pieces, schema, binding)
-    return records.where(F.isnotnull("record")).select(*keep, *typed_columns(texts, schema))
+    records = split_pieces(pieces, field_positions(schema, binding))
+    return records.where(F.isnotnull("record")).select(*keep, *typed_columns(schema))
 
 
 def parse_csv(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.joins import union_all
-from starmart.sources.csv_text import Binding, bind_records, cut_into_pieces, header_names, header_of, typed_columns
+from starmart.sources import csv_text
+from starmart.sources.csv_text import Binding, cut_into_pieces, header_names, header_of
 from starmart.storage.scratch import Scratch
 from starmart.storage.sinks import write_tables
 from starmart.table_sets import for_each_table
@@ -21,17 +22,14 @@ class RejectedFilesError(ValueError):
 
 def inspect_records(files: DataFrame, schema: StructType) -> DataFrame:
     """Return each record's typed ``row`` and defects; a file without records leaves a row with a null ``row``."""
-    records, texts = bind_records(cut_into_pieces(files, _FILE), schema, Binding.HEADER)
-    typed = records.withColumn("row", F.when(F.isnotnull("record"), F.struct(*typed_columns(texts, schema))))
-    declared = F.array(*(F.lit(name.lower()) for name in schema.names))
-    lost = [(text != "") & F.col("row")[name].isNull() for text, name in zip(texts, schema.names)]
-    ragged = F.array_size("fields") != F.array_size("names")
+    records = csv_text.split_pieces(cut_into_pieces(files, _FILE), csv_text.field_positions(schema, Binding.HEADER))
+    typed = records.withColumn("row", F.when(F.isnotnull("record"), F.struct(*csv_text.typed_columns(schema))))
     return typed.select(
         *_FILE,
         "row",
-        (F.col("names") == declared).alias("header_ok"),
-        ragged.alias("ragged"),
-        (~ragged & F.array_contains(F.array(*lost), True)).alias("unparsable"),
+        (F.col("names") == F.lit([name.lower() for name in schema.names])).alias("header_ok"),
+        csv_text.is_ragged().alias("ragged"),
+        (~csv_text.is_ragged() & csv_text.is_unparsable(schema, F.col("row"))).alias("unparsable"),
     )
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.sources.archives import read_zip_files, unpack_archives
-from starmart.sources.csv_files import read_csv, read_csv_by_header
+from starmart.sources.csv_files import read_pieces
+from starmart.sources.csv_text import Binding, ParserOptions
 from starmart.sources.exports import export_name
+from starmart.sources.typed_rows import rows_of, store_typed
 from starmart.storage.scratch import Scratch
 from starmart.table_sets import Tables
 
@@ -29,6 +31,11 @@ class SourceFormat(StrEnum):
     PARQUET = "parquet"
     """``raw_<source>.parquet`` for each source."""
 
+    @property
+    def binding(self) -> Binding:
+        """How fields find their columns, unless a source has parser options of its own."""
+        return Binding.HEADER if self is SourceFormat.CSV_BY_HEADER else Binding.POSITION
+
 
 class Loaded(NamedTuple):
     """The sources by name and, if they came in archives, the list of those that could not be unpacked."""
@@ -43,31 +50,34 @@ class SourceLocation:
 
     Attributes:
         file_names: The file or archive member of each source whose name isn't the format's usual one.
+        parsers: How the CSV text of a source is read, in any of the formats that hold such text.
     """
 
     path: str
     format: SourceFormat = SourceFormat.CSV
     file_names: Mapping[str, str] = field(default_factory=dict)
+    parsers: Mapping[str, ParserOptions] = field(default_factory=dict)
 
     def load(self, spark: SparkSession, schemas: Mapping[str, StructType], scratch: Scratch) -> Loaded:
-        """Read every declared source. A missing file is an error, whereas an archive may lack members."""
-        if unknown := self.file_names.keys() - schemas.keys():
-            raise ValueError(f"File names are given for sources that are not declared: {sorted(unknown)}")
-        match SourceFormat(self.format):
-            case SourceFormat.ZIP:
-                archives = read_zip_files(spark, self.path)
-            case SourceFormat.ARCHIVE_TABLE:
-                archives = spark.read.parquet(self.path)
-            case _:
-                return Loaded({name: self._read(spark, name, schema) for name, schema in schemas.items()})
-        deliveries = unpack_archives(archives, schemas, scratch, self.file_names)
+        """Read every declared source. A missing file is an error, whereas an archive may lack members.
+
+        Raises:
+            MalformedRecordError: If a source whose parser fails fast has such a record.
+        """
+        if unknown := {*self.file_names, *self.parsers} - schemas.keys():
+            raise ValueError(f"Options are given for sources that are not declared: {sorted(unknown)}")
+        form = SourceFormat(self.format)
+        if form is SourceFormat.PARQUET:
+            paths = {name: self._file(name, f"{export_name(name)}.parquet") for name in schemas}
+            return Loaded({name: spark.read.schema(schemas[name]).parquet(path) for name, path in paths.items()})
+        parsers = dict.fromkeys(schemas, ParserOptions(form.binding)) | dict(self.parsers)
+        if form in (SourceFormat.CSV, SourceFormat.CSV_BY_HEADER):
+            pieces = read_pieces(spark, {name: self._file(name, f"{name}.csv") for name in schemas}, scratch)
+            stored = store_typed(pieces, schemas, parsers, scratch)
+            return Loaded({name: rows_of(stored, name) for name in schemas})
+        archives = read_zip_files(spark, self.path) if form is SourceFormat.ZIP else spark.read.parquet(self.path)
+        deliveries = unpack_archives(archives, schemas, scratch, self.file_names, parsers)
         return Loaded(deliveries.sources, deliveries.unreadable)
 
-    def _read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        if self.format == SourceFormat.PARQUET:
-            return spark.read.schema(schema).parquet(self._file(name, f"{export_name(name)}.parquet"))
-        read = read_csv_by_header if self.format == SourceFormat.CSV_BY_HEADER else read_csv
-        return read(spark, self._file(name, f"{name}.csv"), schema)
-
     def _file(self, source: str, usual_name: str) -> str:
         return f"{self.path}/{self.file_names.get(source, usual_name)}"

@@ -1,19 +1,24 @@
 """Reading the delivered CSV files and archives of an export folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.profiling.columns import column_counts
-from starmart.sources.archives import unpack_archives
+from starmart.sources.archives import Deliveries, unpack_archives
 from starmart.sources.csv_text import Binding, parse_csv
 from starmart.sources.enforcement import enforce_schemas, header_layouts
 from starmart.sources.exports import read_feed
 from starmart.sources.schemas import SOURCE_SCHEMAS
 from starmart.storage.scratch import Scratch, new_folder
+from starmart.storage.sinks import write_table
 
 # The sources that also arrive as loose files.
 FILE_SCHEMAS = {name: SOURCE_SCHEMAS[name] for name in ("orders", "order_items")}
 
+_log = logging.getLogger(__name__)
+
 
 def _parse_files(spark: SparkSession, data_dir: str, source: str, binding: Binding) -> DataFrame:
     files = read_feed(spark, data_dir, "csv_files").where(F.col("source_name") == source)
@@ -46,13 +51,22 @@ def csv_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_layouts(read_feed(spark, data_dir, "csv_files"), FILE_SCHEMAS)
 
 
+def _unpack(spark: SparkSession, data_dir: str, *sources: str) -> Deliveries:
+    """Unpack sources from all archives, and write the list of those that cannot be unpacked."""
+    schemas = {name: SOURCE_SCHEMAS[name] for name in sources}
+    deliveries = unpack_archives(read_feed(spark, data_dir, "source_archives"), schemas, Scratch(spark))
+    report = new_folder(spark, "unreadable_archives")
+    if count := write_table(deliveries.unreadable, report).count():
+        _log.warning("Skipped %d archive(s) that cannot be unpacked. They are listed in %s", count, report)
+    return deliveries
+
+
 def scan_zipped_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the customers out of all archives, each row with the archive that brought it."""
-    archives = read_feed(spark, data_dir, "source_archives")
-    return unpack_archives(archives, {"customers": SOURCE_SCHEMAS["customers"]}, Scratch(spark)).tagged["customers"]
+    return _unpack(spark, data_dir, "customers").tagged["customers"]
 
 
 def load_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the seven sources from all archives and count the rows, nulls and values of each column."""
-    deliveries = unpack_archives(read_feed(spark, data_dir, "source_archives"), SOURCE_SCHEMAS, Scratch(spark))
+    deliveries = _unpack(spark, data_dir, *SOURCE_SCHEMAS)
     return column_counts(deliveries.sources).withColumnRenamed("table_name", "source_name")

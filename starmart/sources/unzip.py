@@ -33,15 +33,27 @@ def _end_of_whole_records(text: str) -> int:
     return _WHOLE_RECORDS.match(text).end() if '"' in text else text.rfind("\n") + 1
 
 
+def _whole_records(text: TextIO, piece_size: int) -> Iterator[str]:
+    """Cut a stream between records. Blocks end with a line, so what is left over of one ends inside quotes."""
+    left_over = []
+    while block := text.read(piece_size) + text.readline():
+        reopened = '"' if left_over else ""
+        end = max(_end_of_whole_records(reopened + block) - len(reopened), 0)
+        if end:
+            yield "".join([*left_over, block[:end]])
+            left_over = []
+        if end < len(block):
+            left_over.append(block[end:])
+    yield "".join(left_over)
+
+
 def cut_stream(text: TextIO, piece_size: int = PIECE_SIZE) -> Iterator[tuple[str, str]]:
-    """Yield ``(header, piece)`` for a CSV stream, holding little more than one piece in memory."""
-    header, rest, more = "", "", True
-    while more:
-        block = text.read(piece_size)
-        more = len(block) == piece_size
-        rest += block
-        end = _end_of_whole_records(rest) if more else len(rest)
-        piece, rest = rest[:end], rest[end:]
+    """Yield ``(header, piece)`` for a CSV stream whose lines end at LF, looking at each character once.
+
+    Little more than one piece is held in memory, or one record if that is longer.
+    """
+    header = ""
+    for piece in _whole_records(text, piece_size):
         if not header:
             found = _HEADER.match(piece)
             header, piece = found[1], piece[found.end() :]
@@ -66,7 +78,7 @@ def _unpack(content: bytes, members: Mapping[str, str]) -> Iterator[dict]:
     present = {source: member for source, member in members.items() if member in names}
     yield {"missing_sources": len(members) - len(present)}
     for source, member in present.items():
-        with io.TextIOWrapper(archive.open(member), "utf-8", errors="replace", newline="") as text:
+        with io.TextIOWrapper(archive.open(member), "utf-8", errors="replace", newline="\n") as text:
             for header, piece in cut_stream(text):
                 yield {"source": source, "header": header, "piece": piece}
 

@@ -10,9 +10,13 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.session import defaults
 from starmart.storage import files
 from starmart.table_sets import Tables, concurrently, for_each_table
 
+# With a file open for each of a few partitions, a task needn't sort its rows.
+_UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
+
 
 @cache
 def _temporary_root() -> tempfile.TemporaryDirectory:
@@ -62,7 +66,8 @@ class Scratch:
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute ``rows`` once and return them as a table without lineage."""
         path = self.new_path()
-        rows.write.parquet(path, partitionBy=partition_by)
+        with defaults(self._spark, _UNSORTED_PARTITIONS if partition_by else {}):
+            rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_all(self, tables: Tables) -> dict[str, DataFrame]:

@@ -80,11 +80,14 @@ def test_the_whole_job_from_files(spark, tmp_path, destination, source_format):
     assert freight in map(json.loads, lines)
 
 
-def test_skipped_archives_are_listed_beside_the_profile(spark, feeds, tmp_path, destination):
+def test_skipped_archives_are_listed_beside_the_profile_or_with_the_rejection(spark, feeds, tmp_path, destination):
     feeds["source_archives"].write.parquet(f"{tmp_path}/archives")
     places = f"{tmp_path}/archives", destination.output, destination.profile
     assert build_sales_star(spark, *places, source_format=SourceFormat.ARCHIVE_TABLE).star["fact_sales"].count() == 2
     assert bag(spark.read.json(f"{destination.profile}/unreadable_archives").select("archive_id")) == bag([[-2], [-3]])
+    with pytest.raises(StarRejectedError) as rejection:
+        build_sales_star(spark, *places, ["delivered"], source_format=SourceFormat.ARCHIVE_TABLE)
+    assert bag(rejection.value.unreadable_archives.select("archive_id")) == bag([[-2], [-3]])
 
 
 def test_a_missing_source_fails_the_run(spark, tmp_path, destination):

@@ -33,6 +33,12 @@ def test_statuses_from_a_settings_file_can_fail_the_gate(source, tmp_path, caplo
     assert not (tmp_path / "star").exists() and not (tmp_path / "profile").exists()
 
 
+def test_parser_options_reach_the_sources(source, tmp_path, caplog):
+    places = ["--source", source, "--output", f"{source}/star", "--profile", f"{source}/profile"]
+    assert main(["build", *places, "--time-format", "orders", "yyyy-MM-dd HH:mm:ss", "--fail-fast", "orders"]) == 1
+    assert "2024-02-03T11:00:00" in caplog.text and not (tmp_path / "star").exists()
+
+
 def test_a_listed_job_can_be_run(spark, exports, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "check_value_ranges" in capsys.readouterr().out

@@ -2,7 +2,9 @@
 
 import csv
 import io
+import random
 import re
+import time
 import zipfile
 import zlib
 from contextlib import suppress
@@ -13,20 +15,23 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from py4j.protocol import Py4JJavaError
 
 from starmart.plans.expected_sql import SALES_BY_PERSON
 from starmart.plans.queries import star_build
-from starmart.sources import csv_files, queries
+from starmart.sources import queries
 from starmart.sources.archives import unpack_archives
-from starmart.sources.csv_text import Binding, cut_into_pieces, parse_csv, parse_pieces
+from starmart.sources.csv_files import read_pieces
+from starmart.sources.csv_text import Binding, ParserOptions, cut_into_pieces, parse_csv, parse_pieces
 from starmart.sources.enforcement import RejectedFilesError, enforce_schemas
+from starmart.sources.locations import SourceFormat, SourceLocation
 from starmart.sources.queries import FILE_SCHEMAS
-from starmart.sources.schemas import SOURCE_SCHEMAS, declare
+from starmart.sources.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS, declare
+from starmart.sources.typed_rows import MalformedRecordError
 from starmart.sources.unzip import cut_stream
 from starmart.steps.queries import parsed_purchase_times
 from starmart.storage.scratch import Scratch
 from starmart.streaming.queries import stream_archive_ingest
+from tests import shop, support
 from tests.support import arrow_table, assert_matches_sql, bag, table
 
 TEXTS = declare(a="string", b="string")
@@ -140,7 +145,7 @@ class TestPieces:
     @settings(max_examples=12, deadline=None, derandomize=True, database=None)
     @given(st.lists(st.tuples(*[st.text('a, "\n\r\\é', max_size=6)] * 2), min_size=20), st.integers(1, 250))
     def test_any_text_survives_being_cut_anywhere(self, spark, records, piece_size):
-        written = io.StringIO(newline="")
+        written = io.StringIO(newline="\n")
         csv.writer(written).writerows([("a", "b"), *records])
         written.seek(0)
         by_spark = cut_into_pieces(table(spark, "content string", [[written.getvalue()]]), [], piece_size)
@@ -154,6 +159,11 @@ class TestPieces:
         parsed = parse_csv(table(spark, "content string", [[content]]), TEXTS)
         assert bag(parsed) == {('x"\n' * 400_000, "end"): 1, ("1", "2"): 50_000}
 
+    def test_an_unclosed_quote_takes_linear_time(self):
+        rest, started = '"' + "x,y\n" * 1_000_000, time.process_time()
+        assert list(cut_stream(io.StringIO(f"a,b\n{rest}"), piece_size=100)) == [("a,b", rest)]
+        assert time.process_time() - started < 5
+
 
 class TestArchives:
     def test_one_member(self, spark, exports, archives):
@@ -167,11 +177,18 @@ class TestArchives:
                 expected.append((source, name, len(values), values.count(None), len({*values} - {None})))
         assert bag(queries.load_sources(spark, exports)) == bag(expected)
 
-    def test_damaged_archives_are_reported_and_add_nothing(self, spark, feeds, caplog):
+    def test_damaged_archives_are_reported_and_add_nothing(self, spark, feeds):
         deliveries = unpack_archives(feeds["source_archives"], SOURCE_SCHEMAS, Scratch(spark))
         assert bag(deliveries.unreadable.select("archive_id")) == bag([[-2], [-3]])
         assert bag(deliveries.tagged["customers"].select("archive_id")) == {(-1,): 2}
-        assert "Skipped 2 archive(s)" in caplog.text
+
+    def test_every_damaged_archive_is_listed(self, spark, tmp_path, caplog):
+        # These contents are made up, and are no ZIP files.
+        damaged = [(number, "junk.zip", shop.at("2024-01-01"), b"junk") for number in range(25)]
+        pq.write_table(arrow_table(FEED_SCHEMAS["source_archives"], damaged), tmp_path / "source_archives.parquet")
+        assert queries.scan_zipped_csv(spark, str(tmp_path)).isEmpty()
+        report = spark.read.parquet(caplog.records[-1].args[-1])
+        assert sorted(row.archive_id for row in report.collect()) == list(range(25))
 
     def test_ledger_of_the_stream(self, spark, exports, archives):
         def entry(key, members):
@@ -188,21 +205,46 @@ class TestArchives:
 
 
 class TestFilesOnDisk:
-    @pytest.mark.parametrize("field", ['x,"y"', "x\ny", "x\r\ny"])
-    def test_a_large_file_is_split_only_where_that_is_safe(self, spark, tmp_path, monkeypatch, field):
-        monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1)
-        with open(tmp_path / "large file.csv", "w", newline="") as file:
-            csv.writer(file, lineterminator="\n").writerows([("a", "b"), (field, " z ")])
-        assert bag(csv_files.read_csv(spark, str(tmp_path), TEXTS)) == bag([(field, " z ")])
-
-    def test_a_moved_column_is_followed_or_refused(self, spark, tmp_path):
-        (tmp_path / "moved.csv").write_text("b,a\n1,2\n")
-        assert bag(csv_files.read_csv_by_header(spark, str(tmp_path), TEXTS)) == bag([("2", "1")])
-        with pytest.raises(Py4JJavaError, match="does not conform"):
-            csv_files.read_csv(spark, str(tmp_path), TEXTS, fail_fast=True).collect()
-
-    def test_times_in_a_format_of_their_own(self, spark, tmp_path):
-        (tmp_path / "times.csv").write_text("at\n31/01/2024 10:00\n31/02/2024 10:00\n")
-        schema = declare(at="timestamp_ntz")
-        times = csv_files.read_csv(spark, str(tmp_path), schema, timestamp_format="dd/MM/yyyy HH:mm")
-        assert bag(times) == bag([[datetime(2024, 1, 31, 10)], [None]])
+    SCHEMA = declare(name="string", amount="double", at="timestamp_ntz")
+
+    def load(self, spark, folder, text: str, form: SourceFormat, **options) -> list:
+        (folder / "rows.csv").write_bytes(text.encode())
+        (folder / "delivery.zip").write_bytes(shop.zipped({"rows.csv": text}))
+        location = SourceLocation(str(folder), form, parsers={"rows": ParserOptions(**options)} if options else {})
+        return location.load(spark, {"rows": self.SCHEMA}, Scratch(spark)).sources["rows"].collect()
+
+    @pytest.mark.parametrize("form", [SourceFormat.CSV, SourceFormat.CSV_BY_HEADER, SourceFormat.ZIP])
+    def test_every_format_has_the_same_rules(self, spark, tmp_path, form):
+        text = '\N{BOM}\r\nname,amount,at\nx,12d,2023\r\n   \np\rq,NaN,2024-03-10 02:30:00\r\n\n"a\r\n\nb",1e1'
+        assert bag(self.load(spark, tmp_path, text, form)) == bag(
+            [("x", None, None), ("   ", None, None), ("p\rq", None, datetime(2024, 3, 10, 2, 30)), ("a\r\n\nb", 10, None)]
+        )
+
+    @pytest.mark.parametrize("lines_per_run", [1, 7])
+    def test_files_may_be_split_anywhere(self, spark, tmp_path, lines_per_run):
+        draw = random.Random(lines_per_run)
+        headers = ["a,b\n", '\n\n"x\ny",b,a\r\n', "b\n", ""]
+        texts = [header + "".join(draw.choices('aa,,"\n\n\r é', k=900)) + "\n" for header in headers]
+        for number, text in enumerate([*texts, ""]):
+            (tmp_path / f"part {number}.csv").write_bytes(text.encode())
+        with support.settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+            pieces = read_pieces(spark, {"rows": str(tmp_path)}, Scratch(spark), lines_per_run)
+        whole = parse_csv(table(spark, "content string", zip(texts)), TEXTS)
+        assert bag(parse_pieces(pieces, TEXTS, Binding.HEADER, keep=[])) == bag(whole)
+
+    def test_times_must_have_one_of_the_declared_formats(self, spark, tmp_path):
+        times = {
+            "10/03/2024 02:30": datetime(2024, 3, 10, 2, 30),
+            "2024-01-31T10:00:05": datetime(2024, 1, 31, 10, 0, 5),
+            **dict.fromkeys(["31/02/2024 10:00", "1/2/2024 10:00", "2024-01-31", "2024-01-31t10:00:05", "01/01/2024 24:00"]),
+        }
+        text = "at,name\n" + "".join(f"{written},{written}\n" for written in times)
+        formats = ["dd/MM/yyyy HH:mm", "yyyy-MM-dd'T'HH:mm:ss"]
+        rows = self.load(spark, tmp_path, text, SourceFormat.CSV, binding=Binding.HEADER, time_formats=formats)
+        assert {row.name: row.at for row in rows} == times
+
+    @pytest.mark.parametrize(("record", "form"), [("y,1", SourceFormat.CSV), ("y,12d,", SourceFormat.ZIP)])
+    def test_failing_fast(self, spark, tmp_path, record, form):
+        assert self.load(spark, tmp_path, "name,amount,at\nx,,\n", form, fail_fast=True) == [("x", None, None)]
+        with pytest.raises(MalformedRecordError, match=record):
+            self.load(spark, tmp_path, f"name,amount,at\nx,,\n{record}\n", form, fail_fast=True)
