@@ -50,9 +50,15 @@ class DailySummary:
         self._summary.create(self._contributions(orders.withColumn("sign", F.lit(1))))
 
     def refresh(self, updates: DataFrame, batch_id: int) -> None:
-        """Apply one batch of order changes. Rerun a stopped batch under its id before going on to a higher one."""
+        """Apply one batch of order changes. Rerun a stopped batch under its id before going on to a higher one.
+
+        Raises:
+            ValueError: If a batch brings changes after one with a higher id has moved the totals. Nothing changes.
+        """
 
         def move(changes: DataFrame) -> None:
+            if batch_id < (last := self._summary.last_batch()):
+                raise ValueError(f"Batch {batch_id} comes after batch {last}; give it a higher id.")
             leaving = self._orders.read().join(changes, "order_id", "left_semi").withColumn("sign", F.lit(-1))
             entering = surviving_orders(changes).withColumn("sign", F.lit(1))
             self._summary.add(self._contributions(leaving.unionByName(entering)), batch_id)

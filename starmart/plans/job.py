@@ -1,13 +1,12 @@
 """The build job for any model: load, build, gate, profile and write.
 
-Every table is computed once, into the shared scratch folder. The gate and the profile read single
-columns from there, and only tables that passed are copied to the output, so what is published is
-exactly what was checked.
+Every table is written once, into the shared scratch folder. The gate and the profile read single
+columns from there, and only the files of tables that passed are moved to the output, so what is
+published is exactly what was checked.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
@@ -15,17 +14,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans.model import Model
+from starmart.plans.model import Dimension, Fact, Model
 from starmart.profiling.measures import measure_profile
 from starmart.quality.gate import QualityGateError, enforce, quality_report, with_broken_rules
+from starmart.session import defaults
 from starmart.sources.locations import SourceLocation
 from starmart.storage import files
-from starmart.storage.scratch import Scratch, materialize
-from starmart.storage.sinks import write_json, write_tables
+from starmart.storage.scratch import UNSORTED_PARTITIONS, Scratch, materialize
+from starmart.storage.sinks import move_table, write_json, write_table, write_tables
 from starmart.table_sets import Tables, concurrently, for_each_table
 
 STATUS_FILE = "_status"
-_WRITING, _COMPLETE = "writing", "complete"
+_WRITING, _CLEARING, _MOVING, _COMPLETE = "writing", "clearing", "moving", "complete"
+# Where the next versions of a stored star's tables wait until all of them are complete.
+_NEXT = "_next"
 
 _log = logging.getLogger(__name__)
 
@@ -84,26 +86,42 @@ class IncompleteStarError(RuntimeError):
     """A stored star may mix the tables of two runs, because the later one hasn't finished."""
 
 
-def _stage(model: Model, sources: Tables, scratch: Scratch, reject: bool) -> tuple[Tables, Tables]:
-    """Compute each table of a model once. Returns the star and, with ``reject``, the fact rows set aside."""
-    dimensions = model.build_dimensions(sources, scratch.keep_all)
-    facts = model.build_facts(sources, dimensions)
-    sifted = [fact for fact in model.facts if reject and fact.reject]
-    for fact in sifted:
-        checked = with_broken_rules(facts[fact.name], {**sources, **dimensions}, fact.reject, scratch)
-        facts[fact.name] = checked.withColumn("reason", F.get("broken_rules", 0)).drop("broken_rules")
-    facts = scratch.keep_all(facts)
-    accepted = {fact.name: facts[fact.name].where("reason IS NULL").drop("reason") for fact in sifted}
-    rejected = {fact.name: facts[fact.name].where("reason IS NOT NULL") for fact in sifted}
-    return dimensions | facts | accepted, rejected
+def _sift(fact: Fact, rows: DataFrame, parents: Tables, scratch: Scratch, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the rows that a fact accepts to ``path``. Returns them and the rejected rows with their ``reason``."""
+    spark, sifted = rows.sparkSession, scratch.new_path()
+    checked = with_broken_rules(rows, parents, fact.reject, scratch)
+    judged = checked.selectExpr("*", "size(broken_rules) > 0 AS rejected", "get(broken_rules, 0) AS reason")
+    judged = judged.drop("broken_rules")
+    with defaults(spark, UNSORTED_PARTITIONS):
+        judged.write.parquet(sifted, partitionBy=["rejected", "reason"])
+    files.make_folder(spark, path)
+    for without_reason in files.names_matching(spark, f"{sifted}/rejected=false/*"):
+        files.move_data_files(spark, f"{sifted}/rejected=false/{without_reason}", path)
+    return spark.read.schema(rows.schema).parquet(path), spark.read.schema(judged.schema).parquet(sifted).drop("rejected")
 
 
-@contextmanager
-def rewriting(spark: SparkSession, output: str) -> Iterator[None]:
-    """Mark a stored star as incomplete until the block has run to its end."""
-    files.write_text(spark, f"{output}/{STATUS_FILE}", _WRITING)
-    yield
-    files.write_text(spark, f"{output}/{STATUS_FILE}", _COMPLETE)
+def _stage(model: Model, sources: Tables, scratch: Scratch, folder: str, reject: bool) -> tuple[Tables, Tables]:
+    """Write each table of a model below ``folder``. Returns the star and, with ``reject``, the rows set aside."""
+    dimensions = model.build_dimensions(sources, partial(write_tables, folder=folder))
+    declared, rejected = {fact.name: fact for fact in model.facts}, {}
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        if not (reject and declared[name].reject):
+            return write_table(rows, f"{folder}/{name}")
+        accepted, rejected[name] = _sift(declared[name], rows, {**sources, **dimensions}, scratch, f"{folder}/{name}")
+        return accepted
+
+    return dimensions | for_each_table(model.build_facts(sources, dimensions), store), rejected
+
+
+def _status(spark: SparkSession, output: str) -> list[str]:
+    """Return what is being done to a stored star, followed by the tables that it is done to."""
+    path = f"{output}/{STATUS_FILE}"
+    return files.read_text(spark, path).split("\n") if files.exists(spark, path) else [_COMPLETE]
+
+
+def _set_status(spark: SparkSession, output: str, *lines: str) -> None:
+    files.write_text(spark, f"{output}/{STATUS_FILE}", "\n".join(lines))
 
 
 def publish(
@@ -123,19 +141,28 @@ def publish(
     spark = next(iter(sources.values())).sparkSession
     with Scratch(spark) as scratch:
         on_stage(Stage.BUILD)
-        star, rejected = _stage(model, sources, scratch, reject=destination.quarantine is not None)
+        staging = scratch.new_path()
+        star, rejected = _stage(model, sources, scratch, staging, reject=destination.quarantine is not None)
+
+        def move(tables: Sequence[Dimension | Fact]) -> dict[str, DataFrame]:
+            staged = {table.name: star[table.name] for table in tables}
+            return for_each_table(
+                staged, lambda name, rows: move_table(rows, f"{staging}/{name}", f"{destination.output}/{name}")
+            )
+
         on_stage(Stage.GATE)
         _gate(model, sources, star)
-        with rewriting(spark, destination.output):
-            on_stage(Stage.WRITE_DIMENSIONS)
-            dimensions = write_tables({table.name: star[table.name] for table in model.dimensions}, destination.output)
-            on_stage(Stage.WRITE_FACTS)
-            facts, profiles, quarantined = concurrently(
-                spark,
-                lambda: write_tables({table.name: star[table.name] for table in model.facts}, destination.output),
-                lambda: _write_profiles(model, star, destination.profile),
-                lambda: write_tables(rejected, destination.quarantine),
-            )
+        _set_status(spark, destination.output, _WRITING)
+        on_stage(Stage.WRITE_DIMENSIONS)
+        dimensions = move(model.dimensions)
+        on_stage(Stage.WRITE_FACTS)
+        facts = move(model.facts)
+        profiles, quarantined = concurrently(
+            spark,
+            lambda: _write_profiles(model, facts, destination.profile),
+            lambda: write_tables(rejected, destination.quarantine),
+        )
+        _set_status(spark, destination.output, _COMPLETE)
     return Publication(dimensions | facts, profiles, quarantined)
 
 
@@ -182,7 +209,31 @@ def read_star(spark: SparkSession, model: Model, output: str) -> dict[str, DataF
     Raises:
         IncompleteStarError: While a run is writing to it, or after one has stopped halfway.
     """
-    status = f"{output}/{STATUS_FILE}"
-    if files.exists(spark, status) and files.read_text(spark, status) != _COMPLETE:
+    if _status(spark, output) != [_COMPLETE]:
         raise IncompleteStarError(f"The last run into {output} has not finished; wait for it or run it again.")
     return {name: spark.read.parquet(f"{output}/{name}") for name in model.table_names}
+
+
+def _finish_alteration(spark: SparkSession, output: str) -> None:
+    """Put complete next versions in the place of their tables. Each step can be repeated after a stop."""
+    step, *names = _status(spark, output)
+    if step == _CLEARING:
+        write_tables({name: spark.read.parquet(f"{output}/{_NEXT}/{name}").limit(0) for name in names}, output)
+        _set_status(spark, output, _MOVING, *names)
+    if step in (_CLEARING, _MOVING):
+        for name in names:
+            files.move_data_files(spark, f"{output}/{_NEXT}/{name}", f"{output}/{name}")
+        _set_status(spark, output, _COMPLETE)
+
+
+def alter_star(spark: SparkSession, model: Model, output: str, change: Callable[[Tables], Tables]) -> Tables:
+    """Add or replace the tables that ``change`` makes from a stored star, and return them as stored.
+
+    They are written beside the star, which stays readable and whole until all of them are complete. If the
+    switch that follows is stopped, the next alteration finishes it, so no stop loses a table.
+    """
+    _finish_alteration(spark, output)
+    changed = write_tables(change(read_star(spark, model, output)), f"{output}/{_NEXT}")
+    _set_status(spark, output, _CLEARING, *changed)
+    _finish_alteration(spark, output)
+    return {name: spark.read.schema(table.schema).parquet(f"{output}/{name}") for name, table in changed.items()}

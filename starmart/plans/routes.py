@@ -6,10 +6,10 @@ from starmart.functions.geo import great_circle_km
 from starmart.operators.joins import join_splittable
 from starmart.operators.keys import integer_pair_key
 from starmart.plans.facts import with_attributes
-from starmart.plans.job import read_star, rewriting
+from starmart.plans.job import alter_star
 from starmart.plans.retail import retail_model
 from starmart.storage.scratch import Scratch
-from starmart.storage.sinks import write_table
+from starmart.table_sets import Tables
 
 ROUTE = ("seller_zip_prefix", "customer_zip_prefix")
 
@@ -26,19 +26,19 @@ def with_distance(rows: DataFrame, dim_geography: DataFrame) -> DataFrame:
     return located.select(*rows.columns, distance.alias("distance_km"))
 
 
-def add_route_dimension(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+def _with_routes(star: Tables, scratch: Scratch) -> Tables:
+    fact = star["fact_sales"].drop("route_key")
+    addressed = with_attributes({**star, "fact_sales": fact}, ["dim_seller", "dim_customer"])
+    routed = scratch.keep(addressed.select(*fact.columns, *ROUTE, integer_pair_key(*ROUTE).alias("route_key")))
+    routes = routed.select(*ROUTE, "route_key").dropna().distinct()
+    return {"dim_route": with_distance(routes, star["dim_geography"]), "fact_sales": routed.drop(*ROUTE)}
+
+
+def add_route_dimension(spark: SparkSession, output: str) -> Tables:
     """Write ``dim_route`` beside a stored star's dimensions and give its fact a ``route_key``.
 
     A route leads from a seller's zip prefix to a customer's, and the key is null if either is unknown.
-    All other tables, rows and keys stay as they are. Returns the two written tables. A stop while the fact
-    is rewritten leaves the star marked as incomplete, and it must be built again.
+    All other tables, rows and keys stay as they are. Returns the two written tables. After a stop, run it again.
     """
-    star = read_star(spark, retail_model(), output)
-    fact = star["fact_sales"].drop("route_key")
-    addressed = with_attributes({**star, "fact_sales": fact}, ["dim_seller", "dim_customer"])
     with Scratch(spark) as scratch:
-        routed = scratch.keep(addressed.select(*fact.columns, *ROUTE, integer_pair_key(*ROUTE).alias("route_key")))
-        routes = routed.select(*ROUTE, "route_key").dropna().distinct()
-        dim_route = write_table(with_distance(routes, star["dim_geography"]), f"{output}/dim_route")
-        with rewriting(spark, output):
-            return {"dim_route": dim_route, "fact_sales": write_table(routed.drop(*ROUTE), f"{output}/fact_sales")}
+        return alter_star(spark, retail_model(), output, lambda star: _with_routes(star, scratch))

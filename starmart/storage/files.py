@@ -21,6 +21,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def on_one_file_system(spark: SparkSession, first: str, second: str) -> bool:
+    """Say whether a file can get from one path to the other by being renamed."""
+    return locate(spark, first)[0].getUri().equals(locate(spark, second)[0].getUri())
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of one table's folder into another's."""
+    file_system, folder = locate(spark, source)
+    for status in file_system.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("part-") and not file_system.rename(status.getPath(), locate(spark, f"{target}/{name}")[1]):
+            raise OSError(f"{name} could not be moved from {source} to {target}")
+
+
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     """Return the names of the files and folders that match a glob pattern."""
     file_system, location = locate(spark, pattern)

@@ -6,12 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_null_safe
+from starmart.operators.joins import join_null_safe, may_match
 from starmart.storage import files
 from starmart.storage.scratch import Scratch
 from starmart.storage.tables import AppendTable, BatchTable
 
-MAX_CHANGE_SETS = 20
+# How many merges a table that nobody attends to, such as a stream's, takes before it compacts itself.
+UNATTENDED_MERGES = 50
 NO_BATCH = -1
 
 
@@ -26,18 +27,20 @@ class MergeTable:
 
     Late changes reach every period of a table, so rewriting the partitions that a batch touches would
     rewrite nearly all of it. A merge therefore writes just its own rows, and takes effect all at once
-    through an empty marker file; one that stops before that has no effect. Every ``MAX_CHANGE_SETS``
-    merges are folded into a new snapshot. Snapshots take turns in two folders, so the one being
-    overwritten is never the current one. There must be only one writer at a time.
+    through an empty marker file; one that stops before that has no effect. ``compact`` folds the
+    merges into a new snapshot. Snapshots take turns in two folders, so the one being overwritten is
+    never the current one. There must be only one writer at a time.
 
     Args:
         key: Columns that say which rows a change replaces. Keys may repeat or hold nulls.
+        compact_every: Compact after so many merges. By default the caller says when to rewrite the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_every: int | None = None):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self._compact_every = compact_every
 
     def exists(self) -> bool:
         """Say whether the table has been created."""
@@ -112,7 +115,7 @@ class MergeTable:
         if beforehand:
             beforehand(written.drop("deletes"))
         self._mark(commit)
-        if commit.change_sets >= MAX_CHANGE_SETS:
+        if self._compact_every and commit.change_sets >= self._compact_every:
             self.compact()
 
     def _commits(self) -> list[_Commit]:
@@ -145,7 +148,7 @@ class TotalsTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, group: Sequence[str], empty_if: str = "false"):
-        self._table = MergeTable(spark, path, group)
+        self._table = MergeTable(spark, path, group, UNATTENDED_MERGES)
         self._empty_if = empty_if
 
     def create(self, totals: DataFrame) -> None:
@@ -163,13 +166,17 @@ class TotalsTable:
             with Scratch(self._table.spark) as scratch:
                 self._table.upsert(self._new_totals(scratch.keep(amounts)), self._empty_if, batch_id)
 
+    def last_batch(self) -> int:
+        """Return the id of the last batch that changed the totals."""
+        return self._table.last_batch()
+
     def read(self) -> DataFrame:
         """Return the current totals."""
         return self._table.read()
 
     def _new_totals(self, amounts: DataFrame) -> DataFrame:
         group = self._table.key
-        stored = join_null_safe(self._table.read_unmerged(), amounts, group, "left_semi")
+        stored = join_null_safe(may_match(self._table.read_unmerged(), amounts, *group), amounts, group, "left_semi")
         totals = (
             f"coalesce(max_by({name}, change_set), 0) + sum({name}) FILTER (WHERE change_set IS NULL) AS {name}"
             for name in amounts.columns

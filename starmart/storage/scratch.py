@@ -15,7 +15,7 @@ from starmart.storage import files
 from starmart.table_sets import Tables, concurrently, for_each_table
 
 # With a file open for each of a few partitions, a task needn't sort its rows.
-_UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
+UNSORTED_PARTITIONS = {"spark.sql.maxConcurrentOutputFileWriters": "10"}
 
 
 @cache
@@ -66,7 +66,7 @@ class Scratch:
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute ``rows`` once and return them as a table without lineage."""
         path = self.new_path()
-        with defaults(self._spark, _UNSORTED_PARTITIONS if partition_by else {}):
+        with defaults(self._spark, UNSORTED_PARTITIONS if partition_by else {}):
             rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 

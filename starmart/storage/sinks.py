@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.storage import files
 from starmart.table_sets import Tables, for_each_table
 
 
@@ -17,6 +18,16 @@ def write_tables(tables: Tables, folder: str) -> dict[str, DataFrame]:
     return for_each_table(tables, lambda name, table: write_table(table, f"{folder}/{name}"))
 
 
+def move_table(staged: DataFrame, staged_path: str, path: str) -> DataFrame:
+    """Overwrite a Parquet table with one that is stored already. Its files move, unless they lie on another system."""
+    spark = staged.sparkSession
+    if not files.on_one_file_system(spark, staged_path, path):
+        return write_table(staged, path)
+    write_table(staged.limit(0), path)
+    files.move_data_files(spark, staged_path, path)
+    return spark.read.schema(staged.schema).parquet(path)
+
+
 def write_json(report: DataFrame, path: str) -> DataFrame:
     """Overwrite a folder with one JSON object per row, nulls spelled out, and return it as stored."""
     report.write.json(path, mode="overwrite", ignoreNullFields=False)

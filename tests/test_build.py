@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import AnalysisException
 
-from starmart.plans import expected_sql
+from starmart.plans import expected_sql, job
 from starmart.plans.facts import FACT_COLUMNS, CustomerMatch, sales_fact, star_sales, with_attributes
 from starmart.plans.job import Destination, IncompleteStarError, Stage, StarRejectedError, publish, read_star
 from starmart.plans.lifecycle import status_snapshots
@@ -20,8 +20,9 @@ from starmart.quality.reconciliation import audit_star
 from starmart.quality.rules import NotNull
 from starmart.sources.locations import SourceFormat
 from starmart.sources.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
+from starmart.storage import files
 from tests import shop
-from tests.support import Stop, bag, data_files, run_sql, table
+from tests.support import Stop, bag, data_files, run_sql, stopping_after, table
 
 
 @pytest.fixture
@@ -119,6 +120,16 @@ def test_an_added_dimension_leaves_all_else_as_it_was(spark, sources, destinatio
     assert dimensions.items() <= data_files(destination.output).items()
 
 
+@pytest.mark.parametrize(("owner", "step"), [(job, "write_tables"), (files, "move_data_files")])
+def test_no_stop_while_a_dimension_is_added_loses_the_fact(spark, sources, tmp_path, owner, step):
+    fact = bag(job.store_unchecked(retail_model(), sources, str(tmp_path))["fact_sales"])
+    with stopping_after(owner, step):
+        add_route_dimension(spark, str(tmp_path))
+    if step == "write_tables":
+        assert bag(read_star(spark, retail_model(), str(tmp_path))["fact_sales"]) == fact
+    assert bag(add_route_dimension(spark, str(tmp_path))["fact_sales"].drop("route_key")) == fact
+
+
 def test_snapshots_count_an_open_order_that_never_changes(spark):
     first, second, third = (shop.at(f"2024-01-0{day}") for day in (1, 2, 3))
     orders = [("idle", None, "shipped", first), ("moving", None, "shipped", second), ("undated", None, "shipped", None)]

@@ -62,6 +62,16 @@ def test_a_batch_stopped_after_moving_the_summary_moves_it_once(spark, sources,
     )
 
 
+def test_an_unseen_batch_with_a_lower_id_is_refused(spark, sources, updates, tmp_path):
+    summary = DailySummary(spark, str(tmp_path))
+    summary.load(sources["orders"], sources["order_items"])
+    summary.refresh(updates.where("order_id = 'o1'"), 2)
+    with pytest.raises(ValueError, match="Batch 1 comes after batch 2"):
+        summary.refresh(updates, 1)
+    summary.refresh(updates, 3)
+    assert (date(2024, 6, 14), "approved", 1, 50, 5) in bag(summary.read())
+
+
 class TestStars:
     def test_loads_with_new_members_add_up_to_a_full_build(self, spark, sources, tmp_path):
         is_first = F.col("order_id").eqNullSafe("o1")

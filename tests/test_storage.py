@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from starmart.storage import merges, scratch
+from starmart.storage import scratch
 from starmart.storage.merges import MergeTable, TotalsTable
 from starmart.storage.sinks import export_json_lines
 from starmart.storage.tables import BatchTable, PartitionedTable
@@ -39,8 +39,8 @@ class TestMergeTable:
         stored.upsert(rows(("b", 6)))
         assert bag(stored.read()) == bag([("a", 4), ("b", 6), (None, 3)])
 
-    def test_rows_outlive_repeated_compaction(self, spark, stored, rows, monkeypatch):
-        monkeypatch.setattr(merges, "MAX_CHANGE_SETS", 2)
+    def test_rows_outlive_repeated_compaction(self, spark, stored, rows):
+        stored = MergeTable(spark, stored.path, ["key"], compact_every=2)
         for n, key in enumerate("abcba", 10):
             stored.upsert(rows((key, n)))
         expected = bag([("a", 14), ("b", 13), ("c", 12), (None, 3)])
