@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import zoneless
-from starmart.operators.joins import join_null_safe
+from starmart.operators.joins import join_null_safe, may_match
 from starmart.operators.ordered import greatest_per_key
 from starmart.sources.schemas import CHANGE_ORDER
 from starmart.storage.merges import MergeTable
 
 
-def export_batches(feed: DataFrame, count: int = 3) -> list[DataFrame]:
-    """Cut the backlog of a feed into ``count`` consecutive, equally long stretches of ``exported_at``."""
-    first, last = feed.agg(F.min("exported_at"), F.max("exported_at")).first()
+def export_batches(feed: DataFrame, count: int = 3, time: str = "exported_at") -> list[DataFrame]:
+    """Cut the backlog of a feed into ``count`` consecutive, equally long stretches of ``time``."""
+    first, last = feed.agg(F.min(time), F.max(time)).first()
     if first is None:
         return [feed] * count
-    reached = [F.col("exported_at") >= zoneless(first + (last - first) * step / count) for step in range(count)]
+    reached = [F.col(time) >= zoneless(first + (last - first) * step / count) for step in range(count)]
     return [feed.where(start & ~end) for start, end in pairwise([*reached, F.lit(False)])]
 
 
@@ -42,6 +42,7 @@ class ChangeTable(MergeTable):
         """
         order = [name for name in CHANGE_ORDER if name not in self.key]
         stored = self.read_unmerged().where("update_id IS NOT NULL").selectExpr(*self.key, *order, "true AS stored")
-        rivals = join_null_safe(stored, updates.select(*self.key).distinct(), self.key, "left_semi")
+        keys = updates.select(*self.key)
+        rivals = join_null_safe(may_match(stored, keys, *self.key), keys.distinct(), self.key, "left_semi")
         winners = greatest_per_key(updates.unionByName(rivals, allowMissingColumns=True), self.key, [*order, "stored"])
         self.upsert(winners.where("stored IS NULL").drop("stored"), beforehand=beforehand)

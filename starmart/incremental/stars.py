@@ -1,5 +1,6 @@
 """Three ways to keep a stored sales fact current: append loads, merge changes, or reload months."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -10,7 +11,10 @@ from starmart.functions.dates import date_key, month_key, month_of_key
 from starmart.functions.money import money_sum
 from starmart.incremental.dimensions import StoredDimensions
 from starmart.incremental.orders import StoredOrders, surviving_orders
-from starmart.plans.facts import fact_rows, keyed_orders
+from starmart.operators.joins import may_match
+from starmart.plans.facts import batch_fact_rows, keyed_orders, sales_fact
+from starmart.quality.gate import enforce, quality_report
+from starmart.quality.rules import Rule
 from starmart.storage import files
 from starmart.storage.merges import MergeTable
 from starmart.storage.scratch import Scratch, materialize
@@ -19,27 +23,50 @@ from starmart.table_sets import Tables, concurrently
 
 
 class StoredStar:
-    """Stored dimensions and a stored fact that ties each item to its order's own address."""
+    """Stored dimensions and a stored fact that ties each item to its order's own address.
 
-    def __init__(self, spark: SparkSession, folder: str, fact: StoredTable | MergeTable):
+    Args:
+        rules: What the fact rows of every load or batch must keep, together with the stored dimensions. One that
+            violates a rule raises a ``QualityGateError``, and none of its fact rows is written.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fact: StoredTable | MergeTable, rules: Sequence[Rule] = ()):
         self.spark = spark
         self.dimensions = StoredDimensions(spark, folder)
         self.fact = fact
+        self._rules = rules
 
     def read(self) -> dict[str, DataFrame]:
         """Return the six tables by name."""
         return self.dimensions.read() | {"fact_sales": self.fact.read()}
 
+    def gated(self, rows: DataFrame) -> DataFrame:
+        """Return new fact rows once they have passed the rules."""
+        if self._rules:
+            rows = materialize(rows)
+            enforce(quality_report(self.dimensions.read() | {"fact_sales": rows}, self._rules))
+        return rows
+
     def _fact_rows(self, sources: Tables) -> DataFrame:
-        """Return the fact rows of ``sources["orders"]``. If these are few, the items are scanned but not shuffled."""
-        dimensions, items = self.dimensions.read(), sources["order_items"]
-        return fact_rows(items, materialize(keyed_orders({**sources, **dimensions})), dimensions)
+        """Return the fact rows of all orders."""
+        return self.gated(sales_fact({**sources, **self.dimensions.read()}))
+
+    def _batch_rows(self, sources: Tables) -> DataFrame:
+        """Return the fact rows of a batch of orders. The other tables are scanned, but shuffle only what it needs."""
+        dimensions = self.dimensions.read()
+        customers = may_match(sources["customers"], sources["orders"], "customer_id")
+        orders, items = concurrently(
+            self.spark,
+            lambda: materialize(keyed_orders({**sources, **dimensions, "customers": customers})),
+            lambda: materialize(may_match(sources["order_items"], sources["orders"], "order_id")),
+        )
+        return batch_fact_rows(items, orders, dimensions)
 
     def _admit_orders(self, sources: Tables) -> DataFrame:
         """Add the days of ``sources["orders"]`` to the date dimension, and return their fact rows."""
         add_days = partial(self.dimensions.add_days, sources["orders"])
-        _, rows = concurrently(self.spark, add_days, partial(self._fact_rows, sources))
-        return rows
+        _, rows = concurrently(self.spark, add_days, partial(self._batch_rows, sources))
+        return self.gated(rows)
 
 
 class AppendedStar(StoredStar):
@@ -49,8 +76,8 @@ class AppendedStar(StoredStar):
     to them before the next load, or its keys will lead nowhere.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, BatchTable(spark, f"{folder}/fact_sales", "load_no"))
+    def __init__(self, spark: SparkSession, folder: str, rules: Sequence[Rule] = ()):
+        super().__init__(spark, folder, BatchTable(spark, f"{folder}/fact_sales", "load_no"), rules)
         self._finished = f"{folder}/finished_loads"
 
     def append(self, load_no: int, sources: Tables) -> bool:
@@ -73,8 +100,8 @@ class AppendedStar(StoredStar):
 class MergedStar(StoredStar):
     """A star whose fact follows the order feed as orders change, move in time, arrive late or are deleted."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, MergeTable(spark, f"{folder}/fact_sales", ["order_id"]))
+    def __init__(self, spark: SparkSession, folder: str, rules: Sequence[Rule] = ()):
+        super().__init__(spark, folder, MergeTable(spark, f"{folder}/fact_sales", ["order_id"]), rules)
         self._changed_orders = StoredOrders(spark, f"{folder}/changed_orders")
 
     def load(self, sources: Tables) -> None:
@@ -97,8 +124,8 @@ class MonthlyStar(StoredStar):
 
     _MONTH = "purchase_month"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, PartitionedTable(spark, f"{folder}/fact_sales", self._MONTH))
+    def __init__(self, spark: SparkSession, folder: str, rules: Sequence[Rule] = ()):
+        super().__init__(spark, folder, PartitionedTable(spark, f"{folder}/fact_sales", self._MONTH), rules)
 
     def load(self, sources: Tables) -> None:
         """Store the initial star."""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from starmart.storage.scratch import materialize
 
-FILTER_WORDS = 1 << 17
+# The Bloom filter has so many rows of so many longs: one megabyte.
+FILTER_ROWS, FILTER_ROW_LONGS = 1 << 13, 16
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -46,18 +47,21 @@ def join_splittable(left: DataFrame, right: DataFrame, on: str, how: str = "inne
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     digest = "xxhash64(" + ", ".join(f"`{name}`" for name in on) + ")"
-    word = F.expr(f"shiftright({digest}, 18) & {FILTER_WORDS - 1}")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12)))
-    words = keys.groupBy(word.alias("_filter_word")).agg(F.bit_or(bits).alias("_filter_bits"))
-    marked = (word == F.col("_filter_word")) & (bits.bitwiseAND(F.col("_filter_bits")) == bits)
-    return rows.join(F.broadcast(words), marked, how)
+    row = F.expr(f"shiftright({digest}, 32) & {FILTER_ROWS - 1}")
+    place = f"int(shiftright({digest}, 18) & {FILTER_ROW_LONGS - 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+    marks = keys.select(row.alias("_filter_row"), F.expr(f"{place} AS place"), F.expr(f"{bits} AS bits"))
+    longs = ", ".join(f"bit_or(if(place = {number}, bits, 0L))" for number in range(FILTER_ROW_LONGS))
+    bloom = marks.groupBy("_filter_row").agg(F.expr(f"array({longs}) AS _filter_longs"))
+    marked = (row == F.col("_filter_row")) & F.expr(f"(~_filter_longs[{place}] & ({bits})) = 0")
+    return rows.join(F.broadcast(bloom), marked, how)
 
 
 def may_match(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
     """Keep every row whose ``on`` occurs in ``keys``, and a few others, without shuffling the rows.
 
     Put before a join with far fewer keys, it spares most rows the shuffle. The keys are folded into a blocked
-    Bloom filter of at most ``FILTER_WORDS`` longs, however many they are: at a million keys one stranger in
+    Bloom filter of at most one megabyte, however many they are: at a million keys one stranger in
     25 gets through, and at many millions all do. The columns must have the same types in both tables.
     """
     return _filter_by_keys(rows, keys, on, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
 from starmart.functions.money import from_cents, to_cents
-from starmart.operators.joins import join_splittable, look_up, repeat_per_member
+from starmart.operators.joins import join_splittable, look_up, may_match, repeat_per_member
 from starmart.operators.keys import with_member_key
 from starmart.operators.ordered import greatest_per_key
 from starmart.plans.dimensions import with_address
@@ -127,6 +127,12 @@ def fact_rows(items: DataFrame, orders: DataFrame, dimensions: Tables) -> DataFr
     return _sold_items(items, orders, dimensions).select(*FACT_COLUMNS)
 
 
+def batch_fact_rows(items: DataFrame, orders: DataFrame, dimensions: Tables) -> DataFrame:
+    """Return ``fact_rows`` for a batch of items, shuffling little more of the other tables than it points at."""
+    near = {name: may_match(dimensions[name], items, business_id) for name, business_id in ITEM_DIMENSIONS.items()}
+    return fact_rows(items, may_match(orders, items, "order_id"), near)
+
+
 def sales_fact(tables: Tables, match: CustomerMatch = CustomerMatch.ADDRESS, attributes: bool = False) -> DataFrame:
     """Build the eight-column sales fact from the sources and the dimensions that were made from them.
 

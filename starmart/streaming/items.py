@@ -1,13 +1,16 @@
 """Jobs on the stream of order items."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.incremental.dimensions import StoredDimensions
+from starmart.incremental.stars import StoredStar
 from starmart.incremental.summary import as_amounts, item_totals
-from starmart.plans.facts import fact_rows, keyed_orders
+from starmart.operators.joins import may_match
+from starmart.plans.facts import batch_fact_rows, keyed_orders
 from starmart.quality.gate import with_broken_rules
-from starmart.quality.rules import ForeignKey, NonNegative
+from starmart.quality.rules import ForeignKey, NonNegative, Rule
 from starmart.storage.merges import TotalsTable
 from starmart.storage.scratch import Scratch
 from starmart.storage.tables import AppendTable, BatchTable
@@ -22,25 +25,29 @@ ITEM_RULES = {
 
 
 class FactAppender(StreamJob):
-    """Appends the fact rows of arriving items to a stored star whose other sources are at rest."""
+    """Appends the fact rows of arriving items to a stored star whose other sources are at rest.
+
+    Args:
+        rules: As for ``StoredStar``. A batch that violates one stops the stream before it is written.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rules: Sequence[Rule] = ()):
         super().__init__(spark, folder)
-        self._dimensions = StoredDimensions(spark, folder)
+        self._star = StoredStar(spark, folder, BatchTable(spark, f"{folder}/fact_sales"), rules)
         self._orders = AppendTable(spark, f"{folder}/keyed_orders")
-        self._fact = BatchTable(spark, f"{folder}/fact_sales")
 
     def prepare(self, sources: Tables) -> None:
         """Store the dimensions and every order's keys, once, so that no batch has to work them out."""
-        self._dimensions.create(sources)
-        self._orders.create(keyed_orders({**sources, **self._dimensions.read()}))
+        self._star.dimensions.create(sources)
+        self._orders.create(keyed_orders({**sources, **self._star.dimensions.read()}))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._fact.write(fact_rows(batch, self._orders.read(), self._dimensions.read()), batch_id)
+        rows = batch_fact_rows(batch, self._orders.read(), self._star.dimensions.read())
+        self._star.fact.write(self._star.gated(rows), batch_id)
 
     def read(self) -> dict[str, DataFrame]:
         """Return the six tables of the star by name."""
-        return self._dimensions.read() | {"fact_sales": self._fact.read().drop("batch_id")}
+        return {name: table.drop("batch_id") for name, table in self._star.read().items()}
 
 
 class SellerDailySales(StreamJob):
@@ -58,7 +65,8 @@ class SellerDailySales(StreamJob):
         self._totals = TotalsTable(spark, f"{folder}/daily_sales", self._GROUP)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.add(item_totals(batch.join(self._order_days, "order_id"), self._GROUP), batch_id)
+        dated = batch.join(may_match(self._order_days, batch, "order_id"), "order_id")
+        self._totals.add(item_totals(dated, self._GROUP), batch_id)
 
     def read(self) -> DataFrame:
         """Return the current totals."""
@@ -81,8 +89,10 @@ class QualityMonitor(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         passes = F.array_size("broken_rules") == 0
+        links = (rule for rule in ITEM_RULES.values() if isinstance(rule, ForeignKey))
+        parents = {link.parent: may_match(self._parents[link.parent], batch, link.column) for link in links}
         with Scratch(self.spark) as scratch:
-            checked = with_broken_rules(batch, self._parents, ITEM_RULES, scratch)
+            checked = scratch.keep(with_broken_rules(batch, parents, ITEM_RULES, scratch))
             counts = checked.groupBy("seller_id").agg(
                 F.count("*").alias("checked_rows"),
                 *(F.count_if(F.array_contains("broken_rules", name)).alias(name) for name in ITEM_RULES),

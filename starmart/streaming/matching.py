@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import keep_unknown
+from starmart.operators.joins import keep_unknown, may_match
 from starmart.storage.tables import BatchTable
 from starmart.streaming.job import StreamJob
 from starmart.table_sets import concurrently
@@ -20,7 +20,8 @@ class OrderItemMatcher(StreamJob):
 
     Either side may come first by any margin, and an order may come again, so nothing can ever be forgotten.
     A stream-stream join would hold both tables in its state, a hot order in a single partition of it, and
-    could not show the waiting items. Here arrivals are kept as Parquet and joined by ordinary batch joins.
+    could not show the waiting items. Here arrivals are kept as Parquet and joined by ordinary batch joins,
+    which shuffle only the earlier arrivals that a batch may match.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,8 +38,9 @@ class OrderItemMatcher(StreamJob):
         )
         orders_so_far = self._orders.read().where(F.col("batch_id") <= batch_id).drop("batch_id")
         earlier_items = self._items.read().where(F.col("batch_id") < batch_id).drop("batch_id")
-        matches = new_items.join(orders_so_far, "order_id").unionByName(earlier_items.join(new_orders, "order_id"))
-        self._matches.write(matches, batch_id)
+        of_new_items = new_items.join(may_match(orders_so_far, new_items, "order_id"), "order_id")
+        of_new_orders = may_match(earlier_items, new_orders, "order_id").join(new_orders, "order_id")
+        self._matches.write(of_new_items.unionByName(of_new_orders), batch_id)
 
     def matches(self) -> DataFrame:
         """Return the items that have found an order, with its columns."""

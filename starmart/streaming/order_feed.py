@@ -6,15 +6,16 @@ a watermark, which would drop it.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import seconds_between, zoneless
-from starmart.operators.joins import join_splittable
+from starmart.operators.joins import keep_known, may_match
 from starmart.operators.ordered import time_span, with_next
 from starmart.plans.lifecycle import OPEN_STATUSES
 from starmart.sources.schemas import CHANGE_ORDER, LATE_AFTER
-from starmart.storage.merges import MergeTable, TotalsTable
+from starmart.storage import files
+from starmart.storage.merges import UNATTENDED_MERGES, MergeTable, TotalsTable
 from starmart.storage.scratch import Scratch
 from starmart.storage.tables import BatchTable
 from starmart.streaming.job import StreamJob, drop_copies
@@ -30,7 +31,7 @@ class OrderMilestones(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = MergeTable(spark, f"{folder}/order_milestones", ["order_id"])
+        self._table = MergeTable(spark, f"{folder}/order_milestones", ["order_id"], UNATTENDED_MERGES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         reached = (
@@ -102,23 +103,30 @@ class StalledOrders(StreamJob):
         super().__init__(spark, folder)
         self._patience = patience
         self._updates = BatchTable(spark, f"{folder}/updates")
-        self._alerts = MergeTable(spark, f"{folder}/alerts", ["order_id"])
+        self._alerts = MergeTable(spark, f"{folder}/alerts", ["order_id"], UNATTENDED_MERGES)
+
+    def _advance_clock(self, arrived: DataFrame, batch_id: int) -> tuple[Column, Column]:
+        """Store the clock after a batch, and return it as it was before and as it is now."""
+        earlier = f"{self.folder}/clock/{batch_id - 1}"
+        before = files.read_text(self.spark, earlier) if files.exists(self.spark, earlier) else ""
+        now = max(before, str(arrived.agg(F.max("changed_at")).first()[0] or ""))
+        files.write_text(self.spark, f"{self.folder}/clock/{batch_id}", now)
+        return zoneless(before or None), zoneless(now or None)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         columns = ["update_id", "order_id", "order_status", "changed_at"]
         is_open = (~F.col("is_deleted") & F.col("order_status").isin(*OPEN_STATUSES)).alias("is_open")
-        self._updates.write(batch.select(*columns, is_open), batch_id)
-        seen = self._updates.read()
-        is_new, due = F.col("batch_id") == batch_id, F.col("changed_at") + self._patience
-        clocks = seen.agg(F.max(F.when(~is_new, F.col("changed_at"))), F.max("changed_at")).first()
-        before, now = map(zoneless, clocks)
-        fell_due = F.col("is_open") & (due >= before) & (due < now)
+        arrived = self._updates.write(batch.select(*columns, is_open).sortWithinPartitions("changed_at"), batch_id)
+        before, now = self._advance_clock(arrived, batch_id)
+        seen, changed_at = self._updates.read().drop("batch_id"), F.col("changed_at")
+        # Updates are stored in the order of their time, so Parquet's statistics skip nearly all of them here.
+        fell_due = seen.where("is_open").where(changed_at.between(before - self._patience, now - self._patience))
         with Scratch(self.spark) as scratch:
-            examined = scratch.keep(seen.where(is_new | fell_due).select("order_id").distinct())
-            timeline = join_splittable(seen.drop("batch_id"), examined, "order_id", "left_semi").distinct()
+            examined = scratch.keep(arrived.union(fell_due).select("order_id").distinct())
+            timeline = keep_known(may_match(seen, examined, "order_id"), examined, "order_id").distinct()
             span = time_span("changed_at")
             followed = with_next(timeline, ["order_id"], CHANGE_ORDER, span, "changed_at", "next_changed_at")
-            stalled = followed.where(F.col("is_open") & (F.coalesce("next_changed_at", now) > due))
+            stalled = followed.where("is_open").where(F.coalesce("next_changed_at", now) > changed_at + self._patience)
             self._alerts.replace(examined, stalled.select(*columns, "next_changed_at"))
 
     def read(self) -> DataFrame:

@@ -13,7 +13,8 @@ from starmart.incremental.stars import AppendedStar, MergedStar, MonthlyStar
 from starmart.incremental.summary import DailySummary
 from starmart.operators.joins import union_all
 from starmart.plans.facts import star_sales
-from starmart.plans.retail import sales_of
+from starmart.plans.retail import retail_model, sales_of
+from starmart.quality.gate import QualityGateError
 from starmart.storage.merges import TotalsTable
 from tests.shop import at
 from tests.support import bag, data_files, stopping_after
@@ -88,6 +89,14 @@ class TestStars:
         assert bag(star_sales(star.read()).drop("load_no")) == bag(sales_of(sources))
         assert before.items() <= data_files(tmp_path).items()
 
+    def test_a_load_that_breaks_a_rule_adds_no_fact_row(self, spark, sources, tmp_path):
+        star = AppendedStar(spark, str(tmp_path), retail_model().rules)
+        star.dimensions.create(sources)
+        star.append(1, sources | {"orders": sources["orders"].where("order_id = 'o1'")})
+        with pytest.raises(QualityGateError, match="non_negative on fact_sales.price"):
+            star.append(2, sources | {"orders": sources["orders"].where("order_id = 'o3'")})
+        assert bag(star.fact.read().select("order_id", "load_no")) == {("o1", 1): 2}
+
     def test_a_stopped_merge_is_completed_by_its_rerun(self, spark, sources, updates, corrected, tmp_path):
         star = MergedStar(spark, str(tmp_path))
         star.load(sources)

@@ -58,6 +58,12 @@ class TestJoins:
         assert bag(joins.keep_unknown(rows, members, "id")) == bag([("unknown", 3), (None, 4)])
         assert bag(joins.count_orphans(rows.union(rows), "id", members, "id")) == bag([("unknown", 2), (None, 2)])
 
+    def test_the_prefilter_keeps_all_matches_and_few_others(self, spark):
+        rows = spark.range(20_000).selectExpr("nullif(id, 0) AS id", "id % 3 AS part")
+        keys = rows.where("id IS NULL OR id % 10 = 0")
+        kept, left_out = (bag(choose(rows, keys, "id", "part")) for choose in (joins.may_match, joins.cannot_match))
+        assert bag(keys) <= kept and len(kept) < 2010 and kept + left_out == bag(rows)
+
     def test_flagging_never_multiplies(self, rows, members):
         orphans = joins.count_orphans(rows, "id", members, "id")
         flagged = joins.flag_orphans(rows, "id", orphans, "orphan").select("n", "orphan")
