@@ -63,16 +63,15 @@ def demand_grid(sales: DataFrame, dim_geography: DataFrame, cells_per_degree: in
 
 
 def _seller_sites(sellers: DataFrame, positions: DataFrame) -> DataFrame:
-    """Pool the sellers of each located prefix into one site.
+    """Pool the sellers that have the same set of prefixes, and return one site per pool and located prefix.
 
-    A seller listed at several prefixes must not be counted twice, so it stays apart as ``roaming_id``.
+    A pool at several prefixes must not be counted twice, so its sites share a ``roaming_id``.
     """
-    listed = sellers.selectExpr("seller_id", "seller_zip_code_prefix AS zip_prefix").dropna().distinct()
-    roaming = listed.groupBy("seller_id").count().where("count > 1").selectExpr("seller_id", "seller_id AS roaming_id")
-    sites = (
-        join_splittable(listed, roaming, "seller_id", "left")
-        .groupBy("zip_prefix", "roaming_id")
-        .agg(F.min("seller_id").alias("seller_id"), F.count_if(F.isnull("roaming_id")).alias("resident_sellers"))
+    listed = sellers.selectExpr("seller_id", "seller_zip_code_prefix AS zip_prefix").dropna()
+    addresses = listed.groupBy("seller_id").agg(F.sort_array(F.collect_set("zip_prefix")).alias("prefixes"))
+    pools = addresses.groupBy("prefixes").agg(F.min("seller_id").alias("seller_id"), F.count("*").alias("sellers"))
+    sites = pools.selectExpr(
+        "explode(prefixes) AS zip_prefix", "seller_id", "sellers", "if(size(prefixes) > 1, seller_id, NULL) AS roaming_id"
     )
     return sites.join(positions.toDF("zip_prefix", "site_latitude", "site_longitude"), "zip_prefix").drop("zip_prefix")
 
@@ -88,11 +87,13 @@ def seller_coverage(
     prefixes, sites = materialize_all(people.join(positions, "zip_prefix"), _seller_sites(sellers, positions))
     served = materialize(
         sites_within(prefixes, sites, radius_km)
-        .groupBy("zip_prefix")
+        .groupBy("zip_prefix", "roaming_id")
         .agg(
             F.min(F.struct("distance_km", "seller_id")).alias("closest"),
-            (F.sum("resident_sellers") + F.count_distinct("roaming_id")).alias("in_reach"),
+            F.expr("if(roaming_id IS NULL, sum(sellers), max(sellers)) AS sellers"),
         )
+        .groupBy("zip_prefix")
+        .agg(F.min("closest").alias("closest"), F.sum("sellers").alias("in_reach"))
         .select("zip_prefix", "closest.*", "in_reach")
     )
     unserved = prefixes.join(served, "zip_prefix", "left_anti")
