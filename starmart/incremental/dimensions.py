@@ -10,7 +10,7 @@ from starmart.plans.retail import DIMENSIONS, retail_model
 from starmart.storage.tables import AppendTable
 from starmart.table_sets import Tables, for_each_table
 
-_HASHED_KEYS = {"dim_customer": "customer_key", "dim_product": "product_key", "dim_seller": "seller_key"}
+HASHED_KEYS = {"dim_customer": "customer_key", "dim_product": "product_key", "dim_seller": "seller_key"}
 
 
 class StoredDimensions:
@@ -30,7 +30,7 @@ class StoredDimensions:
     def add_members(self, sources: Tables) -> None:
         """Add the zip prefixes, customers, products, sellers and days that ``sources`` have brought since."""
         built = retail_model().build_dimensions(sources)
-        for name, key in _HASHED_KEYS.items():
+        for name, key in HASHED_KEYS.items():
             members = built[name].drop(key)
             built[name] = with_stable_key(members, key, members.columns, self._tables[name].read())
         for dimension in DIMENSIONS:

@@ -3,28 +3,30 @@
 Jobs write to a new folder below ``spark.checkpoint.dir`` and return rows read from what they wrote.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.incremental import histories
 from starmart.incremental.changes import export_batches, winning_changes
+from starmart.incremental.gated import GatedStar, delivery_rules
 from starmart.incremental.orders import StoredOrders, current_orders, surviving_orders
 from starmart.incremental.products import CurrentProducts
 from starmart.incremental.stars import MonthlyStar
 from starmart.incremental.summary import DailySummary
 from starmart.operators.joins import keep_known
 from starmart.plans.facts import source_sales
-from starmart.plans.retail import with_members
+from starmart.plans.retail import ORDER_STATUSES, with_members
 from starmart.quality.reconciliation import sales_diff
 from starmart.sources.exports import read_feed, read_source, read_sources
 from starmart.storage.scratch import materialize, new_folder
 from starmart.storage.sinks import write_table
 
 
-def _deliveries(spark: SparkSession, data_dir: str, feed: str) -> list[tuple[int, DataFrame]]:
+def _deliveries(spark: SparkSession, data_dir: str, feed: str, time: str = "exported_at") -> list[tuple[int, DataFrame]]:
     """Return a feed's numbered batches as an at-least-once consumer gets them: in order, and the last one twice."""
-    batches = list(enumerate(export_batches(read_feed(spark, data_dir, feed))))
+    batches = list(enumerate(export_batches(read_feed(spark, data_dir, feed), time=time)))
     return [*batches, batches[-1]]
 
 
@@ -58,6 +60,16 @@ def fact_month_backfill(
     return star.totals()
 
 
+def star_incremental_gated(
+    spark: SparkSession, data_dir: str, accepted_statuses: Sequence[str] = ORDER_STATUSES
+) -> DataFrame:
+    """Grow a star by the archives that pass the gate, in three loads and a replay, and return all their sales."""
+    star = GatedStar(spark, new_folder(spark, "gated_star"), delivery_rules(accepted_statuses))
+    for load_no, archives in _deliveries(spark, data_dir, "source_archives", "received_at"):
+        star.load(load_no, archives)
+    return star.all_sales()
+
+
 def star_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which sales differ between a build from the exported orders and one from the corrected orders."""
     tables, updates = with_members(read_sources(spark, data_dir)), read_feed(spark, data_dir, "order_updates")

@@ -20,10 +20,11 @@ def mean_dimension(rows: DataFrame, code: str, means: Mapping[str, str], key: st
     return averaged.withColumn(key, integer_key(code))
 
 
-def date_dimension(rows: DataFrame, timestamp: str) -> DataFrame:
-    """Return one row per day on which ``timestamp`` occurs, with its calendar parts and ``date_key``."""
-    days = rows.select(F.to_date(timestamp).alias("date")).where(F.isnotnull("date")).distinct()
+def date_dimension(rows: DataFrame, timestamp: str, *within: str) -> DataFrame:
+    """Return one row per day on which ``timestamp`` occurs ``within`` a group, with its parts and ``date_key``."""
+    days = rows.select(*within, F.to_date(timestamp).alias("date")).where(F.isnotnull("date")).distinct()
     return days.select(
+        *within,
         "date",
         F.year("date").alias("year"),
         F.month("date").alias("month"),

@@ -107,14 +107,19 @@ def repeat_per_member(rows: DataFrame, dimension: DataFrame, on: str) -> DataFra
     return look_up(rows, materialize(copies), on).drop(on)
 
 
-def count_orphans(rows: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
+def count_orphans(
+    rows: DataFrame, column: str, parent: DataFrame, parent_key: str, within: Sequence[str] = ()
+) -> DataFrame:
     """Return each ``missing_value`` of ``column`` that the parent lacks, with its number of ``orphan_rows``.
 
     Null is always missing. Values are counted before the join, so a hot value travels as one row.
+
+    Args:
+        within: Non-null columns of both tables, in which a row and its parent must also agree.
     """
-    values = rows.groupBy(F.col(column).alias("missing_value")).agg(F.count("*").alias("orphan_rows"))
-    known = parent.select(F.col(parent_key).alias("missing_value")).distinct()
-    return values.join(known, "missing_value", "left_anti")
+    values = rows.groupBy(*within, F.col(column).alias("missing_value")).agg(F.count("*").alias("orphan_rows"))
+    known = parent.select(*within, F.col(parent_key).alias("missing_value")).distinct()
+    return values.join(known, [*within, "missing_value"], "left_anti")
 
 
 def flag_orphans(rows: DataFrame, column: str, orphans: DataFrame, flag: str) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_null_safe, keep_known
+from starmart.operators.joins import join_null_safe, keep_known, may_match
 from starmart.storage.scratch import materialize
 
 BLOCK_MASK = 0x7FFF_FFFF_FFFF_FF00
@@ -36,10 +36,11 @@ def with_surrogate_key(members: DataFrame, key: str, grain: Sequence[str] | None
 def with_stable_key(members: DataFrame, key: str, grain: Sequence[str], stored: DataFrame) -> DataFrame:
     """Append the ``key`` that each member has in ``stored``, and an unused one to new members.
 
-    Only the stored rows that share a block with a member take part, for which ``members`` are read twice.
+    Only the stored rows that share a block with a member take part, for which ``members`` are read three times.
     """
     asking = members.withColumns({"_block": _home_block(grain), "_asks": F.lit(True)})
-    neighbours = keep_known(stored.select(*grain, key, _block_of(F.col(key)).alias("_block")), asking, "_block")
+    blocked = stored.select(*grain, key, _block_of(F.col(key)).alias("_block"))
+    neighbours = keep_known(may_match(blocked, asking, "_block"), asking, "_block")
     block = Window.partitionBy("_block").orderBy(*grain)
     taken = {
         "_own": F.max(key).over(block.rangeBetween(Window.currentRow, Window.currentRow)),

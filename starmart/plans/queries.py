@@ -8,9 +8,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import union_all
+from starmart.operators.joins import keep_known, union_all
 from starmart.plans import dimensions
-from starmart.plans.facts import SALE_SCHEMA, CustomerMatch, order_fact, sales_fact, star_sales
+from starmart.plans.erasure import erase_people
+from starmart.plans.facts import SALE_SCHEMA, CustomerMatch, order_fact, sales_fact, star_sales, with_attributes
 from starmart.plans.fulfilment import fulfilment_model
 from starmart.plans.job import Destination, StarRejectedError, run, store_unchecked
 from starmart.plans.lifecycle import status_snapshots
@@ -140,6 +141,16 @@ def star_add_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.join(usage, "route_key").select(*routes.columns, "fact_rows")
 
 
+def star_erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, erase everyone who has had an order deleted, and return the sales with those ``erased``."""
+    sources, output = read_sources(spark, data_dir), new_folder(spark, "star")
+    store_unchecked(retail_model(), sources, output)
+    deletions = read_feed(spark, data_dir, "order_updates").where("is_deleted")
+    star = erase_people(spark, output, keep_known(sources["customers"], deletions, "customer_id"))
+    erased = "customer_key IS NOT NULL AND customer_unique_id IS NULL AS erased"
+    return with_attributes(star).selectExpr(*SALE_SCHEMA.names, erased)
+
+
 def star_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a consistent copy of the star for a tenth of the buyers, and return its sales."""
     sources = read_sources(spark, data_dir)

@@ -1,5 +1,7 @@
 """What the profiling queries must return, in DuckDB's SQL over the exported tables."""
 
+from itertools import permutations
+
 from starmart.plans.expected_sql import SALES, SALES_BY_PERSON
 from starmart.profiling.queries import JOIN_KEYS
 from starmart.sources.schemas import SOURCE_SCHEMAS
@@ -26,6 +28,18 @@ FROM (SELECT {field.name} AS v, {_MEASURE.get(field.dataType.typeName(), "{}").f
     for field in schema
 )
 
+COLUMN_DEPENDENCIES = _UNION.join(
+    f"""
+SELECT 'raw_{source}' AS table_name, '{a}' AS determinant, '{b}' AS dependent,
+       coalesce(sum(total), 0)::BIGINT AS checked_rows, count(*) AS value_count,
+       count(*) FILTER (WHERE variants > 1) AS conflicting_values,
+       coalesce(sum(total - most), 0)::BIGINT AS violating_rows, 1 - violating_rows / nullif(checked_rows, 0) AS strength
+FROM (SELECT sum(n) AS total, max(n) AS most, count(*) AS variants
+      FROM (SELECT {a}, count(*) AS n FROM raw_{source} WHERE {a} IS NOT NULL GROUP BY {a}, {b}) GROUP BY {a})"""
+    for source, schema in SOURCE_SCHEMAS.items()
+    for a, b in permutations(schema.names, 2)
+)
+
 MONTHLY_DRIFT = f"""
 SELECT *, lag(mean) OVER months AS previous_mean, lag(stddev) OVER months AS previous_stddev,
        abs(mean - previous_mean) > 0.2 * nullif(previous_stddev, 0) AS drifted

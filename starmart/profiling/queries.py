@@ -6,7 +6,7 @@ from starmart.operators.joins import repeat_per_member, union_all
 from starmart.plans.dimensions import customer_dimension
 from starmart.plans.facts import MEASURES, source_sales
 from starmart.plans.retail import read_sales, with_members
-from starmart.profiling import buyers, columns, drift, feeds, measures
+from starmart.profiling import buyers, columns, dependencies, drift, feeds, measures
 from starmart.sources.exports import read_exports, read_feed, read_source, read_sources
 from starmart.storage.scratch import materialize, new_folder
 from starmart.storage.sinks import write_json, write_table
@@ -30,6 +30,11 @@ def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.column_profile(read_exports(spark, data_dir))
 
 
+def profile_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each source column determines each other one, to find keys and hierarchies."""
+    return dependencies.column_dependencies(read_exports(spark, data_dir))
+
+
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a profile of price and freight per purchase month, and flag the months whose mean has drifted."""
     history = drift.ProfileHistory(spark, new_folder(spark, "profile_history"))

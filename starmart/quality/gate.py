@@ -33,17 +33,23 @@ def _result(rule_no: int, rule: Rule, violations: Column) -> Column:
     )
 
 
-def quality_report(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
-    """Return one row per rule, numbered from 1, with its ``violations`` and whether it ``passed``."""
+def quality_report(tables: Tables, rules: Sequence[Rule], within: Sequence[str] = ()) -> DataFrame:
+    """Return one row per rule, numbered from 1, with its ``violations`` and whether it ``passed``.
+
+    Args:
+        within: Non-null columns of all tables, such as a delivery's id, whose groups are each checked by
+            themselves. A group may lack the rows of rules that it passes.
+    """
     per_table = defaultdict(list)
     parts = []
     for rule_no, rule in enumerate(rules, 1):
         if isinstance(rule, TableRule):
             per_table[rule.table].append(_result(rule_no, rule, rule.violations()))
         else:
-            parts.append(rule.count(tables).select(F.array(_result(rule_no, rule, F.col("violations"))).alias("all")))
-    parts += [tables[name].agg(F.array(*results).alias("all")) for name, results in per_table.items()]
-    return union_all(parts).select(F.inline("all")).withColumn("passed", F.col("violations") == 0)
+            result = _result(rule_no, rule, F.col("violations"))
+            parts.append(rule.count(tables, within).select(*within, F.array(result).alias("all")))
+    parts += [tables[name].groupBy(*within).agg(F.array(*results).alias("all")) for name, results in per_table.items()]
+    return union_all(parts).select(*within, F.inline("all")).withColumn("passed", F.col("violations") == 0)
 
 
 def enforce(report: DataFrame) -> None:

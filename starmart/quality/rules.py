@@ -44,8 +44,8 @@ class CrossTableRule(Rule):
     """A rule that compares its table with another."""
 
     @abstractmethod
-    def count(self, tables: Tables) -> DataFrame:
-        """Return one row with the number of ``violations``."""
+    def count(self, tables: Tables, within: Sequence[str] = ()) -> DataFrame:
+        """Return the number of ``violations``, for each group of the columns ``within`` taken by itself."""
 
 
 class NotNull(RowRule):
@@ -112,12 +112,22 @@ class ForeignKey(CrossTableRule):
     parent_key: str | None = None
     kind = "foreign_key"
 
-    def orphans(self, tables: Tables) -> DataFrame:
+    def orphans(self, tables: Tables, within: Sequence[str] = ()) -> DataFrame:
         """Return each ``missing_value`` with its number of ``orphan_rows``."""
-        return count_orphans(tables[self.table], self.column, tables[self.parent], self.parent_key or self.column)
+        parent_key = self.parent_key or self.column
+        return count_orphans(tables[self.table], self.column, tables[self.parent], parent_key, within)
 
-    def count(self, tables: Tables) -> DataFrame:
-        return self.orphans(tables).selectExpr("coalesce(sum(orphan_rows), 0) AS violations")
+    def count(self, tables: Tables, within: Sequence[str] = ()) -> DataFrame:
+        return self.orphans(tables, within).groupBy(*within).agg(F.expr("coalesce(sum(orphan_rows), 0) AS violations"))
+
+
+class OptionalForeignKey(ForeignKey):
+    """Every non-null key has a row in ``parent``."""
+
+    kind = "optional_foreign_key"
+
+    def orphans(self, tables: Tables, within: Sequence[str] = ()) -> DataFrame:
+        return super().orphans(tables, within).where("missing_value IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -127,6 +137,6 @@ class SameRowCount(CrossTableRule):
     source: str
     kind = "row_count"
 
-    def count(self, tables: Tables) -> DataFrame:
-        signed = tables[self.table].selectExpr("1 AS sign").union(tables[self.source].selectExpr("-1"))
-        return signed.selectExpr("abs(coalesce(sum(sign), 0)) AS violations")
+    def count(self, tables: Tables, within: Sequence[str] = ()) -> DataFrame:
+        signed = tables[self.table].selectExpr(*within, "1 AS sign").union(tables[self.source].selectExpr(*within, "-1"))
+        return signed.groupBy(*within).agg(F.expr("abs(coalesce(sum(sign), 0)) AS violations"))

@@ -4,10 +4,12 @@ import json
 import math
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from starmart.plans import expected_sql, job
+from starmart.plans.erasure import erase_people
 from starmart.plans.facts import FACT_COLUMNS, CustomerMatch, sales_fact, star_sales, with_attributes
 from starmart.plans.job import Destination, IncompleteStarError, Stage, StarRejectedError, publish, read_star
 from starmart.plans.lifecycle import status_snapshots
@@ -130,6 +132,19 @@ def test_no_stop_while_a_dimension_is_added_loses_the_fact(spark, sources, tmp_p
     assert bag(add_route_dimension(spark, str(tmp_path))["fact_sales"].drop("route_key")) == fact
 
 
+def test_an_erased_person_leaves_no_trace_in_any_file(spark, sources, tmp_path):
+    before = job.store_unchecked(retail_model(), sources, str(tmp_path))["dim_customer"].collect()
+    traces = {"u1", *(row.customer_key for row in before if row.customer_unique_id == "u1")}
+    requests = table(spark, "customer_unique_id string", [["u1"], ["u1"], [None], ["stranger"]])
+    for _ in range(2):
+        star = erase_people(spark, str(tmp_path), requests)
+        assert bag(star["dim_customer"]) == bag(row for row in before if row.customer_unique_id != "u1")
+        anonymous = with_attributes(star).where("customer_key IS NOT NULL AND customer_unique_id IS NULL")
+        assert bag(anonymous.select("order_id")) == {("o1",): 2} and star["fact_sales"].count() == 7
+    stored = {value for path in data_files(tmp_path) for row in pq.read_table(path).to_pylist() for value in row.values()}
+    assert len(traces) == 3 and not traces & stored
+
+
 def test_snapshots_count_an_open_order_that_never_changes(spark):
     first, second, third = (shop.at(f"2024-01-0{day}") for day in (1, 2, 3))
     orders = [("idle", None, "shipped", first), ("moving", None, "shipped", second), ("undated", None, "shipped", None)]

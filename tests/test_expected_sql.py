@@ -27,6 +27,7 @@ STATEMENTS = {
     plans.dim_date: plans_sql.DIM_DATE,
     plans.fact_orders: plans_sql.ORDER_FACT,
     plans.star_add_dimension: plans_sql.ROUTES,
+    plans.star_erase_customers: plans_sql.SALES_AFTER_ERASURE,
     plans.export_customers: plans_sql.CUSTOMER_JSON,
     plans.star_export_portuguese: plans_sql.PORTUGUESE_SALES,
     plans.fact_status_snapshots: plans_sql.STATUS_SNAPSHOTS,
@@ -50,6 +51,7 @@ STATEMENTS = {
     quality.sales_deduplicated: quality_sql.DEDUPLICATED_SALES,
     profiling.profile_measures: profiling_sql.MEASURE_PROFILE,
     profiling.profile_source_columns: profiling_sql.COLUMN_PROFILE,
+    profiling.profile_column_dependencies: profiling_sql.COLUMN_DEPENDENCIES,
     profiling.profile_drift: profiling_sql.MONTHLY_DRIFT,
     profiling.category_mix_drift: profiling_sql.CATEGORY_MIX_DRIFT,
     profiling.price_outliers: profiling_sql.PRICE_OUTLIERS,
