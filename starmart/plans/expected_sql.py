@@ -1,7 +1,11 @@
 """What the star's tables must hold, in DuckDB's SQL over the exported tables. Hashed keys are left out."""
 
 from starmart.functions.expected_sql import distance_km, label, money
-from starmart.plans.retail import ORDER_STATUSES
+
+# The marketplace's order statuses, spelled out again so that a wrong list in the library cannot pass.
+OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
+FINAL_STATUSES = ("delivered", "canceled", "unavailable")
+ACCEPTED_STATUSES = ("delivered", "shipped", "canceled", "invoiced", "processing", "unavailable", "approved", "created")
 
 DIM_GEOGRAPHY = """
 SELECT geolocation_zip_code_prefix AS zip_prefix, avg(geolocation_lat) AS latitude,
@@ -53,7 +57,7 @@ SALES_BY_PERSON = sales_of("raw_orders", customer_match="true")
 
 SALES_WITH_REASON = f"""
 SELECT *, CASE WHEN product_id IS NULL THEN 'unknown_product'
-               WHEN order_status NOT IN {ORDER_STATUSES} THEN 'bad_status'
+               WHEN order_status NOT IN {ACCEPTED_STATUSES} THEN 'bad_status'
                WHEN price < 0 THEN 'negative_price' END AS reason
 FROM ({SALES})"""
 

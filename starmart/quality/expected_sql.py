@@ -3,13 +3,36 @@
 from collections.abc import Iterable
 
 from starmart.functions.expected_sql import distance_km, money
-from starmart.plans.expected_sql import SALES, SALES_BY_PERSON
-from starmart.plans.lifecycle import FINAL_STATUSES, OPEN_STATUSES
-from starmart.plans.retail import DIMENSIONS, ORDER_STATUSES
-from starmart.quality.queries import SOURCE_KEYS, SOURCE_LINKS
-from starmart.sources.schemas import BUSINESS_KEYS, SOURCE_SCHEMAS
+from starmart.plans.expected_sql import ACCEPTED_STATUSES, FINAL_STATUSES, OPEN_STATUSES, SALES, SALES_BY_PERSON
+from starmart.sources.schemas import SOURCE_SCHEMAS
 
 _UNION = "\nUNION ALL "
+# The keys and links, spelled out again so that a wrong declaration in the library cannot pass.
+_DIMENSION_KEYS = {
+    "dim_geography": "geo_key",
+    "dim_customer": "customer_key",
+    "dim_product": "product_key",
+    "dim_seller": "seller_key",
+    "dim_date": "date_key",
+}
+_BUSINESS_KEYS = {
+    "customers": ["customer_id"],
+    "sellers": ["seller_id"],
+    "products": ["product_id"],
+    "orders": ["order_id"],
+    "order_items": ["order_id", "order_item_id"],
+    "translation": ["product_category_name"],
+}
+_SOURCE_KEYS = {f"raw_{source}": key for source, key in _BUSINESS_KEYS.items()}
+_SOURCE_LINKS = [
+    ("raw_order_items", "order_id", "raw_orders", "order_id"),
+    ("raw_order_items", "product_id", "raw_products", "product_id"),
+    ("raw_order_items", "seller_id", "raw_sellers", "seller_id"),
+    ("raw_orders", "customer_id", "raw_customers", "customer_id"),
+    ("raw_products", "product_category_name", "raw_translation", "product_category_name"),
+    ("raw_customers", "customer_zip_code_prefix", "raw_geolocation", "geolocation_zip_code_prefix"),
+    ("raw_sellers", "seller_zip_code_prefix", "raw_geolocation", "geolocation_zip_code_prefix"),
+]
 
 
 def _report(rules: Iterable[tuple[str, str, str, str]]) -> str:
@@ -26,9 +49,9 @@ def _fact_rule(rule: str, column: str, broken: str) -> tuple[str, str, str, str]
 
 
 _STANDARD_RULES = [
-    *((dimension.name, rule, dimension.key, "0") for dimension in DIMENSIONS for rule in ("not_null", "unique")),
+    *((table, rule, key, "0") for table, key in _DIMENSION_KEYS.items() for rule in ("not_null", "unique")),
     _fact_rule("foreign_key", "product_key", "product_id IS NULL"),
-    _fact_rule("accepted_values", "order_status", f"order_status NOT IN {ORDER_STATUSES}"),
+    _fact_rule("accepted_values", "order_status", f"order_status NOT IN {ACCEPTED_STATUSES}"),
     _fact_rule("non_negative", "price", "price < 0"),
 ]
 _STRICT_RULES = [
@@ -45,12 +68,12 @@ STRICT_GATE_REPORT = f"WITH sales AS ({SALES}) {_report(_STRICT_RULES)}"
 
 FILLED_KEYS = _report(
     (table, "not_null", column, f"SELECT count(*) - count({column}) FROM {table}")
-    for table, key in SOURCE_KEYS.items()
+    for table, key in _SOURCE_KEYS.items()
     for column in key
 )
 UNIQUE_KEYS = _report(
     (table, "unique", ",".join(key), f"SELECT count(*) - count(DISTINCT row({','.join(key)})) FROM {table}")
-    for table, key in SOURCE_KEYS.items()
+    for table, key in _SOURCE_KEYS.items()
 )
 NON_NEGATIVE_AMOUNTS = _report(
     ("raw_order_items", "non_negative", column, f"SELECT count(*) FROM raw_order_items WHERE {column} < 0")
@@ -64,7 +87,7 @@ SELECT '{table}' AS table_name, count(*) AS row_count,
        count(*) - count(DISTINCT row({",".join(key)})) AS duplicate_key_rows,
        count(*) - count(DISTINCT {table}) AS copied_rows, null_key_rows + duplicate_key_rows = 0 AS passed
 FROM {table}"""
-    for table, key in SOURCE_KEYS.items()
+    for table, key in _SOURCE_KEYS.items()
 )
 
 
@@ -81,16 +104,16 @@ REPEATED_KEYS = _UNION.join(map(_repeated_keys, ("customers", "sellers", "produc
 
 ORPHAN_VALUES = _UNION.join(
     f"""
-SELECT '{link.table}' AS child_table, '{link.column}' AS child_column, c.{link.column}::VARCHAR AS missing_value,
+SELECT '{child}' AS child_table, '{column}' AS child_column, c.{column}::VARCHAR AS missing_value,
        count(*) AS orphan_rows
-FROM {link.table} c ANTI JOIN {link.parent} p ON c.{link.column} = p.{link.parent_key or link.column} GROUP BY ALL"""
-    for link in SOURCE_LINKS
+FROM {child} c ANTI JOIN {parent} p ON c.{column} = p.{parent_key} GROUP BY ALL"""
+    for child, column, parent, parent_key in _SOURCE_LINKS
 )
 
 UNACCEPTED_STATUSES = f"""
 SELECT order_status, count(*) AS violations, count(DISTINCT order_id) AS order_count,
        min(order_purchase_timestamp) AS first_seen, max(order_purchase_timestamp) AS last_seen
-FROM raw_orders WHERE order_status NOT IN {ORDER_STATUSES} GROUP BY 1"""
+FROM raw_orders WHERE order_status NOT IN {ACCEPTED_STATUSES} GROUP BY 1"""
 
 RANGE_VIOLATIONS = _UNION.join(
     f"""
@@ -159,7 +182,7 @@ FROM ({SALES}) GROUP BY 1"""
         "unknown_product": "product_id IS NULL",
         "unknown_seller": "seller_id IS NULL",
         "unknown_buyer": "customer_unique_id IS NULL",
-        "bad_status": f"order_status NOT IN {ORDER_STATUSES}",
+        "bad_status": f"order_status NOT IN {ACCEPTED_STATUSES}",
         "negative_price": "price < 0",
         "negative_freight": "freight < 0",
     }.items()
@@ -190,7 +213,7 @@ WHERE seconds IS NOT NULL AND from_status IS DISTINCT FROM to_status GROUP BY 1,
 
 
 def _survivors(source: str) -> str:
-    key, columns = BUSINESS_KEYS[source], SOURCE_SCHEMAS[source].names
+    key, columns = _BUSINESS_KEYS[source], SOURCE_SCHEMAS[source].names
     missing = " + ".join(f"({name} IS NULL)::INT" for name in columns)
     greatest = ", ".join(f"{name} DESC NULLS LAST" for name in columns)
     return f"""
@@ -198,4 +221,4 @@ raw_{source} AS (FROM raw_{source} QUALIFY {" IS NULL OR ".join(key)} IS NULL
                  OR row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY {missing}, {greatest}) = 1)"""
 
 
-DEDUPLICATED_SALES = f"WITH {','.join(map(_survivors, BUSINESS_KEYS))} {SALES}"
+DEDUPLICATED_SALES = f"WITH {','.join(map(_survivors, _BUSINESS_KEYS))} {SALES}"

@@ -1,8 +1,7 @@
 """What the reports must return, in DuckDB's SQL over the exported tables. These take the plain, slow way."""
 
 from starmart.functions.expected_sql import distance_km, money
-from starmart.plans.expected_sql import DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, SALES
-from starmart.plans.retail import ORDER_STATUSES
+from starmart.plans.expected_sql import ACCEPTED_STATUSES, DIM_DATE, DIM_GEOGRAPHY, DIM_PRODUCT, SALES
 
 _DATED = f"""(
     SELECT *, year(purchase_date)::INT AS year, date_trunc('month', purchase_date)::DATE AS month FROM ({SALES}))"""
@@ -46,8 +45,8 @@ SELECT d.year, weekday, count(DISTINCT date) AS day_count, count(DISTINCT order_
        revenue / day_count AS revenue_per_day
 FROM ({DIM_DATE}) d LEFT JOIN {_DELIVERED} ON purchase_date = date GROUP BY 1, 2"""
 
-_STATUS_COLUMNS = {status: f"order_status = '{status}'" for status in ORDER_STATUSES} | {
-    "other": f"order_status NOT IN {ORDER_STATUSES}",
+_STATUS_COLUMNS = {status: f"order_status = '{status}'" for status in ACCEPTED_STATUSES} | {
+    "other": f"order_status NOT IN {ACCEPTED_STATUSES}",
     "missing": "order_status IS NULL",
     "total": "true",
 }

@@ -1,8 +1,7 @@
 """What the single steps must return, in DuckDB's SQL over the exported tables."""
 
 from starmart.functions.expected_sql import label, title_case
-from starmart.plans.expected_sql import DIM_DATE, DIM_GEOGRAPHY, DIMENSION_SIZES, SALES
-from starmart.plans.retail import ORDER_STATUSES
+from starmart.plans.expected_sql import ACCEPTED_STATUSES, DIM_DATE, DIM_GEOGRAPHY, DIMENSION_SIZES, SALES
 from starmart.profiling.expected_sql import STATISTICS
 
 _PURCHASED = "order_purchase_timestamp"
@@ -12,7 +11,7 @@ ITEM_MEASURES = "SELECT order_id, price, freight_value AS freight FROM raw_order
 ORDER_LINES = "SELECT DISTINCT order_id, order_item_id FROM raw_order_items"
 COMPLETE_ORDERS = "SELECT * FROM raw_orders WHERE COLUMNS(*) IS NOT NULL"
 ITEMS_WITHOUT_PRODUCT_ID = "SELECT * FROM raw_order_items WHERE product_id IS NULL"
-ORDERS_WITH_UNACCEPTED_STATUS = f"SELECT * FROM raw_orders WHERE order_status NOT IN {ORDER_STATUSES}"
+ORDERS_WITH_UNACCEPTED_STATUS = f"SELECT * FROM raw_orders WHERE order_status NOT IN {ACCEPTED_STATUSES}"
 ITEMS_WITH_NEGATIVE_PRICE = "SELECT * FROM raw_order_items WHERE price < 0"
 
 ITEMS_WITH_ORDERS = "SELECT * FROM raw_order_items JOIN raw_orders USING (order_id)"

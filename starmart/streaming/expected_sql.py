@@ -1,7 +1,7 @@
 """What the streaming jobs must end with, in DuckDB's SQL over the exported tables."""
 
 from starmart.functions.expected_sql import money
-from starmart.plans.lifecycle import OPEN_STATUSES
+from starmart.plans.expected_sql import OPEN_STATUSES
 
 _UPDATES = "(SELECT DISTINCT * FROM order_updates)"
 
