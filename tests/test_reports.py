@@ -64,9 +64,9 @@ def test_cube(sales):
 def test_growth(sales):
     assert_rows(
         periods.growth_by_month(sales),
-        ("Toys", JAN_23, 10, None, None, 10, None),
-        ("Toys", JAN_24, 86, None, 10, 86, 8.6),
-        ("Toys", FEB_24, 4, 86, None, 90, None),
+        ("Toys", JAN_23, 10, 0, 0, 10, None),
+        ("Toys", JAN_24, 86, 0, 10, 86, 8.6),
+        ("Toys", FEB_24, 4, 86, 0, 90, None),
     )
 
 

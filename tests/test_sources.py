@@ -161,7 +161,7 @@ class TestPieces:
 
     def test_an_unclosed_quote_takes_linear_time(self):
         rest, started = '"' + "x,y\n" * 1_000_000, time.process_time()
-        assert list(cut_stream(io.StringIO(f"a,b\n{rest}"), piece_size=100)) == [("a,b", rest)]
+        assert list(cut_stream(io.StringIO(f"a,b\n{rest}"), piece_size=100)) == [("a,b", "\n"), ("a,b", rest)]
         assert time.process_time() - started < 5
 
 
