@@ -36,6 +36,8 @@ IDENTITY_TERMS = (
 STEM_BYTES = range(4, 9)
 # Rates are taken per so many words, and so many are added to each text, lest one word decide a short one.
 RATE_WORDS = 100
+# A feature is sparse in a text that has it less than once in so many words.
+SPARSE_WORDS = 500
 # The G statistic from which a feature's link to toxic labels is unlikely to be chance (p < 0.001).
 MIN_EVIDENCE = 10.83
 # How many times likelier a toxic text must hold a feature than a clean one.
@@ -63,9 +65,9 @@ class Training:
     """
 
     max_examples: int = 16_000
-    max_features: int = 2_000
+    max_features: int = 4_000
     pairing: float = 10.0
-    shrinkage: float = 0.3
+    shrinkage: float = 0.02
     identity_terms: Sequence[str] = IDENTITY_TERMS
 
 
@@ -159,14 +161,18 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
 
 
 def _count_holders(batches: Batches) -> Batches:
-    """Yield, for each feature, how many toxic and how many clean texts hold it."""
+    """Yield, for each feature, how many toxic and how many clean texts hold it.
+
+    A text in which it is sparse counts in part, so that the near copies of one long text cannot flood the choice.
+    """
     for rows in text_chunks(batches, 2 << 20):
-        toxic = np.asarray(rows["toxic"])
-        for text, hashes in _features(_lower_words(rows["text"])):
+        words, toxic = _lower_words(rows["text"]), np.asarray(rows["toxic"])
+        for texts, hashes in _features(words):
             features, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
-            held = np.sort(numbers << 32 | text)
-            held = held[np.diff(held, prepend=-1) != 0]
-            counts = np.bincount((held >> 32) * 2 + toxic[held & 0xFFFFFFFF], minlength=2 * len(features))
+            held, times = np.unique(numbers << 32 | texts, return_counts=True)
+            feature, text = held >> 32, held & 0xFFFFFFFF
+            parts = np.minimum(times * SPARSE_WORDS / words.counts[text], 1)
+            counts = np.bincount(2 * feature + toxic[text], parts, 2 * len(features)).astype(float)
             yield pa.record_batch({"feature": features, "clean": counts[::2], "toxic": counts[1::2]})
 
 
@@ -179,7 +185,7 @@ def _telling_features(examples: DataFrame, limit: int) -> _Vocabulary:
     def fit(hits: Column, misses: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / (hits + misses))).otherwise(0.0) for n in (hits, misses))
 
-    holders = examples.mapInArrow(_count_holders, "feature long, clean long, toxic long").groupBy("feature")
+    holders = examples.mapInArrow(_count_holders, "feature long, clean double, toxic double").groupBy("feature")
     counts = holders.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     in_toxic, in_clean = F.col("toxic"), F.col("clean")
     evidence = 2 * (fit(in_toxic, in_clean) + fit(toxic - in_toxic, clean - in_clean) - fit(F.lit(toxic), F.lit(clean)))
