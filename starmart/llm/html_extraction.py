@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import text_bytes
-from starmart.llm.html_tree import TEXT_BLOCKS, Element, Page, tidy
+from starmart.llm.html_tree import HEADINGS, TEXT_BLOCKS, Element, Page, tidy
 
 # Tags, roles, and words in classes or ids that mark what surrounds an article.
 CLUTTER_TAGS = frozenset(
@@ -36,10 +36,14 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 # What the blocks around a paragraph divide its points by, from the nearest outwards.
 DIVISORS = (1, 2, 6, 9, 12)
 FULL_PARAGRAPH = 25
-ARTICLE_FACTOR, CONTENT_FACTOR = 4, 1.5
-SIBLING_SHARE = 0.2
+ARTICLE_FACTOR, CONTENT_FACTOR, TITLE_FACTOR = 4, 1.5, 3
+# What a block in a sibling must earn from paragraphs of its own: a share of the best block's points, and so many.
+SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 PROSE_LINK_DENSITY, MENU_LINK_DENSITY = 0.35, 0.75
 
+_CLUTTER_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)|related( \w+)?|advertisement", re.I
+)
 _LAYOUT_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*|[-_]with[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -50,6 +54,10 @@ class _Paragraph(NamedTuple):
     text: str
     link_length: int
 
+    @property
+    def announces_clutter(self) -> bool:
+        return bool(_CLUTTER_HEADING.fullmatch(self.text))
+
     @property
     def points(self) -> float:
         commas = sum(map(self.text.count, ",，、،"))
@@ -131,30 +139,45 @@ def _paragraphs_outside_clutter(page: Page) -> list[_Paragraph]:
     return paragraphs
 
 
+def _without_announced_clutter(page: Page, paragraphs: list[_Paragraph]) -> list[_Paragraph]:
+    """Leave out the elements that open with a subheading such as "3 comments"."""
+    first_children = {element.parent: element for element in reversed(page.elements)}
+    headings = (each for each in paragraphs if each.block.tag in HEADINGS - {"h1"} and each.announces_clutter)
+    opened = (each.block.parent for each in headings if first_children[each.block.parent] is each.block)
+    announced = _within(page, (element for element in opened if element.parent))
+    return [paragraph for paragraph in paragraphs if paragraph.block not in announced]
+
+
 class _ScoredPage:
     """The paragraphs that may belong to a page's article, and the scores of the blocks around them."""
 
     def __init__(self, page: Page):
         self._page = page
-        self._paragraphs = _paragraphs_outside_clutter(page)
+        self._paragraphs = _without_announced_clutter(page, _paragraphs_outside_clutter(page))
         self._lengths = _totals(page, ((paragraph.block, len(paragraph.text)) for paragraph in self._paragraphs))
         self._link_lengths = _totals(page, ((paragraph.block, paragraph.link_length) for paragraph in self._paragraphs))
-        self._scores = Counter()
+        self._paragraph_counts = Counter(paragraph.block for paragraph in self._paragraphs)
+        self._points, self._own_points, self._titled = Counter(), Counter(), set()
         for paragraph in self._paragraphs:
             self._pass_points(paragraph)
-        for block in self._scores:
-            factor = ARTICLE_FACTOR if _is_article(block) else CONTENT_FACTOR if _is_content(block) else 1
-            self._scores[block] *= factor * (1 - self._link_density(block))
 
     def _pass_points(self, paragraph: _Paragraph) -> None:
         block, points = paragraph.block, paragraph.points
-        while block.tag in TEXT_BLOCKS:
+        while block.tag in TEXT_BLOCKS or block.tag == "header":
             block = block.block
+        self._own_points[block] += points
+        if paragraph.block.tag == "h1":
+            self._titled.add(block)
         for divisor in DIVISORS:
             if block:
-                self._scores[block] += points / divisor
+                self._points[block] += points / divisor
                 block = block.block
 
+    def _score(self, block: Element) -> float:
+        factor = ARTICLE_FACTOR if _is_article(block) else CONTENT_FACTOR if _is_content(block) else 1
+        title_bonus = (TITLE_FACTOR - 1) * self._own_points[block] * (block in self._titled)
+        return factor * (self._points[block] + title_bonus) * (1 - self._link_density(block))
+
     def _link_density(self, element: Element) -> float:
         return self._link_lengths[element] / max(self._lengths[element], 1)
 
@@ -167,27 +190,28 @@ class _ScoredPage:
             best = best.parent
         return around or best
 
-    def _continues(self, container: Element, sibling: Element, score: float, best_score: float) -> bool:
-        if self._link_density(sibling) > PROSE_LINK_DENSITY:
-            return False
+    def _is_alike(self, container: Element, sibling: Element) -> bool:
+        """Say whether two blocks are parts of one kind. Plain layout blocks are only where they serve as paragraphs."""
         style = container.attributes.get("class")
-        alike = (sibling.tag, sibling.attributes.get("class")) == (container.tag, style)
-        return (
-            sibling.tag in TEXT_BLOCKS
-            or (alike and (bool(style) or sibling.tag == "section"))
-            or score >= SIBLING_SHARE * best_score
-        )
+        if (sibling.tag, sibling.attributes.get("class")) != (container.tag, style):
+            return False
+        as_paragraphs = container.tag == "div" and self._paragraph_counts[container] == self._paragraph_counts[sibling] == 1
+        return bool(style) or container.tag == "section" or as_paragraphs
 
     def _chosen_blocks(self) -> list[Element]:
-        [(best, best_score)] = self._scores.most_common(1)
+        best = max(self._points, key=self._score)
         container = self._container(best)
         if _is_article(container) or _is_main(container):
             return [container]
-        peaks = self._scores.copy()
+        peaks, enough = self._own_points.copy(), max(SIBLING_SHARE * self._points[best], SIBLING_POINTS)
         for element in reversed(self._page.elements):
             peaks[element.parent] = max(peaks[element.parent], peaks[element])
-        siblings = (element for element in self._page.elements if element.parent is container.parent)
-        return [container, *(other for other in siblings if self._continues(container, other, peaks[other], best_score))]
+
+        def continues(sibling: Element) -> bool:
+            fits = sibling.tag in TEXT_BLOCKS or peaks[sibling] >= enough or self._is_alike(container, sibling)
+            return fits and self._link_density(sibling) <= PROSE_LINK_DENSITY
+
+        return [container, *(each for each in self._page.elements if each.parent is container.parent and continues(each))]
 
     def _menus(self) -> list[Element]:
         links = _totals(self._page, ((element, 1) for element in self._page.elements if element.is_link))
