@@ -11,6 +11,8 @@ from starmart.storage.scratch import Scratch
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Return where ``documents``, ``labels``, ``pages`` or ``embeddings`` lies in a corpus folder."""
@@ -50,5 +52,5 @@ def in_fold(folds: int, fold: int) -> Column:
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Open a scratch folder for a job of several stored steps, each of which frees its shuffle files when it ends."""
-    with defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}), Scratch(spark) as scratch:
+    with defaults(spark, _FREE_SHUFFLE_FILES), Scratch(spark) as scratch:
         yield scratch

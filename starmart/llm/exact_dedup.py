@@ -13,14 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmart.llm.corpus import or_empty, workspace
 from starmart.llm.words import WHITE_SPACE
 from starmart.operators.joins import cannot_match, join_splittable, may_match
-from starmart.session import defaults
+from starmart.session import STATE_ON_DISK, defaults
 from starmart.storage import files
 from starmart.storage.scratch import Scratch, materialize
 
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+STATE_SETTINGS = STATE_ON_DISK | {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",

@@ -48,10 +48,9 @@ WITH RECURSIVE texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest(list_transform(range(greatest(len(words) - 4, 1)), lambda i: array_to_string(words[i + 1:i + 5], ' ')))
-           AS shingle
-    FROM texts WHERE len(words) > 0
+    SELECT DISTINCT doc_id, unnest(
+        list_transform(range(greatest(len(words) - 4, 1)), lambda i: array_to_string(words[i + 1:i + 5], ' '))
+    ) AS shingle FROM texts WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (

@@ -42,7 +42,8 @@ SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 PROSE_LINK_DENSITY, MENU_LINK_DENSITY = 0.35, 0.75
 
 _CLUTTER_HEADING = re.compile(
-    r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)|related( \w+)?|advertisement", re.I
+    r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)|related( \w+)?|advertisement",
+    re.I,
 )
 _LAYOUT_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*|[-_]with[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -195,8 +196,8 @@ class _ScoredPage:
         style = container.attributes.get("class")
         if (sibling.tag, sibling.attributes.get("class")) != (container.tag, style):
             return False
-        as_paragraphs = container.tag == "div" and self._paragraph_counts[container] == self._paragraph_counts[sibling] == 1
-        return bool(style) or container.tag == "section" or as_paragraphs
+        as_paragraphs = self._paragraph_counts[container] == self._paragraph_counts[sibling] == 1
+        return bool(style) or container.tag == "section" or (container.tag == "div" and as_paragraphs)
 
     def _chosen_blocks(self) -> list[Element]:
         best = max(self._points, key=self._score)
@@ -211,7 +212,8 @@ class _ScoredPage:
             fits = sibling.tag in TEXT_BLOCKS or peaks[sibling] >= enough or self._is_alike(container, sibling)
             return fits and self._link_density(sibling) <= PROSE_LINK_DENSITY
 
-        return [container, *(each for each in self._page.elements if each.parent is container.parent and continues(each))]
+        siblings = (element for element in self._page.elements if element.parent is container.parent)
+        return [container, *filter(continues, siblings)]
 
     def _menus(self) -> list[Element]:
         links = _totals(self._page, ((element, 1) for element in self._page.elements if element.is_link))

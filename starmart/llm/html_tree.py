@@ -14,6 +14,7 @@ BLOCKS = TEXT_BLOCKS | frozenset(
     "summary tbody td tfoot th thead tr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FORMATTING = frozenset("b em font i strong".split())
 _FRAME = frozenset("body head html".split())
 # The end tags of elements whose content is neither markup nor shown as text.
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])", re.I) for tag in "iframe script style textarea title".split()}
@@ -118,7 +119,7 @@ class Page:
         if self._open[tag]:
             element = self._open[tag][-1]
             # Mere formatting that ends too late must not end the blocks that began inside it.
-            if tag in BLOCKS or tag not in ("b", "em", "font", "i", "strong") or element.block is self._current.own_block:
+            if tag not in _FORMATTING or element.block is self._current.own_block:
                 self._close(element)
 
     def _close(self, element: Element) -> None:

@@ -64,7 +64,8 @@ def overlaps(left: Block, right: Block) -> np.ndarray:
     counts = (_dense(left, left_columns, common) @ _dense(right, right_columns, common).T).astype(np.int64)
     rare = (~common & (in_right > 0))[left_columns]
     holders, partners = right.rows[np.argsort(right_columns)], in_right[left_columns[rare]]
-    cells = left.rows[rare].repeat(partners) * len(right) + holders[ranges(offsets(in_right)[left_columns[rare]], partners)]
+    right_rows = holders[ranges(offsets(in_right)[left_columns[rare]], partners)]
+    cells = left.rows[rare].repeat(partners) * len(right) + right_rows
     return counts + np.bincount(cells, minlength=counts.size).reshape(counts.shape)
 
 

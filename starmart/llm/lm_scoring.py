@@ -28,6 +28,8 @@ ENDINGS = 512
 SCHEDULE = ((1, 0.01), (2, 0.01), (4, 0.006), (9, 0.003))
 STREAM_BYTES = 16 << 20
 
+_SUMS = "doc_id long, n_tokens long, log_counts double, log_shares double, rare array<long>, log_symbols double"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -175,8 +177,7 @@ class LanguageModel:
                 totals = run_sums(scores, offsets(sums["n_tokens"].to_numpy()))
                 yield sums.append_column("log_symbols", pa.array(totals / math.log(10)))
 
-        schema = "doc_id long, n_tokens long, log_counts double, log_shares double, rare array<long>, log_symbols double"
-        scored = materialize(texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()))
+        scored = materialize(texts.mapInArrow(score, _SUMS).withColumn("row", F.monotonically_increasing_id()))
         frequent.destroy()
         return scored
 

@@ -56,7 +56,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
     packer = Packer(tokenizer_file(PACKING_TOKENIZER), capacity=2048, end_id=1)
     pieces = packer.cut(read_table(spark, data_dir, "documents"))
-    return packer.place(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "group"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packer.place(pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "group"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,8 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def _of_kinds(*kinds: str) -> Column:

@@ -84,15 +84,13 @@ def _running_totals(numbers: Column) -> Column:
 def _matches(text: Column, pattern: str, accept: Callable[[Column], Column]) -> Column:
     """Return the ``start`` and ``end`` of the accepted matches, from the lengths of all matches and their gaps."""
 
+    def span(end: Column, value: Column) -> Column:
+        return F.when(accept(value), F.struct((end - F.length(value)).alias("start"), end.alias("end")))
+
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         ends = _running_totals(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
-        spans = F.zip_with(
-            ends,
-            values,
-            lambda end, value: F.when(accept(value), F.struct((end - F.length(value)).alias("start"), end.alias("end"))),
-        )
-        return F.when(F.size(values) > 0, F.array_compact(spans)).otherwise(F.array())
+        return F.when(F.size(values) > 0, F.array_compact(F.zip_with(ends, values, span))).otherwise(F.array())
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 

@@ -65,7 +65,7 @@ class SortedLists:
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
     """Return the vectors of each table as a matrix, all filled with zeros to one width."""
-    vectors = pa.concat_arrays([chunk.cast(pa.list_(pa.int64())) for table in tables for chunk in table["vector"].chunks])
+    vectors = pa.concat_arrays([table["vector"].combine_chunks().cast(pa.list_(pa.int64())) for table in tables])
     lengths = list_lengths(vectors)
     matrix = np.zeros((len(vectors), lengths.max()), np.int64)
     matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten().to_numpy()
@@ -113,8 +113,8 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 5, block_rows: int = BLO
         raise ValueError("k must be at least 1.")
     queries, query_blocks = _in_blocks(queries, block_rows)
     rows, row_blocks = _in_blocks(rows, block_rows)
-    asked = queries.withColumn("tile", F.expr(f"explode(sequence(block * {row_blocks}, (block + 1) * {row_blocks} - 1))"))
-    offered = rows.withColumn("tile", F.expr(f"explode(sequence(block, {query_blocks * row_blocks - 1}, {row_blocks}))"))
+    asked = queries.selectExpr("*", f"explode(sequence(block * {row_blocks}, (block + 1) * {row_blocks} - 1)) AS tile")
+    offered = rows.selectExpr("*", f"explode(sequence(block, {query_blocks * row_blocks - 1}, {row_blocks})) AS tile")
     tiles = asked.groupBy("tile").cogroup(offered.groupBy("tile"))
     schema = "query_id long, query_hash long, vec_id long, score long"
     matches = tiles.applyInArrow(lambda some_queries, some_rows: _search_block(some_queries, some_rows, k), schema)

@@ -209,7 +209,8 @@ def _describe(examples: DataFrame, vocabulary: _Vocabulary, training: Training)
             sentences = [sentence for text in texts for pair in counterfactual_pairs(text, groups) for sentence in pair]
             both = vocabulary.rates(pa.array(sentences, pa.binary()))
             signed = np.where(both.rows % 2, -both.values, both.values)
-            yield pa.record_batch({"entries": _Matrix(both.rows // 2, both.columns, signed, both.height // 2).to_lists()})
+            differences = _Matrix(both.rows // 2, both.columns, signed, both.height // 2)
+            yield pa.record_batch({"entries": differences.to_lists()})
 
     def collect(rows: DataFrame) -> pa.Table:
         return rows.orderBy(F.xxhash64(*rows.columns)).limit(training.max_examples).toArrow()

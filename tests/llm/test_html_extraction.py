@@ -26,8 +26,8 @@ PAGES = {
     "no hints at all": (f"<div>{LINKS}</div><div>{BODY}</div><div><p>Teasers</p>{LINKS}</div><div>2024</div>", TEXT),
     "table layout": (f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved</table>", TEXT),
     "long comments": (f'<div>{BODY}</div><div id="userComments">{f"<article><p>{OTHER}</article>" * 50}</div>', TEXT),
-    "unmarked notice and comments": (f"<div>{OTHER}</div><div>{BODY}</div><div>{f'<div><p>{OTHER}</div>' * 8}</div>", TEXT),
-    "announced comments": (f"<article>{BODY}<section><h3>2 Comments</h3><p>{OTHER}<p>{OTHER}</section></article>", TEXT),
+    "unmarked clutter": (f"<div>{OTHER}</div><div>{BODY}</div><div>{f'<div><p>{OTHER}</div>' * 8}</div>", TEXT),
+    "comment heading": (f"<article>{BODY}<section><h3>2 Comments</h3><p>{OTHER}<p>{OTHER}</section></article>", TEXT),
     "blocks as paragraphs": (f"<div>{LINKS}</div><div><div>{ONE}</div><div>End</div></div>", f"{ONE} End"),
     "a long continuation": (f'<div class="a">{BODY}</div><div class="b">{f"<p>{ONE}" * 4}</div>', TEXT + f" {ONE}" * 4),
     "clutter inside": (

@@ -35,7 +35,7 @@ def by_brute_force(doc_id: int | None, text: str | None) -> tuple:
 
 
 def test_patterns_equal_brute_force(spark, data_root, tmp_path):
-    parts = ["token", "API_key", "to\N{KELVIN SIGN}en", "secret=", ": ", '"', "AKIA", "0a1b2c3d", "7777777", "\U0001f600"]
+    parts = ["token", "API_key", "to\N{KELVIN SIGN}en", "secret=", ": ", '"', "AKIA", "0a1b2c3d", "7777777", "😀"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=30)) for _ in range(300)]
     generated = read_table(spark, f"{data_root}/sf0.01", "documents").select("doc_id", "text").collect()
@@ -83,7 +83,8 @@ def test_masking_changes_nothing_else(spark):
     text = f'\U0001f600 token = "00112233aabbccdd99" and {RANDOM_KEY}'
     masked = '\U0001f600 [REDACTED]" and [REDACTED]'
     docs = corpus(spark, [*ODD_ROWS, (1, text)]).withColumn("n_chars", F.lit(-1))
-    expected = corpus(spark, [*ODD_ROWS, (1, masked)]).withColumn("n_chars", F.expr(f"if(doc_id = 1, {len(masked)}, -1)"))
+    recounted = F.expr(f"if(doc_id = 1, {len(masked)}, -1)")
+    expected = corpus(spark, [*ODD_ROWS, (1, masked)]).withColumn("n_chars", recounted)
     assert bag(mask_secrets(docs, length_column="n_chars")) == bag(expected)
 
 

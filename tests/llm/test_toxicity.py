@@ -18,7 +18,8 @@ def biased_classifier(spark, training: Training) -> ToxicityClassifier:
     """Learn from labels in which one group is named in all abuse and nowhere else."""
     abuse = [f"{prose(n, 4)} gay {prose(-n, 3)} {INSULTS[n % 4]} {prose(n + 999, 3)}." for n in range(200)]
     texts = [*abuse, *(prose(n, 12) for n in range(200, 600))]
-    labels = [*((n, int(n < 200)) for n in range(600)), (0, 0), (None, 1), (9001, 0), (9002, None), (9004, 0), (77777, 1)]
+    odd_labels = [(0, 0), (None, 1), (9001, 0), (9002, None), (9004, 0), (77777, 1)]
+    labels = [*((n, int(n < 200)) for n in range(600)), *odd_labels]
     return ToxicityClassifier(corpus(spark, [*enumerate(texts), *ODD_ROWS]), table(spark, LABELS, labels), training)
 
 

@@ -29,7 +29,8 @@ def round_trips(spark, codec: UnigramCodec, texts: list) -> list:
 @given(st.lists(st.text("abc漢", min_size=1, max_size=5), unique=True), st.text("abcd漢\U0001f600"))
 def test_the_trie_finds_every_key_everywhere(keys, text):
     trie = DoubleArrayTrie({key: number for number, key in enumerate(keys)})
-    found = {(at, keys[key]) for _, starts, values in trie.matches(trie.labels(text)) for at, key in zip(starts, values)}
+    matches = trie.matches(trie.labels(text))
+    found = {(at, keys[key]) for _, starts, values in matches for at, key in zip(starts, values)}
     assert found == {(at, key) for at in range(len(text)) for key in keys if text.startswith(key, at)}
 
 
@@ -61,8 +62,9 @@ def test_any_text_comes_back(spark, codec):
 
 
 def test_odd_ids(spark, codec):
-    arrays = table(spark, "ids array<int>", [(None,), ([],), ([1, 2],), ([3 + 0xFF],), ([3 + ord("a"), None, -1, 99999],)])
-    assert [row[0] for row in arrays.select(codec.decode("ids")).collect()] == ["", "", "", "�", "a" + 3 * UNKNOWN_SURFACE]
+    arrays = [None, [], [1, 2], [3 + 0xFF], [3 + ord("a"), None, -1, 99999]]
+    decoded = table(spark, "ids array<int>", zip(arrays)).select(codec.decode("ids")).collect()
+    assert [row[0] for row in decoded] == ["", "", "", "\N{REPLACEMENT CHARACTER}", "a" + 3 * UNKNOWN_SURFACE]
 
 
 def test_no_documents(spark, codec):
