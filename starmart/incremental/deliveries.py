@@ -27,7 +27,8 @@ def mean_positions(sums: DataFrame, *within: str) -> DataFrame:
 def _geography(points: DataFrame) -> DataFrame:
     sums = (f"double({column}) AS {axis}_sum" for axis, column in AXES.items())
     counts = (f"bigint({column} IS NOT NULL) AS {axis}_count" for axis, column in AXES.items())
-    return mean_positions(points.selectExpr(DELIVERY, "geolocation_zip_code_prefix AS zip_prefix", *sums, *counts), DELIVERY)
+    prefix = "geolocation_zip_code_prefix AS zip_prefix"
+    return mean_positions(points.selectExpr(DELIVERY, prefix, *sums, *counts), DELIVERY)
 
 
 def _addresses(rows: DataFrame, party: str, geography: DataFrame, *ids: str) -> DataFrame:
@@ -63,7 +64,8 @@ def delivery_stars(sources: Tables, stored: Tables, scratch: Scratch) -> dict[st
         key, rows = HASHED_KEYS[name], scratch.keep(rows)
         members = rows.drop(DELIVERY, "customer_id").distinct()
         known = stored.get(name) or members.withColumn(key, F.lit(None).cast("long")).limit(0)
-        return scratch.keep(join_null_safe(rows, with_stable_key(members, key, members.columns, known), members.columns))
+        keyed = with_stable_key(members, key, members.columns, known)
+        return scratch.keep(join_null_safe(rows, keyed, members.columns))
 
     customers, products, sellers = for_each_table(described, with_key).values()
     fact = (

@@ -24,7 +24,9 @@ from starmart.storage.scratch import materialize, new_folder
 from starmart.storage.sinks import write_table
 
 
-def _deliveries(spark: SparkSession, data_dir: str, feed: str, time: str = "exported_at") -> list[tuple[int, DataFrame]]:
+def _deliveries(
+    spark: SparkSession, data_dir: str, feed: str, time: str = "exported_at"
+) -> list[tuple[int, DataFrame]]:
     """Return a feed's numbered batches as an at-least-once consumer gets them: in order, and the last one twice."""
     batches = list(enumerate(export_batches(read_feed(spark, data_dir, feed), time=time)))
     return [*batches, batches[-1]]

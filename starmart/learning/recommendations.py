@@ -64,9 +64,10 @@ def _rule_candidates(owned: DataFrame, depths: DataFrame, rules: DataFrame, popu
 
     Ranks are joined in tiers that double in size, so a buyer of a best-seller never meets all its rules.
     """
-    scored = rules.join(popularity, "product_id").withColumn("score", F.col("share") + RULE_WEIGHT * F.col("strength"))
+    score = F.col("share") + RULE_WEIGHT * F.col("strength")
+    scored = rules.join(popularity, "product_id").select("bought", "product_id", (-score).alias("descending"))
     order = ["descending", "product_id"]
-    spread = with_range_span(scored.selectExpr("bought", "product_id", "-score AS descending"), ["bought", *order], "span")
+    spread = with_range_span(scored, ["bought", *order], "span")
     ranked = with_running_sums(spread, ["bought"], order, F.col("span"), {"rank": F.lit(1)})
     offered = ranked.withColumn("tier", F.length(F.bin("rank")))
     asking = join_splittable(owned, depths, "person").withColumnRenamed("product_id", "bought")

@@ -94,6 +94,6 @@ def geometric_median(
         if centres.isEmpty():
             break
     else:
-        raise UnprovenMedianError(f"No median of {group} {centres.first().group} meets the tolerance; allow a wider one.")
+        raise UnprovenMedianError(f"No median of {group} {centres.first().group} meets the tolerance.")
     medians = union_all(finished).select("group", "point_count", "cx", "cy", "total_distance")
     return medians.toDF(group, "point_count", x, y, "total_distance")

@@ -12,7 +12,6 @@ from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.plans.model import Dimension, Fact, Model
 from starmart.profiling.measures import measure_profile
@@ -97,7 +96,8 @@ def _sift(fact: Fact, rows: DataFrame, parents: Tables, scratch: Scratch, path:
     files.make_folder(spark, path)
     for without_reason in files.names_matching(spark, f"{sifted}/rejected=false/*"):
         files.move_data_files(spark, f"{sifted}/rejected=false/{without_reason}", path)
-    return spark.read.schema(rows.schema).parquet(path), spark.read.schema(judged.schema).parquet(sifted).drop("rejected")
+    left_behind = spark.read.schema(judged.schema).parquet(sifted)
+    return spark.read.schema(rows.schema).parquet(path), left_behind.drop("rejected")
 
 
 def _stage(model: Model, sources: Tables, scratch: Scratch, folder: str, reject: bool) -> tuple[Tables, Tables]:

@@ -33,7 +33,8 @@ COLUMN_DEPENDENCIES = _UNION.join(
 SELECT 'raw_{source}' AS table_name, '{a}' AS determinant, '{b}' AS dependent,
        coalesce(sum(total), 0)::BIGINT AS checked_rows, count(*) AS value_count,
        count(*) FILTER (WHERE variants > 1) AS conflicting_values,
-       coalesce(sum(total - most), 0)::BIGINT AS violating_rows, 1 - violating_rows / nullif(checked_rows, 0) AS strength
+       coalesce(sum(total - most), 0)::BIGINT AS violating_rows,
+       1 - violating_rows / nullif(checked_rows, 0) AS strength
 FROM (SELECT sum(n) AS total, max(n) AS most, count(*) AS variants
       FROM (SELECT {a}, count(*) AS n FROM raw_{source} WHERE {a} IS NOT NULL GROUP BY {a}, {b}) GROUP BY {a})"""
     for source, schema in SOURCE_SCHEMAS.items()

@@ -138,5 +138,6 @@ class SameRowCount(CrossTableRule):
     kind = "row_count"
 
     def count(self, tables: Tables, within: Sequence[str] = ()) -> DataFrame:
-        signed = tables[self.table].selectExpr(*within, "1 AS sign").union(tables[self.source].selectExpr(*within, "-1"))
+        rows, source_rows = tables[self.table], tables[self.source]
+        signed = rows.selectExpr(*within, "1 AS sign").union(source_rows.selectExpr(*within, "-1"))
         return signed.groupBy(*within).agg(F.expr("abs(coalesce(sum(sign), 0)) AS violations"))

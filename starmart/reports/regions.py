@@ -70,9 +70,8 @@ def _seller_sites(sellers: DataFrame, positions: DataFrame) -> DataFrame:
     listed = sellers.selectExpr("seller_id", "seller_zip_code_prefix AS zip_prefix").dropna()
     addresses = listed.groupBy("seller_id").agg(F.sort_array(F.collect_set("zip_prefix")).alias("prefixes"))
     pools = addresses.groupBy("prefixes").agg(F.min("seller_id").alias("seller_id"), F.count("*").alias("sellers"))
-    sites = pools.selectExpr(
-        "explode(prefixes) AS zip_prefix", "seller_id", "sellers", "if(size(prefixes) > 1, seller_id, NULL) AS roaming_id"
-    )
+    roaming_id = "if(size(prefixes) > 1, seller_id, NULL) AS roaming_id"
+    sites = pools.selectExpr("explode(prefixes) AS zip_prefix", "seller_id", "sellers", roaming_id)
     return sites.join(positions.toDF("zip_prefix", "site_latitude", "site_longitude"), "zip_prefix").drop("zip_prefix")
 
 

@@ -52,7 +52,8 @@ def _piece_numbers(runs: DataFrame) -> DataFrame:
     """Number the pieces of each file, a new one at every run that starts outside quotes, and mark the header's."""
     in_order = Window.partitionBy(*_FILE).orderBy(*_PLACE)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    # A run ends alike in both cases, or ends as it starts, or flips. So count the flips since the last of the first kind.
+    # A run either settles the state, by ending alike in both cases, or keeps it, or flips it. So the state is the
+    # one that was last settled, turned once for every flip since.
     settled = F.expr("last(if(opens = stays, int(opens) + flips, NULL), true)").over(earlier)
     return (
         runs.withColumn("flips", F.expr("count_if(opens AND NOT stays)").over(earlier))

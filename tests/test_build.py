@@ -141,8 +141,8 @@ def test_an_erased_person_leaves_no_trace_in_any_file(spark, sources, tmp_path):
         assert bag(star["dim_customer"]) == bag(row for row in before if row.customer_unique_id != "u1")
         anonymous = with_attributes(star).where("customer_key IS NOT NULL AND customer_unique_id IS NULL")
         assert bag(anonymous.select("order_id")) == {("o1",): 2} and star["fact_sales"].count() == 7
-    stored = {value for path in data_files(tmp_path) for row in pq.read_table(path).to_pylist() for value in row.values()}
-    assert len(traces) == 3 and not traces & stored
+    stored = (row for path in data_files(tmp_path) for row in pq.read_table(path).to_pylist())
+    assert len(traces) == 3 and all(traces.isdisjoint(row.values()) for row in stored)
 
 
 def test_snapshots_count_an_open_order_that_never_changes(spark):

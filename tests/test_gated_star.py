@@ -42,7 +42,8 @@ def test_only_accepted_archives_count_and_each_counts_once(spark, tmp_path):
     assert bag(stored["fact_sales"].select("archive_id")) == {(1,): 2, (2,): 2}
     assert bag(stored["dim_geography"]) == bag([(1000, -25, -46.5, 1000)])
     assert bag(stored["dim_product"]) == members and before.items() <= data_files(tmp_path).items()
-    assert dict(star.refused_archives.read().select("archive_id", "failed_rule_no").collect()) == {3: 13, 4: 11, -2: None}
+    refused = star.refused_archives.read().select("archive_id", "failed_rule_no")
+    assert dict(refused.collect()) == {3: 13, 4: 11, -2: None}
 
 
 def test_every_archive_gives_the_sales_of_its_own_star(spark, exports, tmp_path):

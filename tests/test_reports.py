@@ -40,7 +40,8 @@ def geography(spark):
 @pytest.fixture
 def items(spark):
     baskets = ["ab", "aab", "bc", "bc", "ad"]
-    return table(spark, "order_id string, product_id string", [(str(n), p) for n, held in enumerate(baskets) for p in held])
+    rows = [(str(order), product) for order, basket in enumerate(baskets) for product in basket]
+    return table(spark, "order_id string, product_id string", rows)
 
 
 def assert_rows(report, *expected: tuple) -> None:
@@ -71,7 +72,8 @@ def test_growth(sales):
 
 
 def test_a_purchase_leaves_the_rolling_span_on_its_29th_day(sales):
-    assert_rows(periods.rolling_by_state(sales), ("AA", EARLY, 10, 10, 1), ("AA", LATE, 86, 86, 1), ("AA", LATEST, 4, 4, 1))
+    report = periods.rolling_by_state(sales)
+    assert_rows(report, ("AA", EARLY, 10, 10, 1), ("AA", LATE, 86, 86, 1), ("AA", LATEST, 4, 4, 1))
 
 
 def test_weekdays(spark, sales):
@@ -103,8 +105,8 @@ def test_abc_classes(sales):
 
 def test_photo_counts(spark, sales):
     catalog = [("a", "Toys", 1), ("b", "Toys", 2), ("c", "Toys", 2), ("d", "Toys", 2)]
-    report = products.by_photo_count(sales, table(spark, "product_id string, category string, photo_count int", catalog))
-    assert_rows(report, ("Toys", 1, 1, 0, 2, 80, 2), ("Toys", 2, 3, 1, 2, 20, 0.67))
+    members = table(spark, "product_id string, category string, photo_count int", catalog)
+    assert_rows(products.by_photo_count(sales, members), ("Toys", 1, 1, 0, 2, 80, 2), ("Toys", 2, 3, 1, 2, 20, 0.67))
 
 
 def test_pair_affinity(items):
@@ -112,7 +114,8 @@ def test_pair_affinity(items):
 
 
 def test_product_families(items):
-    assert_rows(products.product_families(items), ("a", "a", 3, 1), ("b", "a", 3, 2), ("c", "a", 3, 1), ("d", "d", 1, 0))
+    report = products.product_families(items)
+    assert_rows(report, ("a", "a", 3, 1), ("b", "a", 3, 2), ("c", "a", 3, 1), ("d", "d", 1, 0))
 
 
 def test_scorecard(sales):
@@ -136,12 +139,13 @@ def test_demand_grid(sales, geography):
 def test_sellers_with_several_addresses_count_once(spark, geography):
     buyers = table(spark, "customer_unique_id string, customer_zip_code_prefix int", [("ana", 1), ("bo", 1), ("cy", 2)])
     listed = [("s", 1), ("t", 1), ("t", 3), ("u", 3), ("u", 1), ("v", 3), ("w", 99)]
-    coverage = regions.seller_coverage(buyers, table(spark, "seller_id string, seller_zip_code_prefix int", listed), geography)
-    assert_rows(coverage, (1, 2, "s", 0, 4), (2, 1, "t", 277.99, 0))
+    addresses = table(spark, "seller_id string, seller_zip_code_prefix int", listed)
+    assert_rows(regions.seller_coverage(buyers, addresses, geography), (1, 2, "s", 0, 4), (2, 1, "t", 277.99, 0))
 
 
 def test_cohorts(sales):
-    assert_rows(customers.cohort_retention(sales), (JAN_23, 0, 1, 1, 1, 10), (JAN_23, 12, 1, 1, 1, 86), (FEB_24, 0, 1, 1, 1, 4))
+    report = customers.cohort_retention(sales)
+    assert_rows(report, (JAN_23, 0, 1, 1, 1, 10), (JAN_23, 12, 1, 1, 1, 86), (FEB_24, 0, 1, 1, 1, 4))
 
 
 def test_recency_frequency_and_spend(sales):

@@ -216,9 +216,9 @@ class TestFilesOnDisk:
     @pytest.mark.parametrize("form", [SourceFormat.CSV, SourceFormat.CSV_BY_HEADER, SourceFormat.ZIP])
     def test_every_format_has_the_same_rules(self, spark, tmp_path, form):
         text = '\N{BOM}\r\nname,amount,at\nx,12d,2023\r\n   \np\rq,NaN,2024-03-10 02:30:00\r\n\n"a\r\n\nb",1e1'
-        assert bag(self.load(spark, tmp_path, text, form)) == bag(
-            [("x", None, None), ("   ", None, None), ("p\rq", None, datetime(2024, 3, 10, 2, 30)), ("a\r\n\nb", 10, None)]
-        )
+        skipped_by_clocks = datetime(2024, 3, 10, 2, 30)
+        expected = [("x", None, None), ("   ", None, None), ("p\rq", None, skipped_by_clocks), ("a\r\n\nb", 10, None)]
+        assert bag(self.load(spark, tmp_path, text, form)) == bag(expected)
 
     @pytest.mark.parametrize("lines_per_run", [1, 7])
     def test_files_may_be_split_anywhere(self, spark, tmp_path, lines_per_run):
@@ -236,7 +236,8 @@ class TestFilesOnDisk:
         times = {
             "10/03/2024 02:30": datetime(2024, 3, 10, 2, 30),
             "2024-01-31T10:00:05": datetime(2024, 1, 31, 10, 0, 5),
-            **dict.fromkeys(["31/02/2024 10:00", "1/2/2024 10:00", "2024-01-31", "2024-01-31t10:00:05", "01/01/2024 24:00"]),
+            **dict.fromkeys(["31/02/2024 10:00", "1/2/2024 10:00", "01/01/2024 24:00"]),
+            **dict.fromkeys(["2024-01-31", "2024-01-31t10:00:05"]),
         }
         text = "at,name\n" + "".join(f"{written},{written}\n" for written in times)
         formats = ["dd/MM/yyyy HH:mm", "yyyy-MM-dd'T'HH:mm:ss"]
