@@ -11,9 +11,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import text_chunks
-from starmart.llm.corpus import document_id, or_empty, text_bytes
-from starmart.llm.tokenization import BATCH_BYTES, JsonTokenizer
+from starmart.llm.corpus import document_id, or_empty
+from starmart.llm.tokenization import JsonTokenizer
 
 GROUP_BYTES = 16 << 20
 # What a document weighs in a group besides its text, which bounds the number of documents in one.
@@ -92,17 +91,15 @@ class Packer:
 
         def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokenizer, seen = None, Counter()
-            for rows in text_chunks(batches, BATCH_BYTES):
-                tokenizer = tokenizer or JsonTokenizer(definition.value)
-                pieces = [
-                    piece
-                    for doc_id, ids in zip(rows["doc_id"].to_pylist(), tokenizer.encode(rows["text"]))
-                    for piece in pieces_of(doc_id, ids.values.to_numpy().astype("<u4").tobytes() + end, seen)
-                ]
-                yield pa.record_batch(list(zip(*pieces)), _PIECE)
+            for rows in batches:
+                tokenizer, doc_ids = tokenizer or JsonTokenizer(definition.value), iter(rows["doc_id"].to_pylist())
+                for encoded in tokenizer.encode(rows["text"]):
+                    documents = (ids.values.to_numpy().astype("<u4").tobytes() + end for ids in encoded)
+                    pieces = [piece for ids in documents for piece in pieces_of(next(doc_ids), ids, seen)]
+                    yield pa.record_batch(list(zip(*pieces)), _PIECE)
 
         schema = "doc_id long, start long, length long, doc_tokens long, group long, ids binary"
-        return docs.select(document_id(), text_bytes()).mapInArrow(cut_all, schema)
+        return docs.select(document_id(), F.make_valid_utf8(or_empty("text")).alias("text")).mapInArrow(cut_all, schema)
 
     def place(self, pieces: DataFrame) -> DataFrame:
         """Swap each piece's ``group`` for a ``sequence_id`` and its ``offset`` there, which leaves no gaps.

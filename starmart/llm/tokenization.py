@@ -1,7 +1,9 @@
 """Turning texts into token ids such that each distinct word of a batch is encoded only once."""
 
 import os
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -9,11 +11,10 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from starmart.llm.arrays import byte_lengths, chunks, lists
+from starmart.llm.arrays import byte_lengths, chunks, lists, offsets, ranges
 
-# The more text is encoded at once, the more words repeat in it.
-BATCH_BYTES = 16 << 20
-SPACE = ord(" ")
+SPACE, LINE_FEED = b" \n"
+_ENCODED_AT_ONCE = 1 << 17
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,36 +29,46 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def _cut(data: np.ndarray, cuts: np.ndarray) -> pa.StringArray:
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+
+
 def encode_by_word(
-    texts: pa.Array, word_starts: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], pa.ListArray]
-) -> pa.ListArray:
-    """Cut UTF-8 texts into words, encode the distinct words, and return the ids of each text.
+    texts: pa.StringArray,
+    word_starts: Callable[[np.ndarray], np.ndarray],
+    encode: Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]],
+) -> Iterator[pa.ListArray]:
+    """Cut texts into words, encode the distinct words, and yield the ids of the texts, a few texts at a time.
 
     Args:
         word_starts: Marks the bytes before which a text can be cut without changing its ids.
-        encode: Returns the 32-bit ids of each of several words.
+        encode: Returns the 32-bit ids of several words, and how many each has.
     """
-    data, bounds = flat_bytes(texts)
-    starts = np.append(word_starts(data), True)
-    # What follows the last byte of a text belongs to the next one, and is no reason to cut.
-    starts[bounds[1:] - 1] = False
-    starts[bounds] = True
-    cuts = np.flatnonzero(starts).astype(np.int32)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers).dictionary_encode()
-    encoded = [
-        encode([word.decode(errors="replace") for word in words.dictionary[some].to_pylist()])
-        for some in chunks(byte_lengths(words.dictionary), 1 << 17)
-    ]
-    ids = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks().take(words.indices)
-    return lists(ids.flatten(), np.diff(ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]))
+    words, word_bounds = [], []
+    for some in chunks(byte_lengths(texts)):
+        data, bounds = flat_bytes(texts[some])
+        starts = np.append(word_starts(data), True)
+        # What follows the last byte of a text belongs to the next one, and is no reason to cut.
+        starts[bounds[1:] - 1] = False
+        starts[bounds] = True
+        cuts = np.flatnonzero(starts)
+        words.append(_cut(data, cuts))
+        word_bounds.append(np.searchsorted(cuts, bounds))
+    numbered = pa.chunked_array(words, pa.string()).dictionary_encode().combine_chunks()
+    distinct, numbers = numbered.dictionary, numbered.indices.to_numpy()
+    encoded = (encode(distinct[some]) for some in chunks(byte_lengths(distinct), _ENCODED_AT_ONCE))
+    ids, counts = map(np.concatenate, zip(np.zeros((2, 0), np.int32), *encoded))
+    firsts = offsets(counts)
+    for bounds in word_bounds:
+        used, numbers = np.split(numbers, bounds[-1:])
+        lengths = counts.take(used)
+        yield lists(ids[ranges(firsts.take(used), lengths)], np.diff(offsets(lengths)[bounds]))
 
 
 class JsonTokenizer:
     """A tokenizer of the ``tokenizers`` library, from the text of its JSON file. It adds no special tokens.
 
-    A plain byte-level tokenizer always starts a token at a space that precedes anything but white space or an
-    added token, so its texts are cut into words there. Any other tokenizer gets whole texts.
+    A plain byte-level tokenizer gets each distinct word once. Any other gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -66,32 +77,54 @@ class JsonTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._opens_word = np.zeros(256, bool)
-        if self._is_plain_byte_level():
-            added = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
-            self._opens_word[SPACE + 1 :] = True
-            # The first bytes of all white space outside ASCII.
-            self._opens_word[[0xC2, 0xE1, 0xE2, 0xE3, *added]] = False
-
-    def _is_plain_byte_level(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
+        splitter, vocabulary = self._tokenizer.pre_tokenizer, self._tokenizer.get_vocab()
         added = self._tokenizer.get_added_tokens_decoder().values()
-        return (
+        added_bytes = "".join(token.content for token in added).encode()
+        self._is_byte_level = (
             self._tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not any(token.rstrip or " " in token.content for token in added)
+            and (isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space)
+            and vocabulary.keys() >= {*ByteLevel.alphabet()}
+            and all(SPACE < byte < 0x7F for byte in added_bytes)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
         )
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        # The first bytes of all white space outside ASCII, and of the added tokens.
+        doubtful = {0xC2, 0xE1, 0xE2, 0xE3, *(ord(token.content[0]) for token in added)}
+        self._is_visible = _byte_table({*range(SPACE + 1, 256)} - doubtful)
+        self._is_letter = _byte_table({*string.ascii_letters.encode()})
+        self._is_mark = _byte_table({*string.punctuation.encode()} - {*added_bytes})
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        starts = np.zeros(len(data), bool)
-        starts[:-1] = (data[:-1] == SPACE) & self._opens_word[data[1:]]
-        return starts
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Return the ids of each text, which is given in UTF-8."""
-        return encode_by_word(texts, self._word_starts, self._encode_words)
+        """Mark bytes at which the byte-level split always starts anew.
+
+        These are a space before a visible character, punctuation after a letter, and both ends of a line feed
+        between punctuation and a visible character.
+        """
+        padded = b"\0\0" + data.tobytes() + b"\0"
+        visible, letter, mark = (
+            np.frombuffer(padded.translate(table), bool) for table in (self._is_visible, self._is_letter, self._is_mark)
+        )
+        line_feeds = mark[:-2] & (np.frombuffer(padded, np.uint8)[1:-1] == LINE_FEED) & visible[2:]
+        return (data == SPACE) & visible[3:] | letter[1:-2] & mark[2:-1] | line_feeds[1:] | line_feeds[:-1]
+
+    def _encode_whole(self, texts: pa.StringArray) -> list[list[int]]:
+        return [each.ids for each in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+
+    def _encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words in runs wherever the split parts them anyway, which spares most of the cost of a call."""
+        data, bounds = flat_bytes(words)
+        joined = self._word_starts(data)[bounds[:-1]] & (np.diff(bounds) > 1)
+        joined[0] = False
+        runs = self._encode_whole(_cut(data, bounds[np.append(~joined, True)]))
+        ids = np.fromiter(chain.from_iterable(runs), np.int32)
+        return ids, np.diff(np.searchsorted(offsets(self._token_bytes[ids]), bounds))
+
+    def encode(self, texts: pa.StringArray) -> Iterator[pa.ListArray]:
+        """Yield the ids of non-null texts in their order, a few texts at a time."""
+        if self._is_byte_level:
+            return encode_by_word(texts, self._word_starts, self._encode_words)
+        return (pa.array(self._encode_whole(texts[some]), pa.list_(pa.int32())) for some in chunks(byte_lengths(texts)))
+
+
+def _byte_table(members: set[int]) -> bytes:
+    return bytes(byte in members for byte in range(256))

@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from starmart.llm.arrays import byte_lengths, chunks, list_lengths, lists, offsets, ranges, run_sums
 from starmart.llm.double_array import NO_LABEL, DoubleArrayTrie
-from starmart.llm.tokenization import BATCH_BYTES, SPACE, encode_by_word
+from starmart.llm.tokenization import SPACE, encode_by_word, flat_bytes
 
 SPACE_MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_SURFACE = " \N{DOUBLE QUESTION MARK} "
@@ -102,9 +102,10 @@ class UnigramCodec:
         ends = np.flatnonzero(on_path)
         return lattice[last_length[ends], ends], ends
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        text, bounds = " ".join([*words, ""]), offsets([len(word) + 1 for word in words])
-        labels = self._trie.labels(text)
+    def _encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        data, byte_bounds = flat_bytes(pc.binary_join_element_wise(words, "", " "))
+        characters = np.flatnonzero(data & 0xC0 != 0x80)
+        labels, bounds = self._trie.labels(data.tobytes().decode()), np.searchsorted(characters, byte_bounds)
         labels[bounds[1:] - 1] = NO_LABEL
         pieces, ends = self._best_path(labels)
         word_bounds = np.searchsorted(ends, bounds, "right")
@@ -112,15 +113,13 @@ class UnigramCodec:
         # The last piece of each word is the separator that was put after it.
         counts[word_bounds[1:] - 1] = 0
         if self._byte_ids is None:
-            return lists(pieces.repeat(counts), run_sums(counts, word_bounds))
-        data = np.frombuffer(text.encode(), np.uint8)
-        characters = np.flatnonzero(data & 0xC0 != 0x80)
+            return pieces.repeat(counts), run_sums(counts, word_bounds)
         unknown = (pieces == self._unknown) & (counts > 0)
         first_bytes = characters[ends[unknown] - 1]
         counts[unknown] = characters[ends[unknown]] - first_bytes
         ids = pieces.repeat(counts)
         ids[ids == self._unknown] = self._byte_ids[data[ranges(first_bytes, counts[unknown])]]
-        return lists(ids, run_sums(counts, word_bounds))
+        return ids, run_sums(counts, word_bounds)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         spaces = data == SPACE
@@ -140,11 +139,10 @@ class UnigramCodec:
 
         @F.arrow_udf("array<int>")
         def encode_pieces(texts: pa.Array) -> pa.Array:
-            parts = chunks(byte_lengths(texts), BATCH_BYTES)
-            return pa.concat_arrays([encode_by_word(texts[part], self._word_starts, self._encode_words) for part in parts])
+            return pa.concat_arrays(list(encode_by_word(texts, self._word_starts, self._encode_words)))
 
         spaced = F.when(F.octet_length(text) > 0, F.concat(F.lit(" "), text)).otherwise("")
-        return encode_pieces(spaced.cast("binary"))
+        return encode_pieces(F.make_valid_utf8(spaced))
 
     def decode(self, ids: Column | str) -> Column:
         """Return the text of an array of ids, which is empty for a null or empty array.

@@ -18,7 +18,7 @@ from tests.llm.support import ODD_ROWS, corpus, prose
 
 PATH = tokenizer_file(PACKING_TOKENIZER)
 TOKENIZER = Tokenizer.from_file(PATH)
-FRAGMENTS = [*" \n\t\x1c\x85\xa0 　aé1.'漢", "  ", " ", "\n\n", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0\u2003\u3000aé1.'漢", "  ", " ", "\n\n", "'s", "word", ".\n", "<|endoftext|>"]
 
 
 def ids_of(text: str | None) -> list[int]:
@@ -38,7 +38,7 @@ def test_encoding_word_by_word_changes_no_id(name):
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
     def compare(texts):
         expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
-        assert by_word.encode(pa.array(["skipped", *texts], pa.binary())[1:]).to_pylist() == expected
+        assert pa.chunked_array(by_word.encode(pa.array(["skipped", *texts])[1:])).to_pylist() == expected
 
     compare()
 
