@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from starmart.llm.arrays import byte_lengths, chunks, list_lengths, lists, offsets, ranges, run_sums
+from starmart.llm.arrays import chunks, list_lengths, lists, ranges, run_sums
 from starmart.llm.double_array import NO_LABEL, DoubleArrayTrie
 from starmart.llm.tokenization import SPACE, encode_by_word, flat_bytes
 
@@ -48,7 +48,8 @@ def read_pieces(model_path: str) -> list[Piece]:
 def _surface(piece: Piece) -> bytes:
     if piece.kind == "byte":
         return bytes.fromhex(piece.text[3:-1])
-    return {"text": piece.text.replace(SPACE_MARKER, " "), "unknown": UNKNOWN_SURFACE, "control": ""}[piece.kind].encode()
+    by_kind = {"text": piece.text.replace(SPACE_MARKER, " "), "unknown": UNKNOWN_SURFACE, "control": ""}
+    return by_kind[piece.kind].encode()
 
 
 class UnigramCodec:
