@@ -36,10 +36,9 @@ class Block:
     """Some rows of the matrix in coordinate form: entry i is a 1 in row ``rows[i]`` and column ``shingles[i]``."""
 
     def __init__(self, rows: pa.StructArray):
-        nodes, copies, shingles = rows.flatten()
-        self.nodes, self.copies, self.shingles = nodes.to_numpy(), copies.to_numpy(), shingles.flatten().to_numpy()
-        self.sizes = np.diff(shingles.offsets.to_numpy()).astype(np.int64)
-        self.rows = owners(self.sizes)
+        *numbers, shingles = rows.flatten()
+        self.nodes, self.copies, self.sizes = (column.to_numpy() for column in numbers)
+        self.rows, self.shingles = owners(np.diff(shingles.offsets.to_numpy())), shingles.flatten().to_numpy()
 
     def __len__(self) -> int:
         return len(self.nodes)

@@ -8,9 +8,8 @@ WWW 2007) leave room for a link between them.
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import lists, text_chunks
@@ -39,7 +38,8 @@ def _list_witnesses(batches: Batches, words: int, share: float) -> Batches:
     for rows in text_chunks(batches):
         sets = ShingleSets(rows["text"].to_pylist(), words)
         chosen = sets.shingles & 0xFFFF < share * 0x10000
-        yield pa.record_batch({"shingle": sets.shingles[chosen], "set_hash": sets.digests(1).repeat(sets.sizes)[chosen]})
+        holders = sets.digests(1).repeat(sets.sizes)
+        yield pa.record_batch({"shingle": sets.shingles[chosen], "set_hash": holders[chosen]})
 
 
 def _list_shingles(batches: Batches, words: int) -> Batches:
@@ -49,45 +49,61 @@ def _list_shingles(batches: Batches, words: int) -> Batches:
 
 
 class _Join:
-    """The stored steps of one join. A *node* is a distinct set of shingles, and one row of the matrix."""
+    """The stored steps of one join. A *node* is a distinct set of shingles."""
 
     def __init__(self, texts: DataFrame, words: int, percent: int, block_shingles: int, scratch: Scratch):
         self._texts, self._words, self._percent = texts, words, percent
         self._block_shingles, self._keep = block_shingles, scratch.keep
 
-    def nodes(self, members: DataFrame) -> DataFrame:
+    def _reaches(self, part: str, whole: str) -> Column:
+        """Say whether one number is the threshold's share of another, or more."""
+        return F.expr(f"100L * ({part}) >= {self._percent} * ({whole})")
+
+    def _nodes(self, members: DataFrame) -> DataFrame:
         """Number the distinct sets, each with its ``copies`` and the ``first`` of its documents."""
         first = F.min(F.struct(F.isnull("key.doc_id").alias("nameless"), "key")).alias("first")
         sets = members.where("size > 0").groupBy(_SET).agg(first, F.count("*").alias("copies"))
         return self._keep(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    def matrix(self, nodes: DataFrame) -> DataFrame:
-        """Return the ``shingles`` of the nodes that may have a link.
+    def _entries(self, nodes: DataFrame) -> DataFrame:
+        """Return each ``shingle`` of the nodes that may have a link.
 
         A node has none if more shingles are its own than the threshold lets a partner miss. Looking at one and a
-        half times that share proves it for most nodes, and the others simply stay in the matrix.
+        half times that share proves it for most nodes, and the others simply stay.
         """
         list_witnesses = partial(_list_witnesses, words=self._words, share=1.5 * (100 - self._percent) / 100)
         witnesses = self._texts.mapInArrow(list_witnesses, "shingle long, set_hash long")
         holders = witnesses.groupBy("shingle").agg(F.min("set_hash").alias("set_hash"), F.max("set_hash").alias("last"))
         own = holders.where("set_hash = last").groupBy("set_hash").agg(F.count("*").alias("own"))
-        possible = nodes.join(own, "set_hash", "left").where(f"100 * (size - ifnull(own, 0)) >= {self._percent} * size")
-        wanted = self._keep(possible.select("first.key", "node", "copies", "size"))
-        texts = may_match(self._texts, wanted, "key").dropDuplicates(["key"])
-        rows = wanted.join(texts, "key").drop("key")
-        schema = "node long, copies long, size long, shingles array<long>"
-        return self._keep(rows.mapInArrow(partial(_list_shingles, words=self._words), schema))
-
-    def prefixes(self, matrix: DataFrame) -> DataFrame:
-        """Return the rarest shared shingles of each node: so many that linked nodes must have one in common."""
-        entries = matrix.select("node", "size", F.explode("shingles").alias("shingle"))
-        shared = join_splittable(entries, entries.groupBy("shingle").count().where("count > 1"), "shingle")
-        commonness = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
-        ranked = shared.withColumn("commonness", commonness)
-        return self._keep(ranked.where(f"100L * commonness >= {self._percent} * size").select(entries.columns))
+        possible = nodes.join(own, "set_hash", "left").where(self._reaches("size - ifnull(own, 0)", "size"))
+        wanted = self._keep(possible.select("first.key", "node"))
+        texts = wanted.join(may_match(self._texts, wanted, "key").dropDuplicates(["key"]), "key").drop("key")
+        sets = texts.mapInArrow(partial(_list_shingles, words=self._words), "node long, shingles array<long>")
+        return self._keep(sets).select("node", F.explode("shingles").alias("shingle"))
+
+    def _matrix(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return the rows of the matrix, and for each node its ``row`` and its ``twin_links``.
 
-    def placement(self, prefixes: DataFrame) -> DataFrame:
-        """Put each node into a ``block`` with the nodes that have the same smallest candidate partner.
+        A row lists only the ``shingles`` that other nodes hold too, the rarest first. *Twins* are nodes of one size
+        that agree in these, such as the copies of a form with a serial number. They share a row.
+        """
+        entries = self._entries(nodes)
+        shared = join_splittable(entries, entries.groupBy("shingle").count().where("count > 1"), "shingle")
+        rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles")
+        # A node's entries lie all over the partitions, so gathering them before the shuffle would save nothing.
+        listed = shared.repartition("node").groupBy("node").agg(rarest_first).join(nodes, "node")
+        pattern = F.struct("size", F.xxhash64("shingles").alias("hash"), F.hash("shingles").alias("check"))
+        possible = listed.where(self._reaches("size(shingles)", "size")).withColumn("pattern", pattern)
+        rows = self._keep(possible.select("node", "copies", "size", "shingles", "pattern"))
+        patterns = rows.groupBy("pattern").agg(F.min("node").alias("row"), F.sum("copies").alias("all_copies"))
+        twin_links = F.when(self._reaches("shared", "2 * size - shared"), F.col("all_copies") - F.col("copies"))
+        paired = join_splittable(rows.withColumn("shared", F.size("shingles")), patterns, "pattern")
+        twins = self._keep(paired.select("node", "row", "all_copies", twin_links.alias("twin_links")))
+        matrix = rows.drop("copies", "pattern").join(twins.where("node = row"), "node")
+        return self._keep(matrix.selectExpr("node", "all_copies AS copies", "size", "shingles")), twins
+
+    def _placement(self, prefixes: DataFrame) -> DataFrame:
+        """Put each row into a ``block`` with the rows that have the same smallest candidate partner.
 
         A large family is spread over many blocks. Placement decides how much is multiplied, never what is found.
         """
@@ -99,34 +115,38 @@ class _Join:
         block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
         return self._keep(join_splittable(related, families, "family").select("node", block))
 
-    def tiles(self, matrix: DataFrame, prefixes: DataFrame, placement: DataFrame) -> DataFrame:
-        """Return the ``left`` and ``right`` rows of every pair of blocks that may hold a link."""
-        rows = F.collect_list(F.struct("node", "copies", "shingles")).alias("rows")
+    def _tiles(self, matrix: DataFrame) -> DataFrame:
+        """Return the ``left`` and ``right`` rows of every pair of blocks that may hold a link.
+
+        Linked rows must share one of their *prefixes*: all shingles but the commonest that fall short of a link.
+        """
+        prefix = F.expr(f"slice(shingles, 1, int(size(shingles) - ({self._percent} * size - 1) DIV 100))")
+        prefixes = matrix.select("node", "size", F.explode(prefix).alias("shingle"))
+        placement = self._placement(prefixes)
+        rows = F.collect_list(F.struct(*matrix.columns)).alias("rows")
         blocks = self._keep(matrix.join(placement, "node").groupBy("block").agg(rows))
         extents = prefixes.join(placement, "node").groupBy("shingle", "block").agg(F.min("size"), F.max("size"))
         left, right = extents.toDF("shingle", "a", "min_a", "max_a"), extents.toDF("shingle", "b", "min_b", "max_b")
-        sizes_fit = f"100 * max_a >= {self._percent} * min_b AND 100 * max_b >= {self._percent} * min_a"
-        pairs = self._keep(left.join(right, "shingle").where(f"a < b AND {sizes_fit}").select("a", "b").distinct())
+        sizes_fit = self._reaches("max_a", "min_b") & self._reaches("max_b", "min_a")
+        pairs = self._keep(left.join(right, "shingle").where("a < b").where(sizes_fit).select("a", "b").distinct())
         apart = pairs.join(may_match(blocks.toDF("a", "left"), pairs, "a"), "a")
         apart = apart.join(may_match(blocks.toDF("b", "right"), pairs, "b"), "b").select("left", "right")
         return apart.unionByName(blocks.selectExpr("rows AS left"), allowMissingColumns=True)
 
-    def links(self, nodes: DataFrame) -> DataFrame:
-        """Return each linked ``node`` once per tile, with a ``root`` that it is connected to and its ``partners``."""
-        matrix = self.matrix(nodes)
-        prefixes = self.prefixes(matrix)
-        tiles = self.tiles(matrix, prefixes, self.placement(prefixes))
-        multiply = partial(multiply_blocks, percent=self._percent)
-        return self._keep(tiles.mapInArrow(multiply, "node long, root long, partners long"))
-
     def groups(self, members: DataFrame) -> DataFrame:
         """Return the ``n_links`` and the ``head`` of the component of every set whose documents have a link."""
-        nodes = self.nodes(members)
-        links = self.links(nodes)
-        components = connected_components(links.select("node", "root").where("node <> root"))
-        partners = links.groupBy("node").agg(F.sum("partners").alias("partners")).join(components, "node")
-        described = nodes.join(partners, "node", "left").selectExpr(
-            *_SET, "first", "ifnull(component, node) AS component", "copies - 1 + ifnull(partners, 0) AS n_links"
+        nodes = self._nodes(members)
+        matrix, twins = self._matrix(nodes)
+        multiply = partial(multiply_blocks, percent=self._percent)
+        forests = self._keep(self._tiles(matrix).mapInArrow(multiply, "node long, root long, partners long"))
+        components = connected_components(forests.select("node", "root").where("node <> root"))
+        of_rows = forests.groupBy("node").agg(F.sum("partners").alias("partners")).join(components, "node")
+        of_nodes = twins.join(of_rows.withColumnRenamed("node", "row"), "row", "left")
+        described = nodes.join(of_nodes, "node", "left").selectExpr(
+            *_SET,
+            "first",
+            "ifnull(component, if(twin_links > 0, row, node)) AS component",
+            "copies - 1 + ifnull(twin_links, 0) + ifnull(partners, 0) AS n_links",
         )
         linked = self._keep(described.where("n_links > 0"))
         heads = linked.groupBy("component").agg(F.min("first")["key"].alias("head"))
@@ -146,9 +166,9 @@ def near_copy_groups(
     shingle; one that is null or blank has none and links with nothing. Long texts count whole, and an empty
     table gives no rows. Shingles are told apart by 64-bit hashes, and whole sets by two.
 
-    Equal sets are one row of the matrix, so any number of copies costs one. No pair of documents becomes a row:
-    a tile returns a forest and counts. Counting the links among n different near copies of one text still takes
-    n * n cells, in tiles of bounded size.
+    Copies, and near copies that differ only in shingles of their own, are one row of the matrix however many they
+    are. No pair of documents is emitted: a tile returns a forest and counts. Only n near copies that differ in
+    what they share take n * n cells, in tiles of bounded size.
 
     Args:
         block_shingles: About how many shingles one block holds. It bounds memory and never changes the result.

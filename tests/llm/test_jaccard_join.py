@@ -25,6 +25,10 @@ TEXTS = [
     *(" ".join(STRETCH[start : start + 100]) for start in range(0, 300, 8)),
     *(edited(prose(3, 120), seed, seed % 5) for seed in range(150)),
     *(f"{prose(4, 60)} {prose(100 + seed, seed)}" for seed in range(40)),
+    # Twins that link with each other, twins that link only through their form, and twins that link with nothing.
+    *(f"{prose(5, 60)} serial{number % 20}" for number in range(30)),
+    prose(6, 60),
+    *(f"{prose(form, 60)} {prose(10 * form + 200 + number, 10)}" for form in (6, 7) for number in range(5)),
     *("Few Words", "few\nwords", "few words more", "É", "é"),
 ]
 ROWS = [*ODD_ROWS, *zip(random.Random(0).sample(range(1000), len(TEXTS)), TEXTS), (None, edited(LONG, 1, 5))]
