@@ -13,7 +13,10 @@ from starmart.llm.corpus import or_empty
 
 
 class PatternRule(NamedTuple):
-    """Reports the leftmost, non-overlapping matches of a pattern whose ``group`` has ``min_length`` characters."""
+    """Finds secrets in the leftmost, non-overlapping matches of a pattern.
+
+    The secret is the ``group`` with which a match ends, and counts if it has ``min_length`` characters.
+    """
 
     kind: str
     pattern: str
@@ -81,11 +84,15 @@ def _running_totals(numbers: Column) -> Column:
     return _let(numbers, of_all)
 
 
-def _matches(text: Column, pattern: str, accept: Callable[[Column], Column]) -> Column:
-    """Return the ``start`` and ``end`` of the accepted matches, from the lengths of all matches and their gaps."""
+def _matches(text: Column, pattern: str, accept: Callable[[Column], Column], group: int = 0) -> Column:
+    """Return the ``start`` and ``end`` of each match's closing ``group``, if that is accepted.
+
+    The places follow from the lengths of all matches and of the gaps between them.
+    """
 
     def span(end: Column, value: Column) -> Column:
-        return F.when(accept(value), F.struct((end - F.length(value)).alias("start"), end.alias("end")))
+        secret = F.regexp_extract(value, pattern, group) if group else value
+        return F.when(accept(secret), F.struct((end - F.length(secret)).alias("start"), end.alias("end")))
 
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
@@ -134,9 +141,7 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
 
 def _pattern_spans(text: Column, rule: PatternRule) -> Column:
-    return _matches(
-        text, rule.pattern, lambda value: F.length(F.regexp_extract(value, rule.pattern, rule.group)) >= rule.min_length
-    )
+    return _matches(text, rule.pattern, lambda secret: F.length(secret) >= rule.min_length, rule.group)
 
 
 def _entropy_spans(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:

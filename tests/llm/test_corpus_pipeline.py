@@ -30,7 +30,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
         texts[piece.doc_id, piece.doc_tokens] += np.frombuffer(piece.ids, "<u4").tolist()
     odd = {(doc_id, text) for doc_id, text in ODD_ROWS if text}
     assert bag((doc_id, tokenizer.decode(ids[:-1])) for (doc_id, _), ids in texts.items()) == bag(
-        [*odd, *clean, (302, "log in with [REDACTED] now")]
+        [*odd, *clean, (302, "log in with password=[REDACTED] now")]
     )
 
 

@@ -25,7 +25,7 @@ RULES = {
 
 def by_brute_force(doc_id: int | None, text: str | None) -> tuple:
     found = sorted(
-        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
         for rank, (kind, (pattern, group, least)) in enumerate(RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -79,9 +79,15 @@ def test_entropy_finds_random_strings_and_spares_the_allowed(spark):
     assert texts.where(F.size(secret_spans("text", allow_list=[])) > 0).count() == len(secrets) + len(harmless) - 1
 
 
+def test_very_long_candidates(spark):
+    texts = ["word-" * 100_000, "Word" * 5000 + RANDOM_KEY]
+    found = corpus(spark, enumerate(texts)).select(secret_spans("text")).collect()
+    assert [row[0] for row in found] == [[], [(0, len(texts[1]), "entropy")]]
+
+
 def test_masking_changes_nothing_else(spark):
     text = f'\U0001f600 token = "00112233aabbccdd99" and {RANDOM_KEY}'
-    masked = '\U0001f600 [REDACTED]" and [REDACTED]'
+    masked = '\U0001f600 token = "[REDACTED]" and [REDACTED]'
     docs = corpus(spark, [*ODD_ROWS, (1, text)]).withColumn("n_chars", F.lit(-1))
     recounted = F.expr(f"if(doc_id = 1, {len(masked)}, -1)")
     expected = corpus(spark, [*ODD_ROWS, (1, masked)]).withColumn("n_chars", recounted)
