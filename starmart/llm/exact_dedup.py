@@ -58,9 +58,9 @@ class StreamingDeduplicator:
         self, spark: SparkSession, source: str, folder: str, digest_bytes: int = 16, bytes_per_batch: int = 1 << 40
     ):
         self._spark = spark
-        parent, _, name = source.rstrip("/").rpartition("/")
+        parent, slash, name = source.rstrip("/").rpartition("/")
         # A stream takes a single file only in the form of a pattern.
-        self._source = f"{parent}/{{{name}}}"
+        self._source = f"{parent}{slash}{{{name}}}"
         self._folder = folder
         self._digest = F.substring("sha256", 1, digest_bytes).alias("digest")
         self._bytes_per_batch = bytes_per_batch

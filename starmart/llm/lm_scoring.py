@@ -124,6 +124,7 @@ class LanguageModel:
 
     def _frequent_words(self, common: pa.Table, limit: int) -> pd.Series:
         """Return the counts of the common words, then those of the words above a count that at most ``limit`` pass."""
+        # N tokens have fewer than sqrt(2 * N) different counts.
         histogram = self._counts.groupBy(F.col("count").alias("times")).count().orderBy(F.desc("times")).toArrow()
         floor = histogram["times"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > limit].max(initial=0)
         frequent = self._counts.where(F.col("count") > int(floor)).toArrow()
