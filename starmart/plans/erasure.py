@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import join_splittable, keep_known, keep_unknown
 from starmart.operators.keys import with_stable_key
+from starmart.plans.facts import SALE_SCHEMA, with_attributes
 from starmart.plans.job import alter_star, read_star
 from starmart.plans.retail import STAR_LINKS, retail_model
 from starmart.quality.gate import enforce, quality_report
@@ -49,3 +50,9 @@ def erase_people(spark: SparkSession, output: str, people: DataFrame) -> Tables:
     star = read_star(spark, retail_model(), output)
     enforce(quality_report(star, _KEY_RULES))
     return star
+
+
+def sales_with_erased(star: Tables) -> DataFrame:
+    """Return a star's sales, and whether their buyer has been ``erased``. A sale that never had one hasn't."""
+    erased = F.isnotnull(_KEY) & F.isnull(_PERSON)
+    return with_attributes(star).select(*SALE_SCHEMA.names, erased.alias("erased"))

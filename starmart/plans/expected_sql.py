@@ -61,14 +61,6 @@ SELECT *, CASE WHEN product_id IS NULL THEN 'unknown_product'
                WHEN price < 0 THEN 'negative_price' END AS reason
 FROM ({SALES})"""
 
-SALES_AFTER_ERASURE = f"""
-SELECT * REPLACE (if(erased, NULL, customer_unique_id) AS customer_unique_id,
-                  if(erased, NULL, customer_city) AS customer_city, if(erased, NULL, customer_state) AS customer_state,
-                  if(erased, NULL, customer_zip_prefix) AS customer_zip_prefix)
-FROM (SELECT *, (customer_unique_id IN (SELECT customer_unique_id FROM raw_customers JOIN order_updates
-                                        USING (customer_id) WHERE is_deleted)) IS TRUE AS erased
-      FROM ({SALES}))"""
-
 ORDER_FACT = f"""
 SELECT o.order_id, order_status, order_purchase_timestamp::DATE AS purchase_date,
        strftime(order_purchase_timestamp, '%Y%m%d')::BIGINT AS date_key, count(i.order_id) AS item_count,

@@ -27,7 +27,6 @@ STATEMENTS = {
     plans.dim_date: plans_sql.DIM_DATE,
     plans.fact_orders: plans_sql.ORDER_FACT,
     plans.star_add_dimension: plans_sql.ROUTES,
-    plans.star_erase_customers: plans_sql.SALES_AFTER_ERASURE,
     plans.export_customers: plans_sql.CUSTOMER_JSON,
     plans.star_export_portuguese: plans_sql.PORTUGUESE_SALES,
     plans.fact_status_snapshots: plans_sql.STATUS_SNAPSHOTS,
