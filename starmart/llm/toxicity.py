@@ -231,7 +231,8 @@ def _fit_weights(
 ) -> tuple[np.ndarray, float]:
     """Minimise the penalised logistic loss by accelerated projected gradient steps; return weights and bias.
 
-    No weight is negative, so no choice of harmless words cancels abuse.
+    No weight is negative, so no choice of harmless words cancels abuse. Nor is the bias positive, so no text
+    is taken for toxic without a feature.
     """
     pairing = training.pairing * texts.height / max(changes.height, 1)
     ones, magnitudes = np.ones(width), changes._replace(values=np.abs(changes.values))
@@ -250,7 +251,7 @@ def _fit_weights(
     point = ahead = np.zeros(width + 1)
     for step in range(STEPS):
         moved = ahead - gradient(ahead) / curvature
-        moved[:-1] = np.maximum(moved[:-1], 0)
+        moved = np.append(np.maximum(moved[:-1], 0), min(moved[-1], 0))
         point, ahead = moved, moved + step / (step + 3) * (moved - point)
     return point[:-1], point[-1]
 
@@ -259,7 +260,7 @@ class ToxicityClassifier:
     """Learns from the documents that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
     Labels with a null are ignored. Of conflicting labels for one id or one text the toxic one counts, and copies
-    of a text count once. Without labels every text scores 0.5; with only one kind, all lean to that kind.
+    of a text count once. Without labels of both kinds, all texts score alike, and 0.5 at most.
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, training: Training = Training()):

@@ -54,8 +54,9 @@ def test_clean_rows_stay_as_they_are(spark, classifier):
     assert bag(classifier.drop_toxic(docs, 0.7)) == bag(corpus(spark, ODD_ROWS))
 
 
-def test_nothing_to_learn_from(spark):
-    untrained = ToxicityClassifier(corpus(spark, []), table(spark, LABELS, []))
+@pytest.mark.parametrize("rows", [[], [(1, ABUSE)]])
+def test_nothing_to_learn_from(spark, rows):
+    untrained = ToxicityClassifier(corpus(spark, rows), table(spark, LABELS, [(1, 1)]))
     assert scores(spark, untrained, ABUSE, None) == [0.5, 0.5] and scores(spark, untrained) == []
 
 
