@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from starmart.quality.gate import NamedRules
 from starmart.quality.rules import NotNull, Rule, Unique
+from starmart.storage.scratch import materialize
 from starmart.table_sets import Tables
 
 
@@ -80,23 +81,27 @@ class Model:
         keys = [rule(dimension.name, dimension.key) for dimension in self.dimensions for rule in (NotNull, Unique)]
         return [*keys, *self.rules]
 
-    def build_dimensions(self, sources: Tables, store: Callable[[Tables], Tables] = dict) -> dict[str, DataFrame]:
-        """Declare the dimensions, by default without writing them.
+    def build_dimensions(self, sources: Tables, store: Callable[[Tables], Tables] | None = None) -> Tables:
+        """Declare the dimensions. By default only those that others point at are computed at once.
 
         Args:
             store: Writes dimensions that don't depend on each other and returns them as stored. Those that
                 point at them are built from the stored copies, whose size Spark then knows.
         """
-        built = {}
+        built, store = {}, store or self._store_shared
         while ready := [one for one in self.dimensions if one.name not in built and built.keys() >= {*one.points_at}]:
             built |= store({dimension.name: dimension.build({**sources, **built}) for dimension in ready})
         return {dimension.name: built[dimension.name] for dimension in self.dimensions}
 
+    def _store_shared(self, tables: Tables) -> Tables:
+        shared = {name for dimension in self.dimensions for name in dimension.points_at}
+        return {name: materialize(table) if name in shared else table for name, table in tables.items()}
+
     def build_facts(self, sources: Tables, dimensions: Tables) -> dict[str, DataFrame]:
         """Declare the facts without writing them."""
         return {fact.name: fact.build({**sources, **dimensions}) for fact in self.facts}
 
     def build(self, sources: Tables) -> dict[str, DataFrame]:
-        """Declare the whole star without writing it."""
+        """Declare the whole star without publishing it."""
         dimensions = self.build_dimensions(sources)
         return dimensions | self.build_facts(sources, dimensions)

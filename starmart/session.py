@@ -10,6 +10,12 @@ JOIN_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Jobs here run many short, similar plans. These settings, which only a new session takes, cut the cost of each.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
 # Streaming state that never expires must not live on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,5 +50,5 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def start_session(app_name: str = "starmart", master: str | None = None) -> SparkSession:
     """Return the running session or a new one, tuned."""
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     return tune((builder.master(master) if master else builder).getOrCreate())

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.session import tune
+from starmart.session import STARTUP_SETTINGS, tune
 from starmart.sources.exports import export_name
 from starmart.sources.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
 from tests import shop
@@ -21,8 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving time, which must not shift any result.
