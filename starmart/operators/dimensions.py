@@ -11,7 +11,7 @@ from starmart.operators.keys import integer_key, with_surrogate_key
 
 def attribute_dimension(rows: DataFrame, key: str) -> DataFrame:
     """Return the distinct rows, nulls being equal, each with a surrogate ``key``."""
-    return with_surrogate_key(rows.distinct(), key)
+    return with_surrogate_key(rows, key)
 
 
 def mean_dimension(rows: DataFrame, code: str, means: Mapping[str, str], key: str) -> DataFrame:

@@ -27,10 +27,15 @@ def _home_block(grain: Sequence[str]) -> Column:
 
 
 def with_surrogate_key(members: DataFrame, key: str, grain: Sequence[str] | None = None) -> DataFrame:
-    """Append a unique, non-null 64-bit ``key`` to rows that differ in ``grain`` (all columns by default)."""
+    """Return the distinct rows, which must differ in ``grain`` (all columns by default), with a unique 64-bit ``key``.
+
+    Gathering each block's members both drops the copies and numbers the rest, in one shuffle.
+    """
     grain = grain or members.columns
-    slot = F.row_number().over(Window.partitionBy(key).orderBy(*grain)) - 1
-    return members.withColumn(key, _home_block(grain)).withColumn(key, F.col(key) + slot)
+    distinct = F.sort_array(F.collect_set(F.struct(*grain, *members.drop(*grain).columns))).alias("members")
+    blocks = members.groupBy(_home_block(grain).alias("block")).agg(distinct)
+    slots = blocks.select("block", F.posexplode("members").alias("slot", "member"))
+    return slots.select("member.*", (F.col("block") + F.col("slot")).alias(key)).select(*members.columns, key)
 
 
 def with_stable_key(members: DataFrame, key: str, grain: Sequence[str], stored: DataFrame) -> DataFrame:
