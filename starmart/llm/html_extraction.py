@@ -118,6 +118,14 @@ def _within(page: Page, tops: Iterable[Element]) -> set[Element]:
     return inside
 
 
+def _layout_blocks(page: Page) -> dict[Element, Element]:
+    """Map each block of running text to the nearest layout block around it, and any other to itself."""
+    layout = {}
+    for element in page.elements:
+        layout[element] = layout[element.block] if element.tag in TEXT_BLOCKS or element.tag == "header" else element
+    return layout
+
+
 def _paragraphs_outside_clutter(page: Page) -> list[_Paragraph]:
     lengths = _totals(page, ((part.element, len(part.text)) for parts in page.paragraphs for part in parts))
     mains = _totals(page, ((element, 1) for element in page.elements if _is_main(element)))
@@ -158,17 +166,21 @@ class _ScoredPage:
         self._lengths = _totals(page, ((paragraph.block, len(paragraph.text)) for paragraph in self._paragraphs))
         self._link_lengths = _totals(page, ((paragraph.block, paragraph.link_length) for paragraph in self._paragraphs))
         self._paragraph_counts = Counter(paragraph.block for paragraph in self._paragraphs)
-        self._points, self._own_points, self._titled = Counter(), Counter(), set()
+        self._points, self._own_points = Counter(), Counter()
+        # The blocks that hold a title and more, and those that hold nothing else.
+        self._titled, self._title_wrappers = set(), set()
+        layout = _layout_blocks(page)
         for paragraph in self._paragraphs:
-            self._pass_points(paragraph)
+            self._pass_points(paragraph, layout[paragraph.block])
 
-    def _pass_points(self, paragraph: _Paragraph) -> None:
-        block, points = paragraph.block, paragraph.points
-        while block.tag in TEXT_BLOCKS or block.tag == "header":
-            block = block.block
-        self._own_points[block] += points
+    def _pass_points(self, paragraph: _Paragraph, block: Element) -> None:
+        points = paragraph.points
         if paragraph.block.tag == "h1":
+            while block.block and self._lengths[block] == len(paragraph.text):
+                self._title_wrappers.add(block)
+                block = block.block
             self._titled.add(block)
+        self._own_points[block] += points
         for divisor in DIVISORS:
             if block:
                 self._points[block] += points / divisor
@@ -199,6 +211,12 @@ class _ScoredPage:
         as_paragraphs = self._paragraph_counts[container] == self._paragraph_counts[sibling] == 1
         return bool(style) or container.tag == "section" or (container.tag == "div" and as_paragraphs)
 
+    def _shares_title(self, container: Element, sibling: Element) -> bool:
+        """Say whether a sibling is the container's title, or text under that title in a block of their own."""
+        if container in self._titled or container.parent not in self._titled:
+            return False
+        return sibling in self._title_wrappers or (sibling in self._own_points and bool(container.parent.parent))
+
     def _chosen_blocks(self) -> list[Element]:
         best = max(self._points, key=self._score)
         container = self._container(best)
@@ -209,7 +227,8 @@ class _ScoredPage:
             peaks[element.parent] = max(peaks[element.parent], peaks[element])
 
         def continues(sibling: Element) -> bool:
-            fits = sibling.tag in TEXT_BLOCKS or peaks[sibling] >= enough or self._is_alike(container, sibling)
+            related = self._is_alike(container, sibling) or self._shares_title(container, sibling)
+            fits = related or sibling.tag in TEXT_BLOCKS or peaks[sibling] >= enough
             return fits and self._link_density(sibling) <= PROSE_LINK_DENSITY
 
         siblings = (element for element in self._page.elements if element.parent is container.parent)

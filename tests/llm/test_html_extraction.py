@@ -36,6 +36,8 @@ PAGES = {
         TEXT,
     ),
     "siblings": (f'<h1>Flood</h1><div class="t"><p>{ONE}<p>{TWO}</div>{LINKS}<div class="t">End</div>', f"{TEXT} End"),
+    "a wrapped title": (f"<div><h1>Flood</h1></div><div><p>{ONE}<p>{TWO}</div><div>{OTHER}</div>", TEXT),
+    "parts under a title": (f'<div><h1>Flood</h1><div class="a"><p>{ONE}<p>{TWO}</div><div><p>End', f"{TEXT} End"),
     "deep sections": (f"<article><p>Lead</p><div><div><div><div>{BODY}</article>", f"Lead {TEXT}"),
     "wrappers that look like clutter": (f'<form><div class="has-sidebar">{BODY}</div></form>', TEXT),
     "inline markup": ('<p>un<b>broken</b> <a href="/" title="a>b">link</a>, next<br>line', "unbroken link, next line"),
