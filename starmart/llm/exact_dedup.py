@@ -20,8 +20,10 @@ from starmart.storage.scratch import Scratch, materialize
 STATE_SETTINGS = STATE_ON_DISK | {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Batches are few and large, so executors get their memory back between them.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     # Or else each partition's database reserves megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }

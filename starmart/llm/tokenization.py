@@ -56,6 +56,9 @@ def encode_by_word(
         word_bounds.append(np.searchsorted(cuts, bounds))
     numbered = pa.chunked_array(words, pa.string()).dictionary_encode().combine_chunks()
     distinct, numbers = numbered.dictionary, numbered.indices.to_numpy()
+    # The hash table and the cuts are the largest things made here, and a worker outlives its task.
+    del words
+    pa.default_memory_pool().release_unused()
     encoded = (encode(distinct[some]) for some in chunks(byte_lengths(distinct), _ENCODED_AT_ONCE))
     ids, counts = map(np.concatenate, zip(np.zeros((2, 0), np.int32), *encoded))
     firsts = offsets(counts)
