@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.corpus import in_fold, or_empty, read_table, table_path
+from starmart.llm.corpus import in_fold, read_table, table_path
 from starmart.llm.exact_dedup import find_exact_copies
 from starmart.llm.html_extraction import main_text
 from starmart.llm.jaccard_join import near_copy_groups
@@ -71,9 +71,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as SentencePiece ids, and say whether decoding them gives the text back."""
     codec = UnigramCodec(read_pieces(tokenizer_file(PIECE_MODEL)))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", "text", codec.encode("text").alias("ids"))
-    round_trip = (codec.decode("ids") == or_empty("text")).alias("round_trip")
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip)
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode_checked("text").alias("pieces"))
+    return encoded.selectExpr("doc_id", "pieces.ids", "bigint(size(pieces.ids)) AS n_tokens", "pieces.round_trip")
 
 
 def _listed(spans: Column) -> Column:

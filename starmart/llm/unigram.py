@@ -5,7 +5,7 @@ come from a double-array trie, and the Viterbi algorithm picks the best path thr
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -52,8 +52,13 @@ def _surface(piece: Piece) -> bytes:
     return by_kind[piece.kind].encode()
 
 
+def _spaced(text: Column | str) -> Column:
+    """Put a space before a text, unless it is null or empty."""
+    return F.make_valid_utf8(F.when(F.octet_length(text) > 0, F.concat(F.lit(" "), text)).otherwise(""))
+
+
 class UnigramCodec:
-    """Column functions that turn texts into the ids of their pieces, and back. Neither shuffles.
+    """Column functions that turn texts into the ids of their pieces, and back. None of them shuffles.
 
     A space is put before every text, and the marker in a piece matches a space. Nothing else is normalised.
     A character without a piece becomes its UTF-8 bytes, as does the marker itself, so decoding gives back
@@ -126,11 +131,13 @@ class UnigramCodec:
         spaces = data == SPACE
         return spaces & np.diff(spaces, prepend=False) & (not self._pieces_span_words)
 
-    def _decode_ids(self, ids: pa.ListArray) -> pa.Array:
+    def _encode(self, spaced: pa.StringArray) -> Iterator[pa.ListArray]:
+        return encode_by_word(spaced, self._word_starts, self._encode_words)
+
+    def _surface_bytes(self, ids: pa.ListArray) -> pa.BinaryArray:
         pieces = ids.flatten().fill_null(-1).to_numpy()
         pieces = np.where((pieces >= 0) & (pieces < len(self._surfaces)), pieces, self._unknown)
-        joined = pc.binary_join(lists(self._surfaces.take(pieces), list_lengths(ids)), b"")
-        return pa.array([text.decode(errors="replace").removeprefix(" ") for text in joined.to_pylist()], pa.string())
+        return pc.binary_join(lists(self._surfaces.take(pieces), list_lengths(ids)), b"")
 
     def encode(self, text: Column | str) -> Column:
         """Return the ids of a whole text, and none for a null or empty one.
@@ -140,10 +147,23 @@ class UnigramCodec:
 
         @F.arrow_udf("array<int>")
         def encode_pieces(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays(list(encode_by_word(texts, self._word_starts, self._encode_words)))
+            return pa.concat_arrays(list(self._encode(texts)))
+
+        return encode_pieces(_spaced(text))
+
+    def encode_checked(self, text: Column | str) -> Column:
+        """Return a struct of a text's ``ids`` and ``round_trip``, which says that they decode to its very bytes."""
+
+        @F.arrow_udf("ids array<int>, round_trip boolean")
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            parts = []
+            for ids in self._encode(texts):
+                intact = pc.equal(self._surface_bytes(ids), texts[: len(ids)].cast(pa.binary()))
+                parts.append(pa.StructArray.from_arrays([ids, intact], ["ids", "round_trip"]))
+                texts = texts[len(ids) :]
+            return pa.concat_arrays(parts)
 
-        spaced = F.when(F.octet_length(text) > 0, F.concat(F.lit(" "), text)).otherwise("")
-        return encode_pieces(F.make_valid_utf8(spaced))
+        return encode_and_decode(_spaced(text))
 
     def decode(self, ids: Column | str) -> Column:
         """Return the text of an array of ids, which is empty for a null or empty array.
@@ -153,6 +173,7 @@ class UnigramCodec:
 
         @F.arrow_udf("string")
         def decode_pieces(arrays: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._decode_ids(arrays[part]) for part in chunks(list_lengths(arrays))])
+            parts = (self._surface_bytes(arrays[part]).to_pylist() for part in chunks(list_lengths(arrays)))
+            return pa.array([text.decode(errors="replace").removeprefix(" ") for part in parts for text in part])
 
         return decode_pieces(ids)
