@@ -115,12 +115,14 @@ SELECT order_id AS id_pedido, price AS preco, freight AS valor_frete, order_stat
 FROM ({SALES_BY_PERSON})"""
 
 STATUS_SNAPSHOTS = """
-WITH states AS (
+WITH exported AS (
+    FROM raw_orders WHERE order_id IS NOT NULL QUALIFY 1 = row_number() OVER (
+        PARTITION BY order_id ORDER BY order_purchase_timestamp DESC NULLS LAST, order_status DESC NULLS LAST)),
+states AS (
     SELECT *, coalesce(changed_at, order_purchase_timestamp)::DATE AS since
-    FROM (FROM order_updates UNION ALL BY NAME SELECT *, false AS is_deleted FROM raw_orders))
+    FROM (FROM order_updates UNION ALL BY NAME SELECT *, false AS is_deleted FROM exported))
 SELECT date, order_status, count(*) AS order_count
 FROM (FROM (SELECT unnest(generate_series(min(since), max(since), INTERVAL 1 DAY))::DATE AS date FROM states)
       JOIN states ON since <= date
-      QUALIFY 1 = row_number() OVER (PARTITION BY date, order_id ORDER BY changed_at DESC NULLS LAST, update_id DESC,
-                                     order_purchase_timestamp DESC, order_status DESC NULLS LAST))
-WHERE NOT is_deleted AND order_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL GROUP BY 1, 2"""
+      QUALIFY 1 = row_number() OVER (PARTITION BY date, order_id ORDER BY changed_at DESC NULLS LAST, update_id DESC))
+WHERE NOT is_deleted AND order_purchase_timestamp IS NOT NULL GROUP BY 1, 2"""
