@@ -15,7 +15,7 @@ from starmart.llm.corpus import or_empty
 class PatternRule(NamedTuple):
     """Finds secrets in the leftmost, non-overlapping matches of a pattern.
 
-    The secret is the ``group`` with which a match ends, and counts if it has ``min_length`` characters.
+    A match counts if its *value*, the ``group`` with which it ends, has ``min_length`` characters.
     """
 
     kind: str
@@ -57,7 +57,8 @@ ALLOW_LIST = (
 )
 MASK = "[REDACTED]"
 
-_SUMS_PER_BLOCK = 256
+# Expressions copy what they extend and count characters from the start, so long arrays and texts are cut up.
+_BLOCK = 256
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -65,43 +66,49 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _running_totals(numbers: Column) -> Column:
-    """Return the running totals of a non-empty array. Blocks keep the array that is copied at each step short."""
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Return the running totals or maxima, counted from 0, of a non-empty array."""
 
-    def of_block(numbers: Column, skipped: Column) -> Column:
-        before = F.aggregate(F.slice(numbers, 1, skipped), F.lit(0), lambda total, number: total + number)
+    def scan(some: Column, start: Column) -> Column:
         return F.aggregate(
-            F.slice(numbers, skipped + 1, _SUMS_PER_BLOCK),
-            F.array(before),
-            lambda totals, number: F.concat(totals, F.array(F.element_at(totals, -1) + number)),
-            lambda totals: F.slice(totals, 2, _SUMS_PER_BLOCK),
+            some, F.array(start), lambda done, number: F.concat(done, F.array(combine(F.element_at(done, -1), number)))
         )
 
-    def of_all(numbers: Column) -> Column:
-        blocks = F.sequence(F.lit(0), F.size(numbers) - 1, F.lit(_SUMS_PER_BLOCK))
-        return F.flatten(F.transform(blocks, lambda skipped: of_block(numbers, skipped)))
+    def cut(numbers: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(numbers), F.lit(_BLOCK))
+        return F.transform(firsts, lambda first: F.slice(numbers, first, _BLOCK))
 
-    return _let(numbers, of_all)
+    def of_blocks(blocks: Column) -> Column:
+        wholes = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine))
+        starts = F.slice(scan(wholes, F.lit(0)), 1, F.size(blocks))
+        return F.flatten(F.zip_with(blocks, starts, lambda block, start: F.slice(scan(block, start), 2, _BLOCK)))
+
+    return _let(_let(numbers, cut), of_blocks)
 
 
 def _matches(text: Column, pattern: str, accept: Callable[[Column], Column], group: int = 0) -> Column:
-    """Return the ``start`` and ``end`` of each match's closing ``group``, if that is accepted.
+    """Return the ``start`` and ``end`` of each accepted match, or of the ``group`` with which it ends.
 
     The places follow from the lengths of all matches and of the gaps between them.
     """
 
-    def span(end: Column, value: Column) -> Column:
-        secret = F.regexp_extract(value, pattern, group) if group else value
-        return F.when(accept(secret), F.struct((end - F.length(secret)).alias("start"), end.alias("end")))
+    def span(end: Column, match: Column) -> Column:
+        start = end - F.length(_group_of(match, pattern, group))
+        return F.when(accept(match), F.struct(start.alias("start"), end.alias("end")))
 
-    def locate(values: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        ends = _running_totals(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)))
-        return F.when(F.size(values) > 0, F.array_compact(F.zip_with(ends, values, span))).otherwise(F.array())
+    def locate(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
+        strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        ends = _running(strides, lambda total, stride: total + stride)
+        return F.when(F.size(matches) > 0, F.array_compact(F.zip_with(ends, matches, span))).otherwise(F.array())
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
+def _group_of(match: Column, pattern: str, group: int) -> Column:
+    return F.regexp_extract(match, pattern, group) if group else match
+
+
 def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     """Return the highest Shannon entropy, in bits per character, of any ``window`` consecutive characters.
 
@@ -140,8 +147,11 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     return F.log2(F.lit(window)) - F.aggregate(_let(symbols, steps), empty, slide)["lowest"] / window
 
 
-def _pattern_spans(text: Column, rule: PatternRule) -> Column:
-    return _matches(text, rule.pattern, lambda secret: F.length(secret) >= rule.min_length, rule.group)
+def _pattern_spans(text: Column, rule: PatternRule, values_only: bool) -> Column:
+    def is_long_enough(match: Column) -> Column:
+        return F.length(_group_of(match, rule.pattern, rule.group)) >= rule.min_length
+
+    return _matches(text, rule.pattern, is_long_enough, rule.group if values_only else 0)
 
 
 def _entropy_spans(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
@@ -158,17 +168,21 @@ def secret_spans(
     rules: Sequence[PatternRule] = PATTERN_RULES,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    values_only: bool = False,
 ) -> Column:
     """Return the spans of all secrets in a text, by start, then in the order of the rules, entropy last.
 
     Spans of different kinds may overlap. Those of kind ``entropy`` cover a whole run of one character class,
     unless a pattern of the allow list matches that run; the list never suppresses a rule. A null or empty text
     has no spans, and a long one is scanned whole. Nothing is shuffled, so repeated rows stay.
+
+    Args:
+        values_only: Narrow the span of a rule from its whole match, such as ``password = ...``, to the value.
     """
     text = or_empty(text)
     kinds = F.lit([*(rule.kind for rule in rules), "entropy"])
     by_entropy = F.flatten(F.array(F.array(), *(_entropy_spans(text, each, allow_list) for each in classes)))
-    by_kind = F.array(*(_pattern_spans(text, rule) for rule in rules), by_entropy)
+    by_kind = F.array(*(_pattern_spans(text, rule, values_only) for rule in rules), by_entropy)
     ranked = F.transform(
         by_kind, lambda spans, rank: F.transform(spans, lambda span: F.array(span["start"], rank, span["end"]))
     )
@@ -181,25 +195,42 @@ def secret_spans(
     )
 
 
+def _stretch(blocks: Column, start: Column, end: Column) -> Column:
+    """Return a stretch of a text that is cut into blocks, in a time that doesn't depend on where it lies."""
+    first, last = (F.floor(place / _BLOCK).cast("int") for place in (start, end))
+    return F.substr(F.array_join(F.slice(blocks, first + 1, last - first + 1), ""), start % _BLOCK + 1, end - start)
+
+
 def mask_spans(text: Column, spans: Column, mask: str = MASK) -> Column:
     """Replace spans, which are ordered by start, by a mask. Overlapping spans share one."""
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.concat(F.substring(text, done["end"] + 1, span["start"] - done["end"]), F.lit(mask))
-        written = F.when(span["start"] < done["end"], done["text"]).otherwise(F.concat(done["text"], gap))
-        return F.struct(written.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+    def rewrite(blocks: Column, spans: Column, reach: Column) -> Column:
+        def gap_and_mask(span: Column, at: Column) -> Column:
+            done = F.zeroifnull(F.get(reach, at - 1))
+            return F.when(span["start"] >= done, F.concat(_stretch(blocks, done, span["start"]), F.lit(mask)))
+
+        rest = _stretch(blocks, F.element_at(reach, -1), F.size(blocks) * _BLOCK)
+        return F.concat(F.array_join(F.transform(spans, gap_and_mask), ""), rest)
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(spans, nothing, step, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    def masked(spans: Column) -> Column:
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+        reach = _running(spans["end"], lambda furthest, end: F.greatest(furthest, end))
+        rewritten = _let(blocks, lambda blocks: _let(reach, lambda reach: rewrite(blocks, spans, reach)))
+        return F.when(F.size(spans) > 0, rewritten).otherwise(text)
+
+    return _let(spans, masked)
 
 
 def mask_secrets(docs: DataFrame, mask: str = MASK, length_column: str | None = None) -> DataFrame:
     """Mask the secrets in ``text``. Rows without one stay as they are, null texts included, and no row goes.
 
+    The name to which a secret is assigned stays too. A long text is masked whole, however many secrets it holds.
+
     Args:
         length_column: Gets the new length of each masked text, if the documents have such a column.
     """
-    masked = docs.select(F.struct("*").alias("row"), mask_spans(F.col("text"), secret_spans("text"), mask).alias("new"))
+    new = mask_spans(F.col("text"), secret_spans("text", values_only=True), mask)
+    masked = docs.select(F.struct("*").alias("row"), new.alias("new"))
     row = F.col("row").withField("text", F.col("new"))
     if length_column in docs.columns:
         length = F.when(F.col("new") != F.col("row.text"), F.length("new")).otherwise(F.col("row")[length_column])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.corpus import read_table
 from starmart.llm.queries import secret_findings
-from starmart.llm.secret_scan import mask_secrets, peak_entropy, secret_spans
+from starmart.llm.secret_scan import mask_secrets, mask_spans, peak_entropy, secret_spans
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import bag, final_plan, table
 
@@ -25,7 +25,7 @@ RULES = {
 
 def by_brute_force(doc_id: int | None, text: str | None) -> tuple:
     found = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, group, least)) in enumerate(RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -94,5 +94,38 @@ def test_masking_changes_nothing_else(spark):
     assert bag(mask_secrets(docs, length_column="n_chars")) == bag(expected)
 
 
+def test_a_span_covers_the_whole_assignment_or_only_its_value(spark):
+    docs = corpus(spark, [(1, "my Password: made-up-words, token=short")])
+    found = docs.select(secret_spans("text"), secret_spans("text", values_only=True)).first()
+    assert tuple(found) == ([(3, 26, "assign")], [(13, 26, "assign")])
+
+
+def test_masking_any_spans_equals_brute_force(spark):
+    draw, rows, expected = random.Random(0), [], []
+    for length, count in [(1, 1), (256, 0), (256, 9), (512, 1), (700, 60), (9000, 256), (9000, 700)]:
+        text = "".join(draw.choices("ab é\n\U0001f600", k=length))
+        starts = sorted(draw.choices(range(length), k=count))
+        spans = [{"start": start, "end": min(start + draw.choice([1, 2, 3, 40]), length)} for start in starts]
+        masked, done = "", 0
+        for span in spans:
+            masked += f"{text[done : span['start']]}#" if span["start"] >= done else ""
+            done = max(done, span["end"])
+        rows.append((text, spans))
+        expected.append(masked + text[done:])
+    given = table(spark, "text string, spans array<struct<start: int, end: int>>", rows)
+    assert [row[0] for row in given.select(mask_spans(F.col("text"), F.col("spans"), "#")).collect()] == expected
+
+
+def test_masking_a_long_list_of_secrets(spark):
+    docs = corpus(spark, [(1, "é 00112233aabbccdd\n" * 100_000)])
+    assert mask_secrets(docs).first().text == "é [REDACTED]\n" * 100_000
+
+
+def test_broken_utf8_shifts_no_mask(spark):
+    # The first byte of a four-byte character, deliberately without the others.
+    docs = table(spark, "text binary", [(b"\xf0 token=made-up-words end",)]).selectExpr("string(text) AS text")
+    assert mask_secrets(docs).first().text == "\N{REPLACEMENT CHARACTER} token=[REDACTED] end"
+
+
 def test_no_documents(spark):
     assert mask_secrets(corpus(spark, [])).collect() == []
