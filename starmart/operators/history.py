@@ -1,16 +1,15 @@
 """Type 2 histories: building versions from observed states, and finding the version valid at a time."""
 
 from collections.abc import Sequence
+from itertools import count, takewhile
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import epoch_seconds
-from starmart.operators.joins import join_splittable
 from starmart.operators.ordered import time_span
 from starmart.storage.scratch import materialize
 
-VERSIONS_PER_SLOT = 16
+FAN_OUT = 32
 
 
 def _runs_per_span(timeline: DataFrame, key: str) -> DataFrame:
@@ -64,42 +63,54 @@ def type2_versions(states: DataFrame, key: str, time: str, tracked: Sequence[str
     )
 
 
-def _slot(time: str) -> Column:
-    return F.zeroifnull(F.width_bucket(epoch_seconds(time), "_first_change", "_last_change", "_slots"))
+def _descend(asking: DataFrame, versions: DataFrame, key: str, time: str, width: int, fan_out: int) -> DataFrame:
+    """Move each row from its ``_slot`` to the part of that, ``width`` versions wide, in which its time lies."""
+    place = F.col("version_no").cast("long") - 1
+    openers = versions.where((place % width == 0) & (place % (width * fan_out) > 0))
+    slots = openers.groupBy(key, F.floor(place / (width * fan_out)).alias("_slot"))
+    borders = materialize(slots.agg(F.collect_set("valid_from").alias("_borders")))
+    passed = F.zeroifnull(F.array_size(F.filter("_borders", lambda border: border <= F.col(time))))
+    placed = asking.join(borders, [key, "_slot"], "left")
+    return placed.withColumn("_slot", F.col("_slot") * fan_out + passed).drop("_borders")
 
 
 def as_of_lookup(
-    rows: DataFrame, versions: DataFrame, key: str, time: str, columns: Sequence[str], timeless: Sequence[str] = ()
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    time: str,
+    columns: Sequence[str],
+    timeless: Sequence[str] = (),
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Add the ``columns`` of the version that was valid at each row's ``time``, or nulls without one.
 
-    A plain range join would test every row of a key against every version of it. So a long history is cut
-    into equal slots of time that hold a few versions on average, and a row meets only those of its slot.
+    A plain range join would test every row of a key against every version of it. Here a row descends a search
+    tree over the version numbers, one join per level, and then meets ``fan_out`` versions at most, however they
+    bunch in time. The levels hold only the histories that are longer than that, and one version in ``fan_out``.
 
     Args:
         versions: The result of ``type2_versions``. It is read more than once.
         timeless: Columns that all versions of a key share, and that a row gets whatever its time.
+        fan_out: Into how many parts each level cuts a history. It never changes the result.
     """
-    change = epoch_seconds("valid_to")
-    grids = versions.groupBy(key).agg(
-        F.min(change).alias("_first_change"),
-        F.max(change).alias("_last_change"),
-        F.floor(F.count("*") / VERSIONS_PER_SLOT).alias("_slots"),
-    )
-    long_histories = materialize(grids.where("_slots > 1"))
-    asking, slotted = (join_splittable(side, long_histories, key, "left") for side in (rows, versions))
-    first_slot = F.when(F.col("version_no") == 1, 0).otherwise(_slot("valid_from"))
-    last_slot = F.when(F.isnull("valid_to"), F.zeroifnull(F.col("_slots") + 1)).otherwise(_slot("valid_to"))
-    offered = slotted.select(
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2.")
+    longest = versions.agg(F.max("version_no")).first()[0] or 0
+    widths = takewhile(lambda width: width < longest, (fan_out**level for level in count(1)))
+    asking = rows.withColumn("_slot", F.lit(0).cast("long"))
+    for width in reversed(list(widths)):
+        asking = _descend(asking, versions, key, time, width, fan_out)
+    offered = versions.select(
         F.col(key).alias("_key"),
-        F.explode(F.sequence(first_slot, last_slot)).alias("_slot"),
+        F.expr(f"(version_no - 1) DIV {fan_out} AS _leaf"),
         F.struct(*dict.fromkeys(["version_no", "valid_from", "valid_to", *columns, *timeless])).alias("_version"),
     )
     version = F.col("_version")
     begun, ended = F.col(time) >= version.valid_from, (F.col(time) >= version.valid_to).eqNullSafe(True)
     # A row without a valid version still meets the first, for the timeless columns.
-    meets = (begun | (version.version_no == 1)) & ~ended
-    return asking.join(offered, (F.col(key) == F.col("_key")) & (_slot(time) == F.col("_slot")) & meets, "left").select(
+    meets = (F.col("_slot") == F.col("_leaf")) & (begun | (version.version_no == 1)) & ~ended
+    return asking.join(offered, (F.col(key) == F.col("_key")) & meets, "left").select(
         *rows.columns,
         *(F.when(begun, version[name]).alias(name) for name in columns),
         *(version[name].alias(name) for name in timeless),

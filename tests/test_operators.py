@@ -151,6 +151,18 @@ def test_timeless_columns_reach_early_rows_when_the_first_versions_share_a_secon
     assert bag(as_of_lookup(asked, versions, "id", "at", ["state"], ["now"]).drop("at")) == {("p", None, 39): 2}
 
 
+@pytest.mark.parametrize("fan_out", [5, 32, 1000])
+def test_rows_find_their_version_in_a_burst_of_changes(spark, fan_out):
+    burst = [START + timedelta(microseconds=2 * step) for step in range(124)]
+    times = [START - timedelta(days=900), *burst, START + timedelta(days=900)]
+    states = table(spark, "id string, time timestamp_ntz, state int", [("p", time, n) for n, time in enumerate(times)])
+    versions = materialize(type2_versions(states, "id", "time", ["state"]))
+    asked = [("p", time + timedelta(microseconds=shift)) for time in times for shift in (-1, 0, 1)]
+    rows = table(spark, "id string, at timestamp_ntz", asked)
+    found = as_of_lookup(rows, versions, "id", "at", ["version_no"], fan_out=fan_out)
+    assert bag(found) == bag((key, at, sum(time <= at for time in times) or None) for key, at in asked)
+
+
 class TestComponents:
     def test_a_long_chain_and_a_hub_spread_over_many_tasks(self, spark, random):
         chain, spokes = random.sample(range(600), 600), range(1001, 1300)
