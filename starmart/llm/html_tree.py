@@ -31,6 +31,8 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?""", re.S
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _UNTIDY_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
 
 
@@ -65,6 +67,10 @@ def tidy(text: str) -> str:
     return _UNTIDY_SPACE.sub(" ", text).strip()
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 class Page:
     """A parsed page. Tags that are left open, stray or cut off never raise, and nesting may have any depth.
 
@@ -101,7 +107,7 @@ class Page:
             self.paragraphs.append([])
             self._in_paragraph = True
         if self._in_paragraph and text:
-            self.paragraphs[-1].append(Fragment(self._current, html.unescape(text)))
+            self.paragraphs[-1].append(Fragment(self._current, _decoded(text)))
 
     def _start(self, tag: str, written_attributes: str) -> None:
         if tag == "a":

@@ -42,6 +42,7 @@ PAGES = {
     "wrappers that look like clutter": (f'<form><div class="has-sidebar">{BODY}</div></form>', TEXT),
     "inline markup": ('<p>un<b>broken</b> <a href="/" title="a>b">link</a>, next<br>line', "unbroken link, next line"),
     "references": ("<p>a &amp;amp; b &lt;p&gt; &#233;&#x1F600; 1 < 2", "a &amp; b <p> é\U0001f600 1 < 2"),
+    "endless numbers": (f"<p>&#{'0' * 5000}233; &#{'9' * 5000}; &#00;", "é \ufffd \ufffd"),
     "white space": ("<P>\n a \t\r\n b </P><pre> c\n d</pre>", "a b c d"),
     "misnested": (f"</div><b><div><p>{ONE}</b><p>{TWO}</i></div><a href='", f"{ONE} {TWO}"),
     "tie": (f"<article><p>{ONE}</article><article><p>{ONE.upper()}</article>", ONE),
