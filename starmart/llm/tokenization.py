@@ -24,6 +24,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the bytes of non-null texts end to end, without copying them, and the offsets of the texts."""
+    # A session may send its strings with 64-bit offsets.
+    texts = texts.cast(pa.string())
     _, starts, data = texts.buffers()
     bounds = np.frombuffer(starts, np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

@@ -35,10 +35,13 @@ def test_encoding_word_by_word_changes_no_id(name):
     by_word = JsonTokenizer(whole.to_str())
 
     @settings(deadline=None, max_examples=300)
-    @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
-    def compare(texts):
+    @given(
+        st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1),
+        st.sampled_from([pa.string(), pa.large_string()]),
+    )
+    def compare(texts, layout):
         expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
-        assert pa.chunked_array(by_word.encode(pa.array(["skipped", *texts])[1:])).to_pylist() == expected
+        assert pa.chunked_array(by_word.encode(pa.array(["skipped", *texts], layout)[1:])).to_pylist() == expected
 
     compare()
 

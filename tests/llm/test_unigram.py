@@ -13,7 +13,7 @@ from starmart.llm.queries import PIECE_MODEL, piece_encodings
 from starmart.llm.tokenization import tokenizer_file
 from starmart.llm.unigram import SPACE_MARKER, UNKNOWN_SURFACE, Piece, UnigramCodec, read_pieces
 from tests.llm.support import ODD_ROWS, corpus, prose
-from tests.support import table
+from tests.support import settings, table
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +61,11 @@ def test_any_text_comes_back(spark, codec):
         assert decoded == library.decode(ids) == (text or "") and bool(ids) == bool(text)
 
 
+def test_texts_come_back_from_a_session_with_large_strings(spark, codec):
+    with settings(spark, {"spark.sql.execution.arrow.useLargeVarTypes": "true"}):
+        assert [row.decoded for row in round_trips(spark, codec, ["one text", None, "漢"])] == ["one text", "", "漢"]
+
+
 def test_odd_ids(spark, codec):
     arrays = [None, [], [1, 2], [3 + 0xFF], [3 + ord("a"), None, -1, 99999]]
     decoded = table(spark, "ids array<int>", zip(arrays)).select(codec.decode("ids")).collect()
