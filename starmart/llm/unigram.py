@@ -4,8 +4,8 @@ A text is split into the pieces whose log scores have the highest sum. The piece
 come from a double-array trie, and the Viterbi algorithm picks the best path through them.
 """
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from starmart.llm.arrays import chunks, list_lengths, lists, ranges, run_sums
 from starmart.llm.double_array import NO_LABEL, DoubleArrayTrie
-from starmart.llm.tokenization import SPACE, encode_by_word, flat_bytes
+from starmart.llm.tokenization import encode_by_word, flat_bytes
 
 SPACE_MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_SURFACE = " \N{DOUBLE QUESTION MARK} "
@@ -52,6 +52,15 @@ def _surface(piece: Piece) -> bytes:
     return by_kind[piece.kind].encode()
 
 
+def _parting_pairs(pieces: Iterable[str]) -> np.ndarray:
+    """Mark the pairs of bytes between which every split has a border, since no piece or character holds them both."""
+    parting = np.ones((256, 256), bool)
+    parting[:, 0x80:0xC0] = False
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        parting[pair] = False
+    return parting
+
+
 def _spaced(text: Column | str) -> Column:
     """Put a space before a text, unless it is null or empty."""
     return F.make_valid_utf8(F.when(F.octet_length(text) > 0, F.concat(F.lit(" "), text)).otherwise(""))
@@ -76,7 +85,7 @@ class UnigramCodec:
         self._trie, self._longest = DoubleArrayTrie(texts), max(map(len, texts), default=1)
         self._unknown = [piece.kind for piece in pieces].index("unknown")
         self._byte_ids = np.array([byte_ids[byte] for byte in range(256)], np.int32) if len(byte_ids) == 256 else None
-        self._pieces_span_words = any(re.search("[^ ] ", text) for text in texts)
+        self._parting = _parting_pairs(texts)
         # The last score is that of -1, which stands for no piece.
         self._scores = np.array([*(piece.score for piece in pieces), -np.inf])
         self._scores[self._unknown] = self._scores[list(texts.values())].min(initial=0) - UNKNOWN_PENALTY
@@ -128,8 +137,8 @@ class UnigramCodec:
         return ids, run_sums(counts, word_bounds)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
-        spaces = data == SPACE
-        return spaces & np.diff(spaces, prepend=False) & (not self._pieces_span_words)
+        """Cut wherever no piece can cross, so that a text without spaces needs no lattice of its whole length."""
+        return self._parting.take(np.roll(data, 1).astype(np.uint16) << 8 | data)
 
     def _encode(self, spaced: pa.StringArray) -> Iterator[pa.ListArray]:
         return encode_by_word(spaced, self._word_starts, self._encode_words)

@@ -3,6 +3,7 @@
 import random
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -54,6 +55,15 @@ def test_the_split_has_the_highest_score(spark, across_words):
     assert foreign.decoded == f"a{UNKNOWN_SURFACE}b"
 
 
+def test_cutting_texts_into_words_changes_no_id(codec):
+    draw = random.Random(0)
+    fragments = [*" \n.,-=1aZéя漢か\U0001f600", SPACE_MARKER, "  ", "the", "ing", "при", "...", "://"]
+    texts = pa.array(["".join(draw.choices(fragments, k=draw.randint(1, 60))) for _ in range(500)])
+    whole, counts = codec._encode_words(texts)
+    by_word = pa.concat_arrays(list(codec._encode(texts)))
+    assert (by_word.flatten().to_pylist(), by_word.value_lengths().to_pylist()) == (whole.tolist(), counts.tolist())
+
+
 def test_any_text_comes_back(spark, codec):
     texts = [*(text for _, text in ODD_ROWS), "  two  spaces ", "<s><0x41>\U0010ffff", prose(0, 100_000), "a" * 20_000]
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
