@@ -13,7 +13,7 @@ from starmart.llm.arrays import list_lengths
 BLOCK_ROWS = 4096
 QUERIES_AT_ONCE = 64
 
-_MATCHES = pa.schema([(name, pa.int64()) for name in ("query_id", "query_hash", "vec_id", "score")])
+_MATCHES = pa.schema(dict.fromkeys(["query_id", "query_hash", "vec_id"], pa.int64()) | {"score": pa.decimal128(38, 0)})
 
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
@@ -84,7 +84,8 @@ def _search_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
             some = slice(first, first + QUERIES_AT_ONCE)
             query, row, _ = lists.contenders(query_vectors[some], query_ids[some, None] != ids, k)
             query += first
-            scores = np.einsum("ij,ij->i", query_vectors[query], vectors[row])
+            # Python's integers cannot overflow.
+            scores = (query_vectors[query].astype(object) * vectors[row]).sum(axis=1).tolist()
             found.append(pa.record_batch([query_ids[query], query_hashes[query], ids[row], scores], _MATCHES))
     return pa.Table.from_batches(found, _MATCHES)
 
@@ -93,7 +94,7 @@ def _in_blocks(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
     """Return the distinct rows that can be scored, each in a ``block`` chosen by hash, and the number of blocks."""
     blocks = max(1, math.ceil(rows.count() / block_rows))
     rows = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
-    usable = rows.where("vec_id IS NOT NULL AND aggregate(vector, 0D, (sum, x) -> sum + double(x) * x) < pow(2, 62)")
+    usable = rows.where("vec_id IS NOT NULL AND aggregate(vector, 0D, (sum, x) -> sum + double(x) * x) < 1e37")
     hashed = usable.distinct().withColumn("hash", F.xxhash64("vec_id", "vector"))
     return hashed.withColumn("block", F.pmod("hash", F.lit(blocks))), blocks
 
@@ -104,7 +105,8 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 5, block_rows: int = BLO
     Both tables have a ``vec_id`` and an integer ``vector``. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     the exact ``score``; ties go to the smaller id. A query with fewer candidates gets them all, so an empty table
     gives no rows. Repeated rows count once, and shorter vectors are filled with zeros. A row takes no part if
-    its id, its vector or a component is null, or if its norm reaches 2**31, where scores could overflow.
+    its id, its vector or a component is null, or if its squared norm reaches 1e37, as it does where ``quantize``
+    runs out of longs. A score too large for a long is ranked exactly and given as null.
 
     Every block of queries is searched in every block of rows, and only ``k`` rows per query leave a block.
     Nothing is broadcast, and blocks are made by a hash that includes the id, so a common vector fills none.
@@ -116,7 +118,8 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int = 5, block_rows: int = BLO
     asked = queries.selectExpr("*", f"explode(sequence(block * {row_blocks}, (block + 1) * {row_blocks} - 1)) AS tile")
     offered = rows.selectExpr("*", f"explode(sequence(block, {query_blocks * row_blocks - 1}, {row_blocks})) AS tile")
     tiles = asked.groupBy("tile").cogroup(offered.groupBy("tile"))
-    schema = "query_id long, query_hash long, vec_id long, score long"
+    schema = "query_id long, query_hash long, vec_id long, score decimal(38, 0)"
     matches = tiles.applyInArrow(lambda some_queries, some_rows: _search_block(some_queries, some_rows, k), schema)
     rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return best.withColumn("score", F.col("score").try_cast("long"))

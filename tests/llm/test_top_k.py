@@ -25,11 +25,19 @@ def test_equals_brute_force(spark, limit, block_rows):
     vectors = np.random.default_rng(limit).integers(-limit, limit, (150, 6)).tolist()
     close = [[limit] * 5 + [step] for step in (1, 0, -1, 2)]
     rows = list(enumerate([*vectors, *[vectors[0]] * 70, *close, [0] * 6, [], [limit], [1] * 9]))
-    unusable = [(None, [9] * 6), (900, None), (901, [1, None]), (902, [1 << 40])]
+    unusable = [(None, [9] * 6), (900, None), (901, [1, None]), (902, [(1 << 63) - 1])]
     frame = with_clashing_columns(table(spark, SCHEMA, [*rows, *rows[:5], *unusable]))
     assert bag(top_k(frame, frame, 5, block_rows)) == bag(by_brute_force(rows, rows, 5))
 
 
+def test_huge_vectors_take_part_and_are_ranked_exactly(spark):
+    huge = [[1 << 60, step] for step in (1, 3, 2)] + [[-(1 << 40), 7], [1 << 40, 1 << 40]]
+    rows = list(enumerate([*huge, *np.random.default_rng(0).integers(-5, 5, (30, 2)).tolist()]))
+    frame, fits = table(spark, SCHEMA, rows), range(-(1 << 63), 1 << 63)
+    expected = [(*match, score if score in fits else None) for *match, score in by_brute_force(rows, rows, 5)]
+    assert bag(top_k(frame, frame, 5, block_rows=16)) == bag(expected)
+
+
 def test_few_or_no_candidates(spark):
     two, none = table(spark, SCHEMA, [(1, [2]), (2, [-3])]), table(spark, SCHEMA, [])
     assert bag(top_k(two, two)) == bag([(1, 1, 2, -6), (2, 1, 1, -6)])
