@@ -48,6 +48,14 @@ def _list_shingles(batches: Batches, words: int) -> Batches:
         yield rows.drop_columns("text").append_column("shingles", lists(sets.shingles, sets.sizes))
 
 
+def _weight() -> Column:
+    return F.greatest("size", F.lit(_LEAST_ROW_WEIGHT))
+
+
+def _components(forests: DataFrame) -> DataFrame:
+    return connected_components(forests.select("node", "root").where("node <> root"))
+
+
 class _Join:
     """The stored steps of one join. A *node* is a distinct set of shingles."""
 
@@ -102,44 +110,85 @@ class _Join:
         matrix = rows.drop("copies", "pattern").join(twins.where("node = row"), "node")
         return self._keep(matrix.selectExpr("node", "all_copies AS copies", "size", "shingles")), twins
 
-    def _placement(self, prefixes: DataFrame) -> DataFrame:
-        """Put each row into a ``block`` with the rows that have the same smallest candidate partner.
-
-        A large family is spread over many blocks. Placement decides how much is multiplied, never what is found.
-        """
+    def _families(self, prefixes: DataFrame) -> DataFrame:
+        """Give each row that has candidate partners a ``family``: the smallest of them and itself."""
         holders = prefixes.groupBy("shingle").agg(F.min("node").alias("family"), F.count("*").alias("holders"))
         candidates = join_splittable(prefixes, holders.where("holders > 1"), "shingle")
         related = self._keep(candidates.groupBy("node", "size").agg(F.min("family").alias("family")))
-        weight = F.sum(F.greatest("size", F.lit(_LEAST_ROW_WEIGHT)))
-        families = related.groupBy("family").agg(F.ceil(weight / self._block_shingles).alias("blocks"))
-        block = F.xxhash64("family", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
-        return self._keep(join_splittable(related, families, "family").select("node", block))
+        return related.withColumn("connected", F.lit(False))
 
-    def _tiles(self, matrix: DataFrame) -> DataFrame:
-        """Return the ``left`` and ``right`` rows of every pair of blocks that may hold a link.
+    def _place(self, related: DataFrame) -> DataFrame:
+        """Put each row into a ``block``, which is one ``part`` of its family.
 
-        Linked rows must share one of their *prefixes*: all shingles but the commonest that fall short of a link.
+        A large family has many ``parts``. Placement decides how much is multiplied, never what is found.
         """
-        prefix = F.expr(f"slice(shingles, 1, int(size(shingles) - ({self._percent} * size - 1) DIV 100))")
-        prefixes = matrix.select("node", "size", F.explode(prefix).alias("shingle"))
-        placement = self._placement(prefixes)
+        families = related.groupBy("family").agg(F.ceil(F.sum(_weight()) / self._block_shingles).alias("parts"))
+        placed = join_splittable(related, families, "family").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+        return self._keep(placed.withColumn("block", F.xxhash64("family", "part")))
+
+    def _multiply(self, matrix: DataFrame, placement: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Multiply each block by itself, and each block ``a`` by its ``b``. Returns the forests of these tiles."""
         rows = F.collect_list(F.struct(*matrix.columns)).alias("rows")
-        blocks = self._keep(matrix.join(placement, "node").groupBy("block").agg(rows))
-        extents = prefixes.join(placement, "node").groupBy("shingle", "block").agg(F.min("size"), F.max("size"))
-        left, right = extents.toDF("shingle", "a", "min_a", "max_a"), extents.toDF("shingle", "b", "min_b", "max_b")
-        sizes_fit = self._reaches("max_a", "min_b") & self._reaches("max_b", "min_a")
-        pairs = self._keep(left.join(right, "shingle").where("a < b").where(sizes_fit).select("a", "b").distinct())
+        blocks = self._keep(matrix.join(placement.select("node", "block"), "node").groupBy("block").agg(rows))
+        pairs = self._keep(pairs.distinct())
         apart = pairs.join(may_match(blocks.toDF("a", "left"), pairs, "a"), "a")
         apart = apart.join(may_match(blocks.toDF("b", "right"), pairs, "b"), "b").select("left", "right")
-        return apart.unionByName(blocks.selectExpr("rows AS left"), allowMissingColumns=True)
+        tiles = apart.unionByName(blocks.selectExpr("rows AS left"), allowMissingColumns=True)
+        multiply = partial(multiply_blocks, percent=self._percent)
+        return self._keep(tiles.mapInArrow(multiply, "node long, root long, partners long"))
+
+    def _connect_families(self, matrix: DataFrame, placement: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Multiply the blocks of each large family along a binary tree, and place the rows anew.
 
-    def groups(self, members: DataFrame) -> DataFrame:
-        """Return the ``n_links`` and the ``head`` of the component of every set whose documents have a link."""
+        Rows that this connects, if they fill a block, become a ``connected`` family of their own, within which no
+        further link needs to be found. Returns the forests and the new placement.
+        """
+        large = placement.where("parts > 1")
+        tree = large.where("part > 0").selectExpr("xxhash64(family, part DIV 2) AS a", "block AS b")
+        forests = self._multiply(matrix, large, tree)
+        connected = (F.col("component_size") * _weight() > self._block_shingles).eqNullSafe(True)
+        family = F.when(connected, -1 - F.col("component")).otherwise(F.col("family"))
+        known = placement.join(_components(forests), "node", "left")
+        regrouped = known.select("node", "size", family.alias("family"), connected.alias("connected"))
+        return forests, self._place(self._keep(regrouped))
+
+    def _candidates(self, prefixes: DataFrame, placement: DataFrame) -> DataFrame:
+        """Return the blocks ``a`` and ``b`` that share a shingle of their prefixes, and whose sizes allow a link.
+
+        A connected family is paired as one ``unit``, so its own blocks never meet. Any other block is a unit.
+        """
+        unit = F.expr("struct(connected, family, if(connected, 0, part) AS part) AS unit")
+        by_block = prefixes.join(placement.select("node", unit, "block"), "node").groupBy("shingle", "unit", "block")
+        extents = self._keep(by_block.agg(F.min("size").alias("least"), F.max("size").alias("most")))
+        left, right = (extents.toDF("shingle", f"unit_{side}", side, f"min_{side}", f"max_{side}") for side in "ab")
+        loose, connected = right.where("NOT unit_b.connected"), right.where("unit_b.connected")
+
+        def meet(units: DataFrame) -> DataFrame:
+            return left.join(units, "shingle").where("unit_a < unit_b")
+
+        of_connected = meet(connected.select("shingle", "unit_b").distinct()).join(connected, ["shingle", "unit_b"])
+        sizes_fit = self._reaches("max_a", "min_b") & self._reaches("max_b", "min_a")
+        return meet(loose).unionByName(of_connected).where(sizes_fit).select("a", "b")
+
+    def _forests(self, matrix: DataFrame, count_links: bool) -> DataFrame:
+        """Return the forests of all tiles that may hold a link, or only of enough tiles to connect the same rows.
+
+        Linked rows must share one of their *prefixes*: all shingles but the commonest that fall short of a link.
+        """
+        prefix = F.expr(f"slice(shingles, 1, int(size(shingles) - ({self._percent} * size - 1) DIV 100))")
+        prefixes = matrix.select("node", "size", F.explode(prefix).alias("shingle"))
+        placement = self._place(self._families(prefixes))
+        if count_links:
+            return self._multiply(matrix, placement, self._candidates(prefixes, placement))
+        early, placement = self._connect_families(matrix, placement)
+        return early.union(self._multiply(matrix, placement, self._candidates(prefixes, placement)))
+
+    def groups(self, members: DataFrame, count_links: bool) -> DataFrame:
+        """Return the ``head`` of the component of every set whose documents have a link, and the ``n_links`` seen."""
         nodes = self._nodes(members)
         matrix, twins = self._matrix(nodes)
-        multiply = partial(multiply_blocks, percent=self._percent)
-        forests = self._keep(self._tiles(matrix).mapInArrow(multiply, "node long, root long, partners long"))
-        components = connected_components(forests.select("node", "root").where("node <> root"))
+        forests = self._forests(matrix, count_links)
+        components = _components(forests)
         of_rows = forests.groupBy("node").agg(F.sum("partners").alias("partners")).join(components, "node")
         of_nodes = twins.join(of_rows.withColumnRenamed("node", "row"), "row", "left")
         described = nodes.join(of_nodes, "node", "left").selectExpr(
@@ -154,7 +203,7 @@ class _Join:
 
 
 def near_copy_groups(
-    docs: DataFrame, words: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame, words: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES, count_links: bool = True
 ) -> DataFrame:
     """Link the documents whose sets of shingles overlap in at least ``percent`` of their union, and group them.
 
@@ -168,10 +217,12 @@ def near_copy_groups(
 
     Copies, and near copies that differ only in shingles of their own, are one row of the matrix however many they
     are. No pair of documents is emitted: a tile returns a forest and counts. Only n near copies that differ in
-    what they share take n * n cells, in tiles of bounded size.
+    what they share take n * n cells, in tiles of bounded size, to have their links counted.
 
     Args:
         block_shingles: About how many shingles one block holds. It bounds memory and never changes the result.
+        count_links: If false, ``n_links`` is left out and the groups stay the same. Rows that are already connected
+            are then not compared, so a huge group of near copies takes work in proportion to its size.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100.")
@@ -179,8 +230,8 @@ def near_copy_groups(
     schema = f"key {KEY_TYPE}, set_hash long, set_check long, size long"
     members = materialize(texts.mapInArrow(partial(_describe_sets, words=words), schema))
     with workspace(docs.sparkSession) as scratch:
-        groups = _Join(texts, words, percent, block_shingles, scratch).groups(members)
-    return members.join(groups, _SET, "left").selectExpr(
+        groups = _Join(texts, words, percent, block_shingles, scratch).groups(members, count_links)
+    described = members.join(groups, _SET, "left").selectExpr(
         "key.doc_id",
         "size AS n_shingles",
         "ifnull(head, key).doc_id AS component_id",
@@ -188,6 +239,7 @@ def near_copy_groups(
         "key",
         "ifnull(head, key) = key AS kept",
     )
+    return described if count_links else described.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -195,7 +247,7 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
     Rows that repeat both id and text are one document, of which one row stays.
     """
-    by_key = near_copy_groups(docs, words, percent).groupBy("key", "kept").count()
+    by_key = near_copy_groups(docs, words, percent, count_links=False).groupBy("key", "kept").count()
     affected = materialize(by_key.where("count > 1 OR NOT kept"))
     rows = docs.select(document_key(), F.struct("*").alias("row"))
     once = may_match(rows, affected, "key").dropDuplicates(["key"])

@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from starmart.llm import jaccard_join
+from starmart.llm.incidence import multiply_blocks
 from starmart.llm.jaccard_join import drop_near_copies, near_copy_groups
 from tests.llm.support import ODD_ROWS, corpus, lower_words, prose
 from tests.support import bag
@@ -58,6 +60,26 @@ def test_equals_brute_force(spark, words, percent, block_shingles):
     assert bag(groups.drop("key", "kept")) == bag(by_brute_force(ROWS, words, percent))
 
 
+def test_groups_are_the_same_without_counting_links(spark):
+    groups = near_copy_groups(corpus(spark, ROWS), block_shingles=1500, count_links=False)
+    assert bag(groups.drop("key", "kept")) == bag(row[:-1] for row in by_brute_force(ROWS, 5, 80))
+
+
+def test_a_huge_group_takes_tiles_in_proportion_to_its_size(spark, monkeypatch):
+    tiles = spark.sparkContext.accumulator(0)
+
+    def counted(batches, percent):
+        for batch in batches:
+            tiles.add(len(batch))
+            yield from multiply_blocks([batch], percent)
+
+    monkeypatch.setattr(jaccard_join, "multiply_blocks", counted)
+    docs, blocks = corpus(spark, ((seed, edited(prose(0, 250), seed, 2)) for seed in range(1000))), 100
+    groups = near_copy_groups(docs, block_shingles=1000 * 256 // blocks, count_links=False)
+    assert bag(groups.select("component_id")) == {(0,): 1000}
+    assert blocks < tiles.value <= 3 * blocks
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(0, 200)
     rows = [*ODD_ROWS, (3, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (None, edited(text, 2, 1))]
@@ -65,4 +87,4 @@ def test_one_document_of_each_group_stays(spark):
 
 
 def test_no_documents(spark):
-    assert near_copy_groups(corpus(spark, [])).collect() == []
+    assert near_copy_groups(corpus(spark, [])).collect() == drop_near_copies(corpus(spark, [])).collect() == []
