@@ -1,6 +1,7 @@
 """How far one column determines another, which shows the keys and hierarchies that a dimension can rest on."""
 
-from itertools import combinations, permutations, starmap
+from collections.abc import Mapping, Sequence
+from itertools import combinations, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,27 +12,59 @@ from starmart.table_sets import Tables
 _PAIR = ["table_name", "determinant", "dependent"]
 
 
-def _pair(*names: str) -> list[Column]:
-    return [F.lit(name).alias(role) for name, role in zip(names, _PAIR)]
+def _digest(text: Column) -> Column:
+    return F.when(text.isNotNull(), F.xxhash64(text))
 
 
-def _combinations_seen(table_name: str, table: DataFrame) -> DataFrame:
-    """Count the ``rows`` of each combination of two values, once for both directions, in one scan.
+def _with_digests(tables: Tables) -> Tables:
+    """Swap texts for their 64-bit digests, in every column where no two different texts are found to share one."""
+    texts = [(name, column) for name, table in tables.items() for column, kind in table.dtypes if kind == "string"]
+    if not texts:
+        return tables
+    values = union_all(
+        tables[name].selectExpr(f"{number} AS column_no", f"`{column}` AS text")
+        for number, (name, column) in enumerate(texts)
+    )
+    shared = values.distinct().groupBy("column_no", _digest(F.col("text"))).count().where("count > 1")
+    ambiguous = {texts[number] for (number,) in shared.select("column_no").distinct().collect()}
+    digested = dict(tables)
+    for name, column in texts:
+        if (name, column) not in ambiguous:
+            digested[name] = digested[name].withColumn(column, _digest(F.col(f"`{column}`")))
+    return digested
+
+
+def _combinations_seen(name: str, table: DataFrame, pair_nos: Mapping[tuple, int], kinds: Sequence[str]) -> DataFrame:
+    """Count the ``rows`` of each ``single`` value and of each repeated combination of two, in one scan.
 
-    Each count is given twice, with either column as the determinant and its non-null ``value``.
+    A count is given for every pair that it bears on, with the determinant's non-null value in the column of its kind.
+    Values that occur once cannot conflict, so they are left blank and add up to one row before the next shuffle.
     """
-    columns = {name: F.col(f"`{name}`") for name in table.columns}
-    pairs = list(combinations(columns, 2))
+    names, columns = table.columns, [F.col(f"`{column}`") for column in table.columns]
 
-    def one_way(determinant: str, dependent: str) -> Column:
-        return F.struct(*_pair(table_name, determinant, dependent), columns[determinant].cast("string").alias("value"))
+    def ways(group: Sequence[str]) -> Column:
+        pairs = ((a, b) for a in group for b in (names if len(group) == 1 else group) if a != b)
+        each = (f"struct({pair_nos[name, a, b]} AS _pair_no, {names.index(a)} AS _determinant)" for a, b in pairs)
+        left_out = sum(1 << place for place, column in enumerate(reversed(names)) if column not in group)
+        return F.when(F.col("_left_out") == left_out, F.expr(f"array({', '.join(each)})"))
 
-    def both_ways(a: str, b: str) -> Column:
-        return F.when(F.grouping(columns[a]) + F.grouping(columns[b]) == 0, F.array(one_way(a, b), one_way(b, a)))
+    def value(kind: str) -> Column:
+        places = (place for place, (_, own) in enumerate(table.dtypes) if own == kind)
+        return F.coalesce(*(F.when(F.col("_determinant") == place, columns[place]) for place in places), F.lit(None))
 
-    grouped = table.groupingSets([[columns[a], columns[b]] for a, b in pairs], *columns.values())
-    counts = grouped.agg(F.coalesce(*starmap(both_ways, pairs)).alias("_ways"), F.count("*").alias("_rows"))
-    return counts.select(F.inline("_ways"), F.col("_rows").alias("rows")).where("value IS NOT NULL")
+    groups = [*combinations(names, 2), *combinations(names, 1)]
+    grouped = table.groupingSets([[columns[names.index(column)] for column in group] for group in groups], *columns)
+    values = {f"_value_{number}": value(kind) for number, kind in enumerate(kinds)}
+    return (
+        grouped.agg(F.grouping_id().alias("_left_out"), F.count("*").alias("_rows"))
+        .withColumn("_single", F.bit_count("_left_out") == len(names) - 1)
+        .where("_single OR _rows > 1")
+        .select("*", F.inline(F.coalesce(*map(ways, groups))))
+        .withColumns(values)
+        .selectExpr("_pair_no AS pair_no", "_single AS single", "_rows AS rows", *values)
+        .dropna("all", subset=list(values))
+        .withColumns({slot: F.when(F.col("rows") > 1, F.col(slot)) for slot in values})
+    )
 
 
 def column_dependencies(tables: Tables) -> DataFrame:
@@ -40,19 +73,29 @@ def column_dependencies(tables: Tables) -> DataFrame:
     Of the ``checked_rows`` with a determinant, ``violating_rows`` must go at least for each of its ``value_count``
     values to have one dependent value, null being one. ``strength`` is the share that can stay, or null without rows.
     All counts are exact, and every step aggregates before it shuffles, so a hot value travels as a few rows.
+    A text is shuffled once, to prove that its digest can stand for it in all the pairs of its column.
     """
-    tables = {name: table for name, table in tables.items() if len(table.columns) > 1}
-    values = union_all(starmap(_combinations_seen, tables.items())).groupBy(*_PAIR, "value")
+    tables = _with_digests({name: table for name, table in tables.items() if len(table.columns) > 1})
+    pairs = ((name, *pair) for name, table in tables.items() for pair in permutations(table.columns, 2))
+    pair_nos = {pair: number for number, pair in enumerate(pairs)}
+    kinds = sorted({kind for table in tables.values() for _, kind in table.dtypes})
+    seen = union_all(_combinations_seen(name, table, pair_nos, kinds) for name, table in tables.items())
     measured = (
-        values.agg(F.sum("rows").alias("rows"), F.max("rows").alias("agreeing"))
-        .groupBy(*_PAIR)
+        seen.groupBy(*seen.drop("rows", "single").columns)
+        .agg(
+            F.expr("sum(rows) FILTER (WHERE single) AS rows"),
+            F.count_if("single").alias("value_count"),
+            F.expr("greatest(count_if(single), max(rows) FILTER (WHERE NOT single)) AS agreeing"),
+        )
+        .groupBy("pair_no")
         .agg(
             F.sum("rows").alias("checked_rows"),
-            F.count("*").alias("value_count"),
+            F.sum("value_count").alias("value_count"),
             F.expr("count_if(agreeing < rows) AS conflicting_values"),
             F.expr("sum(rows - agreeing) AS violating_rows"),
         )
     )
-    pairs = (F.struct(*_pair(name, *pair)) for name, table in tables.items() for pair in permutations(table.columns, 2))
-    complete = measured.sparkSession.range(1).select(F.inline(F.array(*pairs))).join(measured, _PAIR, "left").fillna(0)
+    named = (F.struct(*map(F.lit, (number, *pair))) for pair, number in pair_nos.items())
+    listed = measured.sparkSession.range(1).select(F.inline(F.array(*named))).toDF("pair_no", *_PAIR)
+    complete = listed.join(measured, "pair_no", "left").drop("pair_no").fillna(0)
     return complete.withColumn("strength", 1 - F.try_divide("violating_rows", "checked_rows"))

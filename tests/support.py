@@ -1,6 +1,7 @@
 """Helpers that the tests share."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -76,6 +77,22 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _detailed_plan(result: DataFrame) -> str:
+    result.collect()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """Run a query and return the names of the columns in each of its shuffles."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+]: (.*)", _detailed_plan(result))
+    return [set(re.findall(r"(?:_twin_)?(\w+)#", columns)) for columns in inputs]
+
+
+def shuffled_rows(result: DataFrame) -> list[float]:
+    """Run a query and return the number of rows in each of its shuffles, to three digits."""
+    return [float(rows) for rows in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", _detailed_plan(result))]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the shared session for one block."""

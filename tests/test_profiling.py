@@ -5,12 +5,13 @@ from bisect import bisect_left, bisect_right
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from starmart.profiling import expected_sql, queries
+from starmart.profiling import dependencies, expected_sql, queries
 from starmart.profiling.drift import ProfileHistory
 from starmart.profiling.measures import PERCENTS, measure_profile, z_score_outliers
 from starmart.storage.sinks import write_json
-from tests.support import bag, run_sql, table
+from tests.support import bag, run_sql, shuffled_rows, table
 
 
 def test_degenerate_profiles_survive_being_stored(spark, tmp_path):
@@ -52,3 +53,17 @@ def test_buyers_are_estimated_closely_at_every_level(spark, exports):
     exact = {row[:3]: row[3] for row in run_sql(exports, expected_sql.EXACT_BUYERS)[1]}
     estimated = {row[:3]: row.buyers for row in queries.distinct_buyers_approx(spark, exports).collect()}
     assert estimated == pytest.approx(exact, rel=0.05, abs=2)
+
+
+def test_values_that_occur_once_are_not_shuffled_again_for_each_dependent(spark):
+    rows = spark.range(1000).selectExpr(*(f"md5(concat('{name}', id)) AS {name}" for name in "abc"))
+    measured = dependencies.column_dependencies({"rows": rows})
+    assert 0 < sum(shuffled_rows(measured)) < 6500
+    assert {row[3:] for row in measured.collect()} == {(1000, 1000, 0, 0, 1)}
+
+
+def test_texts_that_share_a_digest_are_still_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "_digest", F.length)
+    rows = table(spark, "a string, b string", [("x", "1"), ("x", "1"), ("x", None), ("y", "22"), (None, "22")])
+    measured = dependencies.column_dependencies({"rows": rows}).drop("table_name", "strength")
+    assert bag(measured) == bag([("a", "b", 4, 2, 1, 1), ("b", "a", 4, 2, 1, 1)])
