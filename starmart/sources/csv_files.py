@@ -2,11 +2,20 @@
 
 Tasks read a file in blocks, as runs of lines, without knowing whether a run starts inside a quoted field. So each
 run notes how it would end in either case, and these notes alone, taken in order, tell which runs belong together.
-No task holds a whole file, and line breaks inside quotes don't keep a file from being split.
+No task holds a whole file, and line breaks inside quotes don't keep a file from being split. Only the runs
+that share a record with a neighbour are shuffled.
 """
 
-from collections.abc import Mapping
+import sys
+from collections.abc import Iterator, Mapping
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +34,26 @@ def _concatenated(text: Column, *order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text.alias("text"))))["text"], "").alias("text")
 
 
+def _stretches(batches: Iterator[pa.RecordBatch], lines_per_run: int) -> Iterator[tuple[dict, bytes]]:
+    """Cut a task's lines wherever a batch, a block or a run ends, and return each stretch after its run's place."""
+    passed = 0
+    for batch in batches:
+        places, numbers = batch.drop_columns("line"), passed + np.arange(len(batch))
+        starts = (numbers == passed) | (numbers % lines_per_run == 0)
+        for column in places.columns:
+            starts[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        for start, end in pairwise([*np.flatnonzero(starts).tolist(), len(batch)]):
+            place = places.slice(start, 1).to_pylist()[0] | {"run": (passed + start) // lines_per_run}
+            yield place, b"\n".join(batch["line"][start:end].to_numpy(zero_copy_only=False)) + b"\n"
+        passed += len(batch)
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch], lines_per_run: int) -> Iterator[pa.RecordBatch]:
+    """Join lines into runs in the task that reads them. Grouping them instead would shuffle all the text."""
+    for place, stretches in groupby(_stretches(batches, lines_per_run), itemgetter(0)):
+        yield pa.RecordBatch.from_pylist([place | {"text": b"".join(text for _, text in stretches)}])
+
+
 def _runs(spark: SparkSession, paths: Mapping[str, str], lines_per_run: int) -> DataFrame:
     """Return each run, and whether it ends inside quotes if it starts outside (``opens``) or inside (``stays``)."""
     lines = union_all(
@@ -32,14 +61,14 @@ def _runs(spark: SparkSession, paths: Mapping[str, str], lines_per_run: int) ->
             F.lit(source).alias("source"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-            "value",
+            F.col("value").cast("binary").alias("line"),
         )
         for source, path in paths.items()
     )
-    by_run = lines.withColumn("run", F.expr(f"line DIV {lines_per_run}")).groupBy(*_FILE, *_PLACE)
+    schema = "source string, file string, block long, run long, text binary"
+    runs = lines.mapInArrow(partial(_join_lines, lines_per_run=lines_per_run), schema)
     quoted = F.col("text").contains('"')
-    return by_run.agg(_concatenated(F.concat("value", F.lit("\n")), "line")).withColumns(
+    return runs.withColumn("text", F.col("text").cast("string")).withColumns(
         {
             "opens": quoted & F.col("text").rlike(ENDS_IN_QUOTES),
             "stays": ~quoted | F.concat(F.lit('"'), "text").rlike(ENDS_IN_QUOTES),
@@ -49,7 +78,10 @@ def _runs(spark: SparkSession, paths: Mapping[str, str], lines_per_run: int) ->
 
 
 def _piece_numbers(runs: DataFrame) -> DataFrame:
-    """Number the pieces of each file, a new one at every run that starts outside quotes, and mark the header's."""
+    """Number the pieces of each file, a new one at every run that starts outside quotes, and mark the header's.
+
+    A run is ``alone`` if it makes up its piece.
+    """
     in_order = Window.partitionBy(*_FILE).orderBy(*_PLACE)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     # A run either settles the state, by ending alike in both cases, or keeps it, or flips it. So the state is the
@@ -60,7 +92,8 @@ def _piece_numbers(runs: DataFrame) -> DataFrame:
         .withColumn("outside", (F.zeroifnull(settled) + F.col("flips")) % 2 == 0)
         .withColumn("piece_no", F.count_if("outside").over(in_order))
         .withColumn("first_filled", F.expr("min(if(filled, piece_no, NULL))").over(in_order))
-        .selectExpr(*_FILE, *_PLACE, "piece_no", "piece_no <=> first_filled AS has_header")
+        .withColumn("alone", F.count("*").over(Window.partitionBy(*_FILE, "piece_no")) == 1)
+        .selectExpr(*_FILE, *_PLACE, "piece_no", "alone", "piece_no <=> first_filled AS has_header")
     )
 
 
@@ -71,9 +104,15 @@ def read_pieces(
 
     A file is read as if its last line ended in a line feed.
     """
-    runs = scratch.keep(_runs(spark, paths, lines_per_run))
-    by_piece = runs.join(_piece_numbers(runs), [*_FILE, *_PLACE]).groupBy(*_FILE, "piece_no", "has_header")
-    pieces = by_piece.agg(_concatenated(F.col("text"), *_PLACE))
-    headers = pieces.where("has_header").groupBy(*_FILE).agg(F.max(header_of("text")).alias("header"))
+    runs = scratch.keep(_runs(spark, paths, lines_per_run), compression="zstd")
+    # Numbers and headers are stored, so that Spark knows how small they are and leaves the text in place.
+    numbered, piece = runs.join(scratch.keep(_piece_numbers(runs)), [*_FILE, *_PLACE]), [*_FILE, "has_header"]
+    gathered = numbered.where("NOT alone").groupBy(*piece, "piece_no").agg(_concatenated(F.col("text"), *_PLACE))
+    pieces = numbered.where("alone").select(*piece, "text").unionByName(gathered.drop("piece_no"))
+    headers = scratch.keep(pieces.where("has_header").select(*_FILE, header_of("text").alias("header")))
     body = F.when(F.col("has_header"), F.regexp_replace("text", HEADER, "")).otherwise(F.col("text"))
     return pieces.join(headers, _FILE, "left").select("source", "header", body.alias("piece"))
+
+
+# Tasks get these functions with the job, so executors needn't have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

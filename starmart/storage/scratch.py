@@ -63,11 +63,11 @@ class Scratch:
         """Return an unused path inside this folder."""
         return f"{self._folder}/{uuid.uuid4().hex}"
 
-    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Compute ``rows`` once and return them as a table without lineage."""
+    def keep(self, rows: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
+        """Compute ``rows`` once and return them as a table without lineage, by default in the session's codec."""
         path = self.new_path()
         with defaults(self._spark, UNSORTED_PARTITIONS if partition_by else {}):
-            rows.write.parquet(path, partitionBy=partition_by)
+            rows.write.parquet(path, partitionBy=partition_by, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def keep_all(self, tables: Tables) -> dict[str, DataFrame]:

@@ -9,9 +9,10 @@ from starmart.operators.keys import with_member_key, with_surrogate_key
 from starmart.plans.retail import retail_model, sales_of
 from starmart.profiling.measures import z_score_outliers
 from starmart.reports.queries import sales_by_quarter_category
+from starmart.sources.csv_files import read_pieces
 from starmart.sources.queries import scan_csv_by_header
-from starmart.storage.scratch import materialize
-from tests.support import final_plan, settings
+from starmart.storage.scratch import Scratch, materialize
+from tests.support import final_plan, settings, shuffled_rows
 
 # Spark's size limits, scaled down to the size of a test.
 AS_IF_LARGE = {
@@ -61,3 +62,12 @@ def test_filters_and_columns_reach_the_scans_of_a_report(spark, exports):
 
 def test_csv_text_is_parsed_without_python(spark, exports):
     assert not re.search("Python|Arrow|Pandas", final_plan(scan_csv_by_header(spark, exports)))
+
+
+def test_only_csv_lines_around_a_quoted_line_break_are_shuffled(spark, tmp_path):
+    body = "1,x\n" * 8 + '2,"two\nlines"\n' + "3,y\n" * 989
+    (tmp_path / "rows.csv").write_text(f"a,b\n{body}")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        pieces = read_pieces(spark, {"rows": str(tmp_path)}, Scratch(spark), lines_per_run=10)
+    assert sum(shuffled_rows(pieces)) in (1, 2)
+    assert "".join(sorted(row.piece for row in pieces.collect())) == f"\n{body}"
