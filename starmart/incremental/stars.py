@@ -12,7 +12,7 @@ from starmart.functions.money import money_sum
 from starmart.incremental.dimensions import StoredDimensions
 from starmart.incremental.orders import StoredOrders, surviving_orders
 from starmart.operators.joins import may_match
-from starmart.plans.facts import batch_fact_rows, keyed_orders, sales_fact
+from starmart.plans.facts import fact_rows, keyed_orders, members_near, sales_fact
 from starmart.quality.gate import enforce, quality_report
 from starmart.quality.rules import Rule
 from starmart.storage import files
@@ -53,14 +53,12 @@ class StoredStar:
 
     def _batch_rows(self, sources: Tables) -> DataFrame:
         """Return the fact rows of a batch of orders. The other tables are scanned, but shuffle only what it needs."""
-        dimensions = self.dimensions.read()
-        customers = may_match(sources["customers"], sources["orders"], "customer_id")
-        orders, items = concurrently(
-            self.spark,
-            lambda: materialize(keyed_orders({**sources, **dimensions, "customers": customers})),
-            lambda: materialize(may_match(sources["order_items"], sources["orders"], "order_id")),
-        )
-        return batch_fact_rows(items, orders, dimensions)
+        dimensions, batch = self.dimensions.read(), sources["orders"]
+        order_count = batch.count()
+        customers = may_match(sources["customers"], batch, "customer_id", key_count=order_count)
+        items = may_match(sources["order_items"], batch, "order_id", key_count=order_count)
+        orders = keyed_orders({**sources, **dimensions, "customers": customers})
+        return fact_rows(items, orders, members_near(items, dimensions))
 
     def _admit_orders(self, sources: Tables) -> DataFrame:
         """Add the days of ``sources["orders"]`` to the date dimension, and return their fact rows."""

@@ -14,6 +14,8 @@ from starmart.storage.scratch import materialize
 
 # The Bloom filter has so many rows of so many longs: one megabyte.
 FILTER_ROWS, FILTER_ROW_LONGS = 1 << 13, 16
+# For a known number of keys it grows to 16 bits for each, but not beyond 32 megabytes.
+FILTER_ROW_KEYS, MAX_FILTER_ROWS = 64, 1 << 18
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -45,9 +47,10 @@ def join_splittable(left: DataFrame, right: DataFrame, on: str, how: str = "inne
     return join_null_safe(left, right.where(f"`{on}` IS NOT NULL"), [on], how)
 
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str, key_count: int) -> DataFrame:
     digest = "xxhash64(" + ", ".join(f"`{name}`" for name in on) + ")"
-    row = F.expr(f"shiftright({digest}, 32) & {FILTER_ROWS - 1}")
+    filter_rows = min(max(FILTER_ROWS, key_count // FILTER_ROW_KEYS), MAX_FILTER_ROWS)
+    row = F.expr(f"shiftrightunsigned({digest}, 32) % {filter_rows}")
     place = f"int(shiftright({digest}, 18) & {FILTER_ROW_LONGS - 1})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
     marks = keys.select(row.alias("_filter_row"), F.expr(f"{place} AS place"), F.expr(f"{bits} AS bits"))
@@ -57,19 +60,22 @@ def _filter_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: st
     return rows.join(F.broadcast(bloom), marked, how)
 
 
-def may_match(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
+def may_match(rows: DataFrame, keys: DataFrame, *on: str, key_count: int = 0) -> DataFrame:
     """Keep every row whose ``on`` occurs in ``keys``, and a few others, without shuffling the rows.
 
     Put before a join with far fewer keys, it spares most rows the shuffle. The keys are folded into a blocked
     Bloom filter of at most one megabyte, however many they are: at a million keys one stranger in
     25 gets through, and at many millions all do. The columns must have the same types in both tables.
+
+    Args:
+        key_count: How many keys there are. The filter then grows with them, up to 32 times that size.
     """
-    return _filter_by_keys(rows, keys, on, "left_semi")
+    return _filter_by_keys(rows, keys, on, "left_semi", key_count)
 
 
-def cannot_match(rows: DataFrame, keys: DataFrame, *on: str) -> DataFrame:
+def cannot_match(rows: DataFrame, keys: DataFrame, *on: str, key_count: int = 0) -> DataFrame:
     """Keep exactly the rows that ``may_match`` leaves out."""
-    return _filter_by_keys(rows, keys, on, "left_anti")
+    return _filter_by_keys(rows, keys, on, "left_anti", key_count)
 
 
 def keep_known(rows: DataFrame, others: DataFrame, on: str) -> DataFrame:

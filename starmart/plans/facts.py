@@ -26,6 +26,8 @@ FACT_COLUMNS = (*FACT_KEYS.values(), "order_id", *MEASURES, "order_status")
 # The dimensions that an item names itself, with their business ids. The others come with its order.
 ITEM_DIMENSIONS = {"dim_product": "product_id", "dim_seller": "seller_id"}
 
+# Attributes travel through every later shuffle. A customer's repeat least and so compress worst, and days take none.
+_JOIN_ORDER = ("dim_product", "dim_seller", "dim_customer", "dim_date")
 _ADDRESS = ("city", "state", "zip_prefix")
 # What each dimension's columns are called in a sale.
 _ATTRIBUTES = {
@@ -127,10 +129,14 @@ def fact_rows(items: DataFrame, orders: DataFrame, dimensions: Tables) -> DataFr
     return _sold_items(items, orders, dimensions).select(*FACT_COLUMNS)
 
 
+def members_near(items: DataFrame, dimensions: Tables) -> Tables:
+    """Return the products and sellers that ``items`` name, and a few others."""
+    return {name: may_match(dimensions[name], items, business_id) for name, business_id in ITEM_DIMENSIONS.items()}
+
+
 def batch_fact_rows(items: DataFrame, orders: DataFrame, dimensions: Tables) -> DataFrame:
     """Return ``fact_rows`` for a batch of items, shuffling little more of the other tables than it points at."""
-    near = {name: may_match(dimensions[name], items, business_id) for name, business_id in ITEM_DIMENSIONS.items()}
-    return fact_rows(items, may_match(orders, items, "order_id"), near)
+    return fact_rows(items, may_match(orders, items, "order_id"), members_near(items, dimensions))
 
 
 def sales_fact(tables: Tables, match: CustomerMatch = CustomerMatch.ADDRESS, attributes: bool = False) -> DataFrame:
@@ -153,11 +159,10 @@ def sales_fact(tables: Tables, match: CustomerMatch = CustomerMatch.ADDRESS, att
 def with_attributes(star: Tables, dimensions: Iterable[str] = FACT_KEYS) -> DataFrame:
     """Follow the keys of a star's ``fact_sales`` and add the attributes of the given dimensions."""
     rows = fact = star["fact_sales"]
-    added = []
-    for dimension in dimensions:
+    dimensions = list(dimensions)
+    for dimension in sorted(dimensions, key=_JOIN_ORDER.index):
         rows = rows.join(_attributes(star, dimension), FACT_KEYS[dimension], "left")
-        added += _ATTRIBUTES[dimension].values()
-    return rows.select(*fact.columns, *added)
+    return rows.select(*fact.columns, *(name for dimension in dimensions for name in _ATTRIBUTES[dimension].values()))
 
 
 def star_sales(star: Tables, dimensions: Iterable[str] = FACT_KEYS) -> DataFrame:

@@ -1,18 +1,22 @@
 """What the plans look like when nothing is small enough to broadcast and one key holds most of the rows."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.incremental.stars import AppendedStar
+from starmart.operators.joins import may_match
 from starmart.operators.keys import with_member_key, with_surrogate_key
+from starmart.plans.facts import star_sales
 from starmart.plans.retail import retail_model, sales_of
 from starmart.profiling.measures import z_score_outliers
 from starmart.reports.queries import sales_by_quarter_category
 from starmart.sources.csv_files import read_pieces
 from starmart.sources.queries import scan_csv_by_header
 from starmart.storage.scratch import Scratch, materialize
-from tests.support import final_plan, settings, shuffled_rows
+from tests.support import final_plan, settings, shuffled_columns, shuffled_rows
 
 # Spark's size limits, scaled down to the size of a test.
 AS_IF_LARGE = {
@@ -71,3 +75,20 @@ def test_only_csv_lines_around_a_quoted_line_break_are_shuffled(spark, tmp_path)
         pieces = read_pieces(spark, {"rows": str(tmp_path)}, Scratch(spark), lines_per_run=10)
     assert sum(shuffled_rows(pieces)) in (1, 2)
     assert "".join(sorted(row.piece for row in pieces.collect())) == f"\n{body}"
+
+
+def test_a_filter_sized_for_millions_of_keys_keeps_strangers_out(spark):
+    passed = may_match(spark.range(-100_000, 100_000), spark.range(3_000_000), "id", key_count=3_000_000)
+    known, strangers = passed.selectExpr("count_if(id >= 0)", "count_if(id < 0)").first()
+    assert known == 100_000 and strangers < 2000
+
+
+def test_a_load_stores_no_copies_and_its_sales_meet_their_customers_last(spark, sources, tmp_path):
+    star = AppendedStar(spark, str(tmp_path))
+    star.dimensions.create(sources)
+    with patch.object(Scratch, "keep", autospec=True, side_effect=Scratch.keep) as keep:
+        star.append(1, sources)
+    assert not any("order_id" in call.args[1].columns for call in keep.call_args_list)
+    with settings(spark, AS_IF_LARGE):
+        shuffles = shuffled_columns(star_sales(star.read()))
+    assert shuffles and not any({"order_id", "customer_unique_id", "seller_key"} <= columns for columns in shuffles)
