@@ -2,6 +2,8 @@
 
 A product's score for a person is its share of all purchases, plus the strength of the strongest association
 rule that leads to it from something the person bought.
+
+People, orders and products are numbered first, so that the many shuffles of rules and candidates carry no ids.
 """
 
 from datetime import date
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.learning.common import FIRST_TEST_DAY, report
 from starmart.operators.joins import join_splittable
+from starmart.operators.keys import with_member_key, with_surrogate_key
 from starmart.operators.ordered import top_per_group, with_range_span, with_running_sums
 from starmart.operators.pairs import repeated_pairs
 from starmart.reports.products import baskets_of
@@ -105,7 +108,27 @@ def _baseline_hits(owned: DataFrame, later: DataFrame, popularity: DataFrame, co
 def _best_products(owned: DataFrame, rules: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
     candidates = _scored_candidates(owned, rules, popularity, count)
     best = top_per_group(candidates, ["person"], [F.desc("score"), "product_id"], count)
-    return best.selectExpr("person AS customer_unique_id", "position", "product_id", "score")
+    return best.select("person", "position", "product_id", "score")
+
+
+def _product_numbers(purchases: DataFrame) -> DataFrame:
+    """Give the products a ``product_no`` that rises with their id, so that it breaks ties alike."""
+    products = with_range_span(materialize(purchases.select("product_id").distinct()), ["product_id"], "span")
+    return with_running_sums(products, [], ["product_id"], F.col("span"), {"product_no": F.lit(1)}).drop("span")
+
+
+def _numbered(purchases: DataFrame, people: DataFrame, products: DataFrame) -> DataFrame:
+    """Put numbers in the place of ``person``, ``order_id`` and ``product_id``; different ids never share one."""
+    orders = with_surrogate_key(purchases.select("order_id"), "order_no")
+    keyed = with_member_key(with_member_key(purchases, people, "person"), orders, "order_no")
+    numbered = join_splittable(keyed, products, "product_id")
+    return numbered.selectExpr("person", "product_no AS product_id", "order_no AS order_id", "earlier")
+
+
+def _named(best: DataFrame, people: DataFrame, products: DataFrame) -> DataFrame:
+    """Turn the numbers in recommendations back into ids."""
+    offers = join_splittable(best.withColumnRenamed("product_id", "product_no"), products, "product_no")
+    return offers.join(people, "person").select("customer_unique_id", "position", "product_id", "score")
 
 
 def recommend_products(
@@ -116,21 +139,28 @@ def recommend_products(
     The report counts the people who later bought one of theirs, next to the hits of popularity alone.
     """
     spark, is_earlier = sales.sparkSession, F.col("purchase_date") < first_test_day
-    columns = sales.selectExpr("customer_unique_id AS person", "product_id", "order_id", "purchase_date")
+    columns = sales.select("customer_unique_id", "product_id", "order_id", is_earlier.alias("earlier"))
     with Scratch(spark) as scratch:
         purchases = scratch.keep(columns.dropna())
-        history, later = purchases.where(is_earlier), purchases.where(~is_earlier).select(*_PURCHASE)
+        people, products = concurrently(
+            spark,
+            lambda: scratch.keep(with_surrogate_key(purchases.select("customer_unique_id"), "person")),
+            lambda: scratch.keep(_product_numbers(purchases)),
+        )
+        numbered = scratch.keep(_numbered(purchases, people, products))
+        history, later = numbered.where("earlier"), numbered.where("NOT earlier").select(*_PURCHASE)
 
         def ownership() -> tuple[DataFrame, DataFrame]:
             distinct = scratch.keep(history.select(*_PURCHASE).distinct())
             return distinct, scratch.keep(_popularity(distinct))
 
         rules, (owned, popularity) = concurrently(spark, lambda: scratch.keep(association_rules(history)), ownership)
-        recommended, baseline_hits = concurrently(
+        best, baseline_hits = concurrently(
             spark,
-            lambda: write_table(_best_products(owned, rules, popularity, count), f"{folder}/recommendations"),
+            lambda: scratch.keep(_best_products(owned, rules, popularity, count)),
             lambda: _baseline_hits(owned, later, popularity, count),
         )
-        followed = later.join(recommended.withColumnRenamed("customer_unique_id", "person"), _PURCHASE)
+        recommended = write_table(_named(best, people, products), f"{folder}/recommendations")
+        followed = later.join(best, _PURCHASE)
         report(followed.selectExpr("count(DISTINCT person) AS model_hits", f"{baseline_hits} AS baseline_hits"), folder)
     return recommended

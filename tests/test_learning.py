@@ -3,13 +3,14 @@
 import json
 from datetime import date
 from itertools import islice
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.learning import queries
+from starmart.learning import queries, recommendations
 from starmart.learning.cancellations import ranking_quality, train_cancellation_model
 from starmart.learning.categories import FEATURES, predict_categories, propose_categories
 from starmart.learning.demand import forecast_demand
@@ -194,3 +195,12 @@ def test_one_day_of_history_is_carried_forward_and_later_days_play_no_part(spark
     demand = table(spark, "customer_state string, date date, orders long", days)
     assert bag(forecast_demand(demand, str(tmp_path), SPLIT, days=1)) == bag([("AA", SPLIT, 1000, 4)])
     assert forecast_demand(demand, str(tmp_path), date(2000, 1, 1)).isEmpty()
+
+
+def test_rules_are_mined_on_numbers_and_ties_still_go_to_the_smaller_id(spark, tmp_path):
+    rows = [(f"u{number}", f"p{number}", f"o{number}", date(2024, 1, 1)) for number in (9, 10, 2, 30)]
+    sales = table(spark, "customer_unique_id string, product_id string, order_id string, purchase_date date", rows)
+    with patch.object(recommendations, "association_rules", wraps=recommendations.association_rules) as mine:
+        best = recommend_products(sales, str(tmp_path), count=1)
+    assert "string" not in dict(mine.call_args.args[0].dtypes).values()
+    assert bag(best) == bag([("u10", 1, "p2", 0.25), *((person, 1, "p10", 0.25) for person in ("u2", "u30", "u9"))])
