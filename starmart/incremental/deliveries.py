@@ -7,7 +7,7 @@ from starmart.functions.dates import date_key
 from starmart.functions.text import MISSING_LABEL, humanize_label
 from starmart.incremental.dimensions import HASHED_KEYS
 from starmart.operators.dimensions import date_dimension
-from starmart.operators.joins import join_null_safe
+from starmart.operators.joins import join_null_safe, never_broadcast
 from starmart.operators.keys import integer_key, with_stable_key
 from starmart.plans.facts import FACT_COLUMNS
 from starmart.storage.scratch import Scratch
@@ -34,21 +34,23 @@ def _geography(points: DataFrame) -> DataFrame:
 def _addresses(rows: DataFrame, party: str, geography: DataFrame, *ids: str) -> DataFrame:
     named = rows.withColumnRenamed(f"{party}_zip_code_prefix", "zip_prefix")
     known_prefix = "if(geo_key IS NULL, NULL, zip_prefix) AS zip_prefix"
-    return named.join(geography, [DELIVERY, "zip_prefix"], "left").selectExpr(
+    return named.join(never_broadcast(geography), [DELIVERY, "zip_prefix"], "left").selectExpr(
         DELIVERY, *ids, f"{party}_city AS city", f"{party}_state AS state", known_prefix, "geo_key"
     )
 
 
 def _products(products: DataFrame, translation: DataFrame) -> DataFrame:
     labels = translation.distinct().withColumn("category", humanize_label("product_category_name_english"))
-    labelled = products.join(labels, [DELIVERY, "product_category_name"], "left").fillna({"category": MISSING_LABEL})
+    translated = products.join(never_broadcast(labels), [DELIVERY, "product_category_name"], "left")
+    labelled = translated.fillna({"category": MISSING_LABEL})
     return labelled.selectExpr(DELIVERY, "product_id", "category", "product_photos_qty AS photo_count")
 
 
 def delivery_stars(sources: Tables, stored: Tables, scratch: Scratch) -> dict[str, DataFrame]:
     """Build the six tables, with the address match, from sources whose rows carry their ``archive_id``.
 
-    Every join includes that id, and every row of the result carries it.
+    Every join includes that id, and every row of the result carries it. Both sides of each join grow with the
+    deliveries, so none is broadcast.
 
     Args:
         stored: The customer, product and seller dimensions so far, if any. Their members keep their keys.
@@ -65,15 +67,16 @@ def delivery_stars(sources: Tables, stored: Tables, scratch: Scratch) -> dict[st
         members = rows.drop(DELIVERY, "customer_id").distinct()
         known = stored.get(name) or members.withColumn(key, F.lit(None).cast("long")).limit(0)
         keyed = with_stable_key(members, key, members.columns, known)
-        return scratch.keep(join_null_safe(rows, keyed, members.columns))
+        return scratch.keep(join_null_safe(rows, never_broadcast(keyed), members.columns))
 
     customers, products, sellers = for_each_table(described, with_key).values()
+    orders = sources["orders"].join(never_broadcast(customers), [DELIVERY, "customer_id"])
     fact = (
         sources["order_items"]
         .withColumnRenamed("freight_value", "freight")
-        .join(sources["orders"].join(customers, [DELIVERY, "customer_id"]), [DELIVERY, "order_id"])
-        .join(products, [DELIVERY, "product_id"], "left")
-        .join(sellers.select(DELIVERY, "seller_id", "seller_key"), [DELIVERY, "seller_id"], "left")
+        .join(never_broadcast(orders), [DELIVERY, "order_id"])
+        .join(never_broadcast(products), [DELIVERY, "product_id"], "left")
+        .join(never_broadcast(sellers.select(DELIVERY, "seller_id", "seller_key")), [DELIVERY, "seller_id"], "left")
         .withColumn("customer_key", F.expr("if(customer_unique_id IS NULL, NULL, customer_key)"))
         .withColumn("date_key", date_key("order_purchase_timestamp"))
     )

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.incremental.deliveries import DELIVERY, delivery_stars, mean_positions
-from starmart.operators.joins import keep_known, keep_unknown, may_match
+from starmart.incremental.dimensions import HASHED_KEYS
+from starmart.operators.joins import keep_known, keep_unknown, may_match, never_broadcast
 from starmart.plans.facts import FACT_KEYS, SALE_SCHEMA, star_sales
 from starmart.plans.retail import ORDER_STATUSES, retail_model
 from starmart.quality.gate import quality_report
@@ -27,6 +28,11 @@ def delivery_rules(accepted_statuses: Sequence[str] = ORDER_STATUSES) -> list[Ru
     return [*standard, *(rule for rule in strict[len(standard) :] if isinstance(rule, ForeignKey))]
 
 
+def _for_shuffling(star: Tables) -> dict[str, DataFrame]:
+    """Keep customers, products and sellers, which grow with the deliveries, from being broadcast."""
+    return {name: never_broadcast(rows) if name in HASHED_KEYS else rows for name, rows in star.items()}
+
+
 class GatedStar:
     """A stored star that accepts or refuses each archive as a whole.
 
@@ -70,7 +76,7 @@ class GatedStar:
             stars = delivery_stars(deliveries.tagged, stored, scratch)
             refused = self.verdicts.write(self._judge(stars, deliveries.receipts), load_no).where("reason IS NOT NULL")
             accepted = {name: rows.join(refused, DELIVERY, "left_anti") for name, rows in stars.items()}
-            members = {name: stars[name].drop(DELIVERY).distinct() for name in FACT_KEYS}
+            members = _for_shuffling({name: stars[name].drop(DELIVERY).distinct() for name in FACT_KEYS})
             refused_sales = star_sales(members | {"fact_sales": stars["fact_sales"].join(refused, DELIVERY)})
             concurrently(
                 self._spark,
@@ -95,7 +101,7 @@ class GatedStar:
         positions = star["dim_geography"].selectExpr(
             "zip_prefix AS customer_zip_prefix", "latitude AS customer_latitude", "longitude AS customer_longitude"
         )
-        accepted = star_sales(star).join(positions, "customer_zip_prefix", "left")
+        accepted = star_sales(_for_shuffling(star)).join(never_broadcast(positions), "customer_zip_prefix", "left")
         sales = accepted.unionByName(self.refused_sales.read(), allowMissingColumns=True)
         return sales.select(DELIVERY, "failed_rule_no", *SALE_SCHEMA.names, *positions.columns[1:])
 
@@ -112,12 +118,12 @@ class GatedStar:
         if not self._geography.exists():
             self._geography.create(mean_positions(sums), load_no)
         elif load_no > self._geography.last_batch():
-            touched = keep_known(self._geography.read(), sums, "geo_key")
+            touched = keep_known(self._geography.read(), never_broadcast(sums), "geo_key")
             self._geography.upsert(mean_positions(touched.unionByName(sums)), batch_id=load_no)
 
     def _add_members(self, name: str, members: DataFrame) -> None:
         table, key = self._members[name], FACT_KEYS[name]
         if table.exists():
-            table.append(keep_unknown(members.distinct(), may_match(table.read(), members, key), key))
+            table.append(keep_unknown(never_broadcast(members.distinct()), may_match(table.read(), members, key), key))
         else:
             table.create(members.distinct())

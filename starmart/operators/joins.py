@@ -47,6 +47,11 @@ def join_splittable(left: DataFrame, right: DataFrame, on: str, how: str = "inne
     return join_null_safe(left, right.where(f"`{on}` IS NOT NULL"), [on], how)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join with these rows shuffle both its sides, so that neither is collected for a broadcast."""
+    return rows.hint("merge")
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str, key_count: int) -> DataFrame:
     digest = "xxhash64(" + ", ".join(f"`{name}`" for name in on) + ")"
     filter_rows = min(max(FILTER_ROWS, key_count // FILTER_ROW_KEYS), MAX_FILTER_ROWS)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_null_safe, keep_known, may_match
+from starmart.operators.joins import join_null_safe, keep_known, may_match, never_broadcast
 from starmart.storage.scratch import materialize
 
 BLOCK_MASK = 0x7FFF_FFFF_FFFF_FF00
@@ -45,7 +45,7 @@ def with_stable_key(members: DataFrame, key: str, grain: Sequence[str], stored:
     """
     asking = members.withColumns({"_block": _home_block(grain), "_asks": F.lit(True)})
     blocked = stored.select(*grain, key, _block_of(F.col(key)).alias("_block"))
-    neighbours = keep_known(may_match(blocked, asking, "_block"), asking, "_block")
+    neighbours = keep_known(may_match(blocked, asking, "_block"), never_broadcast(asking), "_block")
     block = Window.partitionBy("_block").orderBy(*grain)
     taken = {
         "_own": F.max(key).over(block.rangeBetween(Window.currentRow, Window.currentRow)),

@@ -1,5 +1,8 @@
 """The star that grows by gated deliveries. The spoiled deliveries are made up for the tests."""
 
+import re
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,8 +11,9 @@ from starmart.incremental.queries import star_incremental_gated
 from starmart.plans.expected_sql import ACCEPTED_STATUSES, DIM_GEOGRAPHY, SALES
 from starmart.sources.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
 from starmart.storage.merges import MergeTable
+from starmart.storage.scratch import Scratch
 from tests import shop
-from tests.support import arrow_table, bag, data_files, run_sql, stopping_after, table
+from tests.support import arrow_table, bag, data_files, final_plan, run_sql, stopping_after, table
 from tests.test_sources import unpack
 
 SALES_WITH_FAILED_RULE = f"""
@@ -64,3 +68,17 @@ def test_every_archive_gives_the_sales_of_its_own_star(spark, exports, tmp_path)
     assert bag(sale[:-2] for sale in found) == bag(expected)
     for sale in found:
         assert sale[-2:] == pytest.approx(positions[None if sale.failed_rule_no else sale.customer_zip_prefix])
+
+
+def test_tables_that_grow_with_the_deliveries_are_not_broadcast(spark, tmp_path):
+    plans, keep = [], Scratch.keep
+
+    def note_plan(scratch, rows, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return keep(scratch, rows, **options)
+
+    star = GatedStar(spark, str(tmp_path), delivery_rules())
+    with patch.object(Scratch, "keep", note_plan):
+        star.load(1, table(spark, FEED_SCHEMAS["source_archives"], [delivery(1, "-20")]))
+    joins = re.findall(r"BroadcastHashJoin .*", "\n".join([*plans, final_plan(star.all_sales())]))
+    assert plans and all("_filter_row" in join or "date_key" in join for join in joins)
