@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import join_null_safe, may_match
+from starmart.operators.joins import cannot_match, join_null_safe, may_match
 from starmart.storage import files
 from starmart.storage.scratch import Scratch
 from starmart.storage.tables import AppendTable, BatchTable
@@ -83,7 +83,7 @@ class MergeTable:
         return self._snapshot(self._current()).path
 
     def read(self) -> DataFrame:
-        """Return the current rows."""
+        """Return the current rows. Of the snapshot, only those that a change may have replaced are shuffled."""
         commit = self._current()
         rows = self._snapshot(commit).read()
         if not commit.change_sets:
@@ -91,7 +91,11 @@ class MergeTable:
         changes = self._committed_changes(commit)
         newest = changes.groupBy(*self.key).agg(F.max("change_set").alias("change_set"))
         replacing = join_null_safe(changes.where("NOT deletes"), newest, newest.columns, "left_semi")
-        return join_null_safe(rows, newest, self.key, "left_anti").union(replacing.select(*rows.columns))
+        keys = changes.select(*(F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in self.key))
+        key_count = keys.count()
+        untouched, touched = (side(rows, keys, *self.key, key_count=key_count) for side in (cannot_match, may_match))
+        spared = join_null_safe(touched, newest, self.key, "left_anti")
+        return untouched.union(spared).union(replacing.select(*rows.columns))
 
     def read_unmerged(self) -> DataFrame:
         """Return the current rows along with some that they replaced, each with its rising ``change_set``.

@@ -15,8 +15,9 @@ from starmart.profiling.measures import z_score_outliers
 from starmart.reports.queries import sales_by_quarter_category
 from starmart.sources.csv_files import read_pieces
 from starmart.sources.queries import scan_csv_by_header
+from starmart.storage.merges import MergeTable
 from starmart.storage.scratch import Scratch, materialize
-from tests.support import final_plan, settings, shuffled_columns, shuffled_rows
+from tests.support import bag, final_plan, settings, shuffled_columns, shuffled_rows, table
 
 # Spark's size limits, scaled down to the size of a test.
 AS_IF_LARGE = {
@@ -92,3 +93,12 @@ def test_a_load_stores_no_copies_and_its_sales_meet_their_customers_last(spark,
     with settings(spark, AS_IF_LARGE):
         shuffles = shuffled_columns(star_sales(star.read()))
     assert shuffles and not any({"order_id", "customer_unique_id", "seller_key"} <= columns for columns in shuffles)
+
+
+def test_reading_a_merged_table_leaves_its_unchanged_rows_in_place(spark, tmp_path):
+    stored, unchanged = MergeTable(spark, str(tmp_path), ["key"]), [(key, "old") for key in range(1, 5000)]
+    stored.create(table(spark, "key long, value string", [(None, "old"), (0, "old"), *unchanged]))
+    stored.upsert(table(spark, "key int, value string", [(None, "new"), (0, "new")]))
+    with settings(spark, AS_IF_LARGE):
+        assert 0 < sum(shuffled_rows(stored.read())) < 50
+    assert bag(stored.read()) == bag([(None, "new"), (0, "new"), *unchanged])
