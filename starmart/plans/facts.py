@@ -125,8 +125,15 @@ def _sold_items(
 
 
 def fact_rows(items: DataFrame, orders: DataFrame, dimensions: Tables) -> DataFrame:
-    """Return the fact rows that ``items`` give with the result of ``keyed_orders``."""
-    return _sold_items(items, orders, dimensions).select(*FACT_COLUMNS)
+    """Return the fact rows that ``items`` give with the result of ``keyed_orders``.
+
+    Items swap their ids for the shorter keys before they take on their order's columns, so each shuffle is narrower
+    than the one before. The rows of an order also come out together, which makes the stored fact smaller.
+    """
+    rows = items.withColumnRenamed("freight_value", "freight")
+    for dimension, business_id in ITEM_DIMENSIONS.items():
+        rows = look_up(rows, dimensions[dimension].select(business_id, FACT_KEYS[dimension]), business_id)
+    return join_splittable(rows, orders, "order_id").select(*FACT_COLUMNS)
 
 
 def members_near(items: DataFrame, dimensions: Tables) -> Tables:
@@ -149,9 +156,9 @@ def sales_fact(tables: Tables, match: CustomerMatch = CustomerMatch.ADDRESS, att
         attributes: Follow the eight columns with the attributes of the matched dimension rows. They come
             along with the keys, which spares joining the dimensions a second time.
     """
-    rows = _sold_items(tables["order_items"], _matched_orders(tables, match), tables)
     if not attributes:
-        return rows.select(*FACT_COLUMNS)
+        return fact_rows(tables["order_items"], keyed_orders(tables, match), tables)
+    rows = _sold_items(tables["order_items"], _matched_orders(tables, match), tables)
     dated = look_up(rows, _attributes(tables, "dim_date"), "date_key")
     return dated.select(*FACT_COLUMNS, *(name for names in _ATTRIBUTES.values() for name in names.values()))
 

@@ -102,3 +102,10 @@ def test_reading_a_merged_table_leaves_its_unchanged_rows_in_place(spark, tmp_pa
     with settings(spark, AS_IF_LARGE):
         assert 0 < sum(shuffled_rows(stored.read())) < 50
     assert bag(stored.read()) == bag([(None, "new"), (0, "new"), *unchanged])
+
+
+def test_items_have_swapped_their_ids_for_keys_before_they_take_on_their_order(spark, sources):
+    with settings(spark, AS_IF_LARGE):
+        shuffles = shuffled_columns(retail_model().build(sources)["fact_sales"])
+    carried = {frozenset(one & {"product_id", "seller_id", "order_status"}) for one in shuffles if "price" in one}
+    assert carried == {frozenset(ids) for ids in (["product_id", "seller_id"], ["seller_id"], [])}
