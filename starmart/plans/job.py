@@ -20,7 +20,7 @@ from starmart.session import defaults
 from starmart.sources.locations import SourceLocation
 from starmart.storage import files
 from starmart.storage.scratch import UNSORTED_PARTITIONS, Scratch, materialize
-from starmart.storage.sinks import move_table, write_json, write_table, write_tables
+from starmart.storage.sinks import move_table, table_codec, write_json, write_table, write_tables
 from starmart.table_sets import Tables, concurrently, for_each_table
 
 STATUS_FILE = "_status"
@@ -92,7 +92,7 @@ def _sift(fact: Fact, rows: DataFrame, parents: Tables, scratch: Scratch, path:
     judged = checked.selectExpr("*", "size(broken_rules) > 0 AS rejected", "get(broken_rules, 0) AS reason")
     judged = judged.drop("broken_rules")
     with defaults(spark, UNSORTED_PARTITIONS):
-        judged.write.parquet(sifted, partitionBy=["rejected", "reason"])
+        judged.write.parquet(sifted, partitionBy=["rejected", "reason"], compression=table_codec(spark))
     files.make_folder(spark, path)
     for without_reason in files.names_matching(spark, f"{sifted}/rejected=false/*"):
         files.move_data_files(spark, f"{sifted}/rejected=false/{without_reason}", path)

@@ -1,15 +1,20 @@
 """Parquet and JSON output."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.storage import files
 from starmart.table_sets import Tables, for_each_table
 
 
+def table_codec(spark: SparkSession) -> str:
+    """Return the session owner's Parquet codec, or else Zstandard. Unlike Snappy, it shrinks ids that never repeat."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return it as stored."""
-    table.write.parquet(path, "overwrite")
+    table.write.parquet(path, "overwrite", compression=table_codec(table.sparkSession))
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

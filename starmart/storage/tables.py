@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.storage import files
-from starmart.storage.sinks import write_table
+from starmart.storage.sinks import table_codec, write_table
 
 
 class StoredTable:
@@ -42,7 +42,7 @@ class AppendTable(StoredTable):
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
-        rows.write.parquet(self.path, "append")
+        rows.write.parquet(self.path, "append", compression=table_codec(self.spark))
 
 
 class BatchTable(StoredTable):
@@ -83,4 +83,4 @@ class PartitionedTable(StoredTable):
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.hint("rebalance", self._column).write.option("partitionOverwriteMode", mode)
-        writer.parquet(self.path, "overwrite", self._column)
+        writer.parquet(self.path, "overwrite", self._column, table_codec(self.spark))

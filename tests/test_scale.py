@@ -3,13 +3,16 @@
 import re
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.incremental.stars import AppendedStar
 from starmart.operators.joins import may_match
 from starmart.operators.keys import with_member_key, with_surrogate_key
+from starmart.plans.erasure import erase_people
 from starmart.plans.facts import star_sales
+from starmart.plans.job import store_unchecked
 from starmart.plans.retail import retail_model, sales_of
 from starmart.profiling.measures import z_score_outliers
 from starmart.reports.queries import sales_by_quarter_category
@@ -17,7 +20,8 @@ from starmart.sources.csv_files import read_pieces
 from starmart.sources.queries import scan_csv_by_header
 from starmart.storage.merges import MergeTable
 from starmart.storage.scratch import Scratch, materialize
-from tests.support import bag, final_plan, settings, shuffled_columns, shuffled_rows, table
+from starmart.storage.sinks import write_table
+from tests.support import bag, data_files, final_plan, settings, shuffled_columns, shuffled_rows, table
 
 # Spark's size limits, scaled down to the size of a test.
 AS_IF_LARGE = {
@@ -109,3 +113,15 @@ def test_items_have_swapped_their_ids_for_keys_before_they_take_on_their_order(s
         shuffles = shuffled_columns(retail_model().build(sources)["fact_sales"])
     carried = {frozenset(one & {"product_id", "seller_id", "order_status"}) for one in shuffles if "price" in one}
     assert carried == {frozenset(ids) for ids in (["product_id", "seller_id"], ["seller_id"], [])}
+
+
+def test_a_rewritten_star_is_compressed_well_unless_the_session_names_a_codec(spark, sources, tmp_path):
+    def codecs(folder: str) -> set[str]:
+        footers = map(pq.read_metadata, data_files(tmp_path / folder))
+        return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+    store_unchecked(retail_model(), sources, str(tmp_path / "star"))
+    erase_people(spark, str(tmp_path / "star"), table(spark, "customer_unique_id string", [["u1"]]))
+    with settings(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
+        write_table(sources["orders"], str(tmp_path / "chosen"))
+    assert (codecs("star"), codecs("chosen")) == ({"ZSTD"}, {"GZIP"})
