@@ -98,11 +98,11 @@ def _matched_orders(tables: Tables, match: CustomerMatch) -> DataFrame:
     follows from the day.
     """
     if CustomerMatch(match) is CustomerMatch.ADDRESS:
-        customers = with_member_key(_addressed_customers(tables), tables["dim_customer"], "customer_key")
-        orders = tables["orders"].join(_as_buyers(customers), "customer_id")
+        buyers = _as_buyers(with_member_key(_addressed_customers(tables), tables["dim_customer"], "customer_key"))
     else:
-        orders = look_up(orders_with_people(tables), _attributes(tables, "dim_customer"), "customer_unique_id")
-    return orders.withColumn("date_key", date_key("order_purchase_timestamp"))
+        people = tables["customers"].select("customer_id", "customer_unique_id")
+        buyers = look_up(people, _attributes(tables, "dim_customer"), "customer_unique_id")
+    return tables["orders"].withColumn("date_key", date_key("order_purchase_timestamp")).join(buyers, "customer_id")
 
 
 def keyed_orders(tables: Tables, match: CustomerMatch = CustomerMatch.ADDRESS) -> DataFrame:

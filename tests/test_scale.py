@@ -11,8 +11,9 @@ from starmart.incremental.stars import AppendedStar
 from starmart.operators.joins import may_match
 from starmart.operators.keys import with_member_key, with_surrogate_key
 from starmart.plans.erasure import erase_people
-from starmart.plans.facts import star_sales
+from starmart.plans.facts import CustomerMatch, keyed_orders, star_sales
 from starmart.plans.job import store_unchecked
+from starmart.plans.queries import star_export_portuguese
 from starmart.plans.retail import retail_model, sales_of
 from starmart.profiling.measures import z_score_outliers
 from starmart.reports.queries import sales_by_quarter_category
@@ -125,3 +126,17 @@ def test_a_rewritten_star_is_compressed_well_unless_the_session_names_a_codec(sp
     with settings(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
         write_table(sources["orders"], str(tmp_path / "chosen"))
     assert (codecs("star"), codecs("chosen")) == ({"ZSTD"}, {"GZIP"})
+
+
+def test_orders_matched_by_person_are_shuffled_without_that_id(spark, sources):
+    tables = sources | retail_model().build_dimensions(sources)
+    with settings(spark, AS_IF_LARGE):
+        shuffles = shuffled_columns(keyed_orders(tables, CustomerMatch.PERSON))
+    assert shuffles and not any({"order_id", "customer_unique_id"} <= columns for columns in shuffles)
+
+
+def test_exported_sales_meet_their_customers_after_their_sellers(spark, exports):
+    sales = star_export_portuguese(spark, exports)
+    with settings(spark, AS_IF_LARGE):
+        shuffles = shuffled_columns(sales)
+    assert shuffles and not any({"id_vendedor", "id_negocio_cliente"} <= columns for columns in shuffles)
