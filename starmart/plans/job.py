@@ -1,8 +1,9 @@
 """The build job for any model: load, build, gate, profile and write.
 
-Every table is written once, into the shared scratch folder. The gate and the profile read single
-columns from there, and only the files of tables that passed are moved to the output, so what is
-published is exactly what was checked.
+Every table is written once, into the shared scratch folder, and its rows and the violations of its
+row rules are counted on the way. The other rules and the profile read single columns from there, and
+only the files of tables that passed are moved to the output, so what is published is exactly what
+was checked.
 """
 
 import logging
@@ -12,10 +13,12 @@ from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.plans.model import Dimension, Fact, Model
 from starmart.profiling.measures import measure_profile
 from starmart.quality.gate import QualityGateError, enforce, quality_report, with_broken_rules
+from starmart.quality.tally import Tally
 from starmart.session import defaults
 from starmart.sources.locations import SourceLocation
 from starmart.storage import files
@@ -60,11 +63,16 @@ class Destination:
 
 @dataclass(frozen=True)
 class Publication:
-    """What a run wrote, read from where it was written, by table name."""
+    """What a run wrote, read from where it was written, by table name.
+
+    Attributes:
+        written_rows: The size of each table of the star.
+    """
 
     star: Tables
     profiles: Tables
     quarantined: Tables
+    written_rows: Mapping[str, int]
 
 
 class StarRejectedError(QualityGateError):
@@ -85,12 +93,14 @@ class IncompleteStarError(RuntimeError):
     """A stored star may mix the tables of two runs, because the later one hasn't finished."""
 
 
-def _sift(fact: Fact, rows: DataFrame, parents: Tables, scratch: Scratch, path: str) -> tuple[DataFrame, DataFrame]:
+def _sift(
+    fact: Fact, rows: DataFrame, parents: Tables, scratch: Scratch, path: str, tally: Tally
+) -> tuple[DataFrame, DataFrame]:
     """Write the rows that a fact accepts to ``path``. Returns them and the rejected rows with their ``reason``."""
     spark, sifted = rows.sparkSession, scratch.new_path()
     checked = with_broken_rules(rows, parents, fact.reject, scratch)
     judged = checked.selectExpr("*", "size(broken_rules) > 0 AS rejected", "get(broken_rules, 0) AS reason")
-    judged = judged.drop("broken_rules")
+    judged = tally.watch(fact.name, judged.drop("broken_rules"), kept=~F.col("rejected"))
     with defaults(spark, UNSORTED_PARTITIONS):
         judged.write.parquet(sifted, partitionBy=["rejected", "reason"], compression=table_codec(spark))
     files.make_folder(spark, path)
@@ -100,15 +110,22 @@ def _sift(fact: Fact, rows: DataFrame, parents: Tables, scratch: Scratch, path:
     return spark.read.schema(rows.schema).parquet(path), left_behind.drop("rejected")
 
 
-def _stage(model: Model, sources: Tables, scratch: Scratch, folder: str, reject: bool) -> tuple[Tables, Tables]:
+def _stage(
+    model: Model, sources: Tables, scratch: Scratch, folder: str, tally: Tally, reject: bool
+) -> tuple[Tables, Tables]:
     """Write each table of a model below ``folder``. Returns the star and, with ``reject``, the rows set aside."""
-    dimensions = model.build_dimensions(sources, partial(write_tables, folder=folder))
+
+    def store_dimensions(tables: Tables) -> Tables:
+        return write_tables({name: tally.watch(name, rows) for name, rows in tables.items()}, folder)
+
+    dimensions = model.build_dimensions(sources, store_dimensions)
     declared, rejected = {fact.name: fact for fact in model.facts}, {}
 
     def store(name: str, rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{name}"
         if not (reject and declared[name].reject):
-            return write_table(rows, f"{folder}/{name}")
-        accepted, rejected[name] = _sift(declared[name], rows, {**sources, **dimensions}, scratch, f"{folder}/{name}")
+            return write_table(tally.watch(name, rows), path)
+        accepted, rejected[name] = _sift(declared[name], rows, {**sources, **dimensions}, scratch, path, tally)
         return accepted
 
     return dimensions | for_each_table(model.build_facts(sources, dimensions), store), rejected
@@ -141,8 +158,8 @@ def publish(
     spark = next(iter(sources.values())).sparkSession
     with Scratch(spark) as scratch:
         on_stage(Stage.BUILD)
-        staging = scratch.new_path()
-        star, rejected = _stage(model, sources, scratch, staging, reject=destination.quarantine is not None)
+        staging, tally = scratch.new_path(), Tally(model.gate_rules)
+        star, rejected = _stage(model, sources, scratch, staging, tally, reject=destination.quarantine is not None)
 
         def move(tables: Sequence[Dimension | Fact]) -> dict[str, DataFrame]:
             staged = {table.name: star[table.name] for table in tables}
@@ -151,7 +168,7 @@ def publish(
             )
 
         on_stage(Stage.GATE)
-        _gate(model, sources, star)
+        _gate(model, sources, star, tally)
         _set_status(spark, destination.output, _WRITING)
         on_stage(Stage.WRITE_DIMENSIONS)
         dimensions = move(model.dimensions)
@@ -163,14 +180,14 @@ def publish(
             lambda: write_tables(rejected, destination.quarantine),
         )
         _set_status(spark, destination.output, _COMPLETE)
-    return Publication(dimensions | facts, profiles, quarantined)
+    return Publication(dimensions | facts, profiles, quarantined, {name: tally.rows(name) for name in star})
 
 
-def _gate(model: Model, sources: Tables, star: Tables) -> None:
+def _gate(model: Model, sources: Tables, star: Tables, tally: Tally) -> None:
     try:
-        enforce(quality_report({**sources, **star}, model.gate_rules))
+        enforce(quality_report({**sources, **star}, model.gate_rules, counted=tally.violations()))
     except QualityGateError as failure:
-        raise StarRejectedError(failure, for_each_table(star, lambda _, table: table.count())) from None
+        raise StarRejectedError(failure, {name: tally.rows(name) for name in star}) from None
 
 
 def _write_profiles(model: Model, star: Tables, folder: str) -> Tables:

@@ -33,22 +33,31 @@ def _result(rule_no: int, rule: Rule, violations: Column) -> Column:
     )
 
 
-def quality_report(tables: Tables, rules: Sequence[Rule], within: Sequence[str] = ()) -> DataFrame:
+def quality_report(
+    tables: Tables, rules: Sequence[Rule], within: Sequence[str] = (), counted: Mapping[int, int] | None = None
+) -> DataFrame:
     """Return one row per rule, numbered from 1, with its ``violations`` and whether it ``passed``.
 
     Args:
         within: Non-null columns of all tables, such as a delivery's id, whose groups are each checked by
             themselves. A group may lack the rows of rules that it passes.
+        counted: Violations that were already counted over a whole table, by rule number. No table is read for
+            these rules. They cannot be split into groups.
     """
     per_table = defaultdict(list)
-    parts = []
+    parts, known = [], []
     for rule_no, rule in enumerate(rules, 1):
-        if isinstance(rule, TableRule):
+        if counted and rule_no in counted:
+            known.append(_result(rule_no, rule, F.lit(counted[rule_no]).cast("long")))
+        elif isinstance(rule, TableRule):
             per_table[rule.table].append(_result(rule_no, rule, rule.violations()))
         else:
             result = _result(rule_no, rule, F.col("violations"))
             parts.append(rule.count(tables, within).select(*within, F.array(result).alias("all")))
     parts += [tables[name].groupBy(*within).agg(F.array(*results).alias("all")) for name, results in per_table.items()]
+    if known:
+        spark = next(iter(tables.values())).sparkSession
+        parts.append(spark.range(1, numPartitions=1).select(F.array(*known).alias("all")))
     return union_all(parts).select(*within, F.inline("all")).withColumn("passed", F.col("violations") == 0)
 
 

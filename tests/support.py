@@ -93,6 +93,13 @@ def shuffled_rows(result: DataFrame) -> list[float]:
     return [float(rows) for rows in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", _detailed_plan(result))]
 
 
+def scanned_columns(result: DataFrame) -> list[tuple[str, set[str]]]:
+    """Return the folder's name and the columns of each file scan that a query plans, without running it."""
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    scans = re.findall(r"\) Scan \w+ *\nOutput.*?: (.*)\nBatched.*\nLocation: .*/(\w+)]", plan)
+    return [(folder, set(re.findall(r"(\w+)#", columns))) for columns, folder in scans]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the shared session for one block."""

@@ -3,6 +3,7 @@
 import json
 import math
 from dataclasses import replace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,13 +19,14 @@ from starmart.plans.queries import star_sample
 from starmart.plans.retail import DIMENSIONS, build_sales_star, retail_model
 from starmart.plans.routes import add_route_dimension
 from starmart.plans.sample import is_drawn, write_buyer_sample
+from starmart.quality.gate import quality_report
 from starmart.quality.reconciliation import audit_star
 from starmart.quality.rules import NotNull
 from starmart.sources.locations import SourceFormat
 from starmart.sources.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
 from starmart.storage import files
 from tests import shop
-from tests.support import Stop, bag, data_files, run_sql, stopping_after, table
+from tests.support import Stop, bag, data_files, run_sql, scanned_columns, stopping_after, table
 
 
 @pytest.fixture
@@ -52,6 +54,50 @@ def test_a_failed_gate_names_every_rule_and_leaves_earlier_output_untouched(sour
     assert data_files(tmp_path) == before
 
 
+def test_the_gate_reads_the_fact_once_and_no_table_for_its_size(sources, destination):
+    scans, enforce = [], job.enforce
+
+    def note_scans(report) -> None:
+        scans.extend(scanned_columns(report))
+        enforce(report)
+
+    with (
+        patch.object(job, "enforce", note_scans),
+        patch.object(type(sources["orders"]), "count") as count,
+        pytest.raises(StarRejectedError),
+    ):
+        publish(retail_model(), sources, replace(destination, quarantine=None))
+    assert [columns for name, columns in scans if name == "fact_sales"] == [{"product_key"}]
+    count.assert_not_called()
+
+
+@pytest.mark.parametrize("quarantine", [False, True])
+def test_counts_taken_while_writing_equal_those_of_the_stored_tables(spark, sources, tmp_path, quarantine):
+    def twice_and_blank(rows):
+        return rows.union(rows).union(table(spark, rows.schema, [[None] * len(rows.columns)]))
+
+    odd = {name: twice_and_blank(rows) for name, rows in sources.items()}
+    model, destination = retail_model(), Destination.below(str(tmp_path), quarantine)
+    published = publish(replace(model, rules=[]), odd, destination)
+    sizes = {name: rows.count() for name, rows in published.star.items()}
+    filled = [NotNull("orders", "order_id"), *(NotNull("fact_sales", column) for column in FACT_COLUMNS)]
+    picky = replace(model, rules=[*model.rules, NotNull("dim_customer", "geo_key"), *filled])
+    with pytest.raises(StarRejectedError) as rejection:
+        publish(picky, odd, destination)
+    scanned = quality_report(odd | published.star, picky.gate_rules).where("NOT passed")
+    assert bag(rejection.value.failures) == bag(scanned)
+    assert {row.table_name for row in rejection.value.failures} == {"orders", "dim_customer", "fact_sales"}
+    assert published.written_rows == rejection.value.built_rows == sizes
+
+
+@pytest.mark.parametrize("quarantine", [False, True])
+def test_empty_sources_publish_an_empty_star(sources, tmp_path, quarantine):
+    empty = job.write_tables({name: rows.limit(0) for name, rows in sources.items()}, f"{tmp_path}/sources")
+    empty["geolocation"] = sources["geolocation"].limit(0)
+    published = publish(retail_model(), empty, Destination.below(str(tmp_path), quarantine))
+    assert published.written_rows == dict.fromkeys(retail_model().table_names, 0)
+
+
 def test_a_stopped_run_is_refused_by_readers_and_repaired_by_a_rerun(spark, sources, destination):
     def stop_before_facts(stage: Stage) -> None:
         if stage is Stage.WRITE_FACTS:
