Bound what a task holds while it counts column dependencies

Symptom: profile_column_dependencies needs task memory in proportion to the rows of an input split times its column pairs, so it spills once splits are full.
Evidence: Each scan task kept up to 21 hash entries per row, each as wide as the table. With 4 MB files that was already 201 MB in one task.
Fix: A task now counts about a million narrow, two-value entries at most, and the number of tasks follows the row count. Rows are dealt by text columns without a hot value, whose pairs then need no shuffle, or else round-robin.
Effect: at 1 GB of input CPU 1356 -> 884 s, shuffle 8.23 -> 7.32 GB, spill 1.68 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 42 -> 3 s, peak JVM execution memory of a task 906 -> 478 MB; at 6 GB of input CPU 7757 -> 5075 s, shuffle 45.01 -> 58.36 GB, spill 21.33 -> 0.00 GB, read 9.68 -> 9.68 GB, longest task 139 -> 7 s, peak JVM execution memory of a task 2986 -> 503 MB; with hot keys, at 1 GB of input CPU 1066 -> 1049 s, shuffle 7.99 -> 7.01 GB, spill 1.59 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 30 -> 4 s, peak JVM execution memory of a task 906 -> 478 MB.

@@ -1,69 +1,130 @@
 """How far one column determines another, which shows the keys and hierarchies that a dimension can rest on."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations, permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import union_all
 from starmart.table_sets import Tables
 
+# Every row gives a combination per column and per pair of columns. A task holds about 100 bytes for each.
+COMBINATIONS_PER_TASK = 1_000_000
+# A value is hot if its rows would make up more than this share of a task's.
+_HOT_SHARE = 0.1
+
 _PAIR = ["table_name", "determinant", "dependent"]
+_INTEGER_KINDS = ("tinyint", "smallint", "int")
+# On a single value of 64 bits or fewer every step of xxHash64 can be undone, so these digests never collide.
+_FIXED_WIDTH_KINDS = ("boolean", "float", "double", "date", "timestamp", "timestamp_ntz")
+
 
+def _digest(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.xxhash64(value))
 
-def _digest(text: Column) -> Column:
-    return F.when(text.isNotNull(), F.xxhash64(text))
 
+def _inspect_texts(tables: Tables) -> dict[str, dict[str, Row]]:
+    """Describe the text columns of each table that has rows.
 
-def _with_digests(tables: Tables) -> Tables:
-    """Swap texts for their 64-bit digests, in every column where no two different texts are found to share one."""
+    A column has so many ``rows``, of which ``most_rows`` hold its commonest value, null included. It is
+    ``ambiguous`` if two different texts share a digest.
+    """
+    described = {name: {} for name in tables}
     texts = [(name, column) for name, table in tables.items() for column, kind in table.dtypes if kind == "string"]
     if not texts:
-        return tables
+        return described
     values = union_all(
         tables[name].selectExpr(f"{number} AS column_no", f"`{column}` AS text")
         for number, (name, column) in enumerate(texts)
     )
-    shared = values.distinct().groupBy("column_no", _digest(F.col("text"))).count().where("count > 1")
-    ambiguous = {texts[number] for (number,) in shared.select("column_no").distinct().collect()}
-    digested = dict(tables)
-    for name, column in texts:
-        if (name, column) not in ambiguous:
-            digested[name] = digested[name].withColumn(column, _digest(F.col(f"`{column}`")))
-    return digested
+    summaries = (
+        values.groupBy("column_no", "text")
+        .agg(F.count("*").alias("rows"))
+        .groupBy("column_no", _digest(F.col("text")))
+        .agg(F.sum("rows").alias("rows"), F.count("*").alias("texts"))
+        .groupBy("column_no")
+        .agg(F.sum("rows").alias("rows"), F.max("rows").alias("most_rows"), F.expr("max(texts) > 1 AS ambiguous"))
+    )
+    for summary in summaries.collect():
+        name, column = texts[summary.column_no]
+        described[name][column] = summary
+    return described
+
+
+def _with_digests(table: DataFrame, texts: Mapping[str, Row]) -> DataFrame:
+    """Swap values for 64-bit digests, in every column where no two different ones share one. Integers just widen."""
+    ambiguous = {column for column, summary in texts.items() if summary.ambiguous}
 
+    def number(column: str, kind: str) -> Column:
+        value = F.col(f"`{column}`")
+        if kind in _INTEGER_KINDS:
+            return value.cast("long")
+        if kind in _FIXED_WIDTH_KINDS or (kind == "string" and column not in ambiguous):
+            return _digest(value)
+        return value
 
-def _combinations_seen(name: str, table: DataFrame, pair_nos: Mapping[tuple, int], kinds: Sequence[str]) -> DataFrame:
+    return table.select(*(number(column, kind).alias(column) for column, kind in table.dtypes))
+
+
+def _count_combinations(table: DataFrame, texts: Mapping[str, Row], slots: Mapping[str, str]) -> DataFrame:
+    """Count the ``rows`` of each combination of two columns' values, and of each value with no ``second`` one.
+
+    The ``first`` and the ``second`` value each come with their column's number, and in the slot of their kind.
+    A table with too many combinations for one task is first dealt out by each text column that has no hot value,
+    so that this column's combinations need no shuffle of their own. Without such a column it is dealt round-robin.
+    """
+    names, kind_of = table.columns, dict(table.dtypes)
+    row_count = next(iter(texts.values())).rows if texts else table.count()
+    tasks = math.ceil(row_count * math.comb(len(names) + 1, 2) / COMBINATIONS_PER_TASK)
+    even = [column for column in names if column in texts and texts[column].most_rows * tasks <= _HOT_SHARE * row_count]
+
+    def fields(side: str, column: str | None) -> Iterator[Column]:
+        yield F.lit(None if column is None else names.index(column)).cast("int").alias(f"{side}_no")
+        for slot, kind in slots.items():
+            yield (F.col(f"`{column}`") if kind_of.get(column) == kind else F.lit(None)).alias(f"{side}_{slot}")
+
+    combined = []
+    if tasks > 1 and even:
+        for column in even:
+            table = table.repartition(tasks, f"`{column}`")
+            seconds = (F.struct(*fields("second", other)) for other in [*table.drop(column).columns, None])
+            combined.append(table.select(*fields("first", column), F.inline(F.array(*seconds))))
+            table = table.drop(column)
+    elif tasks > 1:
+        table = table.repartition(tasks)
+    if table.columns:
+        rest = (F.struct(*fields("first", a), *fields("second", b)) for a, b in combinations([*table.columns, None], 2))
+        combined.append(table.select(F.inline(F.array(*rest))))
+    return union_all(part.groupBy(*part.columns).agg(F.count("*").alias("rows")) for part in combined)
+
+
+def _combinations_seen(
+    name: str, table: DataFrame, texts: Mapping[str, Row], pair_nos: Mapping[tuple, int], kinds: Sequence[str]
+) -> DataFrame:
     """Count the ``rows`` of each ``single`` value and of each repeated combination of two, in one scan.
 
     A count is given for every pair that it bears on, with the determinant's non-null value in the column of its kind.
     Values that occur once cannot conflict, so they are left blank and add up to one row before the next shuffle.
     """
-    names, columns = table.columns, [F.col(f"`{column}`") for column in table.columns]
-
-    def ways(group: Sequence[str]) -> Column:
-        pairs = ((a, b) for a in group for b in (names if len(group) == 1 else group) if a != b)
-        each = (f"struct({pair_nos[name, a, b]} AS _pair_no, {names.index(a)} AS _determinant)" for a, b in pairs)
-        left_out = sum(1 << place for place, column in enumerate(reversed(names)) if column not in group)
-        return F.when(F.col("_left_out") == left_out, F.expr(f"array({', '.join(each)})"))
+    names, slots = table.columns, {f"value_{number}": kind for number, kind in enumerate(kinds)}
+    numbers = F.lit([[pair_nos.get((name, a, b)) for b in names] for a in names])
 
-    def value(kind: str) -> Column:
-        places = (place for place, (_, own) in enumerate(table.dtypes) if own == kind)
-        return F.coalesce(*(F.when(F.col("_determinant") == place, columns[place]) for place in places), F.lit(None))
+    def way(determinant: str, dependent: str) -> Column:
+        own = F.get(numbers, f"{determinant}_no")
+        bears_on = F.when(F.col("single"), own).otherwise(F.array(F.get(own, f"{dependent}_no")))
+        return F.struct(bears_on.alias("pair_nos"), *(F.col(f"{determinant}_{slot}").alias(slot) for slot in slots))
 
-    groups = [*combinations(names, 2), *combinations(names, 1)]
-    grouped = table.groupingSets([[columns[names.index(column)] for column in group] for group in groups], *columns)
-    values = {f"_value_{number}": value(kind) for number, kind in enumerate(kinds)}
     return (
-        grouped.agg(F.grouping_id().alias("_left_out"), F.count("*").alias("_rows"))
-        .withColumn("_single", F.bit_count("_left_out") == len(names) - 1)
-        .where("_single OR _rows > 1")
-        .select("*", F.inline(F.coalesce(*map(ways, groups))))
-        .withColumns(values)
-        .selectExpr("_pair_no AS pair_no", "_single AS single", "_rows AS rows", *values)
-        .dropna("all", subset=list(values))
-        .withColumns({slot: F.when(F.col("rows") > 1, F.col(slot)) for slot in values})
+        _count_combinations(table, texts, slots)
+        .withColumn("single", F.isnull("second_no"))
+        .where("single OR rows > 1")
+        .select("single", "rows", F.inline(F.array(way("first", "second"), way("second", "first"))))
+        .dropna("all", subset=list(slots))
+        .select(F.explode("pair_nos").alias("pair_no"), "single", "rows", *slots)
+        .dropna(subset="pair_no")
+        .withColumns({slot: F.when(F.col("rows") > 1, F.col(slot)) for slot in slots})
     )
 
 
@@ -72,14 +133,16 @@ def column_dependencies(tables: Tables) -> DataFrame:
 
     Of the ``checked_rows`` with a determinant, ``violating_rows`` must go at least for each of its ``value_count``
     values to have one dependent value, null being one. ``strength`` is the share that can stay, or null without rows.
-    All counts are exact, and every step aggregates before it shuffles, so a hot value travels as a few rows.
+    All counts are exact, and every step aggregates before it shuffles by value, so a hot value travels as a few rows.
     A text is shuffled once, to prove that its digest can stand for it in all the pairs of its column.
     """
-    tables = _with_digests({name: table for name, table in tables.items() if len(table.columns) > 1})
+    tables = {name: table for name, table in tables.items() if len(table.columns) > 1}
+    texts = _inspect_texts(tables)
+    tables = {name: _with_digests(table, texts[name]) for name, table in tables.items()}
     pairs = ((name, *pair) for name, table in tables.items() for pair in permutations(table.columns, 2))
     pair_nos = {pair: number for number, pair in enumerate(pairs)}
     kinds = sorted({kind for table in tables.values() for _, kind in table.dtypes})
-    seen = union_all(_combinations_seen(name, table, pair_nos, kinds) for name, table in tables.items())
+    seen = union_all(_combinations_seen(name, table, texts[name], pair_nos, kinds) for name, table in tables.items())
     measured = (
         seen.groupBy(*seen.drop("rows", "single").columns)
         .agg(

@@ -1,8 +1,12 @@
 """Profiles of degenerate columns, stored profiles, and the error bounds of the estimates."""
 
 import math
+import re
 from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from datetime import date
+from decimal import Decimal
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +14,8 @@ from pyspark.sql import functions as F
 from starmart.profiling import dependencies, expected_sql, queries
 from starmart.profiling.drift import ProfileHistory
 from starmart.profiling.measures import PERCENTS, measure_profile, z_score_outliers
-from starmart.storage.sinks import write_json
-from tests.support import bag, run_sql, shuffled_rows, table
+from starmart.storage.sinks import write_json, write_table
+from tests.support import bag, final_plan, run_sql, shuffled_columns, shuffled_rows, table
 
 
 def test_degenerate_profiles_survive_being_stored(spark, tmp_path):
@@ -67,3 +71,50 @@ def test_texts_that_share_a_digest_are_still_told_apart(spark, monkeypatch):
     rows = table(spark, "a string, b string", [("x", "1"), ("x", "1"), ("x", None), ("y", "22"), (None, "22")])
     measured = dependencies.column_dependencies({"rows": rows}).drop("table_name", "strength")
     assert bag(measured) == bag([("a", "b", 4, 2, 1, 1), ("b", "a", 4, 2, 1, 1)])
+
+
+def test_combinations_are_no_wider_in_a_table_with_many_columns(spark):
+    rows = spark.range(50).selectExpr(*(f"id / {divisor} AS part_{divisor}" for divisor in range(1, 9)), "id")
+    assert max(map(len, shuffled_columns(dependencies.column_dependencies({"rows": rows})))) <= 5
+
+
+@pytest.mark.parametrize("size", [1000, 3000])
+@pytest.mark.parametrize(
+    ("code", "dealt"),
+    [("id", "hash"), ("if(id % 5 = 0, 0, id)", "RoundRobin"), ("if(id % 5 = 0, NULL, id)", "RoundRobin")],
+)
+def test_more_rows_get_more_tasks_and_no_task_gets_a_whole_hot_value(spark, monkeypatch, tmp_path, size, code, dealt):
+    monkeypatch.setattr(dependencies, "COMBINATIONS_PER_TASK", 1200)
+    rows = write_table(spark.range(size).selectExpr(f"string({code}) AS code", "id", "id % 7 AS day"), str(tmp_path))
+    plan = final_plan(dependencies.column_dependencies({"rows": rows}))
+    assert set(re.findall(r"(hash|RoundRobin)\w+\(.*?(\d+)\), REPARTITION", plan)) == {(dealt, str(size // 200))}
+    assert plan.count("FileScan") == 1
+
+
+def dependencies_by_hand(name: str, columns: list[str], rows: list[tuple]):
+    for (a, determinant), (b, dependent) in permutations(enumerate(columns), 2):
+        seen = defaultdict(Counter)
+        for row in rows:
+            if row[a] is not None:
+                seen[row[a]][row[b]] += 1
+        checked, agreeing = (sum(pick(one.values()) for one in seen.values()) for pick in (sum, max))
+        conflicting = sum(len(one) > 1 for one in seen.values())
+        yield name, determinant, dependent, checked, len(seen), conflicting, checked - agreeing
+
+
+@pytest.mark.parametrize("per_task", [500, 1_000_000])
+def test_dependencies_among_odd_rows_are_exact_however_the_rows_are_dealt(spark, monkeypatch, per_task):
+    monkeypatch.setattr(dependencies, "COMBINATIONS_PER_TASK", per_task)
+    labels, amounts = [None, "", "x", "X", "x "], [None, 0.0, -0.0, math.nan, math.inf, 0.5, 2.0]
+    mixed = [(f"k{n // 2}", labels[n % 5], amounts[n % 7], Decimal(n % 3)) for n in range(200)]
+    given = {
+        "mixed": ("`the.key` string, label string, amount double, rows decimal(30)", [*mixed, *mixed[:9], [None] * 4]),
+        "ids": ("a string, b string", [(None, "0"), ("0", None), *((str(n // 2), str(n // 3)) for n in range(300))]),
+        "keyed": ("id string, amount float", [(None, 0.5), *((f"k{n // 3}", amounts[n % 7]) for n in range(300))]),
+        "numbers": ("n int, amount float", [(n % 14 or None, amounts[n % 7]) for n in range(300)]),
+        "blank": ("a string, b int", [(None, 1), (None, 1)]),
+        "empty": ("a string, b int", []),
+    }
+    tables = {name: table(spark, schema, rows) for name, (schema, rows) in given.items()}
+    expected = (row for name in given for row in dependencies_by_hand(name, tables[name].columns, given[name][1]))
+    assert bag(dependencies.column_dependencies(tables).drop("strength")) == bag(expected)
