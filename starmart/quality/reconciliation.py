@@ -1,5 +1,7 @@
 """Audits of a built star: against its sources, against itself and against another build."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from starmart.functions.money import money_sum
 from starmart.operators.diff import multiset_diff
 from starmart.operators.joins import flag_orphans, join_splittable, union_all
 from starmart.plans.retail import STAR_LINKS
+from starmart.quality.rules import ForeignKey
 from starmart.storage.scratch import materialize
 from starmart.table_sets import Tables
 
@@ -58,17 +61,36 @@ def reconcile_orders(items: DataFrame, orders: DataFrame, sales: DataFrame, dim_
     return totals.where("item_rows > 0").withColumn("verdict", verdict).drop("order_rows")
 
 
+def _orphans_by_column(star: Tables, links: Sequence[ForeignKey]) -> Tables:
+    """Return each non-null ``missing_value`` by the name of its key column. All keys of a table share one scan."""
+    parents = {link.column: link.parent for link in links}
+
+    def keys_in(name: str, columns: Collection[str]) -> DataFrame:
+        keys = F.array(*(F.col(column) if column in columns else F.lit(None) for column in parents))
+        return star[name].select(F.posexplode(keys).alias("column_no", "key")).dropna(subset="key")
+
+    children = dict.fromkeys(link.table for link in links)
+    used = union_all(keys_in(name, [link.column for link in links if link.table == name]) for name in children)
+    known = union_all(keys_in(name, [column]) for column, name in parents.items())
+    # The key leads, because a join sorts much faster if its first column tells the rows apart.
+    missing = ForeignKey("used", "column_no", "known").orphans({"used": used, "known": known}, within=["key"])
+    orphans = materialize(missing.select("missing_value", "key").toDF("column_no", "missing_value"))
+    return {column: orphans.where(F.col("column_no") == number) for number, column in enumerate(parents)}
+
+
 def audit_star(star: Tables) -> DataFrame:
     """Return per table its ``row_count``, its ``dangling_rows`` and, for the fact, its ``price_total``.
 
     A row dangles if one of its non-null keys is missing from the dimension that it points at.
     """
+    links = [link for link in STAR_LINKS if link.table in star]
+    orphans = _orphans_by_column(star, links) if links else {}
 
     def audit(name: str, rows: DataFrame) -> DataFrame:
         dangling = F.lit(False)
-        for link in STAR_LINKS:
+        for link in links:
             if link.table == name:
-                rows = flag_orphans(rows, link.column, materialize(link.orphans(star)), f"_lost_{link.column}")
+                rows = flag_orphans(rows, link.column, orphans[link.column], f"_lost_{link.column}")
                 dangling |= F.isnotnull(link.column) & F.col(f"_lost_{link.column}")
         return rows.select(
             F.lit(name).alias("table_name"),

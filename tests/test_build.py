@@ -25,6 +25,7 @@ from starmart.quality.rules import NotNull
 from starmart.sources.locations import SourceFormat
 from starmart.sources.schemas import FEED_SCHEMAS, SOURCE_SCHEMAS
 from starmart.storage import files
+from starmart.storage.scratch import Scratch
 from tests import shop
 from tests.support import Stop, bag, data_files, run_sql, scanned_columns, stopping_after, table
 
@@ -191,6 +192,43 @@ def test_an_erased_person_leaves_no_trace_in_any_file(spark, sources, tmp_path):
     assert len(traces) == 3 and all(traces.isdisjoint(row.values()) for row in stored)
 
 
+def test_the_audit_finds_the_orphans_of_all_four_fact_keys_in_one_scan(sources, tmp_path):
+    star = job.store_unchecked(retail_model(), sources, str(tmp_path))
+    with patch.object(Scratch, "keep", autospec=True, side_effect=Scratch.keep) as keep:
+        audit = audit_star(star)
+    queries = [audit, *(call.args[1] for call in keep.call_args_list)]
+    assert [name for query in queries for name, _ in scanned_columns(query)].count("fact_sales") == 2
+
+
+def test_the_audit_holds_each_key_against_its_own_dimension_and_counts_a_row_once(spark):
+    sales = [(1, 2, 3, 4, 0.1), (None,) * 5, *[(2, 2, 3, 4, 0.2)] * 2, (9, 9, 9, 9, 1.0), (1, None, 3, 5, None)]
+    star = {
+        "dim_geography": table(spark, "geo_key long", [[5], [None]]),
+        "dim_customer": table(spark, "customer_key long, geo_key long", [(2, 5), (2, 1), (None, None)]),
+        "dim_product": table(spark, "product_key long", [[1], [1]]),
+        "dim_seller": table(spark, "seller_key long, geo_key long", [(3, 1), (3, 1), (6, 7)]),
+        "dim_date": table(spark, "date_key int", [[4]]),
+        "fact_sales": table(
+            spark, "product_key long, customer_key long, seller_key long, date_key int, price double", sales
+        ),
+    }
+
+    def audited(tables) -> dict[str, tuple]:
+        return {row.table_name: row[1:] for row in audit_star(tables).collect()}
+
+    assert audited(star) == {
+        "dim_geography": (2, 0, None),
+        "dim_customer": (3, 1, None),
+        "dim_product": (2, 0, None),
+        "dim_seller": (3, 3, None),
+        "dim_date": (1, 0, None),
+        "fact_sales": (6, 4, 1.5),
+    }
+    assert audited(star | {"dim_date": star["dim_date"].limit(0)})["fact_sales"] == (6, 5, 1.5)
+    assert audited({name: rows.limit(0) for name, rows in star.items()})["fact_sales"] == (0, 0, 0)
+    assert audited({"dim_date": star["dim_date"]}) == {"dim_date": (1, 0, None)}
+
+
 def test_snapshots_count_an_open_order_that_never_changes(spark):
     first, second, third = (shop.at(f"2024-01-0{day}") for day in (1, 2, 3))
     orders = [("idle", None, "shipped", first), ("moving", None, "shipped", second), ("undated", None, "shipped", None)]
